@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from findspot.operators.dictionary import index_classes, lowest_ids, new_classes, parse_dictionary, skipped_lines
+from findspot.operators.dictionary import index_classes, new_classes, parse_dictionary, skipped_lines
 from findspot.operators.filters import FIRST_YEAR, LAST_YEAR, in_years
 from findspot.sources.store import Store
 from findspot.sources.tables import read_catalog
@@ -27,7 +27,7 @@ def import_dictionary(spark: SparkSession, source: str, target: str) -> DataFram
     """Start a stored dictionary from hand-kept ``type,id`` text. Unreadable lines go to ``skipped_lines``."""
     lines = read_lines(spark, source)
     with Store(spark, target).commit("import") as commit:
-        stored = commit.write(DICTIONARY, _as_stored(lowest_ids(parse_dictionary(lines)), added=False))
+        stored = commit.write(DICTIONARY, _as_stored(parse_dictionary(lines), added=False))
         if count := commit.write("skipped_lines", skipped_lines(lines)).count():
             log.warning("%d dictionary lines were skipped; they are listed in %s", count, target)
     return stored
@@ -42,8 +42,12 @@ def derive_dictionary(
 
 
 def extend_dictionary(spark: SparkSession, catalog: str, target: str) -> DataFrame:
-    """Add a catalogue's unlisted classes to a stored dictionary, marked as ``added``. No id ever changes."""
+    """Add a catalogue's unlisted classes to a stored dictionary, marked as ``added``.
+
+    No id is changed or given out twice. Returns one row per class, with its lowest id if it has several.
+    """
     store = Store(spark, target)
     unlisted = new_classes(read_catalog(spark, catalog), store.read(DICTIONARY, _SCHEMA))
     store.write(DICTIONARY, _as_stored(unlisted, added=True), "append")
-    return store.read(DICTIONARY, _SCHEMA)
+    classes = store.read(DICTIONARY, _SCHEMA).groupBy("recclass")
+    return classes.agg(F.min("class_id").alias("class_id"), F.bool_and("added").alias("added"))

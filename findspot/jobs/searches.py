@@ -1,4 +1,4 @@
-"""Jobs over hand-kept Parquet tables of searches and map boxes. Faulty rows are reported, not fatal."""
+"""Search a stored catalogue: once, by SQL, or by hand-kept Parquet tables of searches and map boxes."""
 
 from __future__ import annotations
 
@@ -7,15 +7,43 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from findspot.functions.geo import Box, Place
 from findspot.operators.boxes import faulty_boxes, join_boxes
+from findspot.operators.filters import search
 from findspot.operators.searches import check_searches, count_hits
 from findspot.schemas import REGION_BOX, SAVED_SEARCH
 from findspot.sources.store import Store
-from findspot.sources.tables import read_catalog
+from findspot.sources.tables import read_catalog, run_sql
 
 log = logging.getLogger(__name__)
 
 
+def search_catalog(
+    spark: SparkSession,
+    catalog: str,
+    first_year: int | None = None,
+    last_year: int | None = None,
+    top_left: Place | None = None,
+    bottom_right: Place | None = None,
+    center: Place | None = None,
+    distance_km: float | None = None,
+) -> DataFrame:
+    """Find the entries in a range of years, a box and a circle. Any of these may be left out."""
+    if (top_left is None) != (bottom_right is None) or (center is None) != (distance_km is None):
+        raise ValueError("a box needs both corners, and a circle both its centre and its distance")
+    return search(
+        read_catalog(spark, catalog),
+        years=(first_year, last_year),
+        box=None if top_left is None else Box.from_corners(top_left, bottom_right),
+        circle=None if center is None else (center, distance_km),
+    )
+
+
+def query_catalog(spark: SparkSession, catalog: str, statement: str = "SELECT * FROM entries") -> DataFrame:
+    """Run a SQL statement in which the catalogue is the table ``entries``."""
+    return run_sql(spark, statement, entries=read_catalog(spark, catalog))
+
+
 def run_saved_searches(spark: SparkSession, catalog: str, searches: str, report: str) -> DataFrame:
     """Count the hits of each saved search.
 

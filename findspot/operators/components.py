@@ -23,13 +23,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     of the nodes on average, however long the chains are. Edges that arrive partitioned by
     neighbourhood are nearly done after the first.
     """
+    per_node = Window.partitionBy("node").orderBy(F.xxhash64("root"))
+    choice = {"component": F.first("root").over(per_node), "is_chosen": F.row_number().over(per_node) == 1}
+    agreed = F.col("root") == F.col("component")
     rounds = []
     while True:
         roots = edges.select("a", "b").mapInArrow(partial(local_roots, seed=len(rounds)), "node bigint, root bigint")
-        chosen = F.min_by("root", F.xxhash64("root")).over(Window.partitionBy("node"))
-        roots = materialize(roots.withColumn("component", chosen), "roots")
-        agreed = F.col("root") == F.col("component")
-        rounds.append(roots.where(agreed).drop("root"))
+        roots = materialize(roots.withColumns(choice), "roots")
+        rounds.append(roots.where("is_chosen").select("node", "component"))
         disputes = roots.where(~agreed).count()
         if not disputes:
             break

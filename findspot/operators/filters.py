@@ -49,13 +49,16 @@ def in_circle(center: geo.Place, km: float) -> Column:
 def search(
     entries: DataFrame,
     *,
-    years: tuple[int, int] | None = None,
+    years: tuple[int | None, int | None] = (None, None),
     box: geo.Box | None = None,
     circle: tuple[geo.Place, float] | None = None,
 ) -> DataFrame:
     """The entries that meet every given condition; with none given, all of them."""
-    if years is not None:
-        entries = entries.where(in_years(*years))
+    first, last = years
+    if first is not None:
+        entries = entries.where(F.col("year") >= first)
+    if last is not None:
+        entries = entries.where(F.col("year") <= last)
     if box is not None:
         entries = entries.where(box.holds(F.col("lat"), F.col("lon")))
     if circle is not None:

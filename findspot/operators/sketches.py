@@ -49,10 +49,11 @@ def frequent_points(entries: DataFrame, share: float = 0.005) -> DataFrame:
     groups = places.groupBy("merge_group").agg(
         F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(place, {counters})").alias("sketch")
     )
-    merged = groups.agg(
+    # Grouping by a constant gives no row for no input, where Spark would fail to combine no sketches.
+    merged = groups.groupBy(F.lit(True)).agg(
         F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch")
     )
-    leaders = merged.where("total > 0").select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")))
+    leaders = merged.select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")))
     frequent = leaders.where(F.col("count") >= threshold * F.col("total"))
     return frequent.withColumn("point", parse_point(F.col("item"))).select("point.*", F.col("count").alias("n"))
 

@@ -84,7 +84,8 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
 def run_duckdb(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in DATA_FOLDER_TABLES:
-            connection.read_parquet(table_path(data_dir, table)).create_view(table)
+            # Parquet statistics leave out NaN, so DuckDB must not take them as proof of a range.
+            connection.sql(f"FROM read_parquet('{table_path(data_dir, table)}', can_have_nan = true)").create_view(table)
         return connection.sql(statement).to_arrow_table()
 
 
