@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from findspot.jobs import classifiers, clustering, dictionaries, imports, reports, searches
+from findspot.plans import run_query
 from findspot.session import local_session
 
 JOBS: tuple[Callable, ...] = (
@@ -47,6 +48,7 @@ JOBS: tuple[Callable, ...] = (
     classifiers.train_class_model,
     classifiers.classify_unclassified,
     classifiers.choose_smoothing,
+    run_query,
 )
 
 _SHOWN_ROWS = 20

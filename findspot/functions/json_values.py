@@ -1,12 +1,11 @@
-"""Typed values out of JSON of any layout, by way of Spark's VARIANT type."""
+"""Values out of JSON of any layout, by way of Spark's VARIANT type."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from findspot.functions.geo import parse_point, point, usable_point
-from findspot.functions.numbers import finite_or_null, parse_decimal, parse_integer
+from findspot.functions.numbers import DECIMAL_PATTERN, finite_or_null, matches_whole
 
 
 def parse_object(body: Column) -> Column:
@@ -27,36 +26,29 @@ def without_null(value: Column) -> Column:
 
 
 def member(value: Column, name: str) -> Column:
-    """A field of a JSON object; null if it is absent or null, or if the value is no object."""
-    return without_null(F.try_variant_get(value, f"$.{name}", "variant"))
+    """A field of a JSON object; null if it is absent, or if the value is no object."""
+    return F.try_variant_get(value, f"$.{name}", "variant")
 
 
-def kind_of(value: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``."""
-    sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    same_name = sql_type.isNotNull() & sql_type.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY")
-    return F.when(same_name, F.lower(sql_type)).when(sql_type != "VOID", "number").otherwise("null")
-
+def sql_type_of(value: Column) -> Column:
+    """The outermost SQL type of a value, such as ``BIGINT``, ``DECIMAL(3,1)`` or ``OBJECT``."""
+    return F.substring_index(F.schema_of_variant(value), "<", 1)
 
-def as_text(value: Column) -> Column:
-    """The text of a JSON string; null for other kinds."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
-
-def as_decimal(value: Column, padded: bool = False) -> Column:
-    """A finite double from a JSON number or from a string that holds one."""
-    kind = kind_of(value)
-    quoted = parse_decimal(value.try_cast("string"), padded)
-    return F.when(kind == "number", finite_or_null(value.try_cast("double"))).when(kind == "string", quoted)
+def json_kind(sql_type: Column) -> Column:
+    """``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null`` for a result of :func:`sql_type_of`."""
+    same_name = sql_type.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY")
+    return F.when(same_name, F.lower(sql_type)).when(sql_type != "VOID", "number").otherwise("null")
 
 
-def as_integer(value: Column, kind: str) -> Column:
-    """An integer of SQL type ``kind``, quoted or not, written without fraction or exponent."""
-    digits = F.when(F.schema_of_variant(value).isin("BIGINT", "STRING"), value.try_cast("string"))
-    return parse_integer(digits, kind)
+def text_of(value: Column, *sql_types: str) -> Column:
+    """A string's own text, or any other value in JSON notation; null unless it has one of ``sql_types``, if given."""
+    text = value.try_cast("string")
+    return F.when(F.schema_of_variant(value).isin(*sql_types), text) if sql_types else text
 
 
-def as_point(value: Column) -> Column:
-    """A usable ``{lat, lon}`` struct from ``"lat,lon"`` text or from an object with both fields."""
-    lat, lon = (as_decimal(member(value, name), padded=True) for name in ("lat", "lon"))
-    return F.coalesce(parse_point(as_text(value)), usable_point(point(lat, lon)))
+def decimal_of(value: Column) -> Column:
+    """A finite double from a JSON number, or from a string that holds nothing but one."""
+    sql_type = F.schema_of_variant(value)
+    spells_number = (sql_type != "STRING") | matches_whole(text_of(value), DECIMAL_PATTERN)
+    return finite_or_null(F.when((sql_type != "BOOLEAN") & spells_number, value.try_cast("double")))

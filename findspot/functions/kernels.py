@@ -39,6 +39,7 @@ class _TermScorer:
         self.label = pc.index_in(met["label"], self.labels).to_numpy()
         self.n = met["n"].to_numpy()
         self.occurrences = np.bincount(self.label, self.n, len(self.labels))
+        self.workspace = np.empty((2, _SCORES_AT_ONCE // len(self.labels) + 1, len(self.labels)))
 
     def predict(self, terms: pa.ListArray, smoothing: float) -> tuple[pa.Array, pa.Array]:
         """The best label of each list of terms, and its posterior probability."""
@@ -48,7 +49,7 @@ class _TermScorer:
         known[np.arange(known.shape[1]) < lengths[:, None]] = found.to_numpy()
         cases, case_of_row = np.unique(known, axis=0, return_inverse=True)
 
-        step = max(1, _SCORES_AT_ONCE // len(self.labels))
+        step = self.workspace.shape[1]
         parts = [self._best(cases[start : start + step], smoothing) for start in range(0, len(cases), step)]
         best, probability = (np.concatenate(values)[case_of_row.ravel()] for values in zip(*parts, strict=True))
         return self.labels.take(best), pa.array(probability)
@@ -65,9 +66,10 @@ class _TermScorer:
             log_theta[rows[wanted], self.label[wanted]] = np.log1p(self.n[wanted] / smoothing)
             log_theta[:-1] -= np.log(self.occurrences / smoothing + len(self.vocabulary))
 
-        scores = np.tile(np.log(self.examples + smoothing), (len(cases), 1))
+        scores, addend = self.workspace[:, : len(cases)]
+        scores[:] = np.log(self.examples + smoothing)
         for column in cases.T:
-            scores += log_theta[row_of_term[column]]
+            scores += log_theta.take(row_of_term[column], axis=0, out=addend, mode="clip")
         scores -= scores.max(axis=1, keepdims=True)
         best = (scores >= -TIE_TOLERANCE).argmax(axis=1)
         odds = np.exp(scores, out=scores)

@@ -11,8 +11,10 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"[+-]?[0-9]+"
-DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+INTEGER_PATTERN = "[+-]?[0-9]+"
+
+# Of texts in these characters, a cast accepts just the decimal numbers, so it can check the grammar.
+DECIMAL_PATTERN = "[-+.0123456789eE]+"
 
 
 def matches_whole(text: Column, pattern: str, padded: bool = False) -> Column:

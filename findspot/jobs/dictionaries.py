@@ -37,8 +37,8 @@ def derive_dictionary(
     spark: SparkSession, catalog: str, target: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
     """Start a stored dictionary by numbering the classes of a catalogue from 0."""
-    labels = index_classes(read_catalog(spark, catalog).where(in_years(first_year, last_year)))
-    return Store(spark, target).write(DICTIONARY, _as_stored(labels.withColumnRenamed("label", "class_id"), added=False))
+    classes = index_classes(read_catalog(spark, catalog).where(in_years(first_year, last_year)))
+    return Store(spark, target).write(DICTIONARY, _as_stored(classes, added=False))
 
 
 def extend_dictionary(spark: SparkSession, catalog: str, target: str) -> DataFrame:

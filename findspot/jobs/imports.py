@@ -8,24 +8,27 @@ lines. ``source`` is anything that :func:`findspot.sources.text.read_lines` read
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from findspot.operators import documents
+from findspot import schemas
+from findspot.operators.documents import conform_documents
 from findspot.operators.joins import lookup_join
-from findspot.operators.lines import all_records_or_fail, bad_lines, good_records, parse_records
+from findspot.operators.lines import bad_lines, fail_on_bad_lines, good_records, parse_records
 from findspot.operators.ordering import number_rows
 from findspot.operators.versions import as_entries, compact_entries, next_entry_id, upsert_records
 from findspot.operators.views import preview
-from findspot.schemas import DOCUMENT, ENTRY
-from findspot.sources.store import Store
+from findspot.sources.scratch import cached
+from findspot.sources.store import Commit, Store
 from findspot.sources.tables import ENTRIES, QUARANTINE, read_catalog, run_sql
-from findspot.sources.text import read_lines
+from findspot.sources.text import list_files, read_lines
 
 log = logging.getLogger(__name__)
 
+FILES_PER_COMMIT = 10_000
 FINISHED_FILES = "finished_files"
 _FINISHED_FILES_SCHEMA = "source_file string, finished_in_run int"
 
@@ -41,23 +44,29 @@ class ImportReport:
 
 
 def _first_entry_id(store: Store, mode: str = "append") -> int:
-    return next_entry_id(store.read(ENTRIES, ENTRY)) if mode == "append" and store.folders(ENTRIES) else 1
+    """Keys rise from write to write, so only the last one that stored anything is read."""
+    folders = store.folders(ENTRIES) if mode == "append" else []
+    keys = (next_entry_id(store.spark.read.schema(schemas.ENTRY).parquet(folder)) for folder in reversed(folders))
+    return next((key for key in keys if key is not None), 1)
+
+
+def _write_parsed(commit: Commit, parsed: DataFrame, first_entry_id: int, mode: str) -> list[DataFrame]:
+    destination = F.when(F.col("reason").isNull(), ENTRIES).otherwise(QUARANTINE)
+    tables = {ENTRIES: schemas.IMPORTED_ENTRY, QUARANTINE: schemas.REJECTED_LINE}
+    return commit.write_apart(as_entries(parsed, first_entry_id), destination, tables, mode)
 
 
 def store_lines(
     lines: DataFrame, store: Store, mode: str = "append", on_error: str = "fail", label: str = "import"
-) -> tuple[DataFrame, DataFrame]:
-    """Commit lines as new entries, and return those entries and the rejected lines as read back."""
+) -> list[DataFrame]:
+    """Commit lines as new entries in one pass, and return those entries and the rejected lines as read back."""
     if on_error not in ("fail", "quarantine"):
         raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
     parsed = parse_records(lines)
     if on_error == "fail":
-        records, rejected = all_records_or_fail(parsed), bad_lines(parsed).where(F.lit(False))
-    else:
-        records, rejected = good_records(parsed), bad_lines(parsed)
-    entries = as_entries(records, _first_entry_id(store, mode))
+        parsed = fail_on_bad_lines(parsed)
     with store.commit(label) as commit:
-        return commit.write(ENTRIES, entries, mode), commit.write(QUARANTINE, rejected, mode)
+        return _write_parsed(commit, parsed, _first_entry_id(store, mode), mode)
 
 
 def import_catalog(
@@ -79,6 +88,7 @@ def import_catalog(
     locations = [row["caption"] for row in preview(imported).collect()]
     report = ImportReport(imported.schema.simpleString(), imported.count(), rejected.count(), locations)
     log.info("Stored %d entries and rejected %d lines; schema %s", report.stored, report.rejected, report.schema)
+    log.debug("The first locations:\n%s", "\n".join(locations))
     return report
 
 
@@ -104,55 +114,60 @@ def import_strict_files(spark: SparkSession, source: str, target: str, mode: str
         verdicts = commit.write("file_verdicts", verdicts, mode)
         clean_files = verdicts.where("bad_lines = 0").select("source_file")
         clean_lines = lookup_join(lines, clean_files, ["source_file"], "semi", spread_by=["line_id"])
-        entries = as_entries(good_records(parse_records(clean_lines)), _first_entry_id(store, mode), "source_file")
-        entries = commit.write(ENTRIES, entries, mode)
+        entries = as_entries(good_records(parse_records(clean_lines)), _first_entry_id(store, mode))
+        entries = commit.write(ENTRIES, schemas.conform(entries, schemas.IMPORTED_ENTRY), mode)
     stored = entries.groupBy("source_file").agg(F.count("*").alias("stored_rows"))
     return verdicts.join(stored, "source_file", "left").fillna(0, ["stored_rows"])
 
 
-def import_unfinished_files(lines: DataFrame, store: Store, files_per_commit: int = 10_000) -> None:
-    """Load the files that the store has not finished yet, in order of their names.
+def lines_by_group(source: str, files: DataFrame, size: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Go through some ``source_file`` names in order, ``size`` at a time: each group's names and its lines.
+
+    A group is a range of names, which lets the scan pass over all other files.
+    """
+    if size < 1:
+        raise ValueError("a group must hold at least one file")
+    ends = F.min("source_file"), F.max("source_file")
+    count, *whole_range = files.agg(F.count("*"), *ends).first()
+    ranges = [whole_range] if count else []
+    if count > size:
+        groups = number_rows(files, ["source_file"], "number").groupBy(F.floor(F.col("number") / size))
+        ranges = sorted(names for _, *names in groups.agg(*ends).collect())
+
+    for first, last in ranges:
+        in_range = F.col("source_file").between(first, last)
+        group, lines = files.where(in_range), read_lines(files.sparkSession, source, only=in_range)
+        yield group, lookup_join(lines, group, ["source_file"], "semi", spread_by=["line_id"])
+
+
+def import_unfinished_files(
+    source: str, files: DataFrame, store: Store, files_per_commit: int = FILES_PER_COMMIT
+) -> None:
+    """Start a run that loads those of a source's ``files`` that the store has not finished yet.
 
     Entries, rejected lines and the record of finished files go into one commit per group of files, so
     a stop loses the current group and nothing else.
     """
-    if files_per_commit < 1:
-        raise ValueError("files_per_commit must be at least 1")
     finished = store.read(FINISHED_FILES, _FINISHED_FILES_SCHEMA)
-    names = lines.select("source_file").distinct().join(finished, "source_file", "left")
+    unfinished = files.join(finished, "source_file", "left").where(F.col("finished_in_run").isNull())
     with store.commit("run") as commit:
-        pending = commit.write("pending_files", names.where(F.col("finished_in_run").isNull()).select("source_file"))
-    run = F.lit(len(store.commits("run"))).alias("finished_in_run")
+        pending = commit.write("pending_files", unfinished.select("source_file"))
+    run = len(store.commits("run"))
 
-    for first, last in _name_ranges(pending, files_per_commit):
-        in_group = F.col("source_file").between(first, last)
-        group = pending.where(in_group)
-        parsed = parse_records(lookup_join(lines.where(in_group), group, ["source_file"], "semi", spread_by=["line_id"]))
+    for group, lines in lines_by_group(source, pending, files_per_commit):
         with store.commit("import") as commit:
-            commit.write(ENTRIES, as_entries(good_records(parsed), _first_entry_id(store), "source_file"), "append")
-            commit.write(QUARANTINE, bad_lines(parsed), "append")
-            commit.write(FINISHED_FILES, group.select("source_file", run), "append")
-        log.info("Finished the files from %s to %s", first, last)
-
-
-def _name_ranges(files: DataFrame, size: int) -> list[tuple[str, str]]:
-    """The first and last name of each group of ``size`` files."""
-    ends = F.min("source_file"), F.max("source_file")
-    count, first, last = files.agg(F.count("*"), *ends).first()
-    if count <= size:
-        return [(first, last)] if count else []
-    groups = number_rows(files, ["source_file"], "number").groupBy(F.floor(F.col("number") / size)).agg(*ends)
-    return sorted((first, last) for _, first, last in groups.collect())
+            _write_parsed(commit, parse_records(lines), _first_entry_id(store), "append")
+            commit.write(FINISHED_FILES, group.withColumn("finished_in_run", F.lit(run)), "append")
 
 
-def resume_import(spark: SparkSession, source: str, target: str, files_per_commit: int = 10_000) -> DataFrame:
+def resume_import(spark: SparkSession, source: str, target: str, files_per_commit: int = FILES_PER_COMMIT) -> DataFrame:
     """Load many files exactly once each; after a stop, just run it again.
 
     Returns per finished file the run that finished it, and its ``stored_rows``, ``distinct_ids`` and
     ``rejected_rows`` as found in the store.
     """
     store = Store(spark, target)
-    import_unfinished_files(read_lines(spark, source), store, files_per_commit)
+    import_unfinished_files(source, list_files(spark, source), store, files_per_commit)
     entries = store.read(ENTRIES, "source_file string, id bigint").groupBy("source_file")
     stored = entries.agg(F.count("*").alias("stored_rows"), F.count_distinct("id").alias("distinct_ids"))
     quarantine = store.read(QUARANTINE, "source_file string").groupBy("source_file")
@@ -167,10 +182,9 @@ def upsert_deliveries(spark: SparkSession, source: str, target: str) -> DataFram
     Bad lines are quarantined. Returns the merged table, whose ``action`` tells what happened to each entry.
     """
     store = Store(spark, target)
-    parsed = parse_records(read_lines(spark, source))
-    merged = upsert_records(store.read(ENTRIES, ENTRY), good_records(parsed), _first_entry_id(store))
-    with store.commit("upsert") as commit:
+    with store.commit("upsert") as commit, cached(parse_records(read_lines(spark, source))) as parsed:
         commit.write(QUARANTINE, bad_lines(parsed), "append")
+        merged = upsert_records(store.read(ENTRIES, schemas.ENTRY), good_records(parsed), _first_entry_id(store))
         return commit.write(ENTRIES, merged, "overwrite")
 
 
@@ -191,9 +205,10 @@ def compact_catalog(spark: SparkSession, catalog: str, target: str) -> DataFrame
 
 def import_documents(spark: SparkSession, source: str, target: str, mode: str = "overwrite") -> DataFrame:
     """Cast a Parquet dump of JSON documents to the declared types, and quarantine the bodies that are no object."""
-    parsed = documents.parse_documents(spark.read.schema(DOCUMENT).parquet(source))
+    documents = conform_documents(spark.read.schema(schemas.DOCUMENT).parquet(source))
+    destination = F.when(F.col("unreadable_body").isNull(), "documents").otherwise("unreadable_documents")
+    tables = {"documents": schemas.CONFORMED_DOCUMENT, "unreadable_documents": schemas.REJECTED_DOCUMENT}
     with Store(spark, target).commit("import") as commit:
-        commit.write("unreadable_documents", documents.unreadable_documents(parsed), mode)
-        stored = commit.write("documents", documents.conform_documents(parsed), mode)
+        stored, _ = commit.write_apart(documents, destination, tables, mode)
     log.info("Stored documents with schema %s", stored.schema.simpleString())
     return stored

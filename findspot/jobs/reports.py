@@ -7,29 +7,30 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import sys
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from findspot.jobs.imports import store_lines
+from findspot.jobs.imports import lines_by_group, store_lines
 from findspot.operators.columns import union_all
 from findspot.operators.counts import count_by, count_by_world_region, count_by_year, count_tokens
 from findspot.operators.filters import FIRST_YEAR, LAST_YEAR, in_years
-from findspot.operators.joins import lookup_join
-from findspot.operators.lines import parse_records
+from findspot.operators.lines import good_records, parse_records
 from findspot.operators.quality import count_violations
-from findspot.schemas import ENTRY, schema_problems
+from findspot.schemas import KEYED_RECORD, schema_problems
 from findspot.sources.batches import BATCH_SIZE, read_batches, write_batches
+from findspot.sources.scratch import materialize
 from findspot.sources.store import Store
 from findspot.sources.tables import read_catalog, stored_schema
-from findspot.sources.text import read_lines
+from findspot.sources.text import list_files, read_lines
 
 log = logging.getLogger(__name__)
 
 YEAR_COUNTS = "year_counts"
 _YEAR_COUNTS_SCHEMA = "year int, n_before bigint, n_added bigint, n bigint"
 _APPLIED_FILES = "applied_files"
-_APPLIED_FILES_SCHEMA = "source_file string, year int, n bigint"
+_APPLIED_FILES_SCHEMA = "source_file string"
 
 
 def _sections(key: str, **sections: tuple[DataFrame, Column]) -> DataFrame:
@@ -91,29 +92,25 @@ def start_year_counts(spark: SparkSession, catalog: str, target: str) -> DataFra
 def refresh_year_counts(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Add new deliveries to stored counts per year, without reading the catalogue again.
 
-    What each file contributed is committed together with the counts, and a file that has been applied
-    before is ignored. ``n_before`` and ``n_added`` describe the last refresh that found a new file.
+    The names of the files are committed together with the counts, and a file that has been applied
+    before is not read again. ``n_before`` and ``n_added`` describe the last refresh that found a new file.
     """
     store = Store(spark, target)
-    lines = read_lines(spark, source)
-    if store.folders(_APPLIED_FILES):
-        applied = store.read(_APPLIED_FILES, _APPLIED_FILES_SCHEMA).select("source_file").distinct()
-        lines = lookup_join(lines, applied, ["source_file"], "anti", spread_by=["line_id"])
-    stored = store.read(YEAR_COUNTS, _YEAR_COUNTS_SCHEMA)
-    if lines.isEmpty():
-        return stored
-
-    counted_year = F.when(F.col("reason").isNull() & in_years(), F.col("year")).alias("year")
-    with store.commit("refresh") as commit:
-        per_file = commit.write(_APPLIED_FILES, count_by(parse_records(lines), "source_file", counted_year), "append")
-        added = count_by_year(per_file).withColumnRenamed("n", "n_added")
-        merged = stored.select("year", F.col("n").alias("n_before")).join(added, "year", "full").fillna(0)
-        return commit.write(YEAR_COUNTS, merged.withColumn("n", F.col("n_before") + F.col("n_added")))
+    applied = store.read(_APPLIED_FILES, _APPLIED_FILES_SCHEMA).withColumn("is_applied", F.lit(True))
+    unapplied = list_files(spark, source).join(applied, "source_file", "left").where("is_applied IS NULL")
+    for files, lines in lines_by_group(source, materialize(unapplied.select("source_file"), "files"), sys.maxsize):
+        before = store.read(YEAR_COUNTS, _YEAR_COUNTS_SCHEMA).selectExpr("year", "n AS n_before")
+        added = count_by_year(good_records(parse_records(lines))).withColumnRenamed("n", "n_added")
+        merged = before.join(added, "year", "full").fillna(0).selectExpr("*", "n_before + n_added AS n")
+        with store.commit("refresh") as commit:
+            commit.write(YEAR_COUNTS, merged)
+            commit.write(_APPLIED_FILES, files, "append")
+    return store.read(YEAR_COUNTS, _YEAR_COUNTS_SCHEMA)
 
 
 def validate_catalog(spark: SparkSession, catalog: str) -> DataFrame:
     """Check a catalogue's columns against the declared schema, then count the entries that break each rule."""
-    problems = schema_problems(stored_schema(spark, catalog), ENTRY)
+    problems = schema_problems(stored_schema(spark, catalog), KEYED_RECORD)
     if problems:
         raise ValueError(f"{catalog} does not have the declared schema: {'; '.join(problems)}")
     return count_violations(read_catalog(spark, catalog))

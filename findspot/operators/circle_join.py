@@ -27,7 +27,7 @@ from findspot.operators.columns import union_all
 from findspot.operators.joins import lookup_join
 from findspot.sources.scratch import materialize
 
-MAX_PAIRS_PER_CELL = 1_000_000
+MAX_PAIRS_PER_CELL = 4_000_000
 
 # Cube widths from 4 km up to more than the globe, in Earth radii.
 _EDGES = tuple(4.0**power / EARTH_RADIUS_KM for power in range(1, 9))

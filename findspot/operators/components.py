@@ -28,7 +28,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     agreed = F.col("root") == F.col("component")
     rounds = []
     while True:
-        roots = edges.select("a", "b").mapInArrow(partial(local_roots, seed=len(rounds)), "node bigint, root bigint")
+        # Sorted, so that a retried task cuts the same chunks and gives the same roots.
+        in_order = edges.select("a", "b").sortWithinPartitions("a", "b")
+        roots = in_order.mapInArrow(partial(local_roots, seed=len(rounds)), "node bigint, root bigint")
         roots = materialize(roots.withColumns(choice), "roots")
         rounds.append(roots.where("is_chosen").select("node", "component"))
         disputes = roots.where(~agreed).count()

@@ -60,9 +60,9 @@ def unlisted_classes(entries: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def index_classes(entries: DataFrame) -> DataFrame:
-    """Number the classes from 0 in code point order, as ``label``. A missing class is ``''``."""
+    """A dictionary that numbers the classes from 0 in code point order. A missing class is ``''``."""
     classes = entries.select(or_empty("recclass").alias("recclass")).distinct()
-    return number_rows(classes, ["recclass"], "label").withColumn("label", F.col("label").cast("int"))
+    return number_rows(classes, ["recclass"], "class_id")
 
 
 def new_classes(entries: DataFrame, dictionary: DataFrame) -> DataFrame:

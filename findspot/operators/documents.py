@@ -1,87 +1,101 @@
 """Read JSON documents whose layout has drifted over the years.
 
 The input is ``doc_key, source_index, body``, where rows with one key are copies. Copies are removed
-after the wanted values are taken out, so the bodies themselves are not shuffled.
+after the wanted values are taken out, so readable bodies are never shuffled.
 """
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from findspot.functions import json_values as J
+from findspot.functions.geo import parse_point
+from findspot.functions.json_values import (
+    decimal_of,
+    json_kind,
+    member,
+    parse_object,
+    sql_type_of,
+    text_of,
+    without_null,
+)
+from findspot.functions.numbers import parse_integer
 from findspot.operators.columns import compute_once
 from findspot.operators.counts import count_by
-from findspot.schemas import RECORD_FIELDS
-
-_READERS = {
-    "name": J.as_text,
-    "nametype": J.as_text,
-    "recclass": J.as_text,
-    "mass": J.as_decimal,
-    "fall": J.as_text,
-    "year": partial(J.as_integer, kind="int"),
-    "id": partial(J.as_integer, kind="bigint"),
-    "lat": J.as_decimal,
-    "lon": J.as_decimal,
-}
+from findspot.schemas import CONFORMED_FIELDS, RECORD, RECORD_FIELDS
 
 # The names that older documents use for a declared field.
 _FORMER_NAMES = {"mass": ["massFF"]}
 
 
-def parse_documents(documents: DataFrame) -> DataFrame:
+def _with_fields(documents: DataFrame) -> DataFrame:
     """Add ``fields``, the body's top-level fields; null unless the body is one complete JSON object.
 
     JSON lets a field name repeat, which Spark accepts only by a session setting. This turns it on.
     """
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return compute_once(documents, fields=J.parse_object(F.col("body")))
+    return compute_once(documents, fields=parse_object(F.col("body")))
 
 
 def _field(name: str) -> Column:
-    return J.without_null(F.try_element_at("fields", F.lit(name)))
+    names = [name, *_FORMER_NAMES.get(name, [])]
+    return F.coalesce(*(without_null(F.try_element_at("fields", F.lit(key))) for key in names))
 
 
-def unreadable_documents(parsed: DataFrame) -> DataFrame:
-    """The documents whose body is no JSON object."""
-    return parsed.where(F.col("fields").isNull()).drop("fields").distinct()
+def _typed(name: str) -> Column:
+    """A number may be quoted, but an integer has no fraction or exponent, and text must be a string."""
+    value, kind = F.col(name), RECORD[name].dataType.simpleString()
+    if kind == "string":
+        return text_of(value, "STRING")
+    if kind == "double":
+        return decimal_of(value)
+    return parse_integer(text_of(value, "STRING", "BIGINT"), kind)
 
 
-def conform_documents(parsed: DataFrame) -> DataFrame:
-    """Cast the readable documents to the declared types. ``bad_values`` counts the casts that failed."""
-    values = [F.coalesce(*map(_field, [name, *_FORMER_NAMES.get(name, [])])).alias(name) for name in _READERS]
-    found = parsed.where(F.col("fields").isNotNull()).select("doc_key", *values)
-    filled = reduce(add, (F.col(name).isNotNull().cast("int") for name in _READERS))
-    typed = found.select(
-        "doc_key", *(read(F.col(name)).alias(name) for name, read in _READERS.items()), filled.alias("given")
+def conform_documents(documents: DataFrame) -> DataFrame:
+    """Cast each document to the declared types. ``bad_values`` counts the casts that failed.
+
+    ``unreadable_body`` is null, except where the body is no JSON object.
+    """
+    found = _with_fields(documents).select(
+        "doc_key",
+        F.when(F.col("fields").isNull(), F.col("body")).alias("unreadable_body"),
+        *(_field(name).alias(name) for name in CONFORMED_FIELDS),
     )
-    return typed.select("doc_key", *_READERS, (F.col("given") - filled).alias("bad_values")).distinct()
+    filled = reduce(add, (F.col(name).isNotNull().cast("int") for name in CONFORMED_FIELDS))
+    typed = compute_once(found, given=filled).withColumns({name: _typed(name) for name in CONFORMED_FIELDS})
+    return typed.withColumn("bad_values", F.col("given") - filled).drop("given").distinct()
 
 
-def field_census(parsed: DataFrame) -> DataFrame:
+def field_census(documents: DataFrame) -> DataFrame:
     """Count the documents of each source index per top-level field and JSON kind.
 
-    A body that is no JSON object counts under the field ``''`` and the kind ``unreadable``.
+    A body that is no JSON object counts under the field ``''`` and the kind ``unreadable``. Documents
+    with the same layout are counted together before their fields are listed.
     """
-    kinds = F.transform_values("fields", lambda _, value: J.kind_of(value))
-    layout = F.map_entries(F.coalesce(kinds, F.create_map(F.lit(""), F.lit("unreadable"))))
-    documents = parsed.select("doc_key", "source_index", layout.alias("layout")).distinct()
-    fields = documents.select("source_index", F.inline("layout").alias("field", "kind"))
+    layout = F.map_entries(F.transform_values("fields", lambda _, value: sql_type_of(value)))
+    layouts = _with_fields(documents).select("doc_key", "source_index", layout.alias("layout")).distinct()
+    kinds = F.transform_values(F.map_from_entries("layout"), lambda _, sql_type: json_kind(sql_type))
+    listed = F.explode(F.coalesce(kinds, F.create_map(F.lit(""), F.lit("unreadable")))).alias("field", "kind")
+    fields = count_by(layouts, "source_index", "layout").select("source_index", listed, "n")
     declared = F.col("field").isin(*RECORD_FIELDS).alias("declared")
     census = count_by(fields, "source_index", "field", "kind")
     return census.select("source_index", "field", "kind", declared, F.col("n").alias("docs"))
 
 
-def document_points(parsed: DataFrame) -> DataFrame:
-    """Each document's point, from ``location`` or else ``pin.location``; ``path`` tells which."""
-    found = parsed.select(
-        "doc_key", _field("location").alias("top"), J.member(_field("pin"), "location").alias("nested")
-    )
-    path = F.when(F.col("top").isNotNull(), "location").when(F.col("nested").isNotNull(), "pin.location")
-    points = compute_once(found, point=J.as_point(F.coalesce("top", "nested")))
-    valid = F.col("point").isNotNull().alias("geo_valid")
-    return points.select("doc_key", path.alias("path"), "point.lat", "point.lon", valid).distinct()
+def document_points(documents: DataFrame) -> DataFrame:
+    """Each document's point, from ``location`` or else ``pin.location``; ``path`` tells which.
+
+    The point may be ``"lat,lon"`` text, or an object whose ``lat`` and ``lon`` are numbers, quoted or not.
+    """
+    top, nested, value = F.col("top"), F.col("nested"), F.coalesce("top", "nested")
+    pinned = without_null(member(_field("pin"), "location"))
+    found = _with_fields(documents).select("doc_key", _field("location").alias("top"), pinned.alias("nested"))
+    path = F.when(top.isNotNull(), "location").when(nested.isNotNull(), "pin.location")
+    joined = F.concat(text_of(member(value, "lat")), F.lit(","), text_of(member(value, "lon")))
+    texts = compute_once(found, path=path, text=F.coalesce(joined, text_of(value)))
+    points = compute_once(texts, point=parse_point(F.col("text")))
+    return points.select("doc_key", "path", "point.*", F.col("point").isNotNull().alias("geo_valid")).distinct()

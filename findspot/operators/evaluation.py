@@ -62,7 +62,8 @@ def cross_validate(examples: DataFrame, smoothings: Sequence[float], folds: int)
     if folds < 2 or not smoothings:
         raise ValueError("a cross-validation needs at least two folds and one smoothing")
     smoothings = sorted(set(map(float, smoothings)))
-    merged = materialize(count_by(examples, F.pmod("id", folds).cast("int").alias("fold"), "label", "terms"), "examples")
+    folded = examples.withColumn("fold", F.pmod("id", folds).cast("int"))
+    merged = materialize(count_by(folded, "fold", "label", "terms"), "examples")
     scores = accuracy(predict_out_of_fold(merged, folds, smoothings), "smoothing", "fold")
     trials = [(smoothing, fold) for smoothing in smoothings for fold in range(folds)]
     every_trial = small_frame(examples.sparkSession, trials, "smoothing double, fold int")

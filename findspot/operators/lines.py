@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from findspot.functions.numbers import matches_whole, parse_decimal, parse_integer
 from findspot.operators.columns import compute_once
-from findspot.schemas import RECORD_FIELDS
+from findspot.schemas import RECORD_FIELDS, REJECTED_LINE
 
 RECORD_SEPARATOR = ";"
 
@@ -46,7 +46,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
     """Add the ten typed fields of each line, and the ``reason`` why it cannot be loaded, if any.
 
     The reason is ``fields`` for a short line or an empty location, or else the name of the first
-    number that is unreadable. Text is kept as delivered, and no value is checked for its range.
+    number that is unreadable. Text is kept as delivered, and no value is checked for its range. Only
+    bad lines keep their ``line``.
     """
     numbers = {
         "mass": parse_decimal(F.col("mass")),
@@ -59,7 +60,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
     reason = F.when(F.col("location").isNull() | (F.col("location") == ""), "fields")
     for name in numbers:
         reason = reason.when(F.col(name).isNull(), name)
-    return typed.select(*lines.columns, *RECORD_FIELDS, reason.alias("reason"))
+    judged = typed.select(*lines.columns, *RECORD_FIELDS, reason.alias("reason"))
+    return judged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
@@ -69,13 +71,13 @@ def good_records(parsed: DataFrame) -> DataFrame:
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
     """The other rows of :func:`parse_records`, as they are kept in quarantine."""
-    return parsed.where(F.col("reason").isNotNull()).select("line_id", "source_file", "reason", "line")
+    return parsed.where(F.col("reason").isNotNull()).select(*REJECTED_LINE.names)
 
 
-def all_records_or_fail(parsed: DataFrame) -> DataFrame:
-    """Every row of :func:`parse_records`. The job that computes them fails on the first bad line."""
+def fail_on_bad_lines(parsed: DataFrame) -> DataFrame:
+    """The rows of :func:`parse_records`, such that the job that computes them fails on the first bad line."""
     message = F.format_string("Bad %s in %s: %s", "reason", "source_file", "line")
-    return parsed.where(F.assert_true(F.col("reason").isNull(), message).isNull()).drop("reason", "line")
+    return parsed.where(F.assert_true(F.col("reason").isNull(), message).isNull())
 
 
 def parse_examples(lines: DataFrame) -> DataFrame:

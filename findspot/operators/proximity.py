@@ -19,6 +19,9 @@ from findspot.operators.counts import count_by
 from findspot.operators.joins import lookup_join
 from findspot.sources.scratch import materialize
 
+# Ranking a pair costs several times as much as counting it.
+_MAX_RANKED_PAIRS = MAX_PAIRS_PER_CELL // 8
+
 
 def _is_valid_request() -> Column:
     center = geo.on_globe(F.col("center.lat"), F.col("center.lon"))
@@ -94,7 +97,7 @@ def _first(rows: DataFrame, count: int, per: Sequence[str], by: Sequence[str]) -
 
 
 def nearest_within(
-    entries: DataFrame, requests: DataFrame, count: int = 10, max_pairs: int = MAX_PAIRS_PER_CELL
+    entries: DataFrame, requests: DataFrame, count: int = 10, max_pairs: int = _MAX_RANKED_PAIRS
 ) -> DataFrame:
     """The nearest entries inside each valid request's circle, by whole metres and then by ``entry_id``."""
 

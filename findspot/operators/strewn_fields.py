@@ -15,6 +15,7 @@ from findspot.functions import geo, sphere
 from findspot.operators.circle_join import MAX_PAIRS_PER_CELL, cube_of, match, with_cubes_near
 from findspot.operators.columns import union_all
 from findspot.operators.components import connected_components
+from findspot.operators.counts import count_by
 from findspot.operators.filters import has_class
 from findspot.operators.joins import lookup_join
 from findspot.sources.scratch import materialize
@@ -27,7 +28,7 @@ _EDGE_PER_LINK = 0.999 / math.sqrt(3)
 _CUBES_PER_LINK = 2
 
 # Cubes look for neighbours by blocks, and their links are handed to tasks by tiles, of these widths.
-_CUBES_PER_BLOCK = 8
+_CUBES_PER_BLOCK = 16
 _CUBES_PER_TILE = 256
 
 
@@ -47,15 +48,20 @@ def _neighboring_cubes(cubes: DataFrame, reach: Column) -> DataFrame:
         F.col("other_node").alias("b"),
         F.xxhash64("recclass", *cube_of(indexes, F.lit(_CUBES_PER_TILE))).alias("tile"),
         (sphere.squared_distance(sphere.vector(), sphere.vector("other_")) <= reach**2).alias("surely"),
-        "cube",
-        "other_cube",
+        F.xxhash64(*_CUBE).alias("cube"),
+        F.xxhash64(*(f"other_{name}" for name in _CUBE)).alias("other_cube"),
         *sphere.vector("other_low_"),
         *sphere.vector("other_high_"),
     )
 
 
-def _confirmed(doubtful: DataFrame, points: DataFrame, reach: Column, max_pairs: int) -> DataFrame:
+def _confirmed(doubtful: DataFrame, finds: DataFrame, reach: Column, max_pairs: int) -> DataFrame:
     """The pairs of cubes in which some point of the one is within reach of some point of the other."""
+    involved = doubtful.select(F.explode(F.array("cube", "other_cube")).alias("cube"))
+    finds = finds.withColumn("cube", F.xxhash64(*_CUBE))
+    finds = lookup_join(finds, involved, ["cube"], "semi", spread_by=["entry_id"])
+    points = materialize(count_by(finds, "cube", *sphere.AXES), "points")
+
     place = sphere.vector()
     gap = sphere.squared_gap(place, place, sphere.vector("other_low_"), sphere.vector("other_high_"))
     facing = lookup_join(points, doubtful, ["cube"], spread_by=sphere.AXES).where(gap <= reach**2)
@@ -67,6 +73,16 @@ def _confirmed(doubtful: DataFrame, points: DataFrame, reach: Column, max_pairs:
     return union_all(rows.select("a", "b", "tile") for rows in found).distinct()
 
 
+def _fields_of_cubes(cubes: DataFrame, components: DataFrame) -> DataFrame:
+    """The ``field_id`` and ``field_size`` of each cube, except those whose one entry is a field by itself."""
+    totals = F.min("node").alias("field_id"), F.sum("n").alias("field_size")
+    grouped = cubes.select(*_CUBE, "node", "n").join(components, "node", "left")
+    grouped = materialize(grouped.where("component IS NOT NULL OR n > 1"), "components")
+    grouped = grouped.withColumn("component", F.coalesce("component", "node"))
+    named = lookup_join(grouped, grouped.groupBy("component").agg(*totals), ["component"], spread_by=["node"])
+    return named.select(*_CUBE, "field_id", "field_size")
+
+
 def strewn_fields(entries: DataFrame, link_km: float = 5.0, max_pairs: int = MAX_PAIRS_PER_CELL) -> DataFrame:
     """``entry_id, field_id, field_size`` for each entry with a class and a point.
 
@@ -81,21 +97,15 @@ def strewn_fields(entries: DataFrame, link_km: float = 5.0, max_pairs: int = MAX
         .withColumns(sphere.unit_vector(F.col("lat"), F.col("lon")))
         .withColumns(dict(zip(_INDEXES, cube_of(sphere.vector(), reach * _EDGE_PER_LINK), strict=True)))
     )
-    points = finds.groupBy(*_CUBE, *sphere.AXES).agg(F.min("entry_id").alias("node"), F.count("*").alias("n"))
-    points = materialize(points.withColumn("cube", F.xxhash64(*_CUBE)), "points")
-    first_place = [F.min_by(axis, "node").alias(axis) for axis in sphere.AXES]
-    cubes = points.groupBy(*_CUBE, "cube").agg(
-        F.min("node").alias("node"), F.sum("n").alias("n"), *first_place, *sphere.bounding_cuboid()
+    first_place = [F.min_by(axis, "entry_id").alias(axis) for axis in sphere.AXES]
+    cubes = finds.groupBy(*_CUBE).agg(
+        F.min("entry_id").alias("node"), F.count("*").alias("n"), *first_place, *sphere.bounding_cuboid()
     )
     cubes = materialize(cubes, "cubes")
 
     neighbors = materialize(_neighboring_cubes(cubes, reach), "neighbors")
-    confirmed = _confirmed(neighbors.where(~F.col("surely")), points, reach, max_pairs)
+    confirmed = _confirmed(neighbors.where(~F.col("surely")), finds, reach, max_pairs)
     links = neighbors.where("surely").select("a", "b", "tile").unionByName(confirmed)
-    components = connected_components(links.repartition("tile"))
-
-    grouped = cubes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    fields = grouped.groupBy("component").agg(F.min("node").alias("field_id"), F.sum("n").alias("field_size"))
-    named = lookup_join(grouped, materialize(fields, "fields"), ["component"], spread_by=["node"])
-    named = materialize(named.select(*_CUBE, "field_id", "field_size"), "fields")
-    return lookup_join(finds, named, _CUBE, spread_by=["entry_id"]).select("entry_id", "field_id", "field_size")
+    fields = _fields_of_cubes(cubes, connected_components(links.repartition("tile")))
+    named = lookup_join(finds, fields, _CUBE, "left", spread_by=["entry_id"])
+    return named.select("entry_id", F.coalesce("field_id", "entry_id").alias("field_id"), "field_size").fillna(1)

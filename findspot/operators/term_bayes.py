@@ -11,7 +11,6 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from posixpath import dirname
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from findspot.functions.kernels import EVERY_EXAMPLE, TIE_TOLERANCE, predict_labels
 from findspot.operators.counts import count_by
-from findspot.operators.joins import fits_broadcast, salted_join
+from findspot.operators.joins import fits_broadcast, lookup_join, salted_join
 from findspot.sources import files
 from findspot.sources.scratch import materialize
 from findspot.sources.store import Store
@@ -28,6 +27,10 @@ from findspot.sources.store import Store
 _COUNTS = "term_counts"
 _SETTINGS = "model.json"
 _TERMS_PER_BLOCK = 64
+_PARAMETERS_PER_TASK = 200_000
+
+# A common term has a count for nearly every label, so few cases are enough to fill a task.
+_CASES_PER_SALT = 100
 
 
 def _count_terms(examples: DataFrame, *keys: Column | str) -> DataFrame:
@@ -55,21 +58,15 @@ class TermModel:
     def train(cls, examples: DataFrame, path: str, smoothing: float = 1.0) -> TermModel:
         """Count ``label, terms`` examples, each ``n`` times if they have that column, and save the model."""
         spark = examples.sparkSession
-        counts = _count_terms(examples, F.lit(0).alias("model"))
-        settings = {"smoothing": _checked_smoothing(smoothing), "schema": counts.schema.jsonValue()}
         with Store(spark, path).commit("train") as commit:
-            files.write_json(spark, f"{commit.folder}/{_SETTINGS}", settings)
-            return cls(commit.write(_COUNTS, counts), smoothing)
+            files.write_json(spark, f"{commit.folder}/{_SETTINGS}", {"smoothing": _checked_smoothing(smoothing)})
+            return cls(commit.write(_COUNTS, _count_terms(examples, F.lit(0).alias("model"))), smoothing)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TermModel:
         """The model that was last trained into ``path``."""
-        folders = Store(spark, path).folders(_COUNTS)
-        if not folders:
-            raise FileNotFoundError(f"{path} holds no model")
-        settings = files.read_json(spark, f"{dirname(folders[0])}/{_SETTINGS}")
-        counts = spark.read.schema(StructType.fromJson(settings["schema"])).parquet(*folders)
-        return cls(counts, settings["smoothing"])
+        store = Store(spark, path)
+        return cls(store.read(_COUNTS), **files.read_json(spark, f"{store.commits('train')[-1]}/{_SETTINGS}"))
 
     def label_count(self) -> int:
         """The number of labels seen in training."""
@@ -86,10 +83,12 @@ class TermModel:
         term_count = vocabulary.count()
         blocks = term_count // _TERMS_PER_BLOCK + 1
         labels = labels.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        listed = labels.join(vocabulary.withColumn("block", F.pmod(F.hash("term"), blocks)), ["model", "block"])
+        labels = labels.repartition(label_count * term_count // _PARAMETERS_PER_TASK + 1, "label", "block")
+        vocabulary = vocabulary.withColumn("block", F.pmod(F.hash("term"), blocks))
+        listed = lookup_join(labels, vocabulary, ["model", "block"], spread_by=["label"])
         prior = (F.col("examples") + self.smoothing) / (examples + self.smoothing * label_count)
         theta = (F.zeroifnull("n") + self.smoothing) / (F.col("occurrences") + self.smoothing * term_count)
-        counted = listed.join(self.counts, ["model", "label", "term"], "left")
+        counted = lookup_join(listed, self.counts, ["model", "label", "term"], "left", spread_by=["term"])
         return counted.select("label", "term", F.log(prior).alias("log_prior"), F.log(theta).alias("log_theta"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -132,7 +131,8 @@ class TermModel:
         asked = salted_join(materialize(asked, "cases"), seen, ["model", "term"], "semi", spread_by=case)
         known = asked.groupBy(*case).agg(F.collect_list("term").alias("known"))
         known = known.select(*case, (F.size("known") - 1).alias("length"), F.explode("known").alias("term"))
-        met = salted_join(materialize(known, "cases"), self.counts, ["model", "term"], spread_by=case, rows_per_salt=100)
+        known = materialize(known, "cases")
+        met = salted_join(known, self.counts, ["model", "term"], spread_by=case, rows_per_salt=_CASES_PER_SALT)
         evidence = F.sum(F.log1p(F.col("n") / F.col("smoothing"))).alias("evidence")
         weighed = materialize(met.groupBy(*case, "length", "label").agg(evidence), "evidence")
 
@@ -158,4 +158,6 @@ def predict_out_of_fold(examples: DataFrame, folds: int, smoothings: Sequence[fl
     counts = _count_terms(examples, "fold").withColumn("model", F.explode(other_folds))
     counts = materialize(count_by(counts, "model", "label", "term"), "counts")
     each_smoothing = F.explode(F.lit([_checked_smoothing(value) for value in smoothings]))
-    return TermModel(counts).predict_each(examples.withColumns({"model": F.col("fold"), "smoothing": each_smoothing}))
+    # A batch scores each different list of terms once, so examples that differ only in label go together.
+    alike = examples.repartition("fold", "terms").sortWithinPartitions("fold", F.xxhash64("terms"))
+    return TermModel(counts).predict_each(alike.withColumns({"model": F.col("fold"), "smoothing": each_smoothing}))

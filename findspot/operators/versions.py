@@ -10,9 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from findspot.schemas import ENTRY, RECORD_FIELDS, conform
+from findspot.operators.counts import count_by
+from findspot.operators.joins import fits_broadcast
+from findspot.schemas import ENTRY, RECORD_FIELDS
+from findspot.sources.scratch import materialize
 
 # Later is newer, a null time is the oldest, and the key breaks ties.
 ENTRY_ORDER = ("reported_at", "entry_id")
@@ -28,37 +30,51 @@ def newest_per_id(rows: DataFrame, order: Sequence[str], **totals: Column) -> Da
     return grouped.select("id", "newest.*", *totals).select(*kept, *totals)
 
 
+def _set_aside_unique(entries: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split entries into some whose id occurs only once in ``ids``, and the rest.
+
+    The first part needs no decision and can skip the shuffle, for the price of counting one column. It
+    is empty if the repeated ids are too many to broadcast, as splitting would then be a shuffle itself.
+    """
+    repeated = materialize(count_by(ids, "id").where("n > 1").select("id"), "repeated-ids")
+    if not fits_broadcast(repeated):
+        return entries.where(F.lit(False)), entries
+    return entries.join(F.broadcast(repeated), "id", "anti"), entries.join(F.broadcast(repeated), "id", "semi")
+
+
 def compact_entries(entries: DataFrame) -> DataFrame:
     """The newest entry of each id, with the number of its ``copies`` and of distinct ``versions``."""
+    unique, others = _set_aside_unique(entries, entries.select("id"))
     stamp = F.max(F.struct(*ENTRY_ORDER)).alias("stamp")
-    versions = entries.groupBy(*RECORD_FIELDS).agg(stamp, F.count("*").alias("copies"))
+    versions = others.groupBy(*RECORD_FIELDS).agg(stamp, F.count("*").alias("copies"))
     versions = versions.select("*", "stamp.*").select(*ENTRY.names, "copies")
-    return newest_per_id(versions, ENTRY_ORDER, copies=F.sum("copies"), versions=F.count("*"))
+    newest = newest_per_id(versions, ENTRY_ORDER, copies=F.sum("copies"), versions=F.count("*"))
+    return newest.unionByName(unique.selectExpr(*ENTRY.names, "1 AS copies", "1 AS versions"))
 
 
-def next_entry_id(entries: DataFrame) -> int:
-    """The lowest key above those in use."""
-    return (entries.agg(F.max("entry_id")).first()[0] or 0) + 1
+def next_entry_id(entries: DataFrame) -> int | None:
+    """The lowest key above those in use; None if there are no entries."""
+    return entries.agg(F.max("entry_id") + 1).first()[0]
 
 
 def _new_entry_ids(first: int) -> Column:
     return F.monotonically_increasing_id() + first
 
 
-def as_entries(records: DataFrame, first_entry_id: int, *extra: str) -> DataFrame:
-    """Make delivered records into entries with unique, not consecutive, new keys. ``extra`` columns stay."""
-    keyed = records.withColumns({"entry_id": _new_entry_ids(first_entry_id), "reported_at": F.col("sent_at")})
-    return conform(keyed, StructType([*ENTRY, *(records.schema[name] for name in extra)]))
+def as_entries(records: DataFrame, first_entry_id: int) -> DataFrame:
+    """Add what delivered records lack to be entries: unique, not consecutive, new keys and a report time."""
+    return records.withColumns({"entry_id": _new_entry_ids(first_entry_id), "reported_at": F.col("sent_at")})
 
 
 def upsert_records(entries: DataFrame, records: DataFrame, first_entry_id: int) -> DataFrame:
     """Merge delivered records into entries, leaving one entry per id.
 
     The newest delivery of an id replaces all ten fields of its newest entry, which keeps its key.
-    ``action`` is ``inserted``, ``replaced`` or ``kept``. Both sides are shuffled once: the join
-    reuses the partitioning of the aggregations.
+    ``action`` is ``inserted``, ``replaced`` or ``kept``. A few corrections do not shuffle the catalogue.
+    Many shuffle it once, as the join reuses the partitioning of the aggregations.
     """
-    old = newest_per_id(entries, ENTRY_ORDER)
+    untouched, others = _set_aside_unique(entries, entries.select("id").union(records.select("id")))
+    old = newest_per_id(others, ENTRY_ORDER)
     old = old.select("id", "entry_id", F.struct(*RECORD_FIELDS, "reported_at").alias("old"))
     new = newest_per_id(records.select(*RECORD_FIELDS, *DELIVERY_ORDER), DELIVERY_ORDER)
     new = new.select("id", F.struct(*RECORD_FIELDS, F.col("sent_at").alias("reported_at")).alias("new"))
@@ -68,4 +84,5 @@ def upsert_records(entries: DataFrame, records: DataFrame, first_entry_id: int)
         F.coalesce("new", "old").alias("current"),
         action.alias("action"),
     )
-    return merged.select("entry_id", "current.*", "action")
+    kept = untouched.select(*ENTRY.names, F.lit("kept").alias("action"))
+    return merged.select("entry_id", "current.*", "action").unionByName(kept)

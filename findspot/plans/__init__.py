@@ -4,3 +4,30 @@
 stores goes to scratch space; call the job itself to keep it. A ``<QUERY>_SQL`` constant beside a query
 states the same result in plain DuckDB SQL, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from findspot.plans import catalog, classes, classifiers, clustering, counts, documents, imports, spatial, streams
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: query
+        for module in (imports, documents, catalog, counts, spatial, classes, clustering, classifiers, streams)
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """Run a ready-made query on a data folder."""
+    queries = named_queries()
+    if name not in queries:
+        raise ValueError(f"there is no query {name!r}; choose from {', '.join(sorted(queries))}")
+    return queries[name](spark, data_dir)

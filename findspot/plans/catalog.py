@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findspot.functions.geo import Box
-from findspot.jobs import reports
+from findspot.jobs import reports, searches
 from findspot.operators import quality, views
 from findspot.operators.filters import FIRST_YEAR, LAST_YEAR, distance_from, search
 from findspot.plans import sql_parts as sql
@@ -33,6 +33,14 @@ def records_as_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.read_fields(views.with_document(read_table(spark, data_dir, "specimens")))
 
 
+def sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the catalogue ``entries`` for the session's SQL, and select all of its records that way."""
+    return searches.query_catalog(spark, table_path(data_dir, "specimens")).select("entry_id", *RECORD_FIELDS)
+
+
+SQL_VIEW_SQL = f"SELECT entry_id, {sql.FIELDS} FROM specimens"
+
+
 def scan_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the years 1800 to 2000, filtered in the scan."""
     return search(read_table(spark, data_dir, "specimens"), years=(1800, 2000)).select("entry_id", *RECORD_FIELDS)

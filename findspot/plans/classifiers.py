@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from findspot.functions.geo import WORLD_REGIONS, has_point, world_region
 from findspot.jobs import classifiers
 from findspot.operators import evaluation, features
+from findspot.operators.counts import count_by_world_region
 from findspot.operators.quality import location_points
 from findspot.operators.term_bayes import TermModel
 from findspot.plans import sql_parts as sql
@@ -66,6 +67,19 @@ FEATURES_ASSEMBLE_SQL = f"""
 """
 
 
+def features_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The examples that the region classifier learns from: a world region as label, its entries as feature."""
+    regions = count_by_world_region(read_table(spark, data_dir, "specimens"))
+    examples = features.labeled_examples(regions, "region", ["n_shared"])
+    return examples.select("label", vector_to_array("features")[0].alias("feature"))
+
+
+FEATURES_LABELED_SQL = f"""
+    SELECT region::DOUBLE AS label, count(id)::DOUBLE AS feature
+    FROM {sql.WORLD_REGIONS} LEFT JOIN specimens ON {sql.IN_WORLD_REGION} GROUP BY region
+"""
+
+
 def hash_record_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash each entry's field values into a vector of 500 counts, and show where each field landed."""
     return features.explain_hashing(read_table(spark, data_dir, "specimens"))

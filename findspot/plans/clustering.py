@@ -45,7 +45,8 @@ def _rounds_sql(points: str, models: str, distance: str, mean_lat: str, mean_lon
         )"""
 
     rounds = ", ".join(f"{assigned(number)}, {moved(number)}" for number in range(10))
-    return f"WITH points AS ({points}), c0 AS (FROM ({models}), {_centers_sql(STARTING_CENTERS)}), {rounds}, {assigned(10)}"
+    start = f"c0 AS (FROM ({models}), {_centers_sql(STARTING_CENTERS)})"
+    return f"WITH points AS ({points}), {start}, {rounds}, {assigned(10)}"
 
 
 _ASSIGNED = f"""(
@@ -83,8 +84,15 @@ def kmeans_from_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.cluster_from_centers(spark, catalog, scratch_path(spark, "centers"), STARTING_CENTERS)
 
 
+_PLANE_ROUNDS = _rounds_sql(
+    points=f"SELECT *, 0 AS model FROM {sql.POINTS}",
+    models="SELECT 0 AS model",
+    distance=_SQUARED_DEGREES,
+    mean_lat="avg(lat)",
+    mean_lon="avg(lon)",
+)
 KMEANS_FROM_CENTERS_SQL = f"""
-    {_rounds_sql(f"SELECT *, 0 AS model FROM {sql.POINTS}", "SELECT 0 AS model", _SQUARED_DEGREES, "avg(lat)", "avg(lon)")}
+    {_PLANE_ROUNDS}
     SELECT cluster, c10.lat AS center_lat, c10.lon AS center_lon, count(id) AS n, coalesce(sum(distance), 0) AS cost
     FROM c10 LEFT JOIN a10 USING (cluster) GROUP BY ALL
 """

@@ -26,6 +26,14 @@ YEAR_CLASS_REPORT_SQL = f"""
 """
 
 
+def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of entries in the catalogue."""
+    return counts.count_by(read_table(spark, data_dir, "specimens"))
+
+
+COUNT_ROWS_SQL = "SELECT count(*) AS n FROM specimens"
+
+
 def count_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries per year from 1700 to 2050."""
     return counts.count_by_year(read_table(spark, data_dir, "specimens"))
@@ -44,6 +52,17 @@ COUNT_BY_CLASS_SQL = f"""
 """
 
 
+def count_class_characters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each character occurs in the class names of all years, which exposes look-alikes and padding."""
+    return counts.count_tokens(read_table(spark, data_dir, "specimens"), "recclass")
+
+
+COUNT_CLASS_CHARACTERS_SQL = """
+    SELECT coalesce(substring(recclass, i, 1), '') AS token, count(*) AS n
+    FROM (SELECT recclass, unnest(generate_series(1, greatest(length(recclass), 1))) AS i FROM specimens) GROUP BY ALL
+"""
+
+
 def count_by_coordinate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries at each exact coordinate of the location texts, however it is spelled."""
     return counts.count_by(location_points(read_table(spark, data_dir, "specimens")), "lat", "lon")

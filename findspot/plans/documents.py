@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from findspot.jobs.imports import import_documents
-from findspot.operators.documents import document_points, field_census, parse_documents
+from findspot.operators.documents import document_points, field_census
 from findspot.plans import sql_parts as sql
 from findspot.sources.scratch import scratch_path
 from findspot.sources.tables import read_table, table_path
@@ -45,7 +45,7 @@ CONFORM_DOCUMENTS_SQL = f"""
 
 def document_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the documents of each source index have, with which JSON kinds and how often."""
-    return field_census(parse_documents(read_table(spark, data_dir, "specimen_docs")))
+    return field_census(read_table(spark, data_dir, "specimen_docs"))
 
 
 DOCUMENT_FIELD_CENSUS_SQL = f"""
@@ -61,7 +61,7 @@ DOCUMENT_FIELD_CENSUS_SQL = f"""
 
 def normalize_document_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coordinates of each document, whether its point is text, an object or a nested object."""
-    return document_points(parse_documents(read_table(spark, data_dir, "specimen_docs")))
+    return document_points(read_table(spark, data_dir, "specimen_docs"))
 
 
 NORMALIZE_DOCUMENT_POINTS_SQL = f"""

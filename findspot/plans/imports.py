@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findspot.jobs import imports, reports
-from findspot.operators.lines import name_fields, split_fields
+from findspot.operators.lines import name_fields, parse_records, split_fields
 from findspot.operators.versions import ENTRY_ORDER, newest_per_id, next_entry_id
 from findspot.plans import sql_parts as sql
 from findspot.schemas import RECORD_FIELDS
@@ -104,7 +104,8 @@ def compact_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 COMPACT_REPEATED_IDS_SQL = f"""
     SELECT entry_id, {sql.FIELDS}, copies, versions
     FROM specimens
-    JOIN (SELECT id, count(*) AS copies, count(DISTINCT ({sql.FIELDS})) AS versions FROM specimens GROUP BY id) USING (id)
+    JOIN (SELECT id, count(*) AS copies, count(DISTINCT ({sql.FIELDS})) AS versions FROM specimens GROUP BY id)
+    USING (id)
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY reported_at DESC NULLS LAST, entry_id DESC) = 1
 """
 
@@ -128,6 +129,24 @@ def export_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.export_catalog(spark, table_path(data_dir, "specimens"), scratch_path(spark, "export"))
 
 
+def sink_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move a plain Parquet catalogue into a new store, and read every entry back."""
+    target = scratch_path(spark, "catalog")
+    imports.copy_catalog(spark, table_path(data_dir, "specimens"), target)
+    return read_catalog(spark, target).select("entry_id", *RECORD_FIELDS)
+
+
+SINK_TABLE_SQL = f"SELECT entry_id, {sql.FIELDS} FROM specimens"
+
+
+def ingest_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of an import: whatever can be typed of each delivered line, and why it would be rejected."""
+    return parse_records(read_table(spark, data_dir, "specimen_lines")).select("line_id", *RECORD_FIELDS, "reason")
+
+
+INGEST_TYPED_SQL = f"SELECT line_id, {sql.FIELDS}, reason FROM {sql.PARSED_LINES}"
+
+
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every delivered line by its position from 0, for a look at text of unknown layout."""
     fields = F.posexplode(split_fields(F.col("line"))).alias("position", "value")

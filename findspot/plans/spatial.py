@@ -24,7 +24,8 @@ _SEARCH_HITS = f"""(
     WHERE valid AND (year_gte IS NULL OR year >= year_gte) AND (year_lte IS NULL OR year <= year_lte)
       AND (tl IS NULL OR p.lat BETWEEN br.lat AND tl.lat AND CASE WHEN tl.lon <= br.lon
            THEN p.lon BETWEEN tl.lon AND br.lon ELSE p.lon >= tl.lon OR p.lon <= br.lon END)
-      AND CASE WHEN center IS NULL THEN true WHEN valid AND p IS NOT NULL THEN {sql.km("p", "center")} <= distance_km END
+      AND CASE WHEN center IS NULL THEN true
+               WHEN valid AND p IS NOT NULL THEN {sql.km("p", "center")} <= distance_km END
 )"""
 
 
@@ -49,6 +50,15 @@ def search_year_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 SEARCH_YEAR_FACETS_SQL = f"SELECT *, count(*) AS n FROM {_SEARCH_HITS} WHERE year IS NOT NULL GROUP BY ALL"
 
 
+def join_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry paired with each of the eight world regions that it lies in or touches."""
+    pairs = boxes.join_boxes(read_table(spark, data_dir, "specimens"), boxes.world_region_boxes(spark))
+    return pairs.selectExpr("entry_id", "int(region_id) AS region")
+
+
+JOIN_REGIONS_SQL = f"SELECT entry_id, region FROM specimens JOIN {sql.WORLD_REGIONS} ON {sql.IN_WORLD_REGION}"
+
+
 def join_region_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry paired with each map region that holds it."""
     catalog, regions = table_path(data_dir, "specimens"), table_path(data_dir, "region_boxes")

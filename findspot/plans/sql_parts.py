@@ -103,7 +103,7 @@ def bayes_parameters(training: str, smoothing: float = 1.0) -> str:
     """``label, term, log_prior, log_theta`` for a query of ``label, terms``, with a null term per label."""
     return f"""(
         WITH training AS ({training}),
-        met AS (SELECT label, term, count(*) AS n FROM (SELECT label, unnest(terms) AS term FROM training) GROUP BY ALL),
+        met AS (SELECT *, count(*) AS n FROM (SELECT label, unnest(terms) AS term FROM training) GROUP BY ALL),
         vocabulary AS (SELECT DISTINCT term FROM met),
         sizes AS (SELECT label, count(*) AS examples, sum(len(terms)) AS occurrences FROM training GROUP BY ALL)
         SELECT label, term,
@@ -121,7 +121,8 @@ def bayes_predictions(training: str, cases: str, smoothing: float = 1.0) -> str:
         asked AS (SELECT terms, unnest(list_append(terms, NULL)) AS term FROM (SELECT DISTINCT terms FROM cases)),
         scores AS (
             SELECT terms, label, any_value(log_prior) + sum(log_theta) AS score
-            FROM asked JOIN {bayes_parameters(training, smoothing)} AS model ON asked.term IS NOT DISTINCT FROM model.term
+            FROM asked JOIN {bayes_parameters(training, smoothing)} AS model
+            ON asked.term IS NOT DISTINCT FROM model.term
             GROUP BY ALL
         ),
         answers AS (

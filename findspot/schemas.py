@@ -1,4 +1,4 @@
-"""The declared schema of every input table. No job infers types from its input."""
+"""The declared schema of every table. No job infers types from its input."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_TEXT, _DOUBLE, _INT, _LONG = T.StringType(), T.DoubleType(), T.IntegerType(), T.LongType()
+_TEXT, _DOUBLE, _INT, _LONG, _TIME = T.StringType(), T.DoubleType(), T.IntegerType(), T.LongType(), T.TimestampType()
 
 
 def _schema(**columns: T.DataType) -> T.StructType:
@@ -31,14 +31,23 @@ RECORD = _schema(**_RECORD_TYPES)
 RECORD_FIELDS = tuple(_RECORD_TYPES)
 
 # An entry is a stored record. A specimen that was imported twice has two entries with one id.
-ENTRY = _schema(entry_id=_LONG, **_RECORD_TYPES, reported_at=T.TimestampType())
-EXPORTED_ENTRY = _schema(entry_id=_LONG, **_RECORD_TYPES)
+ENTRY = _schema(entry_id=_LONG, **_RECORD_TYPES, reported_at=_TIME)
+IMPORTED_ENTRY = _schema(entry_id=_LONG, **_RECORD_TYPES, reported_at=_TIME, source_file=_TEXT)
+KEYED_RECORD = _schema(entry_id=_LONG, **_RECORD_TYPES)
 
-POINT = _schema(lat=_DOUBLE, lon=_DOUBLE)
 LINE = _schema(line_id=_LONG, line=_TEXT)
-DELIVERY_LINE = _schema(line_id=_LONG, source_file=_TEXT, sent_at=T.TimestampType(), line=_TEXT)
-DELIVERED_RECORD = _schema(line_id=_LONG, source_file=_TEXT, sent_at=T.TimestampType(), **_RECORD_TYPES)
+DELIVERY_LINE = _schema(line_id=_LONG, source_file=_TEXT, sent_at=_TIME, line=_TEXT)
+DELIVERED_RECORD = _schema(line_id=_LONG, source_file=_TEXT, sent_at=_TIME, **_RECORD_TYPES)
+REJECTED_LINE = _schema(line_id=_LONG, source_file=_TEXT, reason=_TEXT, line=_TEXT)
+
 DOCUMENT = _schema(doc_key=_TEXT, source_index=_TEXT, body=_TEXT)
+REJECTED_DOCUMENT = _schema(doc_key=_TEXT, unreadable_body=_TEXT)
+
+# A document's location has no single type, so it is read by a job of its own.
+CONFORMED_FIELDS = tuple(name for name in RECORD_FIELDS if name != "location")
+CONFORMED_DOCUMENT = _schema(doc_key=_TEXT, **{name: _RECORD_TYPES[name] for name in CONFORMED_FIELDS}, bad_values=_INT)
+
+POINT = _schema(lat=_DOUBLE, lon=_DOUBLE)
 REGION_BOX = _schema(region_id=_LONG, west=_DOUBLE, east=_DOUBLE, south=_DOUBLE, north=_DOUBLE)
 RADIUS_SEARCH = _schema(request_id=_LONG, center=POINT, distance_km=_DOUBLE)
 SAVED_SEARCH = _schema(

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from findspot.functions.partitions import row_in_partition
-from findspot.schemas import EXPORTED_ENTRY
+from findspot.schemas import KEYED_RECORD
 
 BATCH_SIZE = 50
-_LINE = StructType().add("batch", StringType()).add("document", EXPORTED_ENTRY)
+_LINE = StructType().add("batch", StringType()).add("document", KEYED_RECORD)
 
 
 def write_batches(entries: DataFrame, path: str, batch_size: int = BATCH_SIZE) -> None:
@@ -22,11 +22,11 @@ def write_batches(entries: DataFrame, path: str, batch_size: int = BATCH_SIZE) -
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
     batch = F.concat_ws("-", F.spark_partition_id(), F.floor(row_in_partition() / batch_size))
-    document = F.struct(*EXPORTED_ENTRY.names)
+    document = F.struct(*KEYED_RECORD.names)
     entries.select(batch.alias("batch"), document.alias("document")).write.json(path)
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back as ``entry_id``, ``batch`` and the ten fields."""
-    key, *fields = (f"document.{name}" for name in EXPORTED_ENTRY.names)
+    key, *fields = (f"document.{name}" for name in KEYED_RECORD.names)
     return spark.read.schema(_LINE).json(path, mode="FAILFAST").select(key, "batch", *fields)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -14,10 +15,21 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def glob_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, last name first. Only those taken are fetched from the JVM."""
+    system, location = _resolve(spark, pattern)
+    return (status.getPath().toString() for status in reversed(system.globStatus(location) or []))
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
-    system, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    return sorted(glob_backwards(spark, pattern))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -26,17 +38,16 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and its folder if need be. Fails if the file exists."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
     system, location = _resolve(spark, path)
-    system.create(location, False).close()
+    system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a name that is still free."""
     system, origin = _resolve(spark, source)
     _, destination = _resolve(spark, target)
-    system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(origin, destination):
         raise OSError(f"cannot move {source} to {target}")
 

@@ -3,10 +3,10 @@
 A job often has several outputs that must agree: the rows it loaded, the lines it rejected and the
 files it has finished. It writes them all into one new folder and then marks that folder finished::
 
-    catalog/commit-00000001-import-5f0c.../entries.overwrite/part-*.parquet
-                                           quarantine.overwrite/part-*.parquet
+    catalog/commit-00000001-import-5f0c.../table=entries.overwrite/part-*.parquet
+                                           table=quarantine.overwrite/part-*.parquet
                                            _COMMITTED
-    catalog/commit-00000002-import-9b1e.../entries.append/part-*.parquet
+    catalog/commit-00000002-import-9b1e.../table=entries.append/part-*.parquet
 
 A table is its newest ``overwrite`` and every later ``append`` in finished folders. Stored files are
 never changed, so a job can replace the table it is reading, and a stop at any moment leaves the old
@@ -16,14 +16,16 @@ state. A store takes one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from posixpath import basename, dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from findspot.schemas import conform
 from findspot.sources import files
 from findspot.sources.local import small_frame
 
@@ -42,15 +44,40 @@ class Commit:
     """An unfinished change to a store."""
 
     folder: str
+    schemas: dict[str, StructType] = field(default_factory=dict)
 
-    def write(self, table: str, rows: DataFrame, mode: str = "overwrite") -> DataFrame:
-        """Add ``rows`` to a table or replace its contents, and return them as read back."""
+    def _declare(self, table: str, schema: StructType, mode: str) -> str:
         if mode not in WRITE_MODES:
             raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
-        path = f"{self.folder}/{_checked_name(table)}.{mode}"
+        self.schemas[_checked_name(table)] = schema.toNullable()
+        return f"{self.folder}/table={table}.{mode}"
+
+    def write(self, table: str, rows: DataFrame, mode: str = "overwrite") -> DataFrame:
+        """Add ``rows`` to a table or replace its contents, and return them as read back."""
+        path = self._declare(table, rows.schema, mode)
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def write_apart(
+        self, rows: DataFrame, destination: Column, tables: Mapping[str, StructType], mode: str
+    ) -> list[DataFrame]:
+        """Fill several tables in one pass over ``rows``, and return each as read back.
+
+        ``destination`` names the table of each row, which is conformed to that table's schema. In the
+        files, the columns of the other tables are present but null.
+        """
+        spark = rows.sparkSession
+        paths = {table: self._declare(table, schema, mode) for table, schema in tables.items()}
+        columns = {column.name: column for schema in tables.values() for column in schema}
+        owners = {name: [table for table, schema in tables.items() if name in schema.names] for name in columns}
+        routed = conform(rows.withColumn("table", destination), StructType([*columns.values()]).add("table", "string"))
+        values = [F.when(F.col("table").isin(owners[name]), F.col(name)).alias(name) for name in columns]
+        routed = routed.select(*values, F.concat("table", F.lit(f".{mode}")).alias("table"))
+        routed.write.partitionBy("table").parquet(self.folder, mode="append")
+        for path in paths.values():
+            files.make_folder(spark, path)
+        return [spark.read.schema(tables[table]).parquet(path) for table, path in paths.items()]
+
 
 @dataclass(frozen=True)
 class Store:
@@ -66,38 +93,48 @@ class Store:
 
     def folders(self, table: str) -> list[str]:
         """The plain Parquet folders that make up a table now; none if it was never written."""
-        finished = set(self.commits())
-        current: list[str] = []
-        for folder in files.glob(self.spark, f"{self.path}/commit-*/{_checked_name(table)}.*"):
-            if dirname(folder) in finished:
-                if folder.endswith(".overwrite"):
-                    current.clear()
+        current = []
+        for folder in files.glob_backwards(self.spark, f"{self.path}/commit-*/table={_checked_name(table)}.*"):
+            if files.exists(self.spark, f"{dirname(folder)}/{_MARKER}"):
                 current.append(folder)
-        return current
+                if folder.endswith(".overwrite"):
+                    break
+        return current[::-1]
+
+    def superseded_folders(self, table: str) -> list[str]:
+        """The earlier versions of a table. Their owner may delete them once no reader is using them."""
+        current = self.folders(table)
+        written = files.glob(self.spark, f"{self.path}/commit-*/table={table}.*")
+        return [folder for folder in written if current and folder < current[0]]
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
-        """Read a table. Given a schema, a table that was never written reads as empty."""
+        """Read a table, by default with the schema of its last write.
+
+        Given a schema, a table that was never written reads as empty.
+        """
         folders = self.folders(table)
-        if schema is None:
-            if not folders:
-                raise FileNotFoundError(f"{self.path} holds no table {table!r}")
-            return self.spark.read.parquet(*folders)
         if not folders:
+            if schema is None:
+                raise FileNotFoundError(f"{self.path} holds no table {table!r}")
             return small_frame(self.spark, [], schema)
+        if schema is None:
+            schema = StructType.fromJson(files.read_json(self.spark, f"{dirname(folders[-1])}/{_MARKER}")[table])
         return self.spark.read.schema(schema).parquet(*folders)
 
     @contextmanager
     def commit(self, label: str = "write") -> Iterator[Commit]:
         """Open a change that readers see once the block has ended without an error."""
-        finished = self.commits()
-        number = int(basename(finished[-1]).split("-")[1]) + 1 if finished else 1
+        last = next(files.glob_backwards(self.spark, f"{self.path}/commit-*"), None)
+        number = int(basename(last).split("-")[1]) + 1 if last else 1
         folder = files.NewFolder(self.spark, f"{self.path}/commit-{number:08d}-{_checked_name(label)}")
+        commit = Commit(folder.path)
         try:
-            yield Commit(folder.path)
+            yield commit
         except Exception:
             folder.discard()
             raise
-        files.touch(self.spark, f"{folder.path}/{_MARKER}")
+        schemas = {table: schema.jsonValue() for table, schema in commit.schemas.items()}
+        files.write_json(self.spark, f"{folder.path}/{_MARKER}", schemas)
 
     def write(self, table: str, rows: DataFrame, mode: str = "overwrite") -> DataFrame:
         """Change one table, and return the written rows as read back."""

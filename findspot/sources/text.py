@@ -1,28 +1,46 @@
-"""Headerless text files as a table of lines."""
+"""Headerless text files as a table of lines.
+
+A source is a text file, a folder of them or a glob. A path that ends in ``.parquet`` is instead a table
+that already has the columns of :func:`read_lines`; those it lacks are null.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findspot.schemas import DELIVERY_LINE
 
 
-def read_lines(spark: SparkSession, path: str, line_ending: str | None = None) -> DataFrame:
-    """Read ``line_id, source_file, sent_at, line`` from a text file, a folder of them or a glob.
+def _is_table(source: str) -> bool:
+    return source.rstrip("/").endswith(".parquet")
+
+
+def read_lines(
+    spark: SparkSession, source: str, line_ending: str | None = None, only: Column | None = None
+) -> DataFrame:
+    """Read ``line_id, source_file, sent_at, line``.
 
     ``sent_at`` is the file's modification time, and ``line_id`` is unique and rises within a file.
-    Lines end with LF, CRLF or CR unless ``line_ending`` says otherwise. A path that ends in
-    ``.parquet`` is a table that already has these columns; those it lacks are null.
+    Lines end with LF, CRLF or CR unless ``line_ending`` says otherwise. ``only`` is a condition on
+    ``source_file``; text files that fail it are not opened.
     """
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(DELIVERY_LINE).parquet(path)
-    return spark.read.text(path, lineSep=line_ending).select(
-        F.monotonically_increasing_id().alias("line_id"),
+    only = F.lit(True) if only is None else only
+    if _is_table(source):
+        return spark.read.schema(DELIVERY_LINE).parquet(source).where(only)
+    lines = spark.read.text(source, lineSep=line_ending).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("sent_at"),
         F.col("value").alias("line"),
     )
+    return lines.where(only).select(F.monotonically_increasing_id().alias("line_id"), "*")
+
+
+def list_files(spark: SparkSession, source: str) -> DataFrame:
+    """Each ``source_file`` of a source, without opening any text file."""
+    if _is_table(source):
+        return read_lines(spark, source).select("source_file").distinct()
+    return spark.read.format("binaryFile").load(source).select(F.col("_metadata.file_path").alias("source_file"))
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

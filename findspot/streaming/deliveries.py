@@ -17,7 +17,7 @@ from findspot.operators.features import terms
 from findspot.operators.lines import bad_lines, good_records, parse_records
 from findspot.operators.term_bayes import TermModel
 from findspot.operators.versions import DELIVERY_ORDER, newest_per_id
-from findspot.schemas import DELIVERED_RECORD
+from findspot.schemas import DELIVERED_RECORD, REJECTED_LINE
 from findspot.sources import files
 from findspot.sources.scratch import cached
 from findspot.sources.store import Commit, Store
@@ -37,9 +37,8 @@ def import_lines(lines: DataFrame, target: str, interval: str | None = None) ->
     """Append each good line to ``records`` and each bad one to ``quarantine``, exactly once."""
 
     def write(batch: DataFrame, commit: Commit) -> None:
-        with cached(batch) as parsed:
-            commit.write(RECORDS, good_records(parsed), "append")
-            commit.write(QUARANTINE, bad_lines(parsed), "append")
+        destination = F.when(F.col("reason").isNull(), RECORDS).otherwise(QUARANTINE)
+        commit.write_apart(batch, destination, {RECORDS: DELIVERED_RECORD, QUARANTINE: REJECTED_LINE}, "append")
 
     return start_stream(parse_records(lines), Store(lines.sparkSession, target), write, interval)
 

@@ -23,9 +23,15 @@ CLASSES = [None, "", " ", "K5", "K5", "K5", "k5", " K5", "K5 ", "Ｋ5", "KK6", "
 MASSES = [None, nan, inf, -inf, -1.0, 0.0, 4e-4, 1.0, 1.0, 2.0, 21.0, 21.5, 300.25, 2.3e7, 2e23]
 YEARS = [None, -5, 0, 913, 1699, 1700, 1799, 1800, 1990, 1990, 1995, 2000, 2001, 2050, 2051]
 NAMES = [None, "", " padded ", 'a "quote"', "back\\slash", "two\nlines\r", "\x00", "Ünï😀 ", "long " * 2000]
-NUMBER_TEXTS = ["", " ", "NaN", "Infinity", "1e999", "1,5", "1d", "0x10", "--1", "\t1", " 7 ", "+1.e2", "-.5", "007", "٣"]
+NUMBER_TEXTS = [
+    *["", " ", "NaN", "Infinity", "1e999", "1,5", "1d", "0x10", "--1", "\t1", "٣", "1e", "1.2.3", "1 2", "+"],
+    *[" 7 ", "+1.e2", "-.5", "007"],
+]
 ID_TEXTS = ["", " 1", "1.0", "1e3", "+3", "-4", "0005", str(2**63 - 1), str(2**63), str(-(2**63)), "٣"]
-DATES = ["", "1/1/1880", "01/01/0860", "01/01/188", "01/01/-880", "01/01/ 880", "😀😀/01/2050", "01/01/١٨٨٠", "01/01/1699"]
+DATES = [
+    *["", "1/1/1880", "01/01/188", "01/01/-880", "01/01/ 880", "01/01/١٨٨٠"],
+    *["01/01/0860", "😀😀/01/2050", "01/01/1699"],
+]
 BODIES = [
     *["", " ", "null", "[]", "7", '"text"', "{", '{"id": 1', '{"id": 1} junk', '{"id": 1}{"id": 2}', "{},{}", "{},1]"],
     *["{'id': 1}", "{}", ' {"id": 1} ', '{"": 1, "Year": 1990, "a.b": true, "tags": [1, "x"]}'],
@@ -41,8 +47,15 @@ BODIES = [
     *['{"pin": {"location": {"lat": 5, "lon": 6}}}', '{"pin": {"location": null}}', '{"pin.location": "1,2"}'],
     '{"location": "{\\"lat\\": 1, \\"lon\\": 2}"}',
 ]
-DICTIONARY = ["K5,2", "K5,2", "K5,1", "KK6, 7 ", "É1,9,note", "k5 ,3", "Unused,-4", "Alloy, X,5", "", "type,id", "Z,2147483648"]
-EXAMPLES = ["1,5", "1.0 , 5e1", "2,-3", "3,0,more", "9,4", "2.5,1", "4,7", "8,1", "", "label,value", "1", "1,NaN", "1;2"]
+DICTIONARY = [
+    *["K5,2", "K5,2", "K5,1", "K5,30", "KK6, 7 ", "É1,9,note", "k5 ,3", "Unused,-4"],
+    *["Alloy, X,5", "", "type,id", "Z,2147483648"],
+]
+EXAMPLES = [
+    *["1,5", "1.0 , 5e1", "2,-3", "3,0,more", "9,4", "2.5,1", "4,7", "8,1"],
+    *["", "label,value", "1", "1,NaN", "1;2"],
+]
+FILE_NAMES = ["a.txt", "A.txt", "a.txt ", "", "é/=%.txt"]
 BOXES = [
     *[(-180, 180, -90, 90), (0, 90, 0, 90), (0, 90, 0, 90), (-90, 0, -90, 0), (170, -170, 50, 72), (0, 0, 0, 0)],
     *[(180, -180, 0, 90), (12, 11, -90, 90), (180, 180, 0, 90), (20, 21, 20, 21), (0, 90, 50, 10)],
@@ -51,7 +64,8 @@ BOXES = [
 CIRCLES = [
     *[((0, 0), 0), ((0, 0), 0), ((0, 0), 1), ((90, 45), 5), ((-90, 9), 3), ((60, 179.99), 4), ((10.05, 10), 7)],
     *[((10, 10), 0), ((45, 45), 2), ((70, -175), 2500), ((-5, 5), 12000), ((1, 1), 25000), ((1, 1), 1e300)],
-    *[(None, 5), ((None, 0), 5), ((91, 0), 500), ((nan, 0), 5), ((0, 0), None), ((0, 0), -1), ((0, 0), nan), ((0, 0), inf)],
+    *[(None, 5), ((None, 0), 5), ((91, 0), 500), ((nan, 0), 5)],
+    *[((0, 0), None), ((0, 0), -1), ((0, 0), nan), ((0, 0), inf)],
 ]
 CORNERS = [
     *[("90,-180", "-90,180"), (" 72 , 170", "50,-170"), ("0,0", "0,0"), ("35,0", "40,-70"), ("91,0", "0,10")],
@@ -87,12 +101,13 @@ def _specimens(chance: random.Random) -> list[dict]:
 
 def _lines(chance: random.Random) -> list[dict]:
     texts = ["", ";;;;;;;;;", "name;nametype;recclass;mass;fall;date;id;lat;lon;location", "a;b;c"]
-    texts += [record_line(location=""), record_line(location=";more"), record_line(location=" "), record_line(extra="x")]
-    texts += [record_line(name='"Open', nametype="", recclass=" k5", fall=""), record_line(name="a;b"), record_line(name="a\rb")]
+    texts += [record_line(location=""), record_line(location=";more"), record_line(location=" ")]
+    texts += [record_line(name='"Open', nametype="", recclass=" k5", fall=""), record_line(extra="x")]
+    texts += [record_line(name="a;b"), record_line(name="a\rb")]
     texts += [record_line(**{field: text}) for field in ("mass", "lat", "lon") for text in NUMBER_TEXTS]
     texts += [record_line(id=text) for text in ID_TEXTS] + [record_line(date=text, id=300) for text in DATES]
     texts += [record_line(lat=lat, lon=lon, id=chance.randint(100, 140)) for lat, lon in PLACES]
-    rows = [{"source_file": chance.choice(["a.txt", "A.txt", "a.txt ", "", "é/=%.txt"]), "line": text} for text in texts]
+    rows = [{"source_file": chance.choice(FILE_NAMES), "line": text} for text in texts]
     rows += [{"source_file": "clean.txt", "line": record_line(id=400, mass=mass)} for mass in (1, 1, 2)]
     rows += [{"source_file": "junk.txt", "line": "junk"}]
     return [{**row, "sent_at": datetime(2024, 1, chance.randint(1, 3), tzinfo=UTC)} for row in rows]

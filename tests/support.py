@@ -59,7 +59,8 @@ def haversine_km(one: tuple[float, float], other: tuple[float, float]) -> float:
 def _sort_key(row: tuple) -> list:
     """Exact values first, so that rounding noise in the others does not change the order."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return [exact, [(math.isnan(value), 0.0 if math.isnan(value) else value) for value in row if isinstance(value, float)]]
+    doubles = [value for value in row if isinstance(value, float)]
+    return [exact, [(1, 0.0) if math.isnan(value) else (0, value) for value in doubles]]
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -85,7 +86,8 @@ def run_duckdb(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in DATA_FOLDER_TABLES:
             # Parquet statistics leave out NaN, so DuckDB must not take them as proof of a range.
-            connection.sql(f"FROM read_parquet('{table_path(data_dir, table)}', can_have_nan = true)").create_view(table)
+            scan = f"FROM read_parquet('{table_path(data_dir, table)}', can_have_nan = true)"
+            connection.sql(scan).create_view(table)
         return connection.sql(statement).to_arrow_table()
 
 

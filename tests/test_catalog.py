@@ -51,7 +51,8 @@ def test_invalid_searches_and_faulty_boxes_are_reported_with_their_problems(spar
     assert invalid.select("problem").distinct().count() == 6
 
     searches.match_regions(spark, catalog, table_path(odd_dir, "region_boxes"), str(tmp_path))
-    expected = [(11, "south_above_north"), (12, "bound_missing"), *((key, "bound_out_of_range") for key in (13, 14, 15))]
+    expected = [(11, "south_above_north"), (12, "bound_missing")]
+    expected += [(key, "bound_out_of_range") for key in (13, 14, 15)]
     assert_rows(Store(spark, str(tmp_path)).read("faulty_boxes").select("region_id", "problem"), expected)
 
 
@@ -98,5 +99,5 @@ def test_the_command_line_imports_and_searches(spark, tmp_path, capsys):
 
 
 def test_options_take_the_types_of_a_job():
-    arguments = cli.build_parser().parse_args(["choose-smoothing", "catalog", "--smoothings", "1", "2.5", "--folds", "3"])
+    arguments = cli.build_parser().parse_args("choose-smoothing catalog --smoothings 1 2.5 --folds 3".split())
     assert (arguments.smoothings, arguments.folds) == ([1.0, 2.5], 3)

@@ -85,7 +85,8 @@ def test_ties_unseen_terms_and_missing_terms(spark, request, tmp_path, by_join):
     if by_join:
         request.getfixturevalue("nothing_fits_broadcast")
     examples = small_frame(spark, [("😀", ["a=1"]), ("￮", ["a=2"])], "label string, terms array<string>")
-    cases = small_frame(spark, enumerate([["a=1", "a=9"], ["a=1", "a=1"], ["a=9"], [None], []]), "key int, terms array<string>")
+    asked = [["a=1", "a=9"], ["a=1", "a=1"], ["a=9"], [None], []]
+    cases = small_frame(spark, enumerate(asked), "key int, terms array<string>")
     expected = [(0, "😀", 2 / 3), (1, "😀", 0.8), (2, "￮", 0.5), (3, "￮", 0.5), (4, "￮", 0.5)]
     assert_rows(TermModel.train(examples, f"{tmp_path}/a").predict(cases), expected)
     untrained = TermModel.train(examples.where("false"), f"{tmp_path}/b")
@@ -112,7 +113,8 @@ def test_the_region_classifier_trains_one_region_at_least_and_needs_no_examples(
 
 def test_the_class_classifier_beats_guessing_the_commonest_class(spark, medium_dir):
     result = queries.class_classifier(spark, medium_dir)
-    listed = f"SELECT l.line_id, min(class_id) FROM {sql.GOOD_LINES} l JOIN {sql.DICTIONARY} USING (recclass) GROUP BY 1"
+    listed = f"""SELECT good.line_id, min(class_id)
+                 FROM {sql.GOOD_LINES} AS good JOIN {sql.DICTIONARY} USING (recclass) GROUP BY ALL"""
     assert_rows(result.select("line_id", "class_id"), rows_of(run_duckdb(medium_dir, listed)))
     train, test = ([row for row in result.collect() if row.part == part] for part in ("train", "test"))
     assert len(train) / result.count() == pytest.approx(0.7, abs=2 / math.sqrt(result.count()))

@@ -93,7 +93,8 @@ def test_no_points_give_no_clusters(spark, empty_dir, query):
 
 def test_a_stopped_fit_goes_on_from_its_last_round(spark, small_dir, tmp_path, monkeypatch):
     def fit(folder: str, rounds: int, start=queries.STARTING_CENTERS):
-        return clustering.cluster_from_centers(spark, table_path(small_dir, "specimens"), f"{tmp_path}/{folder}", start, rounds)
+        catalog = table_path(small_dir, "specimens")
+        return clustering.cluster_from_centers(spark, catalog, f"{tmp_path}/{folder}", start, rounds)
 
     unbroken = rows_of(fit("unbroken", 4))
     fit("stopped", 3)
@@ -131,5 +132,6 @@ def test_faulty_centres_are_refused(centers):
 
 def test_a_lone_point_or_a_lone_cluster_has_no_silhouette(spark):
     points = frame(spark, at((0, 0), (0, 0), (50, 50)))
-    assert_rows(clusters.silhouettes(kmeans.assign(points, LAT_LON, [(0, 0), (50, 50)]), LAT_LON), [(0, 2, 1.0), (1, 1, 0.0)])
-    assert_rows(clusters.silhouettes(kmeans.assign(points, LAT_LON, [(0, 0)]), LAT_LON), [(0, 3, 0.0)])
+    two, one = (kmeans.assign(points, LAT_LON, centers) for centers in ([(0, 0), (50, 50)], [(0, 0)]))
+    assert_rows(clusters.silhouettes(two, LAT_LON), [(0, 2, 1.0), (1, 1, 0.0)])
+    assert_rows(clusters.silhouettes(one, LAT_LON), [(0, 3, 0.0)])

@@ -41,10 +41,12 @@ def test_doubles_are_spelled_with_a_decimal_and_a_plain_exponent(spark):
 def test_doubles_are_spelled_in_the_fewest_digits(spark):
     chance = random.Random(1)
     values = [value for (value,) in struct.iter_unpack("d", chance.randbytes(80_000)) if math.isfinite(value)]
-    values += [float(f"{chance.randint(1, 10 ** chance.randint(1, 15))}e{chance.randint(-30, 30)}") for _ in range(10_000)]
+    short = [chance.randint(1, 10 ** chance.randint(1, 15)) for _ in range(10_000)]
+    values += [float(f"{digits}e{chance.randint(-30, 30)}") for digits in short]
     for value, text in zip(values, apply(spark, numbers.shortest_text, values, "double"), strict=True):
         assert float(text) == value
-        assert len(Decimal(text).normalize().as_tuple().digits) == len(Decimal(repr(value)).normalize().as_tuple().digits)
+        used, needed = (len(Decimal(spelling).normalize().as_tuple().digits) for spelling in (text, repr(value)))
+        assert used == needed
 
 
 def test_points_are_read_in_any_spacing_and_without_negative_zero(spark):
@@ -60,7 +62,8 @@ def test_corners_may_be_text_objects_or_pairs():
 
 
 @pytest.mark.parametrize(
-    "corners", [("35,0", "40,-70"), ("-180,90", "-190,0"), ("10,0", "0,181"), ("top", "bottom"), ((math.nan, 0), (0, 0))]
+    "corners",
+    [("35,0", "40,-70"), ("-180,90", "-190,0"), ("10,0", "0,181"), ("top", "bottom"), ((math.nan, 0), (0, 0))],
 )
 def test_faulty_boxes_are_refused(corners):
     with pytest.raises(ValueError):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 from collections import Counter
 
@@ -10,11 +11,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from findspot.jobs import imports, reports
-from findspot.operators.lines import name_fields
-from findspot.schemas import DOCUMENT, EXPORTED_ENTRY, LINE, RECORD_FIELDS
+from findspot.operators.lines import name_fields, parse_records
+from findspot.schemas import DOCUMENT, KEYED_RECORD, LINE, RECORD_FIELDS
 from findspot.sources.store import Commit, Store
 from findspot.sources.tables import QUARANTINE, read_catalog, table_path
-from findspot.sources.text import read_lines
 from tests.support import assert_rows, frame, record_line, rows_of, write_parquet
 
 
@@ -85,7 +85,8 @@ def test_append_doubles_entries_under_new_keys_and_overwrite_does_not(spark, del
     source = deliver(a=[record_line(id=1)], b=[record_line(id=2)])
     for mode, entries in [("append", 2), ("append", 4), ("overwrite", 2)]:
         imports.import_catalog(spark, source, catalog, mode)
-        assert read_catalog(spark, catalog).agg(F.count("*"), F.count_distinct("entry_id")).first() == (entries, entries)
+        keys = rows_of(read_catalog(spark, catalog).select("entry_id"))
+        assert len(keys) == len(set(keys)) == entries
 
 
 def test_a_strict_import_leaves_no_row_of_a_failed_file(spark, deliver, catalog):
@@ -95,11 +96,12 @@ def test_a_strict_import_leaves_no_row_of_a_failed_file(spark, deliver, catalog)
     assert_rows(read_catalog(spark, catalog).select("id"), [(1,), (1,)])
 
 
-def test_a_stopped_import_resumes_and_stores_each_file_once(spark, deliver, catalog):
+def test_a_stopped_import_resumes_and_stores_each_file_once(spark, deliver, catalog, monkeypatch):
     source = deliver(a=[record_line(id=1)] * 2, b=["cut"], c=[record_line(id=2), record_line(id=3, name="last")])
     lost = F.when(F.col("line").startswith("last"), F.raise_error("connection lost")).otherwise(F.col("line"))
-    with pytest.raises(PySparkException, match="connection lost"):
-        imports.import_unfinished_files(read_lines(spark, source).withColumn("line", lost), Store(spark, catalog), 2)
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="connection lost"):
+        patch.setattr(imports, "parse_records", lambda lines: parse_records(lines.withColumn("line", lost)))
+        imports.resume_import(spark, source, catalog, files_per_commit=2)
     assert_rows(read_catalog(spark, catalog).select("id"), [(1,), (1,)])
 
     for _ in range(2):
@@ -108,6 +110,15 @@ def test_a_stopped_import_resumes_and_stores_each_file_once(spark, deliver, cata
         assert_rows(named, [("a", 1, 2, 1, 0), ("b", 1, 0, 0, 1), ("c", 2, 2, 2, 0)])
 
 
+def test_finished_files_are_not_opened_again(spark, deliver, catalog, tmp_path):
+    source, packed = deliver(), tmp_path / "deliveries" / "a b%.gz"
+    packed.write_bytes(gzip.compress(record_line(id=1).encode()))
+    imports.resume_import(spark, source, catalog)
+    packed.write_bytes(b"no longer readable")
+    imports.resume_import(spark, deliver(b=[record_line(id=2)]), catalog)
+    assert_rows(read_catalog(spark, catalog).select("id"), [(1,), (2,)])
+
+
 def test_an_upsert_is_atomic_repeatable_and_keeps_entry_keys(spark, deliver, catalog, tmp_path, monkeypatch):
     stored = [{"id": 1, "mass": 1.0}, {"id": 1, "mass": 2.0}, {"id": 2, "mass": 3.0}]
     imports.copy_catalog(spark, write_parquet(tmp_path / "old.parquet", stored), catalog)
@@ -150,7 +161,7 @@ def test_a_file_changes_the_year_counts_only_once(spark, deliver, catalog, tmp_p
 def test_an_export_reads_back_exactly_in_full_batches(spark, odd_dir, tmp_path):
     catalog = table_path(odd_dir, "specimens")
     exported = reports.export_catalog(spark, catalog, str(tmp_path / "export"), batch_size=7)
-    original = read_catalog(spark, catalog).select(*EXPORTED_ENTRY.names)
+    original = read_catalog(spark, catalog).select(*KEYED_RECORD.names)
     assert sorted(map(repr, rows_of(exported.drop("batch")))) == sorted(map(repr, rows_of(original)))
     smallest, *others = sorted(Counter(rows_of(exported.select("batch"))).values())
     assert smallest <= 7 and set(others) == {7}
@@ -161,11 +172,12 @@ def test_documents_may_repeat_a_field_but_must_be_strict_json(spark, catalog, tm
     rows = [{"doc_key": body, "source_index": "old", "body": body} for body in bodies * 2]
     stored = imports.import_documents(spark, write_parquet(tmp_path / "dump.parquet", rows, DOCUMENT), catalog)
     assert_rows(stored.select("id", "bad_values"), [(4, 0)])
-    assert_rows(Store(spark, catalog).read("unreadable_documents").select("body"), [(body,) for body in bodies[1:]])
+    assert_rows(Store(spark, catalog).read("unreadable_documents"), [(body, body) for body in bodies[1:]])
 
 
 def test_a_catalogue_with_other_columns_fails_validation(spark, tmp_path):
-    frame(spark, [{}]).withColumnRenamed("mass", "grams").withColumn("year", F.lit("1990")).write.parquet(f"{tmp_path}/c")
+    drifted = frame(spark, [{}]).withColumnRenamed("mass", "grams").withColumn("year", F.lit("1990"))
+    drifted.write.parquet(f"{tmp_path}/c")
     with pytest.raises(ValueError, match="mass should be double but is missing; year should be int but is string"):
         reports.validate_catalog(spark, f"{tmp_path}/c")
 

@@ -39,7 +39,8 @@ def test_only_the_needed_columns_are_read(spark, small_dir, query, columns):
 
 
 @pytest.mark.parametrize(
-    "query", [spatial.join_region_boxes, spatial.search_year_facets, spatial.radius_search_counts, classes.unlisted_classes]
+    "query",
+    [spatial.join_region_boxes, spatial.search_year_facets, spatial.radius_search_counts, classes.unlisted_classes],
 )
 def test_joins_are_by_key_and_stay_in_the_jvm(spark, small_dir, query):
     assert not re.search("NestedLoop|Cartesian|Python", physical_plan(query(spark, small_dir)))

@@ -53,7 +53,8 @@ def max_pairs(request, monkeypatch) -> int:
 
 @pytest.fixture(scope="module")
 def entries(spark):
-    return frame(spark, [{"lat": lat, "lon": lon, "recclass": "AB"[key % 7 == 0]} for key, (lat, lon) in ENTRIES.items()])
+    rows = [{"lat": lat, "lon": lon, "recclass": "AB"[key % 7 == 0]} for key, (lat, lon) in ENTRIES.items()]
+    return frame(spark, rows)
 
 
 @pytest.fixture(scope="module")

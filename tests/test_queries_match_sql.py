@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
-from findspot import plans
+from findspot.plans import named_queries
 from tests.support import assert_matches_sql
 
-MODULES = [importlib.import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__)]
 QUERIES = {
-    name.removesuffix("_SQL").lower(): (getattr(module, name.removesuffix("_SQL").lower()), statement)
-    for module in MODULES
-    for name, statement in vars(module).items()
-    if name.endswith("_SQL")
+    name: (query, statement)
+    for name, query in named_queries().items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
 # One query for each way in which an operator does without a broadcast.
 WITH_A_PATH_FOR_LARGE_TABLES = [
+    "upsert_deliveries",
+    "compact_repeated_ids",
     "join_class_dictionary",
     "run_saved_searches",
     "cluster_members",

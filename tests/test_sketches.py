@@ -19,7 +19,8 @@ def data_dir(request) -> str:
 def test_distinct_points_are_within_five_percent(spark, data_dir):
     exact = f"""SELECT coalesce(year, 0), count(*), count(DISTINCT (lat, lon)) FROM {sql.POINTS}
                 WHERE {sql.IN_YEARS} GROUP BY ROLLUP (year) ORDER BY 1"""
-    expected = [(year, n, pytest.approx(points, rel=0.05, abs=3)) for year, n, points in rows_of(run_duckdb(data_dir, exact))]
+    counted = rows_of(run_duckdb(data_dir, exact))
+    expected = [(year, n, pytest.approx(points, rel=0.05, abs=3)) for year, n, points in counted]
     assert sorted(rows_of(queries.approx_distinct_points(spark, data_dir))) == expected
 
 
@@ -33,7 +34,8 @@ def test_frequent_points_are_all_found(spark, data_dir):
 
 
 def test_frequent_points_stand_out_from_far_more_points_than_counters(spark):
-    lat = "CASE WHEN id % 200 = 0 THEN 1D WHEN id % 260 = 1 THEN 2D WHEN id % 3 = 0 THEN 0D ELSE 3 + id / 1e6 END AS lat"
+    lat = """CASE WHEN id % 200 = 0 THEN 1D WHEN id % 260 = 1 THEN 2D WHEN id % 3 = 0 THEN 0D
+                  ELSE 3 + id / 1e6 END AS lat"""
     found = sorted(rows_of(sketches.frequent_points(spark.range(300_000).selectExpr(lat, "0D AS lon"))))
     assert [lat for lat, _, _ in found] == [0.0, 1.0]
     assert found[1][2] == pytest.approx(1500, abs=300)

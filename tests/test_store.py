@@ -23,11 +23,18 @@ def test_append_adds_and_overwrite_replaces(spark, store):
     assert_rows(store.read("numbers"), [(0,), (1,)])
 
 
+def test_the_last_of_many_overwrites_counts(spark, store):
+    for number in range(12):
+        store.write("numbers", spark.range(number, number + 1, numPartitions=1))
+    assert_rows(store.read("numbers"), [(11,)])
+
+
 def test_a_reader_keeps_its_version_during_an_overwrite(spark, store):
     store.write("numbers", spark.range(3))
     earlier = store.read("numbers")
     store.write("numbers", spark.range(1))
     assert (earlier.count(), store.read("numbers").count()) == (3, 1)
+    assert spark.read.parquet(*store.superseded_folders("numbers")).count() == 3
 
 
 def test_a_failed_commit_changes_no_table_and_leaves_nothing(spark, store):

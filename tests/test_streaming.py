@@ -46,17 +46,17 @@ def line(text: str, day: int = 1) -> dict:
 @pytest.fixture(params=["before_commit", "after_commit"])
 def run_until_crash(request, monkeypatch):
     """Run a job that dies in its second batch, just before or just after the store takes that batch."""
-    touch = files.touch
+    write_marker = files.write_json
 
-    def dying(spark, path: str) -> None:
+    def dying(spark, path: str, value: dict) -> None:
         if "-batch1-" not in path or request.param == "after_commit":
-            touch(spark, path)
+            write_marker(spark, path, value)
         if "-batch1-" in path:
             raise ConnectionError("lost")
 
     def run(feed: Feed, job) -> None:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
-            patch.setattr(files, "touch", dying)
+            patch.setattr(files, "write_json", dying)
             feed.run(job)
 
     return run
