@@ -31,8 +31,8 @@ def member(value: Column, name: str) -> Column:
 
 
 def sql_type_of(value: Column) -> Column:
-    """The outermost SQL type of a value, such as ``BIGINT``, ``DECIMAL(3,1)`` or ``OBJECT``."""
-    return F.substring_index(F.schema_of_variant(value), "<", 1)
+    """The SQL type of a value without its parameters, such as ``BIGINT``, ``DECIMAL`` or ``OBJECT``."""
+    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
 
 
 def json_kind(sql_type: Column) -> Column:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from findspot import schemas
 from findspot.operators.documents import conform_documents
@@ -21,6 +22,7 @@ from findspot.operators.lines import bad_lines, fail_on_bad_lines, good_records,
 from findspot.operators.ordering import number_rows
 from findspot.operators.versions import as_entries, compact_entries, next_entry_id, upsert_records
 from findspot.operators.views import preview
+from findspot.sources.files import glob
 from findspot.sources.scratch import cached
 from findspot.sources.store import Commit, Store
 from findspot.sources.tables import ENTRIES, QUARANTINE, read_catalog, run_sql
@@ -30,7 +32,7 @@ log = logging.getLogger(__name__)
 
 FILES_PER_COMMIT = 10_000
 FINISHED_FILES = "finished_files"
-_FINISHED_FILES_SCHEMA = "source_file string, finished_in_run int"
+_FINISHED_FILES_SCHEMA = StructType().add("source_file", "string").add("finished_in_run", "integer")
 
 
 @dataclass(frozen=True)
@@ -43,13 +45,23 @@ class ImportReport:
     locations: list[str]
 
 
-def _first_entry_id(store: Store, mode: str = "append") -> int:
-    """Keys rise from write to write, so only the last one that stored anything is read."""
-    folders = store.folders(ENTRIES) if mode == "append" else []
+def _first_entry_id(store: Store) -> int:
+    """The key for the next new entry. Keys rise, so only the last write that stored anything is read."""
+    folders = store.folders(ENTRIES)
+    if not folders and glob(store.spark, f"{store.path}/{{*.parquet,*=*}}"):
+        raise ValueError(f"{store.path} is plain Parquet, which new entries would hide; run copy_catalog first")
     keys = (next_entry_id(store.spark.read.schema(schemas.ENTRY).parquet(folder)) for folder in reversed(folders))
     return next((key for key in keys if key is not None), 1)
 
 
+def _begin_load(store: Store, commit: Commit, mode: str) -> int:
+    """The first key for a load. One that overwrites the catalogue also forgets which files it held."""
+    if mode != "overwrite":
+        return _first_entry_id(store)
+    commit.clear(FINISHED_FILES, _FINISHED_FILES_SCHEMA)
+    return 1
+
+
 def _write_parsed(commit: Commit, parsed: DataFrame, first_entry_id: int, mode: str) -> list[DataFrame]:
     destination = F.when(F.col("reason").isNull(), ENTRIES).otherwise(QUARANTINE)
     tables = {ENTRIES: schemas.IMPORTED_ENTRY, QUARANTINE: schemas.REJECTED_LINE}
@@ -66,7 +78,7 @@ def store_lines(
     if on_error == "fail":
         parsed = fail_on_bad_lines(parsed)
     with store.commit(label) as commit:
-        return _write_parsed(commit, parsed, _first_entry_id(store, mode), mode)
+        return _write_parsed(commit, parsed, _begin_load(store, commit, mode), mode)
 
 
 def import_catalog(
@@ -114,7 +126,7 @@ def import_strict_files(spark: SparkSession, source: str, target: str, mode: str
         verdicts = commit.write("file_verdicts", verdicts, mode)
         clean_files = verdicts.where("bad_lines = 0").select("source_file")
         clean_lines = lookup_join(lines, clean_files, ["source_file"], "semi", spread_by=["line_id"])
-        entries = as_entries(good_records(parse_records(clean_lines)), _first_entry_id(store, mode))
+        entries = as_entries(good_records(parse_records(clean_lines)), _begin_load(store, commit, mode))
         entries = commit.write(ENTRIES, schemas.conform(entries, schemas.IMPORTED_ENTRY), mode)
     stored = entries.groupBy("source_file").agg(F.count("*").alias("stored_rows"))
     return verdicts.join(stored, "source_file", "left").fillna(0, ["stored_rows"])

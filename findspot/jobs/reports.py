@@ -11,6 +11,7 @@ import sys
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from findspot.jobs.imports import lines_by_group, store_lines
 from findspot.operators.columns import union_all
@@ -30,7 +31,7 @@ log = logging.getLogger(__name__)
 YEAR_COUNTS = "year_counts"
 _YEAR_COUNTS_SCHEMA = "year int, n_before bigint, n_added bigint, n bigint"
 _APPLIED_FILES = "applied_files"
-_APPLIED_FILES_SCHEMA = "source_file string"
+_APPLIED_FILES_SCHEMA = StructType().add("source_file", "string")
 
 
 def _sections(key: str, **sections: tuple[DataFrame, Column]) -> DataFrame:
@@ -84,8 +85,7 @@ def start_year_counts(spark: SparkSession, catalog: str, target: str) -> DataFra
     store = Store(spark, target)
     counts = count_by_year(read_catalog(spark, catalog))
     with store.commit("start") as commit:
-        if store.folders(_APPLIED_FILES):
-            commit.write(_APPLIED_FILES, store.read(_APPLIED_FILES, _APPLIED_FILES_SCHEMA).where(F.lit(False)))
+        commit.clear(_APPLIED_FILES, _APPLIED_FILES_SCHEMA)
         return commit.write(YEAR_COUNTS, counts.selectExpr("year", "n AS n_before", "0L AS n_added", "n"))
 
 

@@ -76,9 +76,9 @@ def field_census(documents: DataFrame) -> DataFrame:
     A body that is no JSON object counts under the field ``''`` and the kind ``unreadable``. Documents
     with the same layout are counted together before their fields are listed.
     """
-    layout = F.map_entries(F.transform_values("fields", lambda _, value: sql_type_of(value)))
+    layout = F.to_json(F.transform_values("fields", lambda _, value: sql_type_of(value)))
     layouts = _with_fields(documents).select("doc_key", "source_index", layout.alias("layout")).distinct()
-    kinds = F.transform_values(F.map_from_entries("layout"), lambda _, sql_type: json_kind(sql_type))
+    kinds = F.transform_values(F.from_json("layout", "map<string, string>"), lambda _, sql_type: json_kind(sql_type))
     listed = F.explode(F.coalesce(kinds, F.create_map(F.lit(""), F.lit("unreadable")))).alias("field", "kind")
     fields = count_by(layouts, "source_index", "layout").select("source_index", listed, "n")
     declared = F.col("field").isin(*RECORD_FIELDS).alias("declared")

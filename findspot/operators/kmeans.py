@@ -215,6 +215,7 @@ def fit_per_group(points: DataFrame, key: str, features: Sequence[str], start: A
         return _with_nearest(joined, features, len(matrix)).groupBy(key)
 
     for _ in range(rounds):
-        centers = materialize(groups(centers).agg(means.alias("_centers")), "centers")
+        moved = groups(centers).agg(means.alias("_centers"))
+        centers = points.sparkSession.createDataFrame(moved.toArrow()) if small else materialize(moved, "centers")
     final = groups(centers).agg(F.array(*map(summary, range(len(matrix)))).alias("clusters"))
     return materialize(final.select(key, F.inline("clusters")), "clusters")

@@ -25,12 +25,15 @@ _POLISH_ROUNDS = 12
 def _draw_candidates(points: DataFrame, features: Sequence[str], count: int, seed: int) -> tuple[np.ndarray, ...]:
     """Priority-sample distinct points, favouring heavy and remote ones, with weights that undo the favour."""
     values, n = [F.col(name) for name in features], F.col("n")
-    mean = points.agg(*(F.zeroifnull(F.sum(value * n) / F.sum(n)) for value in values)).first()
+    moments = [squared_distance(values, [F.lit(0.0)] * len(values)), *values]
+    size, square, *mean = points.agg(F.count("*"), *(F.zeroifnull(F.sum(m * n) / F.sum(n)) for m in moments)).first()
+    variance = square - sum(value * value for value in mean)
     remoteness = squared_distance(values, [F.lit(value) for value in mean])
-    variance = points.agg(F.sum(remoteness * n) / F.sum(n)).first()[0]
-    importance = n * (1 + remoteness / (variance or 1.0))
+    importance = n * (1 + remoteness / (variance if variance > 0 else 1.0))
     priority = importance / (1 - draw(F.struct(*values), seed))
-    ranked = points.select(priority.alias("priority"), importance, n, *values).orderBy(F.desc("priority"))
+    # Several times as many points as are needed pass this bar, and the rest need not leave their tasks.
+    contenders = points.where(priority >= size / (4 * count))
+    ranked = contenders.select(priority.alias("priority"), importance, n, *values).orderBy(F.desc("priority"))
     drawn = np.array(ranked.take(count + 1), dtype=float).reshape(-1, 3 + len(features))
 
     cutoff = drawn[count, 0] if len(drawn) > count else 0.0

@@ -45,9 +45,11 @@ def _set_aside_unique(entries: DataFrame, ids: DataFrame) -> tuple[DataFrame, Da
 def compact_entries(entries: DataFrame) -> DataFrame:
     """The newest entry of each id, with the number of its ``copies`` and of distinct ``versions``."""
     unique, others = _set_aside_unique(entries, entries.select("id"))
-    stamp = F.max(F.struct(*ENTRY_ORDER)).alias("stamp")
-    versions = others.groupBy(*RECORD_FIELDS).agg(stamp, F.count("*").alias("copies"))
-    versions = versions.select("*", "stamp.*").select(*ENTRY.names, "copies")
+    # Grouping turns -0.0 into 0.0, so the doubles are taken from the entry itself.
+    doubles = ("mass", "lat", "lon")
+    last = F.max(F.struct(*ENTRY_ORDER, *doubles)).alias("last")
+    versions = others.groupBy(*RECORD_FIELDS).agg(last, F.count("*").alias("copies"))
+    versions = versions.drop(*doubles).select("*", "last.*").select(*ENTRY.names, "copies")
     newest = newest_per_id(versions, ENTRY_ORDER, copies=F.sum("copies"), versions=F.count("*"))
     return newest.unionByName(unique.selectExpr(*ENTRY.names, "1 AS copies", "1 AS versions"))
 

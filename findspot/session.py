@@ -15,11 +15,8 @@ def local_session(cores: int | None = None, settings: Mapping[str, str] | None =
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.session.timeZone": "UTC",
-        # Recording where each column expression was written takes longer than running a small query.
+        # Recording where each column expression was written adds about ten calls into the JVM to each.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        # Let the rounds of a fit and the batches of a stream share their compiled code.
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

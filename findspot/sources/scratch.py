@@ -6,12 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from findspot.sources.files import NewFolder
 
-_own_folders: dict[str, str] = {}
+_application_folders: dict[str, str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,14 +30,30 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. Its contents last until the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
-    if shared not in _own_folders:
+    if shared not in _application_folders:
         folder = NewFolder(spark, f"{shared}/findspot")
         folder.discard_at_exit()
-        _own_folders[shared] = folder.path
-    return f"{_own_folders[shared]}/{label}-{uuid.uuid4().hex[:12]}"
+        _application_folders[shared] = folder.path
+    return _application_folders[shared]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder. It lasts until the application or a :func:`scratch_block` ends."""
+    return f"{_block_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_block(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken in a block when it ends, so that a stream does not pile it up."""
+    folder = NewFolder(spark, f"{_application_folder(spark)}/block")
+    token = _block_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.discard()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -43,6 +43,7 @@ def _checked_name(name: str) -> str:
 class Commit:
     """An unfinished change to a store."""
 
+    spark: SparkSession
     folder: str
     schemas: dict[str, StructType] = field(default_factory=dict)
 
@@ -56,7 +57,11 @@ class Commit:
         """Add ``rows`` to a table or replace its contents, and return them as read back."""
         path = self._declare(table, rows.schema, mode)
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def clear(self, table: str, schema: StructType) -> None:
+        """Make a table empty."""
+        files.make_folder(self.spark, self._declare(table, schema, "overwrite"))
 
     def write_apart(
         self, rows: DataFrame, destination: Column, tables: Mapping[str, StructType], mode: str
@@ -66,7 +71,6 @@ class Commit:
         ``destination`` names the table of each row, which is conformed to that table's schema. In the
         files, the columns of the other tables are present but null.
         """
-        spark = rows.sparkSession
         paths = {table: self._declare(table, schema, mode) for table, schema in tables.items()}
         columns = {column.name: column for schema in tables.values() for column in schema}
         owners = {name: [table for table, schema in tables.items() if name in schema.names] for name in columns}
@@ -75,8 +79,8 @@ class Commit:
         routed = routed.select(*values, F.concat("table", F.lit(f".{mode}")).alias("table"))
         routed.write.partitionBy("table").parquet(self.folder, mode="append")
         for path in paths.values():
-            files.make_folder(spark, path)
-        return [spark.read.schema(tables[table]).parquet(path) for table, path in paths.items()]
+            files.make_folder(self.spark, path)
+        return [self.spark.read.schema(tables[table]).parquet(path) for table, path in paths.items()]
 
 
 @dataclass(frozen=True)
@@ -127,7 +131,7 @@ class Store:
         last = next(files.glob_backwards(self.spark, f"{self.path}/commit-*"), None)
         number = int(basename(last).split("-")[1]) + 1 if last else 1
         folder = files.NewFolder(self.spark, f"{self.path}/commit-{number:08d}-{_checked_name(label)}")
-        commit = Commit(folder.path)
+        commit = Commit(self.spark, folder.path)
         try:
             yield commit
         except Exception:

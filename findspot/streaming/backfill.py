@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from findspot.sources import files
-from findspot.sources.scratch import scratch_path
 from findspot.streaming.runner import read_arrivals
 
 
@@ -32,8 +31,10 @@ def backfill(
     if not 1 <= runs <= portions:
         raise ValueError("there must be at least one run, and at least one portion for each")
     spark = rows.sparkSession
-    staged = scratch_path(spark, "backfill")
-    rows.withColumn("portion", F.pmod(F.xxhash64(key), portions)).write.partitionBy("portion").parquet(staged)
+    # A stream does not look into folders whose name starts with an underscore.
+    staged = files.NewFolder(spark, f"{inbox}/_staged").path
+    dealt = rows.withColumn("portion", F.pmod(F.xxhash64(key), portions))
+    dealt.write.partitionBy("portion").parquet(staged, mode="append")
     folders = files.glob(spark, f"{staged}/portion=*")
     files_per_batch = math.ceil(len(files.glob(spark, f"{staged}/portion=*/part-*")) / portions) or 1
     delivered = files.NewFolder(spark, f"{inbox}/backfill").path

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from findspot.sources.scratch import scratch_block
 from findspot.sources.store import Commit, Store
 
 _STATE_SETTINGS = {
@@ -56,7 +57,7 @@ def start_stream(
             # The stream's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit(label) as commit:
+        with scratch_block(store.spark), store.commit(label) as commit:
             write(batch, commit)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)

@@ -6,11 +6,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from findspot.operators.joins import BROADCAST_LIMIT_SETTING
 from findspot.session import local_session
 from findspot.sources.tables import DATA_FOLDER_TABLES, table_path
 from tests import odd_tables
-from tests.support import write_parquet
+from tests.support import BROADCAST_SETTINGS, write_parquet
 
 
 @pytest.fixture(scope="session")
@@ -59,9 +58,8 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def nothing_fits_broadcast(spark) -> Iterator[None]:
     """Make every operator take the path that it takes for large tables."""
-    keys = BROADCAST_LIMIT_SETTING, "spark.sql.autoBroadcastJoinThreshold"
-    for key in keys:
+    for key in BROADCAST_SETTINGS:
         spark.conf.set(key, "-1")
     yield
-    for key in keys:
+    for key in BROADCAST_SETTINGS:
         spark.conf.unset(key)

@@ -125,9 +125,9 @@ def _searches(chance: random.Random) -> list[dict]:
     return years + boxes + circles + mixed
 
 
-def build() -> dict[str, list[dict]]:
+def build(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of each table."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     documents = [{"doc_key": f"d{n}", "source_index": "ab"[n % 2], "body": body} for n, body in enumerate(BODIES)]
     return {
         "specimens": _specimens(chance),

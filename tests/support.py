@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from findspot.operators.joins import BROADCAST_LIMIT_SETTING
 from findspot.schemas import ENTRY
 from findspot.sources.tables import DATA_FOLDER_TABLES, table_path
 
+BROADCAST_SETTINGS = BROADCAST_LIMIT_SETTING, "spark.sql.autoBroadcastJoinThreshold"
+
 
 def as_arrow(rows: Iterable[Mapping], schema: StructType) -> pa.Table:
     """Rows whose first column, unless given, counts from 1, and whose other missing values are null."""

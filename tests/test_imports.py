@@ -89,6 +89,24 @@ def test_append_doubles_entries_under_new_keys_and_overwrite_does_not(spark, del
         assert len(keys) == len(set(keys)) == entries
 
 
+def test_plain_parquet_must_become_a_store_before_it_takes_imports(spark, deliver, catalog):
+    source = deliver(a=[record_line(id=2)])
+    frame(spark, [{"id": 1}]).write.parquet(catalog)
+    with pytest.raises(ValueError, match="copy_catalog"):
+        imports.import_catalog(spark, source, catalog)
+    imports.copy_catalog(spark, catalog, catalog)
+    imports.import_catalog(spark, source, catalog)
+    assert_rows(read_catalog(spark, catalog).select("id"), [(1,), (2,)])
+
+
+def test_an_overwrite_forgets_the_finished_files(spark, deliver, catalog):
+    source = deliver(a=[record_line(id=1)], b=[record_line(id=2)])
+    imports.resume_import(spark, f"{source}/a", catalog)
+    imports.import_catalog(spark, f"{source}/b", catalog, "overwrite")
+    imports.resume_import(spark, f"{source}/a", catalog)
+    assert_rows(read_catalog(spark, catalog).select("id"), [(1,), (2,)])
+
+
 def test_a_strict_import_leaves_no_row_of_a_failed_file(spark, deliver, catalog):
     source = deliver(clean=[record_line(id=1)] * 2, failed=[record_line(id=2), "cut", ""])
     verdicts = imports.import_strict_files(spark, source, catalog)

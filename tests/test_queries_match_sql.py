@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import inspect
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import SparkSession
 
 from findspot.plans import named_queries
-from tests.support import assert_matches_sql
+from tests.support import BROADCAST_SETTINGS, assert_matches_sql
 
 QUERIES = {
     name: (query, statement)
@@ -21,23 +25,43 @@ WITH_A_PATH_FOR_LARGE_TABLES = [
     "compact_repeated_ids",
     "join_class_dictionary",
     "run_saved_searches",
+    "strewn_fields",
+    "stream_radius_alerts",
     "cluster_members",
+    "nb_train_parameters",
     "kmeans_per_class",
     "nb_classify_unclassified",
     "nb_cross_validate_smoothing",
 ]
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, request, name, folder):
-    query, statement = QUERIES[name]
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+class Case(NamedTuple):
+    name: str
+    folder: str
+    broadcasts: bool = True
 
 
-@pytest.mark.usefixtures("nothing_fits_broadcast")
-@pytest.mark.parametrize("name", WITH_A_PATH_FOR_LARGE_TABLES)
-def test_query_matches_its_sql_without_broadcasts(spark, odd_dir, name):
-    query, statement = QUERIES[name]
-    assert_matches_sql(query(spark, odd_dir), odd_dir, statement)
+CASES = [Case(name, folder) for name in QUERIES for folder in ("small_dir", "odd_dir", "empty_dir")]
+CASES += [Case(name, "odd_dir", broadcasts=False) for name in WITH_A_PATH_FOR_LARGE_TABLES]
+
+
+def compare(spark: SparkSession, case: Case, data_dir: str) -> None:
+    session = spark.newSession()
+    for setting in () if case.broadcasts else BROADCAST_SETTINGS:
+        session.conf.set(setting, "-1")
+    query, statement = QUERIES[case.name]
+    assert_matches_sql(query(session, data_dir), data_dir, statement)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> Iterator[dict[Case, Future]]:
+    """Start the selected cases a few at a time, since one tiny query keeps only one core busy."""
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, spark, case, request.getfixturevalue(case.folder)) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids=lambda case: "-".join(map(str, case)))
+def test_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()

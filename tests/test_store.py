@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from findspot.sources import files
-from findspot.sources.scratch import materialize, shared_folder
+from findspot.sources.scratch import materialize, scratch_block, shared_folder
 from findspot.sources.store import Store
 from tests.support import assert_rows
 
@@ -82,6 +82,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert written and all(spark.conf.get("spark.checkpoint.dir") in path for path in written)
 
 
+def test_a_block_frees_its_own_scratch_tables_and_no_others(spark):
+    outside = materialize(spark.range(3), "numbers")
+    with scratch_block(spark):
+        inside = materialize(outside, "numbers").inputFiles()
+    assert inside and not any(files.exists(spark, path) for path in inside)
+    assert materialize(outside, "numbers").count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
