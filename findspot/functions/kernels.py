@@ -7,7 +7,7 @@ therefore import nothing else from the package.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +22,13 @@ EVERY_EXAMPLE = ""
 # Labels whose log score is this close to the best are tied, and the lowest of them wins.
 TIE_TOLERANCE = 1e-9
 
+_UNKNOWN_TERM = -1
 _SCORES_AT_ONCE = 1 << 18
 _EDGES_AT_ONCE = 1 << 21
 
 
 class _TermScorer:
-    """One Naive Bayes model as sparse arrays, built from its ``label, term, n`` counts."""
+    """A Naive Bayes model as sparse arrays, built from its ``label, term, n`` counts."""
 
     def __init__(self, counts: pa.Table):
         examples = counts.filter(pc.equal(counts["term"], EVERY_EXAMPLE)).sort_by("label")
@@ -41,22 +42,31 @@ class _TermScorer:
         self.occurrences = np.bincount(self.label, self.n, len(self.labels))
         self.workspace = np.empty((2, _SCORES_AT_ONCE // len(self.labels) + 1, len(self.labels)))
 
-    def predict(self, terms: pa.ListArray, smoothing: float) -> tuple[pa.Array, pa.Array]:
-        """The best label of each list of terms, and its posterior probability."""
+    def distinct_cases(self, terms: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The different lists of terms as rows of term numbers, and which of them each list is."""
         lengths = pc.list_value_length(terms).fill_null(0).to_numpy()
-        known = np.full((len(terms), lengths.max(initial=1)), -1)
-        found = pc.index_in(terms.flatten(), self.vocabulary).fill_null(-1)
-        known[np.arange(known.shape[1]) < lengths[:, None]] = found.to_numpy()
-        cases, case_of_row = np.unique(known, axis=0, return_inverse=True)
-
+        numbers = np.full((len(terms), lengths.max(initial=1)), _UNKNOWN_TERM)
+        found = pc.index_in(terms.flatten(), self.vocabulary).fill_null(_UNKNOWN_TERM)
+        numbers[np.arange(numbers.shape[1]) < lengths[:, None]] = found.to_numpy()
+        cases, case_of_row = np.unique(numbers, axis=0, return_inverse=True)
+        return cases, case_of_row.ravel()
+
+    def predict(self, cases: np.ndarray, smoothing: float) -> tuple[pa.Array, pa.Array]:
+        """The best label of each case, and its posterior probability."""
+        best, probability = np.empty(len(cases), int), np.empty(len(cases))
         step = self.workspace.shape[1]
-        parts = [self._best(cases[start : start + step], smoothing) for start in range(0, len(cases), step)]
-        best, probability = (np.concatenate(values)[case_of_row.ravel()] for values in zip(*parts, strict=True))
+        for start in range(0, len(cases), step):
+            part = slice(start, start + step)
+            scores = self._scores(cases[part], smoothing)
+            scores -= scores.max(axis=1, keepdims=True)
+            best[part] = (scores >= -TIE_TOLERANCE).argmax(axis=1)
+            odds = np.exp(scores, out=scores)
+            probability[part] = odds[np.arange(len(odds)), best[part]] / odds.sum(axis=1)
         return self.labels.take(best), pa.array(probability)
 
-    def _best(self, cases: np.ndarray, smoothing: float) -> tuple[np.ndarray, np.ndarray]:
-        used = np.unique(cases[cases >= 0])
-        # Unknown terms (-1) and terms outside these cases share a last row of zeros.
+    def _scores(self, cases: np.ndarray, smoothing: float) -> np.ndarray:
+        """Cases by labels. Only the terms that these cases use are made dense; all others share a row of zeros."""
+        used = np.unique(cases[cases != _UNKNOWN_TERM])
         row_of_term = np.full(len(self.vocabulary) + 1, len(used))
         row_of_term[used] = np.arange(len(used))
         log_theta = np.zeros((len(used) + 1, len(self.labels)))
@@ -70,38 +80,41 @@ class _TermScorer:
         scores[:] = np.log(self.examples + smoothing)
         for column in cases.T:
             scores += log_theta.take(row_of_term[column], axis=0, out=addend, mode="clip")
-        scores -= scores.max(axis=1, keepdims=True)
-        best = (scores >= -TIE_TOLERANCE).argmax(axis=1)
-        odds = np.exp(scores, out=scores)
-        return best, odds[np.arange(len(cases)), best] / odds.sum(axis=1)
-
-
-def predict_labels(batches: Iterable[pa.RecordBatch], counts: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Replace ``terms`` with ``predicted`` and ``probability``, by each row's ``model`` and ``smoothing``."""
-    table: pa.Table = counts.value
-    scorers = {
-        model.as_py(): _TermScorer(table.filter(pc.equal(table["model"], model))) for model in pc.unique(table["model"])
-    }
+        return scores
+
+
+def predict_labels(
+    batches: Iterable[pa.RecordBatch], counts: Broadcast, smoothings: Sequence[float]
+) -> Iterator[pa.RecordBatch]:
+    """Repeat the rows for each ``smoothing``, with ``predicted`` and ``probability`` in place of ``terms``."""
+    scorer = _TermScorer(counts.value) if len(counts.value) else None
     for batch in batches:
-        for model in pc.unique(batch["model"]).to_pylist():
-            of_model = batch.filter(pc.equal(batch["model"], model))
-            for smoothing in pc.unique(of_model["smoothing"]).to_pylist():
-                rows = of_model.filter(pc.equal(of_model["smoothing"], smoothing))
-                if model in scorers:
-                    labels, probability = scorers[model].predict(rows["terms"], smoothing)
-                else:
-                    labels, probability = pa.nulls(len(rows), table["label"].type), pa.nulls(len(rows), pa.float64())
-                rows = rows.drop_columns(["terms"])
-                yield rows.append_column("predicted", labels).append_column("probability", probability)
+        if scorer:
+            cases, case_of_row = scorer.distinct_cases(batch["terms"])
+        for smoothing in smoothings:
+            if scorer:
+                predicted, probability = (values.take(case_of_row) for values in scorer.predict(cases, smoothing))
+            else:
+                predicted = pa.nulls(len(batch), counts.value["label"].type)
+                probability = pa.nulls(len(batch), pa.float64())
+            rows = batch.drop_columns(["terms"]).append_column("smoothing", pa.repeat(smoothing, len(batch)))
+            yield rows.append_column("predicted", predicted).append_column("probability", probability)
+
+
+def _shuffled_order(nodes: np.ndarray, seed: int) -> np.ndarray:
+    """Sort nodes by a seeded hash of their ids."""
+    factor = np.random.default_rng(seed).integers(1 << 64, dtype=np.uint64) | np.uint64(1)
+    mixed = nodes.view(np.uint64) * factor
+    return np.argsort((mixed ^ (mixed >> np.uint64(32))) * factor)
 
 
 def _roots(edges: pa.Table, seed: int) -> pa.RecordBatch:
     nodes, ends = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
-    scramble = np.random.default_rng(seed).integers(1 << 64, dtype=np.uint64) | np.uint64(1)
-    mixed = nodes.view(np.uint64) * scramble
-    by_rank = np.argsort((mixed ^ (mixed >> np.uint64(32))) * scramble)
-    nodes, (a, b) = nodes[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
+    order = _shuffled_order(nodes, seed)
+    nodes = nodes[order]
+    a, b = np.argsort(order)[ends].reshape(2, -1)
 
+    # Hang the later root of each edge under the earlier one, then flatten the trees.
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))

@@ -136,17 +136,17 @@ def train_class_model(
     spark: SparkSession, catalog: str, model: str, features: Sequence[str] = CLASS_TERMS, smoothing: float = 1.0
 ) -> int:
     """Train a class model on all classified entries, save it to ``model`` and return its number of classes."""
-    classes = TermModel.train(class_examples(read_catalog(spark, catalog), features), model, smoothing).label_count()
+    examples = class_examples(read_catalog(spark, catalog), features)
+    classes = TermModel.train(examples, model, smoothing, features).label_count()
     log.info("Saved a model of %d classes in %s", classes, model)
     return classes
 
 
-def classify_unclassified(
-    spark: SparkSession, catalog: str, model: str, features: Sequence[str] = CLASS_TERMS
-) -> DataFrame:
+def classify_unclassified(spark: SparkSession, catalog: str, model: str) -> DataFrame:
     """Predict a class for each entry that has none, with a saved model."""
     unclassified = read_catalog(spark, catalog).where(~has_class())
-    return TermModel.load(spark, model).predict(unclassified.select("entry_id", terms(features)))
+    classifier = TermModel.load(spark, model)
+    return classifier.predict(unclassified.select("entry_id", terms(classifier.features)))
 
 
 def choose_smoothing(

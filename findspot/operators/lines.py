@@ -60,8 +60,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
     reason = F.when(F.col("location").isNull() | (F.col("location") == ""), "fields")
     for name in numbers:
         reason = reason.when(F.col(name).isNull(), name)
-    judged = typed.select(*lines.columns, *RECORD_FIELDS, reason.alias("reason"))
-    return judged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    checked = typed.select(*lines.columns, *RECORD_FIELDS, reason.alias("reason"))
+    return checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 
 def good_records(parsed: DataFrame) -> DataFrame:

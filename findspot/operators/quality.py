@@ -48,8 +48,8 @@ def location_mismatches(entries: DataFrame, tolerance_km: float = 1.0) -> DataFr
         .when((km > tolerance_km) & (text["lat"] == lon) & (text["lon"] == lat), "swapped")
         .when(km > tolerance_km, "apart")
     )
-    judged = differing.withColumn("distance_km", apart).select("entry_id", problem.alias("problem"), "distance_km")
-    return judged.where(F.col("problem").isNotNull())
+    audited = differing.withColumn("distance_km", apart).select("entry_id", problem.alias("problem"), "distance_km")
+    return audited.where(F.col("problem").isNotNull())
 
 
 def count_violations(entries: DataFrame) -> DataFrame:

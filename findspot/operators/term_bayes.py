@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from findspot.functions.kernels import EVERY_EXAMPLE, TIE_TOLERANCE, predict_labels
+from findspot.operators.columns import union_all
 from findspot.operators.counts import count_by
 from findspot.operators.joins import fits_broadcast, lookup_join, salted_join
 from findspot.sources import files
@@ -26,16 +27,20 @@ from findspot.sources.store import Store
 
 _COUNTS = "term_counts"
 _SETTINGS = "model.json"
+
 _TERMS_PER_BLOCK = 64
 _PARAMETERS_PER_TASK = 200_000
 
+# Rows with the same case get the same prediction.
+_CASE = ["smoothing", "terms"]
+
 # A common term has a count for nearly every label, so few cases are enough to fill a task.
 _CASES_PER_SALT = 100
 
 
-def _count_terms(examples: DataFrame, *keys: Column | str) -> DataFrame:
-    exploded = examples.withColumn("term", F.explode(F.array_append("terms", EVERY_EXAMPLE)))
-    return count_by(exploded.where(F.col("term").isNotNull()), *keys, "label", "term")
+def _each_term(rows: DataFrame) -> DataFrame:
+    exploded = rows.withColumn("term", F.explode(F.array_append("terms", EVERY_EXAMPLE)))
+    return exploded.where(F.col("term").isNotNull())
 
 
 def _checked_smoothing(smoothing: float) -> float:
@@ -46,27 +51,30 @@ def _checked_smoothing(smoothing: float) -> float:
 
 @dataclass(frozen=True)
 class TermModel:
-    """``counts`` holds ``model, label, term, n``: how often each term met each label in training.
+    """``counts`` holds ``label, term, n``: how often each term met each label in training.
 
-    ``model`` is 0 except in a cross-validation, which has one model per fold.
+    ``features`` names what the terms were made from, so that whoever loads the model can make the same.
     """
 
     counts: DataFrame
     smoothing: float = 1.0
+    features: Sequence[str] = ()
 
     @classmethod
-    def train(cls, examples: DataFrame, path: str, smoothing: float = 1.0) -> TermModel:
+    def train(cls, examples: DataFrame, path: str, smoothing: float = 1.0, features: Sequence[str] = ()) -> TermModel:
         """Count ``label, terms`` examples, each ``n`` times if they have that column, and save the model."""
         spark = examples.sparkSession
+        settings = {"smoothing": _checked_smoothing(smoothing), "features": list(features)}
         with Store(spark, path).commit("train") as commit:
-            files.write_json(spark, f"{commit.folder}/{_SETTINGS}", {"smoothing": _checked_smoothing(smoothing)})
-            return cls(commit.write(_COUNTS, _count_terms(examples, F.lit(0).alias("model"))), smoothing)
+            files.write_json(spark, f"{commit.folder}/{_SETTINGS}", settings)
+            return cls(commit.write(_COUNTS, count_by(_each_term(examples), "label", "term")), **settings)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TermModel:
         """The model that was last trained into ``path``."""
         store = Store(spark, path)
-        return cls(store.read(_COUNTS), **files.read_json(spark, f"{store.commits('train')[-1]}/{_SETTINGS}"))
+        counts = store.read(_COUNTS)
+        return cls(counts, **files.read_json(spark, f"{store.commits('train')[-1]}/{_SETTINGS}"))
 
     def label_count(self) -> int:
         """The number of labels seen in training."""
@@ -78,17 +86,17 @@ class TermModel:
         This is for inspection: it is far larger than the counts, and predicting does not need it. The
         vocabulary is cut into blocks so that no task lists all of it.
         """
-        labels, vocabulary = self._labels(), self._vocabulary()
-        examples, label_count = labels.agg(F.zeroifnull(F.sum("examples")), F.count("*")).first()
-        term_count = vocabulary.count()
-        blocks = term_count // _TERMS_PER_BLOCK + 1
-        labels = labels.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        labels = labels.repartition(label_count * term_count // _PARAMETERS_PER_TASK + 1, "label", "block")
-        vocabulary = vocabulary.withColumn("block", F.pmod(F.hash("term"), blocks))
-        listed = lookup_join(labels, vocabulary, ["model", "block"], spread_by=["label"])
+        examples, label_count = self._labels().agg(F.zeroifnull(F.sum("examples")), F.count("*")).first()
+        term_count = self._vocabulary().count()
         prior = (F.col("examples") + self.smoothing) / (examples + self.smoothing * label_count)
         theta = (F.zeroifnull("n") + self.smoothing) / (F.col("occurrences") + self.smoothing * term_count)
-        counted = lookup_join(listed, self.counts, ["model", "label", "term"], "left", spread_by=["term"])
+
+        blocks = term_count // _TERMS_PER_BLOCK + 1
+        vocabulary = self._vocabulary().withColumn("block", F.pmod(F.hash("term"), blocks))
+        labels = self._labels().withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        labels = labels.repartition(label_count * term_count // _PARAMETERS_PER_TASK + 1, "label", "block")
+        listed = lookup_join(labels, vocabulary, ["block"], spread_by=["label"])
+        counted = lookup_join(listed, self.counts, ["label", "term"], "left", spread_by=["term"])
         return counted.select("label", "term", F.log(prior).alias("log_prior"), F.log(theta).alias("log_theta"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -97,16 +105,16 @@ class TermModel:
         Terms not seen in training are ignored and the lowest of tied labels wins. Both results are
         null if there was nothing to train on.
         """
-        asked = rows.withColumns({"model": F.lit(0), "smoothing": F.lit(float(self.smoothing))})
-        return self.predict_each(asked).drop("model", "smoothing")
+        return self.predict_for_smoothings(rows, [self.smoothing]).drop("smoothing")
 
-    def predict_each(self, rows: DataFrame) -> DataFrame:
-        """Like :meth:`predict`, for rows that name their own ``model`` and ``smoothing``."""
+    def predict_for_smoothings(self, rows: DataFrame, smoothings: Sequence[float]) -> DataFrame:
+        """Like :meth:`predict`, once for each ``smoothing``."""
+        smoothings = [_checked_smoothing(value) for value in smoothings]
         if self._shipped_counts is None:
-            return self._predict_by_join(rows)
-        schema = StructType([field for field in rows.schema if field.name != "terms"])
+            return self._predict_by_join(rows.withColumn("smoothing", F.explode(F.lit(smoothings))))
+        schema = StructType([field for field in rows.schema if field.name != "terms"]).add("smoothing", "double")
         schema.add("predicted", self.counts.schema["label"].dataType).add("probability", "double")
-        return rows.mapInArrow(partial(predict_labels, counts=self._shipped_counts), schema)
+        return rows.mapInArrow(partial(predict_labels, counts=self._shipped_counts, smoothings=smoothings), schema)
 
     @cached_property
     def _shipped_counts(self) -> Broadcast | None:
@@ -117,47 +125,54 @@ class TermModel:
 
     def _labels(self) -> DataFrame:
         examples = F.sum(F.when(F.col("term") == EVERY_EXAMPLE, F.col("n")))
-        totals = examples.alias("examples"), (F.sum("n") - examples).alias("occurrences")
-        return self.counts.groupBy("model", "label").agg(*totals)
+        occurrences = F.sum("n") - examples
+        return self.counts.groupBy("label").agg(examples.alias("examples"), occurrences.alias("occurrences"))
 
     def _vocabulary(self) -> DataFrame:
-        return self.counts.where(F.col("term") != EVERY_EXAMPLE).select("model", "term").distinct()
+        return self.counts.where(F.col("term") != EVERY_EXAMPLE).select("term").distinct()
 
-    def _predict_by_join(self, rows: DataFrame) -> DataFrame:
-        """Score each distinct list of terms by joining it to the counts."""
-        case = ["model", "smoothing", "terms"]
-        asked = rows.select(*case).distinct().withColumn("term", F.explode(F.array_append("terms", EVERY_EXAMPLE)))
-        seen = self.counts.select("model", "term").distinct()
-        asked = salted_join(materialize(asked, "cases"), seen, ["model", "term"], "semi", spread_by=case)
-        known = asked.groupBy(*case).agg(F.collect_list("term").alias("known"))
-        known = known.select(*case, (F.size("known") - 1).alias("length"), F.explode("known").alias("term"))
+    def _scores(self, cases: DataFrame) -> DataFrame:
+        """The log ``score`` of each label for each case, up to a constant per case.
+
+        With smoothing ``a`` and ``V`` terms, a known term adds ``log(1 + n / a) - log(occurrences / a + V)``.
+        The first part is zero where term and label never met, so the join needs only the stored counts.
+        """
+        asked = materialize(_each_term(cases), "cases")
+        asked = salted_join(asked, self.counts.select("term").distinct(), ["term"], "semi", spread_by=_CASE)
+        known = asked.groupBy(*_CASE).agg(F.collect_list("term").alias("known"))
+        known = known.select(*_CASE, (F.size("known") - 1).alias("length"), F.explode("known").alias("term"))
         known = materialize(known, "cases")
-        met = salted_join(known, self.counts, ["model", "term"], spread_by=case, rows_per_salt=_CASES_PER_SALT)
+
+        met = salted_join(known, self.counts, ["term"], spread_by=_CASE, rows_per_salt=_CASES_PER_SALT)
         evidence = F.sum(F.log1p(F.col("n") / F.col("smoothing"))).alias("evidence")
-        weighed = materialize(met.groupBy(*case, "length", "label").agg(evidence), "evidence")
+        weighed = materialize(met.groupBy(*_CASE, "length", "label").agg(evidence), "evidence")
 
-        sizes = self._vocabulary().groupBy("model").agg(F.count("*").alias("term_count"))
-        labels = self._labels().join(sizes, "model", "left")
-        per_term = F.zeroifnull(F.log(F.col("occurrences") / F.col("smoothing") + F.col("term_count")))
-        scores = salted_join(weighed, labels, ["model", "label"], spread_by=case)
-        scores = scores.withColumn("score", F.col("evidence") - F.col("length") * per_term)
+        per_term = F.zeroifnull(F.log(F.col("occurrences") / F.col("smoothing") + self._vocabulary().count()))
+        labelled = salted_join(weighed, self._labels(), ["label"], spread_by=_CASE)
+        return labelled.withColumn("score", F.col("evidence") - F.col("length") * per_term)
 
+    def _predict_by_join(self, rows: DataFrame) -> DataFrame:
+        scores = self._scores(rows.select(*_CASE).distinct())
         lead = F.col("score") - F.col("best")
         winner = F.min(F.when(lead >= -TIE_TOLERANCE, F.struct("label", F.exp(lead).alias("odds"))))
         answers = (
-            scores.join(scores.groupBy(*case).agg(F.max("score").alias("best")), case)
-            .groupBy(*case)
+            scores.join(scores.groupBy(*_CASE).agg(F.max("score").alias("best")), _CASE)
+            .groupBy(*_CASE)
             .agg(winner["label"].alias("predicted"), (winner["odds"] / F.sum(F.exp(lead))).alias("probability"))
         )
-        return salted_join(rows, answers, case, "left", spread_by=rows.columns).drop("terms")
+        return salted_join(rows, answers, _CASE, "left", spread_by=rows.columns).drop("terms")
 
 
 def predict_out_of_fold(examples: DataFrame, folds: int, smoothings: Sequence[float]) -> DataFrame:
     """Predict each ``fold, label, terms`` example, once per smoothing, by a model of the other folds."""
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
-    counts = _count_terms(examples, "fold").withColumn("model", F.explode(other_folds))
-    counts = materialize(count_by(counts, "model", "label", "term"), "counts")
-    each_smoothing = F.explode(F.lit([_checked_smoothing(value) for value in smoothings]))
-    # A batch scores each different list of terms once, so examples that differ only in label go together.
-    alike = examples.repartition("fold", "terms").sortWithinPartitions("fold", F.xxhash64("terms"))
-    return TermModel(counts).predict_each(alike.withColumns({"model": F.col("fold"), "smoothing": each_smoothing}))
+    counts = count_by(_each_term(examples), "fold", "label", "term").withColumn("tested", F.explode(other_folds))
+    counts = materialize(count_by(counts, "tested", "label", "term"), "counts")
+
+    def predictions(fold: int) -> DataFrame:
+        model = TermModel(counts.where(F.col("tested") == fold).drop("tested"))
+        # A batch scores each different list of terms once, so examples that differ only in label go together.
+        alike = examples.where(F.col("fold") == fold).repartition("terms").sortWithinPartitions(F.xxhash64("terms"))
+        return model.predict_for_smoothings(alike, smoothings)
+
+    return union_all(predictions(fold) for fold in range(folds))

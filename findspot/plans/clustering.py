@@ -1,4 +1,4 @@
-"""Queries that fit, apply and judge k-means models."""
+"""Queries that fit, apply and assess k-means models."""
 
 from __future__ import annotations
 

@@ -60,8 +60,7 @@ def stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the class of each arriving line with a model trained on the stored catalogue."""
     model = scratch_path(spark, "model")
     train_class_model(spark, table_path(data_dir, "specimens"), model, _ARRIVAL_TERMS)
-    lines = read_table(spark, data_dir, "specimen_lines").select("line_id", "line")
-    store = _backfilled(deliveries.classify_lines, lines, model=model, features=_ARRIVAL_TERMS)
+    store = _backfilled(deliveries.classify_lines, read_table(spark, data_dir, "specimen_lines"), model=model)
     return store.read(deliveries.PREDICTIONS, deliveries.PREDICTIONS_SCHEMA).select("line_id", "predicted")
 
 

@@ -16,6 +16,22 @@ def _is_table(source: str) -> bool:
     return source.rstrip("/").endswith(".parquet")
 
 
+def with_origin(text: DataFrame) -> DataFrame:
+    """What Spark's text reader gives, as ``source_file, sent_at, line``."""
+    return text.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("sent_at"),
+        F.col("value").alias("line"),
+    )
+
+
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Number lines that come straight from text files. Lines that have a ``line_id`` keep it."""
+    if "line_id" in lines.columns:
+        return lines
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+
+
 def read_lines(
     spark: SparkSession, source: str, line_ending: str | None = None, only: Column | None = None
 ) -> DataFrame:
@@ -28,12 +44,7 @@ def read_lines(
     only = F.lit(True) if only is None else only
     if _is_table(source):
         return spark.read.schema(DELIVERY_LINE).parquet(source).where(only)
-    lines = spark.read.text(source, lineSep=line_ending).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("sent_at"),
-        F.col("value").alias("line"),
-    )
-    return lines.where(only).select(F.monotonically_increasing_id().alias("line_id"), "*")
+    return with_line_ids(with_origin(spark.read.text(source, lineSep=line_ending)).where(only))
 
 
 def list_files(spark: SparkSession, source: str) -> DataFrame:

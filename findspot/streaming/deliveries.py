@@ -1,4 +1,4 @@
-"""Streams over delivered lines: ``line_id, source_file, sent_at, line``.
+"""Streams over delivered lines: ``source_file, sent_at, line`` and, unless they are text files, ``line_id``.
 
 Each function starts a query that writes to the store ``target``. No watermark is set, because a late
 file counts like any other.
@@ -6,7 +6,7 @@ file counts like any other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,25 +22,35 @@ from findspot.sources import files
 from findspot.sources.scratch import cached
 from findspot.sources.store import Commit, Store
 from findspot.sources.tables import QUARANTINE
+from findspot.sources.text import with_line_ids
 from findspot.streaming.runner import start_stream
 
 RECORDS = "records"
 PREDICTIONS = "predictions"
-PREDICTIONS_SCHEMA = "line_id bigint, predicted string, probability double"
+PREDICTIONS_SCHEMA = "line_id bigint, source_file string, id bigint, predicted string, probability double"
 _LATEST = "latest"
 _LATEST_SCHEMA = StructType(list(DELIVERED_RECORD)).add("lines_seen", "long")
 
 REWRITE_BELOW_BYTES = 256 << 20
 
 
+def _start_parsing(
+    lines: DataFrame, store: Store, write: Callable[[DataFrame, Commit], None], interval: str | None
+) -> StreamingQuery:
+    def parse_and_write(batch: DataFrame, commit: Commit) -> None:
+        write(parse_records(with_line_ids(batch)), commit)
+
+    return start_stream(lines, store, parse_and_write, interval)
+
+
 def import_lines(lines: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
     """Append each good line to ``records`` and each bad one to ``quarantine``, exactly once."""
 
-    def write(batch: DataFrame, commit: Commit) -> None:
+    def write(parsed: DataFrame, commit: Commit) -> None:
         destination = F.when(F.col("reason").isNull(), RECORDS).otherwise(QUARANTINE)
-        commit.write_apart(batch, destination, {RECORDS: DELIVERED_RECORD, QUARANTINE: REJECTED_LINE}, "append")
+        commit.write_apart(parsed, destination, {RECORDS: DELIVERED_RECORD, QUARANTINE: REJECTED_LINE}, "append")
 
-    return start_stream(parse_records(lines), Store(lines.sparkSession, target), write, interval)
+    return _start_parsing(lines, Store(lines.sparkSession, target), write, interval)
 
 
 def _merge_by_id(records: DataFrame) -> DataFrame:
@@ -62,15 +72,15 @@ def upsert_lines(
     """
     store = Store(lines.sparkSession, target)
 
-    def write(batch: DataFrame, commit: Commit) -> None:
-        with cached(batch) as parsed:
+    def write(parsed: DataFrame, commit: Commit) -> None:
+        with cached(parsed):
             records, mode = good_records(parsed).withColumn("lines_seen", F.lit(1)), "append"
             if _is_due_for_rewrite(store, rewrite_below_bytes):
                 records, mode = records.unionByName(store.read(_LATEST, _LATEST_SCHEMA)), "overwrite"
             commit.write(_LATEST, _merge_by_id(records), mode)
             commit.write(QUARANTINE, bad_lines(parsed), "append")
 
-    return start_stream(parse_records(lines), store, write, interval)
+    return _start_parsing(lines, store, write, interval)
 
 
 def read_latest(spark: SparkSession, target: str) -> DataFrame:
@@ -80,15 +90,13 @@ def read_latest(spark: SparkSession, target: str) -> DataFrame:
     return _merge_by_id(stored) if len(folders) > 1 else stored
 
 
-def classify_lines(
-    lines: DataFrame, target: str, model: str, features: Sequence[str], interval: str | None = None
-) -> StreamingQuery:
+def classify_lines(lines: DataFrame, target: str, model: str, interval: str | None = None) -> StreamingQuery:
     """Append the class that a saved model predicts for each good line to ``predictions``."""
     spark = lines.sparkSession
     classifier = TermModel.load(spark, model)
 
-    def write(batch: DataFrame, commit: Commit) -> None:
-        commit.write(PREDICTIONS, classifier.predict(batch), "append")
+    def write(parsed: DataFrame, commit: Commit) -> None:
+        cases = good_records(parsed).select("line_id", "source_file", "id", terms(classifier.features))
+        commit.write(PREDICTIONS, classifier.predict(cases), "append")
 
-    cases = good_records(parse_records(lines)).select("line_id", terms(features))
-    return start_stream(cases, Store(spark, target), write, interval)
+    return _start_parsing(lines, Store(spark, target), write, interval)

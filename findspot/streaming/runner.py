@@ -6,11 +6,12 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from findspot.sources.scratch import scratch_block
 from findspot.sources.store import Commit, Store
+from findspot.sources.text import with_origin
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,10 +22,19 @@ _STATE_SETTINGS = {
 }
 
 
+def _file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default Spark silently skips a file that is a week older than the newest one.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", recursiveFileLookup=True)
+
+
 def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in a folder or its subfolders, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return reader.parquet(folder)
+    return _file_reader(spark, files_per_batch).schema(schema).parquet(folder)
+
+
+def read_arriving_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The text files that arrive in a folder or its subfolders, as a stream of lines."""
+    return with_origin(_file_reader(spark, files_per_batch).text(folder))
 
 
 @contextmanager

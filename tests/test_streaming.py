@@ -16,7 +16,7 @@ from findspot.sources.store import Store
 from findspot.sources.tables import QUARANTINE, read_table
 from findspot.streaming import deliveries, entries
 from findspot.streaming.backfill import backfill
-from findspot.streaming.runner import read_arrivals
+from findspot.streaming.runner import read_arrivals, read_arriving_lines
 from tests.support import assert_rows, record_line, write_parquet
 
 
@@ -82,6 +82,16 @@ def test_ids_are_remembered_across_a_crash(spark, tmp_path, run_until_crash):
     assert_rows(feed.store.read(entries.YEAR_COUNTS), [(1990, 5, 2), (1991, 1, 1)])
 
 
+def test_text_files_are_streamed_and_the_last_line_of_the_newest_wins(spark, tmp_path):
+    inbox, target = tmp_path / "inbox", str(tmp_path / "store")
+    inbox.mkdir()
+    for age, names in enumerate([["first", "last"], ["late"]]):
+        (inbox / names[0]).write_text("\n".join(record_line(name=name) for name in names))
+        os.utime(inbox / names[0], (1.7e9 - age * 1e7,) * 2)
+        deliveries.upsert_lines(read_arriving_lines(spark, str(inbox)), target).awaitTermination()
+    assert_rows(deliveries.read_latest(spark, target).select("name", "lines_seen"), [("last", 3)])
+
+
 def test_a_large_table_is_rewritten_only_now_and_then_and_late_lines_lose(spark, tmp_path):
     feed = Feed(spark, tmp_path, DELIVERY_LINE)
     many = [line(record_line(id=key, name=key), day=2) for key in range(5000)]
