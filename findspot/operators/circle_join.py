@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from findspot.functions import sphere
 from findspot.functions.geo import EARTH_RADIUS_KM
 from findspot.operators.columns import union_all
-from findspot.operators.joins import lookup_join
+from findspot.operators.joins import Lookup, lookup_join
 from findspot.sources.scratch import materialize
 
 MAX_PAIRS_PER_CELL = 4_000_000
@@ -39,8 +39,6 @@ _MAX_DIVISIONS = 8
 # Lengths below this, a few micrometres, are of the order of rounding errors.
 _TINY = 1e-12
 
-_CENTER = tuple(f"center_{axis}" for axis in sphere.AXES)
-
 
 @dataclass(frozen=True)
 class Cover:
@@ -99,15 +97,21 @@ def as_members(points: DataFrame, edges: Sequence[Column]) -> DataFrame:
     return gridded.withColumn("cell", F.xxhash64(edge, *cube_of(sphere.vector(), edge)))
 
 
-def _divide(members: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Move the members of crowded cells to smaller cells, and describe those parts."""
+def _crowded_cells(probes: DataFrame, cells: DataFrame, max_pairs: int) -> DataFrame:
+    """The rows of ``cell, points, edge`` whose probes and points would make too many pairs."""
+    load = probes.groupBy("cell").count().join(cells, "cell")
+    return materialize(load.where(F.col("count") > max_pairs / F.col("points")).drop("count"), "crowded")
+
+
+def _divide(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Move members out of their cells, of ``points`` and ``edge``, into parts. Returns them and the parts."""
     place = sphere.vector()
-    inside = lookup_join(members, crowded, ["cell"], spread_by=members.columns).withColumnRenamed("cell", "parent")
     divisions = F.least(F.ceil(F.sqrt(F.col("points") / _PART_POINTS)), F.lit(_MAX_DIVISIONS))
-    cube = F.xxhash64("parent", *cube_of(place, F.col("edge") / divisions))
+    smaller_cube = F.xxhash64("parent", *cube_of(place, F.col("edge") / divisions))
     singly = (F.col("points") <= 2 * _PART_POINTS) | (F.col("edge") < _TINY)
-    moved = inside.withColumn("cell", F.when(singly, F.xxhash64("parent", *place)).otherwise(cube))
-    moved = materialize(moved.drop("points", "edge"), "members")
+    part = F.when(singly, F.xxhash64("parent", *place)).otherwise(smaller_cube)
+    moved = members.withColumnRenamed("cell", "parent").withColumn("cell", part).drop("points", "edge")
+    moved = materialize(moved, "members")
 
     parts = moved.groupBy("parent", "cell")
     parts = parts.agg(F.count("*").alias("points"), F.sum("n").alias("n"), *sphere.bounding_cuboid())
@@ -115,6 +119,25 @@ def _divide(members: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFram
     return moved.drop("parent"), materialize(parts.withColumn("edge", F.greatest(*widths)), "parts")
 
 
+def _within_reach(squared_chord: str) -> Column:
+    return F.col(squared_chord) <= F.col("reach") * F.col("reach")
+
+
+def _reached_parts(probes: DataFrame, parts: DataFrame) -> DataFrame:
+    """Pair each probe with the parts of its cell that its circle reaches."""
+    center, low, high = sphere.vector("center_"), sphere.vector("low_"), sphere.vector("high_")
+    # The join multiplies its input, so even few probes are worth spreading over all tasks.
+    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asking = probes.repartition(tasks, *probes.columns).withColumnRenamed("cell", "parent")
+    return (
+        lookup_join(asking, parts, ["parent"], spread_by=asking.columns)
+        .withColumn("near", sphere.squared_gap(center, center, low, high))
+        .withColumn("far", sphere.squared_span(center, low, high))
+        .withColumn("whole", _within_reach("far"))
+        .where(_within_reach("near"))
+    )
+
+
 def match(
     probes: DataFrame,
     members: DataFrame,
@@ -129,38 +152,23 @@ def match(
     part, and whether the part matches ``whole``. It may drop rows, and it may clear ``whole`` to have
     a part of several places divided further.
     """
-    center, low, high = sphere.vector("center_"), sphere.vector("low_"), sphere.vector("high_")
-    limit = F.col("reach") * F.col("reach")
     cells = members.groupBy("cell").agg(F.count("*").alias("points"), F.max("edge").alias("edge"))
     members = members.drop("edge")
-    ordinary, covers = [], []
-    while True:
-        load = probes.groupBy("cell").count().join(cells, "cell")
-        crowded = load.where(F.col("count") > max_pairs / F.col("points")).select("cell", "points", "edge")
-        crowded = materialize(crowded, "crowded")
-        if crowded.isEmpty():
-            ordinary.append((probes, members))
-            break
-        ordinary.append(
-            tuple(lookup_join(side, crowded, ["cell"], "anti", spread_by=side.columns) for side in (probes, members))
-        )
-
-        members, parts = _divide(members, crowded)
-        circle = [name for name in probes.columns if name != "cell"]
-        reached = (
-            lookup_join(probes.withColumnRenamed("cell", "parent"), parts, ["parent"], spread_by=circle)
-            .withColumn("near", sphere.squared_gap(center, center, low, high))
-            .withColumn("far", sphere.squared_span(center, low, high))
-            .withColumn("whole", F.col("far") <= limit)
-            .where(F.col("near") <= limit)
-        )
+    ordinary_probes, ordinary_members, covers = [], [], []
+    while not (crowded := _crowded_cells(probes, cells, max_pairs)).isEmpty():
+        in_crowded = Lookup(crowded, ["cell"])
+        ordinary_probes.append(in_crowded.join(probes, "anti", spread_by=probes.columns))
+        ordinary_members.append(in_crowded.join(members, "anti", spread_by=members.columns))
+
+        members, parts = _divide(in_crowded.join(members, "inner", spread_by=members.columns))
+        reached = _reached_parts(in_crowded.join(probes, "semi", spread_by=probes.columns), parts)
         if narrow:
             reached = materialize(narrow(reached), "narrowed")
-        covers.append(Cover(reached.where("whole").select(*circle, "cell", "points", "n", "near"), members))
+        covers.append(Cover(reached.where("whole").select(*probes.columns, "points", "n", "near"), members))
         on_rim = reached.where(~F.col("whole") & (F.col("edge") > 0))
-        probes = materialize(on_rim.select(*circle, "cell").hint("rebalance"), "probes")
+        probes = materialize(on_rim.select(*probes.columns), "probes")
         cells = parts.select("cell", "points", "edge")
 
-    probes, members = (union_all(side) for side in zip(*ordinary, strict=True))
-    pairs = probes.join(members, "cell").withColumn("squared", sphere.squared_distance(center, sphere.vector()))
-    return Matches(pairs.where(F.col("squared") <= limit).drop("cell", "reach", *_CENTER), covers)
+    candidates = union_all([probes, *ordinary_probes]).join(union_all([members, *ordinary_members]), "cell")
+    measured = candidates.withColumn("squared", sphere.squared_distance(sphere.vector("center_"), sphere.vector()))
+    return Matches(measured.where(_within_reach("squared")), covers)

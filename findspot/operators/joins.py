@@ -49,17 +49,28 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= broadcast_limit(table.sparkSession)
 
 
+class Lookup:
+    """A ``table`` with few rows per key, to which rows with very uneven keys can be joined.
+
+    The table is measured once, so it should be cheap to read. It is broadcast if it is small and
+    joined by :func:`salted_join` if not.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str]):
+        self.table, self.on, self.is_small = table, list(on), fits_broadcast(table)
+
+    def join(self, rows: DataFrame, how: str = "inner", *, spread_by: Sequence[str]) -> DataFrame:
+        """Join ``rows`` to the table. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.on, how)
+        return salted_join(rows, self.table, self.on, how, spread_by=spread_by)
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be very uneven, to a ``table`` with few rows per key.
-
-    The table is measured, so it should be cheap to read. It is broadcast if it is small and joined
-    by :func:`salted_join` if not. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
-    """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how, spread_by=spread_by)
+    """A single join by way of a :class:`Lookup`."""
+    return Lookup(table, on).join(rows, how, spread_by=spread_by)
 
 
 def salted_join(

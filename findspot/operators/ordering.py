@@ -56,6 +56,7 @@ def exact_medians(histogram: DataFrame, key: str, value: str) -> DataFrame:
     slices = _sorted_slices(histogram.select(key, value, "n"), [key, value])
 
     def holds_middle(before: str, size: str) -> Column:
+        """Whether a run touches the halfway mark. If the mark falls between two runs, both do."""
         return F.col("_total").between(2 * F.col(before), 2 * (F.col(before) + F.col(size)))
 
     runs = slices.groupBy(key, "_slice").agg(F.sum("n").alias("_size"))

@@ -1,3 +1,5 @@
+"""Features, splits, dictionaries and both kinds of Naive Bayes model."""
+
 from __future__ import annotations
 
 import logging

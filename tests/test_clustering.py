@@ -1,3 +1,5 @@
+"""The seeded fits against brute force and MLlib, and the edge cases of all k-means jobs."""
+
 from __future__ import annotations
 
 import numpy as np

@@ -1,3 +1,5 @@
+"""The column functions. The broken numbers and points are made up for the tests."""
+
 from __future__ import annotations
 
 import math

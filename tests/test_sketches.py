@@ -1,3 +1,5 @@
+"""The estimates keep their error bounds, measured against exact counts."""
+
 from __future__ import annotations
 
 import math

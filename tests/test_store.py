@@ -1,3 +1,5 @@
+"""Stores, small files and scratch space."""
+
 from __future__ import annotations
 
 from types import SimpleNamespace

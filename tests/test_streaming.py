@@ -1,4 +1,4 @@
-"""Streams that crash, restart and get their files out of order."""
+"""Streams that crash, restart and get their files out of order. The cut lines are made up for the tests."""
 
 from __future__ import annotations
 
