@@ -17,6 +17,10 @@ def local_session(cores: int | None = None, settings: Mapping[str, str] | None =
         "spark.sql.session.timeZone": "UTC",
         # Recording where each column expression was written adds about ten calls into the JVM to each.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Let similar queries, such as the batches of a stream, share their compiled code.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.useIdInClassName": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -20,8 +20,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        # The queries are too short to repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # The queries are too short to repay the optimising compiler or large buffers.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+        "spark.buffer.pageSize": "1m",
     }
     session = local_session(4, settings)
     session.sparkContext.setLogLevel("ERROR")
