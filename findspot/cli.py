@@ -1,4 +1,4 @@
-"""Run a batch job from the command line. A job's parameters are its arguments and options."""
+"""Run a job from the command line. A job's parameters are its arguments and options."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from findspot.jobs import classifiers, clustering, dictionaries, imports, reports, searches
 from findspot.plans import run_query
 from findspot.session import local_session
+from findspot.streaming.launch import run_stream
 
 JOBS: tuple[Callable, ...] = (
     imports.import_catalog,
@@ -35,6 +36,10 @@ JOBS: tuple[Callable, ...] = (
     searches.query_catalog,
     searches.run_saved_searches,
     searches.match_regions,
+    searches.count_around,
+    searches.find_nearest,
+    searches.measure_density,
+    searches.find_strewn_fields,
     dictionaries.import_dictionary,
     dictionaries.derive_dictionary,
     dictionaries.extend_dictionary,
@@ -48,6 +53,7 @@ JOBS: tuple[Callable, ...] = (
     classifiers.train_class_model,
     classifiers.classify_unclassified,
     classifiers.choose_smoothing,
+    run_stream,
     run_query,
 )
 

@@ -82,7 +82,7 @@ def choose_k(
     spark: SparkSession, catalog: str, fewest: int = 2, most: int = 8, iterations: int = ITERATIONS, seed: int = SEED
 ) -> DataFrame:
     """Cluster the coordinates for a range of ``k``, to see where more clusters stop paying off."""
-    with cached(count_by(read_catalog(spark, catalog).where(has_point()), *LAT_LON)) as points:
+    with kmeans.distinct_points(read_catalog(spark, catalog).where(has_point()), *LAT_LON) as points:
         models = kmeans.fit(points, LAT_LON, range(fewest, most + 1), iterations, seed)
     for k, fitted in models.items():
         log.info("k = %d costs %g", k, fitted.cost.sum())
@@ -95,7 +95,7 @@ def cluster_mass_and_year(
     """Cluster entries by the base-10 logarithm of their mass and by their year, each scaled to count alike."""
     weighed = read_catalog(spark, catalog).where(has_mass() & in_years())
     features = F.log10("mass").alias("log_mass"), F.col("year").cast("double").alias("year")
-    with cached(count_by(weighed, *features)) as points:
+    with kmeans.distinct_points(weighed, *features) as points:
         fitted = kmeans.fit_standardized(points, ("log_mass", "year"), k, iterations, seed)
     return fitted.to_frame(spark, ("log_mass", "year"))
 

@@ -8,7 +8,6 @@ lines. ``source`` is anything that :func:`findspot.sources.text.read_lines` read
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from findspot import schemas
+from findspot.jobs.file_sets import groups_of, lines_of
 from findspot.operators.documents import conform_documents
 from findspot.operators.joins import lookup_join
 from findspot.operators.lines import bad_lines, fail_on_bad_lines, good_records, parse_records
-from findspot.operators.ordering import number_rows
 from findspot.operators.versions import as_entries, compact_entries, next_entry_id, upsert_records
 from findspot.operators.views import preview
 from findspot.sources.files import glob
@@ -132,26 +131,6 @@ def import_strict_files(spark: SparkSession, source: str, target: str, mode: str
     return verdicts.join(stored, "source_file", "left").fillna(0, ["stored_rows"])
 
 
-def lines_by_group(source: str, files: DataFrame, size: int) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Go through some ``source_file`` names in order, ``size`` at a time: each group's names and its lines.
-
-    A group is a range of names, which lets the scan pass over all other files.
-    """
-    if size < 1:
-        raise ValueError("a group must hold at least one file")
-    ends = F.min("source_file"), F.max("source_file")
-    count, *whole_range = files.agg(F.count("*"), *ends).first()
-    ranges = [whole_range] if count else []
-    if count > size:
-        groups = number_rows(files, ["source_file"], "number").groupBy(F.floor(F.col("number") / size))
-        ranges = sorted(names for _, *names in groups.agg(*ends).collect())
-
-    for first, last in ranges:
-        in_range = F.col("source_file").between(first, last)
-        group, lines = files.where(in_range), read_lines(files.sparkSession, source, only=in_range)
-        yield group, lookup_join(lines, group, ["source_file"], "semi", spread_by=["line_id"])
-
-
 def import_unfinished_files(
     source: str, files: DataFrame, store: Store, files_per_commit: int = FILES_PER_COMMIT
 ) -> None:
@@ -161,14 +140,13 @@ def import_unfinished_files(
     a stop loses the current group and nothing else.
     """
     finished = store.read(FINISHED_FILES, _FINISHED_FILES_SCHEMA)
-    unfinished = files.join(finished, "source_file", "left").where(F.col("finished_in_run").isNull())
     with store.commit("run") as commit:
-        pending = commit.write("pending_files", unfinished.select("source_file"))
+        pending = commit.write("pending_files", files.join(finished, "source_file", "anti"))
     run = len(store.commits("run"))
 
-    for group, lines in lines_by_group(source, pending, files_per_commit):
+    for group in groups_of(pending, files_per_commit):
         with store.commit("import") as commit:
-            _write_parsed(commit, parse_records(lines), _first_entry_id(store), "append")
+            _write_parsed(commit, parse_records(lines_of(source, group)), _first_entry_id(store), "append")
             commit.write(FINISHED_FILES, group.withColumn("finished_in_run", F.lit(run)), "append")
 
 

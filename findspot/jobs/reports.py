@@ -7,13 +7,13 @@ from __future__ import annotations
 
 import hashlib
 import logging
-import sys
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from findspot.jobs.imports import lines_by_group, store_lines
+from findspot.jobs.file_sets import lines_of
+from findspot.jobs.imports import store_lines
 from findspot.operators.columns import union_all
 from findspot.operators.counts import count_by, count_by_world_region, count_by_year, count_tokens
 from findspot.operators.filters import FIRST_YEAR, LAST_YEAR, in_years
@@ -96,16 +96,17 @@ def refresh_year_counts(spark: SparkSession, source: str, target: str) -> DataFr
     before is not read again. ``n_before`` and ``n_added`` describe the last refresh that found a new file.
     """
     store = Store(spark, target)
-    applied = store.read(_APPLIED_FILES, _APPLIED_FILES_SCHEMA).withColumn("is_applied", F.lit(True))
-    unapplied = list_files(spark, source).join(applied, "source_file", "left").where("is_applied IS NULL")
-    for files, lines in lines_by_group(source, materialize(unapplied.select("source_file"), "files"), sys.maxsize):
-        before = store.read(YEAR_COUNTS, _YEAR_COUNTS_SCHEMA).selectExpr("year", "n AS n_before")
-        added = count_by_year(good_records(parse_records(lines))).withColumnRenamed("n", "n_added")
-        merged = before.join(added, "year", "full").fillna(0).selectExpr("*", "n_before + n_added AS n")
-        with store.commit("refresh") as commit:
-            commit.write(YEAR_COUNTS, merged)
-            commit.write(_APPLIED_FILES, files, "append")
-    return store.read(YEAR_COUNTS, _YEAR_COUNTS_SCHEMA)
+    stored = store.read(YEAR_COUNTS, _YEAR_COUNTS_SCHEMA)
+    applied = store.read(_APPLIED_FILES, _APPLIED_FILES_SCHEMA)
+    new_files = materialize(list_files(spark, source).join(applied, "source_file", "anti"), "files")
+    if new_files.isEmpty():
+        return stored
+
+    added = count_by_year(good_records(parse_records(lines_of(source, new_files)))).withColumnRenamed("n", "n_added")
+    merged = stored.selectExpr("year", "n AS n_before").join(added, "year", "full").fillna(0)
+    with store.commit("refresh") as commit:
+        commit.write(_APPLIED_FILES, new_files, "append")
+        return commit.write(YEAR_COUNTS, merged.selectExpr("*", "n_before + n_added AS n"))
 
 
 def validate_catalog(spark: SparkSession, catalog: str) -> DataFrame:

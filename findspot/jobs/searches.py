@@ -1,4 +1,4 @@
-"""Search a stored catalogue: once, by SQL, or by hand-kept Parquet tables of searches and map boxes."""
+"""Search a stored catalogue: once, by SQL, by whole tables of searches and map boxes, or for neighbours."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findspot.functions.geo import Box, Place
+from findspot.operators import proximity
 from findspot.operators.boxes import faulty_boxes, join_boxes
 from findspot.operators.filters import search
 from findspot.operators.searches import check_searches, count_hits
-from findspot.schemas import REGION_BOX, SAVED_SEARCH
+from findspot.operators.strewn_fields import strewn_fields
+from findspot.schemas import RADIUS_SEARCH, REGION_BOX, SAVED_SEARCH
 from findspot.sources.store import Store
 from findspot.sources.tables import read_catalog, run_sql
 
@@ -65,3 +67,24 @@ def match_regions(spark: SparkSession, catalog: str, regions: str, report: str)
     if count := Store(spark, report).write("faulty_boxes", faulty_boxes(boxes)).count():
         log.warning("%d boxes are faulty; their problems are listed in %s", count, report)
     return join_boxes(read_catalog(spark, catalog), boxes).select("entry_id", "region_id", "id")
+
+
+def count_around(spark: SparkSession, catalog: str, requests: str) -> DataFrame:
+    """Count the entries inside each circle of a Parquet table of distance searches."""
+    return proximity.count_within(read_catalog(spark, catalog), spark.read.schema(RADIUS_SEARCH).parquet(requests))
+
+
+def find_nearest(spark: SparkSession, catalog: str, requests: str, count: int = 10) -> DataFrame:
+    """List the nearest entries inside each circle of a Parquet table of distance searches."""
+    circles = spark.read.schema(RADIUS_SEARCH).parquet(requests)
+    return proximity.nearest_within(read_catalog(spark, catalog), circles, count)
+
+
+def measure_density(spark: SparkSession, catalog: str, km: float = 1.0) -> DataFrame:
+    """Count the other points and entries around each coordinate of the catalogue."""
+    return proximity.neighbor_counts(read_catalog(spark, catalog), km)
+
+
+def find_strewn_fields(spark: SparkSession, catalog: str, link_km: float = 5.0) -> DataFrame:
+    """Group the nearby finds of each class into strewn fields."""
+    return strewn_fields(read_catalog(spark, catalog), link_km)

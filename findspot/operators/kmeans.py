@@ -11,6 +11,7 @@ fitting functions read their points once per round, so callers should cache them
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from findspot.functions import sphere
 from findspot.functions.literals import constant
 from findspot.operators.columns import row_weight
+from findspot.operators.counts import count_by
 from findspot.operators.joins import fits_broadcast, salted_join
 from findspot.operators.seeding import starting_centers
 from findspot.sources.local import small_frame
@@ -58,6 +60,14 @@ class Clusters:
         return small_frame(spark, rows, f"cluster int, {columns}n bigint, cost double")
 
 
+def distinct_points(rows: DataFrame, *columns: Column | str) -> AbstractContextManager[DataFrame]:
+    """Merge equal points into weighted ones, and hold them ready during a ``with`` block of fitting.
+
+    They are stored as well as cached, so that a lost executor does not repeat the shuffle.
+    """
+    return cached(materialize(count_by(rows, *columns), "points"))
+
+
 def as_centers(centers: ArrayLike, features: Sequence[str]) -> np.ndarray:
     """Check that there is at least one centre, with a finite value for each feature."""
     matrix = np.array(centers, dtype=float)

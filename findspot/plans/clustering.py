@@ -8,10 +8,9 @@ from findspot.functions.geo import has_point
 from findspot.jobs import clustering
 from findspot.jobs.clustering import ITERATIONS, LAT_LON
 from findspot.operators import clusters, kmeans
-from findspot.operators.counts import count_by
 from findspot.operators.filters import has_class
 from findspot.plans import sql_parts as sql
-from findspot.sources.scratch import cached, scratch_path
+from findspot.sources.scratch import scratch_path
 from findspot.sources.tables import read_table, table_path
 
 # A standing model, with centres in North America, North Africa and Antarctica.
@@ -120,7 +119,7 @@ KMEANS_ON_SPHERE_SQL = f"""
 
 def kmeans_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate three-centre location model for every class, from the starting centres."""
-    with cached(count_by(_points(spark, data_dir).where(has_class()), "recclass", *LAT_LON)) as points:
+    with kmeans.distinct_points(_points(spark, data_dir).where(has_class()), "recclass", *LAT_LON) as points:
         return kmeans.fit_per_group(points, "recclass", LAT_LON, STARTING_CENTERS, ITERATIONS)
 
 

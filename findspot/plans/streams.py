@@ -16,7 +16,7 @@ from findspot.schemas import DELIVERED_RECORD, RECORD_FIELDS
 from findspot.sources.scratch import scratch_path
 from findspot.sources.store import Store
 from findspot.sources.tables import read_table, table_path
-from findspot.streaming import deliveries, entries
+from findspot.streaming import centers, deliveries, entries
 from findspot.streaming.backfill import backfill
 
 # What is known of a delivered line before anyone has checked its coordinates.
@@ -108,5 +108,5 @@ STREAM_RADIUS_ALERTS_SQL = f"""
 
 def stream_update_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three location clusters that follow the arriving entries, with each batch halving the weight of the past."""
-    store = _backfilled(entries.update_centers, _entries(spark, data_dir, "lat", "lon"))
-    return store.read(entries.CENTERS, entries.CENTERS_SCHEMA)
+    store = _backfilled(centers.update_centers, _entries(spark, data_dir, "lat", "lon"))
+    return store.read(centers.CENTERS, centers.CENTERS_SCHEMA)

@@ -1,4 +1,4 @@
-"""Streams over catalogue entries: live counts, alerts and clusters.
+"""Streams over catalogue entries: live counts and alerts.
 
 Each function starts a query that writes to the store ``target``. No watermark is set, because entries
 can be months late and must still count.
@@ -6,20 +6,14 @@ can be months late and must still count.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from findspot.functions.geo import has_point, world_region
-from findspot.jobs.clustering import CLUSTERS, ITERATIONS, LAT_LON
-from findspot.operators import kmeans
 from findspot.operators.counts import count_by
-from findspot.operators.features import SEED
 from findspot.operators.filters import in_years
 from findspot.operators.proximity import Circles, covering_requests
-from findspot.sources.local import small_frame
-from findspot.sources.scratch import cached
 from findspot.sources.store import Commit, Store
 from findspot.streaming.runner import start_stream
 
@@ -29,8 +23,6 @@ DAILY_COUNTS = "daily_counts"
 DAILY_COUNTS_SCHEMA = "report_day date, region int, n bigint"
 ALERTS = "alerts"
 ALERTS_SCHEMA = "entry_id bigint, requests bigint, first_request_id bigint"
-CENTERS = "centers"
-CENTERS_SCHEMA = "cluster int, center_lat double, center_lon double, weight double, n bigint"
 
 _SECONDS_PER_DAY = 86_400
 
@@ -79,41 +71,3 @@ def raise_alerts(entries: DataFrame, target: str, requests: DataFrame, interval:
 
     points = entries.where(has_point()).select("entry_id", "lat", "lon")
     return start_stream(points, Store(entries.sparkSession, target), write, interval)
-
-
-def update_centers(
-    entries: DataFrame,
-    target: str,
-    k: int = CLUSTERS,
-    decay: float = 0.5,
-    seed: int = SEED,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Keep ``centers``: location clusters that follow the stream while older batches fade.
-
-    Each batch moves a centre to the mean of its new points and its old position, which weighs ``decay``
-    times the centre's ``weight``: 1 forgets nothing and 0 keeps only the last batch. ``n`` counts all
-    points that were ever assigned to it. Missing centres are fitted to the places that are no centre yet.
-    """
-    if not 0 <= decay <= 1:
-        raise ValueError(f"decay must lie in 0..1, not {decay}")
-    spark = entries.sparkSession
-    store = Store(spark, target)
-
-    def write(batch: DataFrame, commit: Commit) -> None:
-        stored = store.read(CENTERS, CENTERS_SCHEMA)
-        state = np.array([values for _, *values in sorted(stored.collect())], dtype=float).reshape(-1, 4)
-        if len(state) < k:
-            taken = stored.selectExpr("center_lat AS lat", "center_lon AS lon")
-            with cached(count_by(batch, *LAT_LON).join(taken, list(LAT_LON), "anti")) as free:
-                [fitted] = kmeans.fit(free, LAT_LON, [k - len(state)], ITERATIONS, seed).values()
-            state = np.vstack([state, np.pad(fitted.centers, [(0, 0), (0, 2)])])
-        if not len(state):
-            return
-        centers, faded, seen = state[:, :2], decay * state[:, 2], state[:, 3].astype(np.int64)
-        [fresh] = kmeans.measure(batch, LAT_LON, [centers])
-        blended = kmeans.Clusters(centers, faded + fresh.n, faded[:, None] * centers + fresh.sums, fresh.cost)
-        rows = zip(range(len(state)), *blended.means().T, blended.n, seen + fresh.n, strict=True)
-        commit.write(CENTERS, small_frame(spark, rows, CENTERS_SCHEMA))
-
-    return start_stream(entries.where(has_point()).select(*LAT_LON), store, write, interval)

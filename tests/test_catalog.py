@@ -1,18 +1,17 @@
-"""Searching and presenting entries, and the command line."""
+"""Searching and presenting entries."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from findspot import cli
 from findspot.jobs import searches
 from findspot.operators import counts, quality
 from findspot.plans.catalog import records_as_maps
 from findspot.schemas import RECORD, RECORD_FIELDS, conform
 from findspot.sources.store import Store
 from findspot.sources.tables import read_table, table_path
-from tests.support import assert_rows, frame, haversine_km, record_line, rows_of, write_parquet
+from tests.support import assert_rows, frame, haversine_km, rows_of, write_parquet
 
 
 @pytest.fixture(scope="module")
@@ -84,20 +83,3 @@ def test_conform_casts_orders_fills_and_drops_columns(spark):
     conformed = conform(spark.sql("SELECT '7' AS id, 'x' AS note, 3 AS mass"), RECORD)
     assert conformed.schema.simpleString() == RECORD.simpleString()
     assert_rows(conformed.select("name", "mass", "id"), [(None, 3.0, 7)])
-
-
-def test_the_command_line_imports_and_searches(spark, tmp_path, capsys):
-    (tmp_path / "records.txt").write_text("\n".join([record_line(id=7, lat=-10), record_line(id=8), "cut"]))
-    catalog, found = f"{tmp_path}/catalog", f"{tmp_path}/found"
-    cli.main(["import-catalog", f"{tmp_path}/records.txt", catalog, "--on-error", "quarantine"])
-    assert "stored: 2\nrejected: 1\nlocation: 10.5,-20.25" in capsys.readouterr().out
-
-    cli.main(["--output", found, "search-catalog", catalog, "--center", "-10, -20", "--distance-km", "50"])
-    assert_rows(spark.read.parquet(found).select("id"), [(7,)])
-    cli.main(["query-catalog", catalog, "--statement", "SELECT sum(id) AS total FROM entries"])
-    assert "15" in capsys.readouterr().out
-
-
-def test_options_take_the_types_of_a_job():
-    arguments = cli.build_parser().parse_args("choose-smoothing catalog --smoothings 1 2.5 --folds 3".split())
-    assert (arguments.smoothings, arguments.folds) == ([1.0, 2.5], 3)

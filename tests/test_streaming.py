@@ -16,6 +16,7 @@ from findspot.sources.store import Store
 from findspot.sources.tables import QUARANTINE, read_table
 from findspot.streaming import deliveries, entries
 from findspot.streaming.backfill import backfill
+from findspot.streaming.centers import CENTERS, update_centers
 from findspot.streaming.runner import read_arrivals, read_arriving_lines
 from tests.support import assert_rows, record_line, write_parquet
 
@@ -112,8 +113,8 @@ def test_older_batches_fade_from_the_centres(spark, tmp_path, decay, lat, weight
     feed = Feed(spark, tmp_path, ENTRY)
     feed.add({"lat": 0, "lon": 0}, {"lat": 0, "lon": 0}, {"lat": 50, "lon": 50})
     feed.add({"lat": 6, "lon": 0})
-    feed.run(entries.update_centers, k=2, decay=decay)
-    assert_rows(feed.store.read(entries.CENTERS), [(0, lat, 0.0, weight, 3), (1, 50.0, 50.0, decay, 1)])
+    feed.run(update_centers, k=2, decay=decay)
+    assert_rows(feed.store.read(CENTERS), [(0, lat, 0.0, weight, 3), (1, 50.0, 50.0, decay, 1)])
 
 
 def test_centres_are_added_when_enough_places_have_arrived(spark, tmp_path):
@@ -121,8 +122,8 @@ def test_centres_are_added_when_enough_places_have_arrived(spark, tmp_path):
     feed.add({})
     feed.add({"lat": 9, "lon": 9})
     feed.add({"lat": 9, "lon": 9}, {"lat": 1, "lon": 1})
-    feed.run(entries.update_centers)
-    assert_rows(feed.store.read(entries.CENTERS), [(0, 9.0, 9.0, 1.5, 2), (1, 1.0, 1.0, 1.0, 1)])
+    feed.run(update_centers)
+    assert_rows(feed.store.read(CENTERS), [(0, 9.0, 9.0, 1.5, 2), (1, 1.0, 1.0, 1.0, 1)])
 
 
 def test_streamed_centres_account_for_every_point(spark, small_dir):
