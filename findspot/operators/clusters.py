@@ -32,6 +32,7 @@ def class_mix(assigned: DataFrame) -> DataFrame:
     counts = materialize(count_by(assigned, "cluster", or_empty("recclass").alias("recclass")), "mix")
     sizes = counts.groupBy("cluster").agg(F.sum("n").alias("cluster_size"))
     share = F.col("n") / F.col("cluster_size")
+    # A class has at most one row per cluster here.
     overall_share = F.sum("n").over(Window.partitionBy("recclass")) / counts.agg(F.sum("n")).scalar()
     sized = lookup_join(counts, sizes, ["cluster"], spread_by=["recclass"])
     return sized.select("cluster", "recclass", "n", share.alias("share"), (share / overall_share).alias("lift"))

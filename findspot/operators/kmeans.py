@@ -195,7 +195,8 @@ def fit_per_group(points: DataFrame, key: str, features: Sequence[str], start: A
     """Fit a model for each non-null ``key`` from the same start: the key, ``cluster``, its centre and ``n``.
 
     All models advance together. Their centres are a table that is joined to the points in each round,
-    so no group is ever gathered in one task, however large it is.
+    so no group is ever gathered in one task, however large it is. That table keeps its size, so it is
+    measured once: a small one is broadcast each round, and a large one is stored and shuffled.
     """
     matrix = as_centers(start, features)
     weight = row_weight(points)

@@ -34,6 +34,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int
 
 
 def _rows_before(key: str, size: str) -> Column:
+    """For a run, which is one key's part of one slice: the total ``size`` of the key's earlier runs."""
     earlier = Window.partitionBy(key).orderBy("_slice")
     return F.sum(size).over(earlier) - F.col(size)
 
@@ -43,7 +44,7 @@ def number_within(rows: DataFrame, key: str, order_by: Sequence[str], name: str)
     slices = _sorted_slices(rows, [key, *order_by])
     runs = slices.groupBy(key, "_slice").agg(F.count("*").alias("_size"), F.min("_row").alias("_first"))
     shifts = runs.select(key, "_slice", (_rows_before(key, "_size") - F.col("_first") + 1).alias("_shift"))
-    shifted = lookup_join(slices, shifts, [key, "_slice"], spread_by=["_row"])
+    shifted = lookup_join(slices, materialize(shifts, "runs"), [key, "_slice"], spread_by=["_row"])
     return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
 
 
@@ -63,7 +64,8 @@ def exact_medians(histogram: DataFrame, key: str, value: str) -> DataFrame:
     runs = runs.withColumns(
         {"_before": _rows_before(key, "_size"), "_total": F.sum("_size").over(Window.partitionBy(key))}
     )
-    middle = lookup_join(slices, runs.where(holds_middle("_before", "_size")), [key, "_slice"], spread_by=[value])
+    middle_runs = materialize(runs.where(holds_middle("_before", "_size")), "runs")
+    middle = lookup_join(slices, middle_runs, [key, "_slice"], spread_by=[value])
     in_slice = F.sum("n").over(Window.partitionBy(key, "_slice").orderBy("_row")) - F.col("n")
     middle = middle.withColumn("_before", F.col("_before") + in_slice).where(holds_middle("_before", "n"))
     return middle.groupBy(key).agg(F.avg(value).alias("median"))

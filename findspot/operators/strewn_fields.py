@@ -1,7 +1,12 @@
 """Group finds into strewn fields: entries of one class that are joined by chains of short links.
 
 Listing the links would be quadratic in a tight field. Instead the entries are put into cubes so small
-that all entries of a class in one cube are linked, and only those cubes are connected.
+that all entries of a class in one cube are linked, and only those cubes are connected:
+
+1. Each occupied cube becomes one row, with its first entry and the cuboid around all of its entries.
+2. A cube has a bounded number of neighbours. Most pairs are settled by those rows alone: the first
+   entries are in reach of each other, or the cuboids are not. Only the rest compare their points.
+3. The connected components of the linked cubes are the fields.
 """
 
 from __future__ import annotations
@@ -79,7 +84,8 @@ def _fields_of_cubes(cubes: DataFrame, components: DataFrame) -> DataFrame:
     grouped = cubes.select(*_CUBE, "node", "n").join(components, "node", "left")
     grouped = materialize(grouped.where("component IS NOT NULL OR n > 1"), "components")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
-    named = lookup_join(grouped, grouped.groupBy("component").agg(*totals), ["component"], spread_by=["node"])
+    fields = materialize(grouped.groupBy("component").agg(*totals), "fields")
+    named = lookup_join(grouped, fields, ["component"], spread_by=["node"])
     return named.select(*_CUBE, "field_id", "field_size")
 
 
