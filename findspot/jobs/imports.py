@@ -22,7 +22,6 @@ from findspot.operators.lines import bad_lines, fail_on_bad_lines, good_records,
 from findspot.operators.versions import as_entries, compact_entries, next_entry_id, upsert_records
 from findspot.operators.views import preview
 from findspot.sources.files import glob
-from findspot.sources.scratch import cached
 from findspot.sources.store import Commit, Store
 from findspot.sources.tables import ENTRIES, QUARANTINE, read_catalog, run_sql
 from findspot.sources.text import list_files, read_lines
@@ -61,10 +60,16 @@ def _begin_load(store: Store, commit: Commit, mode: str) -> int:
     return 1
 
 
-def _write_parsed(commit: Commit, parsed: DataFrame, first_entry_id: int, mode: str) -> list[DataFrame]:
-    destination = F.when(F.col("reason").isNull(), ENTRIES).otherwise(QUARANTINE)
-    tables = {ENTRIES: schemas.IMPORTED_ENTRY, QUARANTINE: schemas.REJECTED_LINE}
-    return commit.write_apart(as_entries(parsed, first_entry_id), destination, tables, mode)
+def write_with_quarantine(
+    commit: Commit, parsed: DataFrame, table: str, schema: StructType, mode: str = "append"
+) -> list[DataFrame]:
+    """In one pass, write the good lines to ``table`` and the bad ones to quarantine. Returns both as read back."""
+    destination = F.when(F.col("reason").isNull(), table).otherwise(QUARANTINE)
+    return commit.write_apart(parsed, destination, {table: schema, QUARANTINE: schemas.REJECTED_LINE}, mode)
+
+
+def _write_entries(commit: Commit, parsed: DataFrame, first_entry_id: int, mode: str) -> list[DataFrame]:
+    return write_with_quarantine(commit, as_entries(parsed, first_entry_id), ENTRIES, schemas.IMPORTED_ENTRY, mode)
 
 
 def store_lines(
@@ -77,7 +82,7 @@ def store_lines(
     if on_error == "fail":
         parsed = fail_on_bad_lines(parsed)
     with store.commit(label) as commit:
-        return _write_parsed(commit, parsed, _begin_load(store, commit, mode), mode)
+        return _write_entries(commit, parsed, _begin_load(store, commit, mode), mode)
 
 
 def import_catalog(
@@ -146,7 +151,7 @@ def import_unfinished_files(
 
     for group in groups_of(pending, files_per_commit):
         with store.commit("import") as commit:
-            _write_parsed(commit, parse_records(lines_of(source, group)), _first_entry_id(store), "append")
+            _write_entries(commit, parse_records(lines_of(source, group)), _first_entry_id(store), "append")
             commit.write(FINISHED_FILES, group.withColumn("finished_in_run", F.lit(run)), "append")
 
 
@@ -169,12 +174,14 @@ def resume_import(spark: SparkSession, source: str, target: str, files_per_commi
 def upsert_deliveries(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Merge deliveries into the catalogue by id, so that corrections replace entries instead of doubling them.
 
-    Bad lines are quarantined. Returns the merged table, whose ``action`` tells what happened to each entry.
+    Bad lines are quarantined, and the good ones are kept in ``merged_records`` as a history of
+    corrections. Returns the merged table, whose ``action`` tells what happened to each entry.
     """
     store = Store(spark, target)
-    with store.commit("upsert") as commit, cached(parse_records(read_lines(spark, source))) as parsed:
-        commit.write(QUARANTINE, bad_lines(parsed), "append")
-        merged = upsert_records(store.read(ENTRIES, schemas.ENTRY), good_records(parsed), _first_entry_id(store))
+    parsed = parse_records(read_lines(spark, source))
+    with store.commit("upsert") as commit:
+        records, _ = write_with_quarantine(commit, parsed, "merged_records", schemas.DELIVERED_RECORD)
+        merged = upsert_records(store.read(ENTRIES, schemas.ENTRY), records, _first_entry_id(store))
         return commit.write(ENTRIES, merged, "overwrite")
 
 

@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from findspot.operators.columns import union_all
 from findspot.operators.counts import count_by
 from findspot.operators.joins import fits_broadcast
-from findspot.schemas import ENTRY, RECORD_FIELDS
+from findspot.schemas import ENTRY, RECORD_FIELDS, conform
 from findspot.sources.scratch import materialize
 
 # Later is newer, a null time is the oldest, and the key breaks ties.
@@ -30,21 +31,29 @@ def newest_per_id(rows: DataFrame, order: Sequence[str], **totals: Column) -> Da
     return grouped.select("id", "newest.*", *totals).select(*kept, *totals)
 
 
-def _set_aside_unique(entries: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split entries into some whose id occurs only once in ``ids``, and the rest.
+def _set_aside_unique(*tables: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+    """Split each table into some rows whose id occurs only once in all the tables, and the rest.
 
     The first part needs no decision and can skip the shuffle, for the price of counting one column. It
     is empty if the repeated ids are too many to broadcast, as splitting would then be a shuffle itself.
     """
-    repeated = materialize(count_by(ids, "id").where("n > 1").select("id"), "repeated-ids")
+    ids = count_by(union_all(rows.select("id") for rows in tables), "id")
+    repeated = materialize(ids.where("n > 1").select("id"), "repeated-ids")
     if not fits_broadcast(repeated):
-        return entries.where(F.lit(False)), entries
-    return entries.join(F.broadcast(repeated), "id", "anti"), entries.join(F.broadcast(repeated), "id", "semi")
+        return [(rows.where(F.lit(False)), rows) for rows in tables]
+    repeated = F.broadcast(repeated)
+    return [(rows.join(repeated, "id", "anti"), rows.join(repeated, "id", "semi")) for rows in tables]
+
+
+def newest_entries(entries: DataFrame) -> DataFrame:
+    """The newest entry of each id."""
+    [(unique, others)] = _set_aside_unique(entries)
+    return newest_per_id(others, ENTRY_ORDER).unionByName(unique).select(*entries.columns)
 
 
 def compact_entries(entries: DataFrame) -> DataFrame:
     """The newest entry of each id, with the number of its ``copies`` and of distinct ``versions``."""
-    unique, others = _set_aside_unique(entries, entries.select("id"))
+    [(unique, others)] = _set_aside_unique(entries)
     # Grouping turns -0.0 into 0.0, so the doubles are taken from the entry itself.
     doubles = ("mass", "lat", "lon")
     last = F.max(F.struct(*ENTRY_ORDER, *doubles)).alias("last")
@@ -68,23 +77,28 @@ def as_entries(records: DataFrame, first_entry_id: int) -> DataFrame:
     return records.withColumns({"entry_id": _new_entry_ids(first_entry_id), "reported_at": F.col("sent_at")})
 
 
+def _merge_contested(entries: DataFrame, records: DataFrame) -> DataFrame:
+    """Both sides are shuffled once, as the join reuses the partitioning of the aggregations."""
+    values = F.struct(*RECORD_FIELDS, "reported_at")
+    old = newest_per_id(entries, ENTRY_ORDER).select("id", "entry_id", values.alias("old"))
+    new = newest_per_id(records, DELIVERY_ORDER).select("id", values.alias("new"))
+    action = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "kept").otherwise("replaced")
+    merged = old.join(new, "id", "full").withColumn("current", F.coalesce("new", "old"))
+    return merged.select("entry_id", "current.*", action.alias("action"))
+
+
 def upsert_records(entries: DataFrame, records: DataFrame, first_entry_id: int) -> DataFrame:
     """Merge delivered records into entries, leaving one entry per id.
 
     The newest delivery of an id replaces all ten fields of its newest entry, which keeps its key.
-    ``action`` is ``inserted``, ``replaced`` or ``kept``. A few corrections do not shuffle the catalogue.
-    Many shuffle it once, as the join reuses the partitioning of the aggregations.
+    ``action`` is ``inserted``, ``replaced`` or ``kept``. Unless there are very many corrections, only
+    the rows that compete for an id are shuffled.
     """
-    untouched, others = _set_aside_unique(entries, entries.select("id").union(records.select("id")))
-    old = newest_per_id(others, ENTRY_ORDER)
-    old = old.select("id", "entry_id", F.struct(*RECORD_FIELDS, "reported_at").alias("old"))
-    new = newest_per_id(records.select(*RECORD_FIELDS, *DELIVERY_ORDER), DELIVERY_ORDER)
-    new = new.select("id", F.struct(*RECORD_FIELDS, F.col("sent_at").alias("reported_at")).alias("new"))
-    action = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "kept").otherwise("replaced")
-    merged = old.join(new, "id", "full").select(
-        F.coalesce("entry_id", _new_entry_ids(first_entry_id)).alias("entry_id"),
-        F.coalesce("new", "old").alias("current"),
-        action.alias("action"),
-    )
-    kept = untouched.select(*ENTRY.names, F.lit("kept").alias("action"))
-    return merged.select("entry_id", "current.*", "action").unionByName(kept)
+    records = records.select(*RECORD_FIELDS, *DELIVERY_ORDER, F.col("sent_at").alias("reported_at"))
+    (kept, old), (inserted, new) = _set_aside_unique(entries, records)
+    parts = [
+        _merge_contested(old, new),
+        conform(kept, ENTRY).withColumn("action", F.lit("kept")),
+        conform(inserted, ENTRY).withColumn("action", F.lit("inserted")),
+    ]
+    return union_all(parts).withColumn("entry_id", F.coalesce("entry_id", _new_entry_ids(first_entry_id)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from findspot.jobs import imports, reports
 from findspot.operators.lines import name_fields, parse_records, split_fields
-from findspot.operators.versions import ENTRY_ORDER, newest_per_id, next_entry_id
+from findspot.operators.versions import newest_entries, next_entry_id
 from findspot.plans import sql_parts as sql
 from findspot.schemas import RECORD_FIELDS
 from findspot.sources.scratch import scratch_path
@@ -80,7 +80,7 @@ APPEND_DELIVERIES_SQL = f"""
 def upsert_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the newest entry of each specimen, merge the deliveries into that by id and read it back."""
     store = Store(spark, scratch_path(spark, "catalog"))
-    store.write(ENTRIES, newest_per_id(read_table(spark, data_dir, "specimens"), ENTRY_ORDER))
+    store.write(ENTRIES, newest_entries(read_table(spark, data_dir, "specimens")))
     merged = imports.upsert_deliveries(spark, table_path(data_dir, "specimen_lines"), store.path)
     return merged.select(*RECORD_FIELDS, "action")
 

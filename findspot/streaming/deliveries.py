@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from findspot.jobs.imports import write_with_quarantine
 from findspot.operators.features import terms
 from findspot.operators.lines import bad_lines, good_records, parse_records
 from findspot.operators.term_bayes import TermModel
 from findspot.operators.versions import DELIVERY_ORDER, newest_per_id
-from findspot.schemas import DELIVERED_RECORD, REJECTED_LINE
+from findspot.schemas import DELIVERED_RECORD
 from findspot.sources import files
 from findspot.sources.scratch import cached
 from findspot.sources.store import Commit, Store
@@ -47,8 +48,7 @@ def import_lines(lines: DataFrame, target: str, interval: str | None = None) ->
     """Append each good line to ``records`` and each bad one to ``quarantine``, exactly once."""
 
     def write(parsed: DataFrame, commit: Commit) -> None:
-        destination = F.when(F.col("reason").isNull(), RECORDS).otherwise(QUARANTINE)
-        commit.write_apart(parsed, destination, {RECORDS: DELIVERED_RECORD, QUARANTINE: REJECTED_LINE}, "append")
+        write_with_quarantine(commit, parsed, RECORDS, DELIVERED_RECORD)
 
     return _start_parsing(lines, Store(lines.sparkSession, target), write, interval)
 

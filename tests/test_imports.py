@@ -155,6 +155,11 @@ def test_an_upsert_is_atomic_repeatable_and_keeps_entry_keys(spark, deliver, cat
     assert_rows(imports.upsert_deliveries(spark, source, catalog).drop("action"), rows_of(merged.drop("action")))
 
 
+def test_inserted_entries_get_different_keys(spark, deliver, catalog):
+    merged = imports.upsert_deliveries(spark, deliver(a=[record_line(id=key) for key in (1, 2, 2)]), catalog)
+    assert len(set(rows_of(merged.select("entry_id")))) == 2
+
+
 def test_a_restart_after_the_import_only_writes_the_reports(spark, deliver, catalog, monkeypatch):
     source = deliver(a=[record_line(lat=0, lon=0), "cut"])
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
