@@ -16,9 +16,7 @@ BROADCAST_LIMIT_SETTING = "spark.findspot.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
 
 ROWS_PER_SALT = 500_000
-
-# Every key outside the most frequent 10,000 holds under a ten-thousandth of the rows.
-_SALTED_KEYS = 10_000
+_KEY_SLOTS = 1 << 22
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -40,13 +38,14 @@ def _bytes_in_memory(value: Column, kind: T.DataType) -> Column:
     return word
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table against the broadcast limit.
+def measured_bytes(table: DataFrame) -> int:
+    """The size of a table's values. The optimiser's estimate overlooks compression and exploded rows."""
+    return table.agg(F.sum(_bytes_in_memory(F.struct("*"), table.schema))).first()[0] or 0
 
-    The optimiser's estimate will not do: it overlooks compression and exploded rows.
-    """
-    size = table.agg(F.sum(_bytes_in_memory(F.struct("*"), table.schema))).first()[0]
-    return (size or 0) <= broadcast_limit(table.sparkSession)
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table against the broadcast limit."""
+    return measured_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 class Lookup:
@@ -86,16 +85,22 @@ def salted_join(
 
     ``spread_by`` names columns that differ among the rows of a key. Hashing them gives a salt that
     stays the same when a task is retried. Only the table rows of frequent keys are repeated.
+
+    Keys are counted by a hash of fixed width. That bounds the broadcast list of frequent ones
+    without leaving any out: a rare key that shares a frequent key's hash is merely salted too.
     """
     keys = list(on)
-    frequent = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    frequent = frequent.where("_salts > 1").orderBy(F.desc("_salts")).limit(_SALTED_KEYS)
-    frequent = F.broadcast(materialize(frequent, "frequent-keys"))
+    slot = F.pmod(F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)), F.lit(_KEY_SLOTS))
+    frequent = rows.groupBy(slot.alias("_slot")).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    frequent = F.broadcast(materialize(frequent.where("_salts > 1"), "frequent-keys"))
     if frequent.isEmpty():
         return rows.join(table.hint("merge"), keys, how)
 
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        with_salts = side.withColumn("_slot", slot).join(frequent, "_slot", "left")
+        return with_salts.withColumn("_salt", salt).drop("_slot", "_salts")
+
     salts = F.coalesce("_salts", F.lit(1))
-    spread = rows.join(frequent, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    repeated = table.join(frequent, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = spread.drop("_salts").join(repeated.drop("_salts").hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

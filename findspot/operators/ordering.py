@@ -24,13 +24,25 @@ def _sorted_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return materialize(placed, "sorted")
 
 
+def _in_earlier_slices(slices: DataFrame, total: Column) -> Column:
+    """An integer aggregate added up over the slices before a row's own. One number per slice is collected."""
+    sizes = dict(slices.groupBy("_slice").agg(total).collect())
+    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    return constant(list(firsts), "array<bigint>")[F.col("_slice")]
+
+
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int = 0) -> DataFrame:
     """Number all rows from ``start`` without gaps. End ``order_by`` with a key to split long ties."""
     slices = _sorted_slices(rows, order_by)
-    sizes = dict(slices.groupBy("_slice").count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    first_number = constant(list(firsts), "array<bigint>")[F.col("_slice")]
-    return slices.withColumn(name, first_number + F.col("_row")).drop("_slice", "_row")
+    number = _in_earlier_slices(slices, F.count("*")) + F.col("_row") + start
+    return slices.withColumn(name, number).drop("_slice", "_row")
+
+
+def total_before(rows: DataFrame, order_by: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add the sum of the non-null integer ``amount`` over all earlier rows."""
+    slices = _sorted_slices(rows, order_by)
+    in_slice = F.sum(amount).over(Window.partitionBy("_slice").orderBy("_row")) - F.col(amount)
+    return slices.withColumn(name, _in_earlier_slices(slices, F.sum(amount)) + in_slice).drop("_slice", "_row")
 
 
 def _rows_before(key: str, size: str) -> Column:

@@ -26,6 +26,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(glob_backwards(spark, pattern))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one spelling of a path, with its file system and without relative parts."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _resolve(spark, path)
