@@ -55,19 +55,28 @@ def fingerprints(data: bytes, length: int, seed: int) -> np.ndarray:
     return hashes
 
 
-def _sliding_minimum(values: np.ndarray, count: int) -> np.ndarray:
+def _sliding(choose: np.ufunc, values: np.ndarray, count: int) -> np.ndarray:
+    """The minimum or maximum of every ``count`` consecutive values."""
     width = 1
     while width < count:
         step = min(width, count - width)
-        values, width = np.minimum(values[:-step], values[step:]), width + step
+        values, width = choose(values[:-step], values[step:]), width + step
     return values
 
 
+def _recurring(substrings: np.ndarray, minimisers: np.ndarray, choices: int) -> np.ndarray:
+    """The values that are a minimiser at two places. In periodic text both can lie in one piece."""
+    padded = np.pad(minimisers, choices - 1, mode="edge")
+    values, places = np.unique(substrings[substrings == _sliding(np.maximum, padded, choices)], return_counts=True)
+    return values[places > 1]
+
+
 def _cut(batches: Iterable[pa.RecordBatch], length: int, choices: int, seed: int) -> Iterator[pa.RecordBatch]:
     """Cut each text into pieces by the least fingerprint among ``choices`` substrings of each window."""
     for batch in text_slices(batches, _SEGMENT_WINDOWS):
         data, bounds = joined_bytes(batch["text"])
-        minimisers = _sliding_minimum(fingerprints(data, length - choices + 1, seed).view(np.int64), choices)
+        substrings = fingerprints(data, length - choices + 1, seed).view(np.int64)
+        minimisers = _sliding(np.minimum, substrings, choices)
         ends = bounds[1:] - length + 1
         cuts = np.unique(np.concatenate([run_bounds(minimisers), bounds[:-1], ends]))
         rows = np.searchsorted(bounds, cuts[:-1], "right") - 1
@@ -80,17 +89,19 @@ def _cut(batches: Iterable[pa.RecordBatch], length: int, choices: int, seed: int
                 "skip": (firsts - bounds[rows]).astype(np.int32),
                 "size": (np.diff(cuts)[within] + length - 1).astype(np.int32),
                 "minimiser": minimisers[firsts],
+                "recurs": np.isin(minimisers[firsts], _recurring(substrings, minimisers, choices)),
             }
         )
 
 
 def _shared_pieces(texts: DataFrame, length: int, choices: int, seed: int, part_bytes: int) -> tuple[DataFrame, bool]:
     """The pieces that share their minimiser, dealt into parts of bounded size, and whether any minimiser was split."""
-    schema = "doc_id bigint, start int, skip int, size int, minimiser bigint"
+    schema = "doc_id bigint, start int, skip int, size int, minimiser bigint, recurs boolean"
     cuts = materialize(texts.mapInArrow(partial(_cut, length=length, choices=choices, seed=seed), schema), "cuts")
     parts = F.ceil(F.least(F.sum("size") / part_bytes, F.count("*") / _LEAST_PART_PIECES))
-    minimisers = cuts.groupBy("minimiser").agg(F.count("*").alias("pieces"), parts.alias("parts"))
-    shared = materialize(minimisers.where("pieces > 1").drop("pieces"), "minimisers")
+    is_shared = (F.count("*") > 1) | F.bool_or("recurs")
+    minimisers = cuts.groupBy("minimiser").agg(is_shared.alias("is_shared"), parts.alias("parts"))
+    shared = materialize(minimisers.where("is_shared").drop("is_shared"), "minimisers")
 
     part = F.col("minimiser").bitwiseXOR(F.pmod(F.xxhash64("doc_id", "start", "skip", "parts"), "parts"))
     cut = F.struct("skip", "size", part.alias("part"), (F.col("parts") > 1).alias("is_split"))
