@@ -61,6 +61,11 @@ _RECORD = pa.schema(
 )
 
 
+def _resolve(path: str) -> tuple[FileSystem, str]:
+    """The file system and location of a path as Spark spells it, which is a URI without percent-encoding."""
+    return FileSystem.from_uri(quote(path, ":/@") if ":/" in path else path)
+
+
 def _record(page: Mapping, captured_at: datetime) -> bytes:
     """A response, or a revisit, which leaves the payload out and names the response that has it."""
     payload, original = page["text"], page["original"]
@@ -93,7 +98,7 @@ def _save_package(path: str, records: bytes, index: list[str]) -> pa.RecordBatch
     with zipfile.ZipFile(package, "w") as writer:
         for name, data in {**members, "datapackage.json": json.dumps(description)}.items():
             writer.writestr(zipfile.ZipInfo(name), data)
-    system, target = FileSystem.from_uri(path)
+    system, target = _resolve(path)
     system.create_dir(target.rpartition("/")[0])
     draft = f"{target}.{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft) as stream:
@@ -165,7 +170,7 @@ def _deal(rows: DataFrame, *keys: Column) -> DataFrame:
 
 
 def _open(path: str) -> pa.NativeFile:
-    system, location = FileSystem.from_uri(path)
+    system, location = _resolve(path)
     return system.open_input_file(location)
 
 
