@@ -5,8 +5,8 @@ Unless a job says otherwise, distance is Euclidean on raw degrees, which ignores
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,17 +23,42 @@ from findspot.sources.scratch import cached
 from findspot.sources.store import Store
 from findspot.sources.tables import read_catalog
 
-log = logging.getLogger(__name__)
-
 LAT_LON = ("lat", "lon")
 CLUSTERS = 3
 ITERATIONS = 10
 
 
+@dataclass(frozen=True)
+class ClusterReport:
+    """How many entries were read, how many of them were clustered at what total ``cost``, and the ``clusters``."""
+
+    entries_read: int
+    clustered: int
+    cost: float
+    clusters: DataFrame
+
+
+@dataclass(frozen=True)
+class CostsByK:
+    """The total cost for each ``k``, and the ``clusters`` of all those fits."""
+
+    costs: dict[int, float]
+    clusters: DataFrame
+
+
+@dataclass(frozen=True)
+class AssignmentReport:
+    """How many entries were assigned at what total ``cost``, and each with its cluster as ``members``."""
+
+    assigned: int
+    cost: float
+    members: DataFrame
+
+
 def cluster_locations(
     spark: SparkSession, catalog: str, target: str, k: int = CLUSTERS, iterations: int = ITERATIONS, seed: int = SEED
-) -> DataFrame:
-    """Cluster the location texts of a catalogue, and return each cluster's centre, size and cost.
+) -> ClusterReport:
+    """Cluster the location texts of a catalogue, and report each cluster's centre, size and cost.
 
     The store ``target`` gets those ``clusters``, every point with its cluster as ``members``, and the
     ``coordinate_counts``. The fit runs on those counts, so a much repeated point is one weighted row.
@@ -48,8 +73,7 @@ def cluster_locations(
             members = points.withColumn("cluster", F.lit(0))
         commit.write("members", members)
         clusters = commit.write("clusters", fitted.to_frame(spark, LAT_LON))
-    log.info("Read %d entries; clustered %d at a cost of %g", entries.count(), fitted.n.sum(), fitted.cost.sum())
-    return clusters
+    return ClusterReport(entries.count(), int(fitted.n.sum()), float(fitted.cost.sum()), clusters)
 
 
 def cluster_from_centers(
@@ -80,13 +104,12 @@ def cluster_from_centers(
 
 def choose_k(
     spark: SparkSession, catalog: str, fewest: int = 2, most: int = 8, iterations: int = ITERATIONS, seed: int = SEED
-) -> DataFrame:
+) -> CostsByK:
     """Cluster the coordinates for a range of ``k``, to see where more clusters stop paying off."""
     with kmeans.distinct_points(read_catalog(spark, catalog).where(has_point()), *LAT_LON) as points:
         models = kmeans.fit(points, LAT_LON, range(fewest, most + 1), iterations, seed)
-    for k, fitted in models.items():
-        log.info("k = %d costs %g", k, fitted.cost.sum())
-    return union_all(fitted.to_frame(spark, LAT_LON).select(F.lit(k).alias("k"), "*") for k, fitted in models.items())
+    tables = (fitted.to_frame(spark, LAT_LON).select(F.lit(k).alias("k"), "*") for k, fitted in models.items())
+    return CostsByK({k: float(fitted.cost.sum()) for k, fitted in models.items()}, union_all(tables))
 
 
 def cluster_mass_and_year(
@@ -100,9 +123,9 @@ def cluster_mass_and_year(
     return fitted.to_frame(spark, ("log_mass", "year"))
 
 
-def assign_to_centers(spark: SparkSession, catalog: str, centers: Sequence[Place]) -> DataFrame:
-    """Assign each entry with a point to the nearest of the given centres, and log the total cost."""
+def assign_to_centers(spark: SparkSession, catalog: str, centers: Sequence[Place]) -> AssignmentReport:
+    """Assign each entry with a point to the nearest of the given centres, and report the total cost."""
     points = read_catalog(spark, catalog).where(has_point())
     assigned = kmeans.assign(points, LAT_LON, [coordinates(center) for center in centers])
-    log.info("Assigned %d entries at a cost of %g", *kmeans.total_cost(assigned).first())
-    return assigned.select("entry_id", "cluster", "squared_distance")
+    n, cost = kmeans.total_cost(assigned).first()
+    return AssignmentReport(n, cost, assigned.select("entry_id", "cluster", "squared_distance"))

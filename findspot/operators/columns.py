@@ -20,9 +20,9 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
-def row_weight(rows: DataFrame) -> Column:
-    """How many times each row counts: its ``n`` if the rows have been merged, and otherwise once."""
-    return F.col("n") if "n" in rows.columns else F.lit(1).cast("bigint")
+def row_weight(weight: str | None) -> Column:
+    """How many times each row counts: the value of the column ``weight``, or once if none is named."""
+    return F.col(weight) if weight else F.lit(1).cast("bigint")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

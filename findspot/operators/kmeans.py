@@ -4,8 +4,8 @@ MLlib's estimator cannot start from given centres, work on a sphere, or fit many
 over the data, and these jobs need all three. A round assigns points by a generated expression and
 sends back one row of sums per cluster.
 
-Points are rows with numeric feature columns. A row counts ``n`` times if it has that column. The
-fitting functions read their points once per round, so callers should cache them.
+Points are rows with numeric feature columns. A ``weight`` column, where one is named, says how many
+times a row counts. The fitting functions read their points once per round, so callers should cache them.
 """
 
 from __future__ import annotations
@@ -24,13 +24,17 @@ from findspot.functions.literals import constant
 from findspot.operators.columns import row_weight
 from findspot.operators.counts import count_by
 from findspot.operators.joins import fits_broadcast, salted_join
-from findspot.operators.seeding import starting_centers
+from findspot.operators.seeding import draw_starts, squared_distances_sql
 from findspot.sources.local import small_frame
-from findspot.sources.scratch import cached, materialize
+from findspot.sources.scratch import RoundTable, cached, materialize
 
 # A fit stops once another round would lower its cost by less than this share.
 _TOLERANCE = 1e-4
 
+# So many starts compete for each k. After the trial rounds, each round drops the dearer half of them.
+_STARTS = 16
+_TRIAL_ROUNDS = 2
+
 # A sum of unit vectors that is shorter than this per point has cancelled out.
 _NO_DIRECTION = 1e-12
 
@@ -48,10 +52,13 @@ class Clusters:
         """The centres of the next round. One without points stays where it is."""
         return np.divide(self.sums, self.n[:, None], out=self.centers.copy(), where=self.n[:, None] > 0)
 
+    def cost_at_means(self) -> float:
+        """The total cost if the centres moved to their means and kept their points."""
+        return float(self.cost.sum() - self.n @ np.square(self.means() - self.centers).sum(axis=1))
+
     def is_settled(self) -> bool:
         """Whether moving the centres to their means would hardly lower the cost."""
-        gain = self.n @ np.square(self.means() - self.centers).sum(axis=1)
-        return bool(gain <= _TOLERANCE * self.cost.sum())
+        return self.cost_at_means() >= (1 - _TOLERANCE) * self.cost.sum()
 
     def to_frame(self, spark: SparkSession, features: Sequence[str]) -> DataFrame:
         """``cluster``, a ``center_<feature>`` column per feature, ``n`` and ``cost``."""
@@ -77,15 +84,8 @@ def as_centers(centers: ArrayLike, features: Sequence[str]) -> np.ndarray:
 
 
 def _with_nearest(points: DataFrame, features: Sequence[str], k: int) -> DataFrame:
-    """Pick from the ``k`` centres in ``_centers``.
-
-    As the centres are data rather than part of the expression, every round reuses the same compiled code.
-    """
-    distances = ", ".join(
-        " + ".join(f"pow(`{name}` - _centers[{cluster}][{axis}], 2)" for axis, name in enumerate(features))
-        for cluster in range(k)
-    )
-    measured = points.selectExpr("*", f"array({distances}) AS _distances")
+    """Pick from the ``k`` centres in ``_centers``."""
+    measured = points.selectExpr("*", f"{squared_distances_sql(features, k)} AS _distances")
     return measured.selectExpr(
         "* EXCEPT (_distances)",
         "int(array_position(_distances, array_min(_distances)) - 1) AS cluster",
@@ -102,18 +102,18 @@ def assign(points: DataFrame, features: Sequence[str], centers: ArrayLike) -> Da
 
 def total_cost(assigned: DataFrame) -> DataFrame:
     """One row with the ``n`` assigned points and the ``cost``, their summed squared distances."""
-    weight = row_weight(assigned)
-    cost = F.sum(weight * F.col("squared_distance"))
-    return assigned.agg(F.zeroifnull(F.sum(weight)).alias("n"), F.zeroifnull(cost).alias("cost"))
+    return assigned.agg(F.count("*").alias("n"), F.zeroifnull(F.sum("squared_distance")).alias("cost"))
 
 
-def measure(points: DataFrame, features: Sequence[str], models: Sequence[np.ndarray]) -> list[Clusters]:
+def measure(
+    points: DataFrame, features: Sequence[str], models: Sequence[np.ndarray], weight: str | None = None
+) -> list[Clusters]:
     """Assign the points to each of several sets of centres, all in one pass."""
     k = max(map(len, models))
     # Smaller models are filled up with repeats of their centres, which lose every tie.
     filled = [np.resize(centers, (k, len(features))).tolist() for centers in models]
     each_model = F.posexplode(constant(filled, "array<array<array<double>>>")).alias("model", "_centers")
-    assigned = _with_nearest(points.select(*features, row_weight(points).alias("n"), each_model), features, k)
+    assigned = _with_nearest(points.select(*features, row_weight(weight).alias("n"), each_model), features, k)
     sums = F.expr("array({})".format(", ".join(f"sum(n * `{name}`)" for name in features)))
     totals = assigned.groupBy("model", "cluster").agg(F.sum("n"), sums, F.expr("sum(n * squared_distance)"))
 
@@ -129,21 +129,26 @@ def fit(
 ) -> dict[int, Clusters]:
     """Fit one model per ``k`` to distinct points with weights ``n``, in shared passes.
 
-    Centres are in ascending order of their features. There are fewer than ``k`` only if there are
-    fewer points.
+    Every draw of a starting centre and every round is an aggregation over all points. Centres are in
+    ascending order of their features. There are fewer than ``k`` only if there are fewer points.
     """
     if min(ks) < 1 or iterations < 0:
         raise ValueError("k must be at least 1 and iterations at least 0")
-    moving = starting_centers(points, features, ks, seed)
+    starts = draw_starts(points, features, max(ks), _STARTS, seed)
+    moving = {k: [centers[:k] for centers in starts] for k in ks if starts}
     nothing = np.zeros((0, len(features)))
     fitted = dict.fromkeys(ks, Clusters(nothing, np.zeros(0, np.int64), nothing, np.zeros(0)))
-    for _ in range(iterations + 1):
+    for number in range(iterations + 1):
         if not moving:
             break
-        in_order = [centers[np.lexsort(centers.T[::-1])] for centers in moving.values()]
-        measured = dict(zip(moving, measure(points, features, in_order), strict=True))
-        fitted.update(measured)
-        moving = {k: clusters.means() for k, clusters in measured.items() if not clusters.is_settled()}
+        in_order = [centers[np.lexsort(centers.T[::-1])] for rivals in moving.values() for centers in rivals]
+        measured = iter(measure(points, features, in_order, weight="n"))
+        for k in list(moving):
+            rivals = sorted((next(measured) for _ in moving.pop(k)), key=Clusters.cost_at_means)
+            fitted[k] = min(rivals, key=lambda clusters: clusters.cost.sum())
+            rivals = rivals if number < _TRIAL_ROUNDS else rivals[: (len(rivals) + 1) // 2]
+            if not all(clusters.is_settled() for clusters in rivals):
+                moving[k] = [clusters.means() for clusters in rivals]
     return fitted
 
 
@@ -175,7 +180,7 @@ def fit_on_sphere(points: DataFrame, start: Sequence[tuple[float, float]], round
     """
     places = as_centers(start, ("lat", "lon")).tolist()
     vectors = points.withColumns(sphere.unit_vector(F.col("lat"), F.col("lon")))
-    with cached(vectors.select(*sphere.AXES, row_weight(points).alias("n"))) as vectors:
+    with cached(vectors.select(*sphere.AXES)) as vectors:
         for _ in range(rounds):
             [clusters] = measure(vectors, sphere.AXES, [np.array([sphere.to_direction(*place) for place in places])])
             places = [
@@ -184,7 +189,7 @@ def fit_on_sphere(points: DataFrame, start: Sequence[tuple[float, float]], round
             ]
         assigned = assign(vectors, sphere.AXES, [sphere.to_direction(*place) for place in places])
         km = sphere.chord_to_km(F.sqrt("squared_distance"))
-        totals = assigned.groupBy("cluster").agg(F.sum("n"), F.sum(km * F.col("n")) / F.sum("n"))
+        totals = assigned.groupBy("cluster").agg(F.count("*"), F.avg(km))
         spread = {cluster: values for cluster, *values in totals.collect()}
     rows = [(cluster, *place, *spread.get(cluster, (0, None))) for cluster, place in enumerate(places)]
     schema = "cluster int, center_lat double, center_lon double, n bigint, mean_km double"
@@ -194,12 +199,12 @@ def fit_on_sphere(points: DataFrame, start: Sequence[tuple[float, float]], round
 def fit_per_group(points: DataFrame, key: str, features: Sequence[str], start: ArrayLike, rounds: int) -> DataFrame:
     """Fit a model for each non-null ``key`` from the same start: the key, ``cluster``, its centre and ``n``.
 
-    All models advance together. Their centres are a table that is joined to the points in each round,
-    so no group is ever gathered in one task, however large it is. That table keeps its size, so it is
-    measured once: a small one is broadcast each round, and a large one is stored and shuffled.
+    The points have weights ``n``, and all models advance together. Their centres are a stored table that
+    is joined to the points in each round, so no group is ever gathered in one task, however large it is.
+    That table keeps its size, so it is measured once: a small one is broadcast and a large one shuffled.
     """
     matrix = as_centers(start, features)
-    weight = row_weight(points)
+    weight = F.col("n")
     sizes = [F.zeroifnull(F.sum(F.when(F.col("cluster") == cluster, weight))) for cluster in range(len(matrix))]
 
     def current(cluster: int, axis: int) -> Column:
@@ -215,7 +220,8 @@ def fit_per_group(points: DataFrame, key: str, features: Sequence[str], start: A
 
     means = F.array(*(F.array(*(mean(c, axis) for axis in range(len(features)))) for c in range(len(matrix))))
     centers = points.select(key).distinct().withColumn("_centers", constant(matrix.tolist(), "array<array<double>>"))
-    centers = materialize(centers, "centers")
+    table = RoundTable("centers")
+    centers = table.replace(centers)
     small = fits_broadcast(centers)
 
     def groups(centers: DataFrame) -> GroupedData:
@@ -226,7 +232,6 @@ def fit_per_group(points: DataFrame, key: str, features: Sequence[str], start: A
         return _with_nearest(joined, features, len(matrix)).groupBy(key)
 
     for _ in range(rounds):
-        moved = groups(centers).agg(means.alias("_centers"))
-        centers = points.sparkSession.createDataFrame(moved.toArrow()) if small else materialize(moved, "centers")
+        centers = table.replace(groups(centers).agg(means.alias("_centers")))
     final = groups(centers).agg(F.array(*map(summary, range(len(matrix)))).alias("clusters"))
     return materialize(final.select(key, F.inline("clusters")), "clusters")

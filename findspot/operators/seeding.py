@@ -1,9 +1,8 @@
-"""Starting centres for k-means.
+"""Starting centres for k-means, drawn from all points by k-means++ (Arthur and Vassilvitskii, 2007).
 
-A bad start cannot be repaired by a few rounds, and trying many starts on the full data is costly. So
-Spark draws a fixed number of weighted candidates that stand for the data (Bachem, Lucic and Krause,
-"Scalable k-means clustering via lightweight coresets", 2018), and several k-means++ starts compete on
-those. Only the start comes from the candidates: the rounds, counts and costs use every point.
+Each centre is one weighted draw over the whole table: every point runs an exponential race whose speed
+is its weight times its squared distance to the centres so far, and an aggregation finds the winner.
+Several starts are drawn in the same passes.
 """
 
 from __future__ import annotations
@@ -14,58 +13,37 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from findspot.functions.sphere import squared_distance
+from findspot.functions.literals import constant
 from findspot.operators.features import draw
 
-_CANDIDATES = 2048
-_STARTS = 10
-_POLISH_ROUNDS = 12
 
-
-def _draw_candidates(points: DataFrame, features: Sequence[str], count: int, seed: int) -> tuple[np.ndarray, ...]:
-    """Priority-sample distinct points, favouring heavy and remote ones, with weights that undo the favour."""
-    values, n = [F.col(name) for name in features], F.col("n")
-    moments = [squared_distance(values, [F.lit(0.0)] * len(values)), *values]
-    size, square, *mean = points.agg(F.count("*"), *(F.zeroifnull(F.sum(m * n) / F.sum(n)) for m in moments)).first()
-    variance = square - sum(value * value for value in mean)
-    remoteness = squared_distance(values, [F.lit(value) for value in mean])
-    importance = n * (1 + remoteness / (variance if variance > 0 else 1.0))
-    priority = importance / (1 - draw(F.struct(*values), seed))
-    # Several times as many points as are needed pass this bar, and the rest need not leave their tasks.
-    contenders = points.where(priority >= size / (4 * count))
-    ranked = contenders.select(priority.alias("priority"), importance, n, *values).orderBy(F.desc("priority"))
-    drawn = np.array(ranked.take(count + 1), dtype=float).reshape(-1, 3 + len(features))
-
-    cutoff = drawn[count, 0] if len(drawn) > count else 0.0
-    drawn = drawn[:count]
-    return drawn[:, 3:], drawn[:, 2] * np.maximum(1, cutoff / drawn[:, 1])
-
-
-def _distances(places: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    return sum(np.square(places[:, axis] - centers[:, axis, None]) for axis in range(places.shape[1]))
-
-
-def _one_start(places: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    centers, chances = np.zeros((0, places.shape[1])), weights
-    while len(centers) < k and chances.any():
-        centers = np.vstack([centers, places[random.choice(len(places), p=chances / chances.sum())]])
-        chances = weights * _distances(places, centers).min(axis=0)
-    for _ in range(_POLISH_ROUNDS if chances.any() else 0):
-        shares = (_distances(places, centers).argmin(axis=0) == np.arange(len(centers))[:, None]) * weights
-        totals = shares.sum(axis=1, keepdims=True)
-        np.divide(shares @ places, totals, out=centers, where=totals > 0)
-    return centers
-
-
-def starting_centers(points: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int) -> dict[int, np.ndarray]:
-    """A start for each ``k``, given distinct points with weights ``n``; none if there are no points."""
-    places, weights = _draw_candidates(points, features, max(_CANDIDATES, 4 * max(ks)), seed)
-    if not len(places):
-        return {}
-
-    def best_start(k: int) -> np.ndarray:
-        random = np.random.default_rng([abs(seed), k])
-        starts = [_one_start(places, weights, k, random) for _ in range(_STARTS)]
-        return min(starts, key=lambda centers: weights @ _distances(places, centers).min(axis=0))
-
-    return {k: best_start(k) for k in ks}
+def squared_distances_sql(features: Sequence[str], k: int) -> str:
+    """An array of a row's squared distances to the first ``k`` centres in its column ``_centers``.
+
+    As the centres are data rather than part of the expression, every pass reuses the same compiled code.
+    """
+    distances = (
+        " + ".join(f"pow(`{name}` - _centers[{cluster}][{axis}], 2)" for axis, name in enumerate(features))
+        for cluster in range(k)
+    )
+    return f"array({', '.join(distances)})"
+
+
+def draw_starts(points: DataFrame, features: Sequence[str], k: int, starts: int, seed: int) -> list[np.ndarray]:
+    """``starts`` lists of ``k`` different points, from points with weights ``n``; all of them if there are fewer.
+
+    The first centres of a start are a start for any smaller ``k``.
+    """
+    drawn: list[list[list[float]]] = [[] for _ in range(starts)]
+    for number in range(k):
+        each_start = F.posexplode(constant(drawn, "array<array<array<double>>>")).alias("start", "_centers")
+        remoteness = F.expr(f"array_min({squared_distances_sql(features, number)})") if number else F.lit(1.0)
+        runners = points.select(*features, "n", each_start).withColumn("speed", F.col("n") * remoteness)
+        time = F.try_divide(-F.log1p(-draw(F.struct(*features, "start", F.size("_centers")), seed)), "speed")
+        racing = runners.withColumn("time", time).groupBy("start")
+        winners = racing.agg(*(F.min_by(name, "time").alias(name) for name in features)).dropna().collect()
+        if len(winners) < starts:
+            break
+        for start, *center in winners:
+            drawn[start].append(center)
+    return [np.array(centers) for centers in drawn if centers]

@@ -64,12 +64,13 @@ def _assigned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster all location texts into three groups, and store the members and the counts per coordinate."""
-    return clustering.cluster_locations(spark, table_path(data_dir, "specimens"), scratch_path(spark, "clusters"))
+    target = scratch_path(spark, "clusters")
+    return clustering.cluster_locations(spark, table_path(data_dir, "specimens"), target).clusters
 
 
 def kmeans_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location clusters for each k from 2 to 8, whose costs show which k is enough."""
-    return clustering.choose_k(spark, table_path(data_dir, "specimens"))
+    return clustering.choose_k(spark, table_path(data_dir, "specimens")).clusters
 
 
 def kmeans_mass_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +140,7 @@ KMEANS_PER_CLASS_SQL = f"""
 
 def assign_to_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's nearest standing centre, and its squared distance to it."""
-    return clustering.assign_to_centers(spark, table_path(data_dir, "specimens"), STANDING_CENTERS)
+    return clustering.assign_to_centers(spark, table_path(data_dir, "specimens"), STANDING_CENTERS).members
 
 
 ASSIGN_TO_CENTERS_SQL = f"SELECT entry_id, cluster, squared_distance FROM {_ASSIGNED}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -56,16 +56,42 @@ def scratch_block(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
+def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and continue from there.
 
     Unlike a cache, this cuts the lineage, fixes any non-deterministic columns for good and gives
     the optimiser the true size of the result.
     """
-    spark = rows.sparkSession
+    return _written(rows.sparkSession, rows, scratch_path(rows.sparkSession, label))
+
+
+def keep_only_result(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`materialize` for the result of ``compute``, whose own scratch tables are freed afterwards."""
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_block(spark):
+        return _written(spark, compute(), path)
+
+
+class RoundTable:
+    """The scratch table of a loop. Each round's rows replace those of the round before, whose space is freed."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: NewFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. ``rows`` may be derived from the last round's table, which is gone afterwards."""
+        spark = rows.sparkSession
+        previous, self._folder = self._folder, NewFolder(spark, scratch_path(spark, self._label))
+        stored = _written(spark, rows, f"{self._folder.path}/rows")
+        if previous:
+            previous.discard()
+        return stored
 
 
 @contextmanager

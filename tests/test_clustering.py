@@ -52,7 +52,8 @@ def assert_good_fit(rows: list[tuple], points: np.ndarray, scale: np.ndarray | f
 
 def test_location_clusters_are_as_good_as_those_of_mllib_and_are_stored(spark, medium_dir, tmp_path):
     points = location_points(read_table(spark, medium_dir, "specimens"))
-    fitted = rows_of(clustering.cluster_locations(spark, table_path(medium_dir, "specimens"), str(tmp_path)))
+    report = clustering.cluster_locations(spark, table_path(medium_dir, "specimens"), str(tmp_path))
+    fitted = rows_of(report.clusters)
     assert_good_fit(fitted, np.array(rows_of(points.select(*LAT_LON))))
     mllib = KMeans(k=3, maxIter=10, seed=1).fit(with_vector(points, LAT_LON))
     assert sum(cost for *_, cost in fitted) <= 1.001 * mllib.summary.trainingCost
@@ -62,6 +63,21 @@ def test_location_clusters_are_as_good_as_those_of_mllib_and_are_stored(spark, m
     assert_rows(store.read("coordinate_counts"), rows_of(points.groupBy(*LAT_LON).count()))
 
 
+def test_the_jobs_report_their_figures(spark, tmp_path):
+    catalog = write_parquet(tmp_path / "c.parquet", [*at((0, 0), (0, 2), (0, 10)), {}])
+    clustered = clustering.cluster_locations(spark, catalog, f"{tmp_path}/store", k=2)
+    assert (clustered.entries_read, clustered.clustered, clustered.cost) == (4, 3, 2.0)
+    assert clustering.choose_k(spark, catalog, 1, 4).costs == {1: 56.0, 2: 2.0, 3: 0.0, 4: 0.0}
+    assigned = clustering.assign_to_centers(spark, catalog, ["0,0", "0,7"])
+    assert (assigned.assigned, assigned.cost) == (3, 13.0)
+
+
+def test_without_rounds_the_centres_are_points_of_the_data(spark, tmp_path):
+    places = [tuple(place) for place in np.random.default_rng(0).uniform(-50, 50, (300, 2)).tolist()]
+    start = clustering.choose_k(spark, write_parquet(tmp_path / "c.parquet", at(*places)), 3, 3, iterations=0)
+    assert len(set(rows_of(start.clusters.select("center_lat", "center_lon"))) & set(places)) == 3
+
+
 def test_every_k_is_fitted_well(spark, small_dir):
     points = np.array(rows_of(read_table(spark, small_dir, "specimens").where(has_point()).select(*LAT_LON)))
     fitted = rows_of(queries.kmeans_choose_k(spark, small_dir))
@@ -85,7 +101,7 @@ def test_a_constant_feature_is_ignored(spark, tmp_path):
 def test_rare_remote_points_get_their_own_centres(spark, tmp_path):
     crowd = np.random.default_rng(1).normal(0, 0.01, (20_000, 2)).tolist()
     catalog = write_parquet(tmp_path / "c.parquet", at(*crowd, (-80, 170), (80, -170)))
-    assert_rows(clustering.choose_k(spark, catalog, 3, 3).select("cluster", "n"), [(0, 1), (1, 20_000), (2, 1)])
+    assert_rows(clustering.choose_k(spark, catalog, 3, 3).clusters.select("cluster", "n"), [(0, 1), (1, 20_000), (2, 1)])
 
 
 @pytest.mark.parametrize("query", [queries.cluster_locations, queries.kmeans_choose_k, queries.kmeans_mass_year])
