@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from findspot.jobs import classifiers, clustering, dictionaries, imports, reports, searches
+from findspot.jobs import classifiers, clustering, dictionaries, documents, imports, maintenance, reports, searches
 from findspot.plans import run_query
 from findspot.session import local_session
 from findspot.streaming.launch import run_stream
@@ -23,9 +23,12 @@ JOBS: tuple[Callable, ...] = (
     imports.resume_import,
     imports.upsert_deliveries,
     imports.quarantine_bad_lines,
-    imports.import_documents,
     imports.copy_catalog,
     imports.compact_catalog,
+    maintenance.maintain_store,
+    documents.import_documents,
+    documents.count_document_fields,
+    documents.locate_documents,
     reports.import_and_report,
     reports.year_class_report,
     reports.start_year_counts,
@@ -77,7 +80,7 @@ def _add_parameters(parser: argparse.ArgumentParser, job: Callable) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="findspot", description=__doc__)
-    parser.add_argument("--output", help="a new folder for the job's whole result table, as Parquet")
+    parser.add_argument("--output", help="a new folder for the whole result as Parquet; a report's tables get subfolders")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         description = inspect.getdoc(job).replace("``", "")
@@ -97,7 +100,7 @@ def _deliver(result: object, output: str | None, name: str = "result") -> None:
             result.show(_SHOWN_ROWS, truncate=60)
     elif dataclasses.is_dataclass(result):
         for field in dataclasses.fields(result):
-            _deliver(getattr(result, field.name), output, field.name)
+            _deliver(getattr(result, field.name), output and f"{output}/{field.name}", field.name)
     elif isinstance(result, list):
         print(*result, sep="\n")
     else:

@@ -1,4 +1,4 @@
-"""The two pieces of array code that run inside tasks, each on one bounded batch of rows at a time.
+"""The array code that runs inside tasks, on one bounded batch of rows at a time.
 
 The module travels with the tasks, so executors need NumPy and PyArrow but not this package. It must
 therefore import nothing else from the package.
@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -27,80 +28,129 @@ _SCORES_AT_ONCE = 1 << 18
 _EDGES_AT_ONCE = 1 << 21
 
 
+@dataclass(frozen=True)
+class Scoring:
+    """How to score: with which smoothings, and over how many terms if these are not just those of the counts.
+
+    With ``by_amount``, rows give the ``amounts`` of their ``terms``, and a term counts even if it was never met.
+    """
+
+    smoothings: Sequence[float]
+    term_count: int | None
+    by_amount: bool
+
+
 class _TermScorer:
-    """A Naive Bayes model as sparse arrays, built from its ``label, term, n`` counts."""
+    """Some or all labels of a Naive Bayes model as sparse arrays, built from ``label, term, n`` counts.
 
-    def __init__(self, counts: pa.Table):
-        examples = counts.filter(pc.equal(counts["term"], EVERY_EXAMPLE)).sort_by("label")
-        met = counts.filter(pc.not_equal(counts["term"], EVERY_EXAMPLE))
+    If the counts cover only some terms, a label's row of examples has the ``occurrences`` of all of them,
+    and a row without a label names a term that other labels have met.
+    """
+
+    def __init__(self, counts: pa.Table, scoring: Scoring):
+        is_example = pc.equal(counts["term"], EVERY_EXAMPLE)
+        examples, terms = counts.filter(is_example).sort_by("label"), counts.filter(pc.invert(is_example))
+        met = terms.filter(pc.is_valid(terms["label"]))
         self.labels = examples["label"].combine_chunks()
         self.examples = examples["n"].to_numpy()
-        self.vocabulary = pc.unique(met["term"])
+        self.vocabulary = pc.unique(terms["term"])
+        self.term_count, self.by_amount = scoring.term_count or len(self.vocabulary) or 1, scoring.by_amount
         self.term = pc.index_in(met["term"], self.vocabulary).to_numpy()
         self.label = pc.index_in(met["label"], self.labels).to_numpy()
         self.n = met["n"].to_numpy()
-        self.occurrences = np.bincount(self.label, self.n, len(self.labels))
+        if "occurrences" in counts.column_names:
+            self.occurrences = examples["occurrences"].to_numpy()
+        else:
+            self.occurrences = np.bincount(self.label, self.n, len(self.labels))
         self.workspace = np.empty((2, _SCORES_AT_ONCE // len(self.labels) + 1, len(self.labels)))
 
-    def distinct_cases(self, terms: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """The different lists of terms as rows of term numbers, and which of them each list is."""
-        lengths = pc.list_value_length(terms).fill_null(0).to_numpy()
-        numbers = np.full((len(terms), lengths.max(initial=1)), _UNKNOWN_TERM)
-        found = pc.index_in(terms.flatten(), self.vocabulary).fill_null(_UNKNOWN_TERM)
-        numbers[np.arange(numbers.shape[1]) < lengths[:, None]] = found.to_numpy()
-        cases, case_of_row = np.unique(numbers, axis=0, return_inverse=True)
-        return cases, case_of_row.ravel()
-
-    def predict(self, cases: np.ndarray, smoothing: float) -> tuple[pa.Array, pa.Array]:
-        """The best label of each case, and its posterior probability."""
-        best, probability = np.empty(len(cases), int), np.empty(len(cases))
-        step = self.workspace.shape[1]
-        for start in range(0, len(cases), step):
-            part = slice(start, start + step)
-            scores = self._scores(cases[part], smoothing)
-            scores -= scores.max(axis=1, keepdims=True)
-            best[part] = (scores >= -TIE_TOLERANCE).argmax(axis=1)
-            odds = np.exp(scores, out=scores)
-            probability[part] = odds[np.arange(len(odds)), best[part]] / odds.sum(axis=1)
-        return self.labels.take(best), pa.array(probability)
+    def distinct_cases(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The different cases, each a row of term numbers and one of amounts, and which of them each row is."""
+        lengths = pc.list_value_length(rows["terms"]).fill_null(0).to_numpy()
+        found = pc.index_in(rows["terms"].flatten(), self.vocabulary).fill_null(_UNKNOWN_TERM).to_numpy()
+        is_filled = np.arange(lengths.max(initial=1)) < lengths[:, None]
+        numbers, amounts = np.full(is_filled.shape, _UNKNOWN_TERM, float), np.zeros(is_filled.shape)
+        numbers[is_filled] = found
+        amounts[is_filled] = rows["amounts"].flatten().to_numpy() if self.by_amount else found != _UNKNOWN_TERM
+        cases = np.stack([numbers, amounts], axis=1)
+        as_bytes = cases.reshape(len(cases), -1).view(f"V{cases[0].nbytes}").ravel()
+        _, firsts, case_of_row = np.unique(as_bytes, return_index=True, return_inverse=True)
+        return cases[firsts], case_of_row
+
+    def leaders(self, cases: np.ndarray, smoothing: float) -> tuple[pa.ListArray, np.ndarray]:
+        """For each case: the ``label`` and log ``score`` of those that could win, and the log of its total odds.
+
+        A label could win if it ties with the best and beats all lower labels. The first of them wins unless
+        labels outside this scorer do better still.
+        """
+        counts, labels, values, log_totals = [[0]], [], [], []
+        for start in range(0, len(cases), self.workspace.shape[1]):
+            scores = self._scores(cases[start : start + self.workspace.shape[1]], smoothing)
+            best = scores.max(axis=1, keepdims=True)
+            leads = scores >= best - TIE_TOLERANCE
+            tied = np.flatnonzero(np.count_nonzero(leads, axis=1) > 1)
+            leads[tied, 1:] &= scores[tied, 1:] > np.maximum.accumulate(scores[tied], axis=1)[:, :-1]
+            case, label = np.divmod(np.flatnonzero(leads), len(self.labels))
+            counts.append(np.bincount(case, minlength=len(scores)))
+            labels.append(label)
+            values.append(scores[case, label])
+            scores -= best
+            log_totals.append(best.ravel() + np.log(np.exp(scores, out=scores).sum(axis=1)))
+        columns = [self.labels.take(np.concatenate(labels)), np.concatenate(values)]
+        leading = pa.StructArray.from_arrays(columns, ["label", "score"])
+        offsets = np.cumsum(np.concatenate(counts), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, leading), np.concatenate(log_totals)
 
     def _scores(self, cases: np.ndarray, smoothing: float) -> np.ndarray:
-        """Cases by labels. Only the terms that these cases use are made dense; all others share a row of zeros."""
-        used = np.unique(cases[cases != _UNKNOWN_TERM])
+        """Cases by labels. Only the terms that these cases use are made dense; terms never met share the last row."""
+        numbers, amounts = cases[:, 0].astype(int), cases[:, 1]
+        used = np.unique(numbers[numbers != _UNKNOWN_TERM])
         row_of_term = np.full(len(self.vocabulary) + 1, len(used))
         row_of_term[used] = np.arange(len(used))
-        log_theta = np.zeros((len(used) + 1, len(self.labels)))
-        if len(used):
-            rows = row_of_term[self.term]
-            wanted = rows < len(used)
-            log_theta[rows[wanted], self.label[wanted]] = np.log1p(self.n[wanted] / smoothing)
-            log_theta[:-1] -= np.log(self.occurrences / smoothing + len(self.vocabulary))
+        rows, totals = row_of_term[self.term], self.occurrences + smoothing * self.term_count
+        wanted = rows < len(used)
+        log_theta = np.tile(np.log(smoothing / totals), (len(used) + 1, 1))
+        log_theta[rows[wanted], self.label[wanted]] = np.log((self.n[wanted] + smoothing) / totals[self.label[wanted]])
 
         scores, addend = self.workspace[:, : len(cases)]
         scores[:] = np.log(self.examples + smoothing)
-        for column in cases.T:
-            scores += log_theta.take(row_of_term[column], axis=0, out=addend, mode="clip")
+        for column, amount in zip(numbers.T, amounts.T, strict=True):
+            log_theta.take(row_of_term[column], axis=0, out=addend, mode="clip")
+            addend[amount != 1] *= amount[amount != 1, None]
+            scores += addend
         return scores
 
 
-def predict_labels(
-    batches: Iterable[pa.RecordBatch], counts: Broadcast, smoothings: Sequence[float]
-) -> Iterator[pa.RecordBatch]:
-    """Repeat the rows for each ``smoothing``, with ``predicted`` and ``probability`` in place of ``terms``."""
-    scorer = _TermScorer(counts.value) if len(counts.value) else None
-    for batch in batches:
+def predict_labels(batches: Iterable[pa.RecordBatch], counts: pa.Table, scoring: Scoring) -> Iterator[pa.RecordBatch]:
+    """Repeat the rows for each ``smoothing``, with ``predicted`` and ``probability`` in place of their terms."""
+    scorer = _TermScorer(counts, scoring) if len(counts) else None
+    for batch in filter(len, batches):
+        others = batch.drop_columns(["terms", "amounts"] if scoring.by_amount else ["terms"])
         if scorer:
-            cases, case_of_row = scorer.distinct_cases(batch["terms"])
-        for smoothing in smoothings:
+            cases, case_of_row = scorer.distinct_cases(batch)
+        for smoothing in scoring.smoothings:
+            predicted, probability = pa.nulls(len(batch), counts["label"].type), pa.nulls(len(batch), pa.float64())
             if scorer:
-                predicted, probability = (values.take(case_of_row) for values in scorer.predict(cases, smoothing))
-            else:
-                predicted = pa.nulls(len(batch), counts.value["label"].type)
-                probability = pa.nulls(len(batch), pa.float64())
-            rows = batch.drop_columns(["terms"]).append_column("smoothing", pa.repeat(smoothing, len(batch)))
+                leaders, log_totals = scorer.leaders(cases, smoothing)
+                predicted, score = pc.list_element(leaders, 0).take(case_of_row).flatten()
+                probability = pa.array(np.exp(score.to_numpy() - log_totals[case_of_row]))
+            rows = others.append_column("smoothing", pa.repeat(smoothing, len(batch)))
             yield rows.append_column("predicted", predicted).append_column("probability", probability)
 
 
+def score_block(rows: pa.Table, counts: pa.Table, scoring: Scoring) -> pa.Table:
+    """``_row, smoothing, leaders, log_total`` for a chunk of rows and the counts of one block of labels."""
+    if not len(rows) or counts["label"].null_count == len(counts):
+        return pa.table({})
+    scorer, results = _TermScorer(counts, scoring), []
+    cases, case_of_row = scorer.distinct_cases(rows.combine_chunks().to_batches()[0])
+    for smoothing in scoring.smoothings:
+        leaders, log_totals = scorer.leaders(cases, smoothing)
+        scored = {"leaders": leaders.take(case_of_row), "log_total": log_totals[case_of_row]}
+        results.append(pa.table({"_row": rows["_row"], "smoothing": pa.repeat(smoothing, len(rows)), **scored}))
+    return pa.concat_tables(results)
+
+
 def _shuffled_order(nodes: np.ndarray, seed: int) -> np.ndarray:
     """Sort nodes by a seeded hash of their ids."""
     factor = np.random.default_rng(seed).integers(1 << 64, dtype=np.uint64) | np.uint64(1)

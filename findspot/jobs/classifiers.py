@@ -10,10 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findspot.operators import evaluation
-from findspot.operators.boxes import join_boxes, world_region_boxes
-from findspot.operators.counts import count_by
+from findspot.operators.boxes import join_boxes
+from findspot.operators.counts import count_by, count_by_world_region
 from findspot.operators.dictionary import lowest_ids, parse_dictionary, with_class_ids
-from findspot.operators.features import HASHED_FIELDS, SEED, draw, labeled_examples, split, terms, with_hashed_vector
+from findspot.operators.features import (
+    HASH_BUCKETS,
+    HASHED_FIELDS,
+    SEED,
+    draw,
+    labeled_examples,
+    split,
+    terms,
+    with_hashed_vector,
+)
 from findspot.operators.filters import has_class
 from findspot.operators.lines import good_records, parse_examples, parse_records
 from findspot.operators.term_bayes import TermModel
@@ -31,26 +40,45 @@ CLASS_TERMS = ("nametype", "fall", "year", "cell")
 
 @dataclass(frozen=True)
 class ClassifierReport:
-    """How a classifier did on its test rows, with ``details`` as the job describes them."""
+    """How a classifier did on its test rows, with ``details`` as the job describes them.
+
+    ``predictions`` has the ``line_id``, true ``label`` and ``predicted`` label of every test row.
+    """
 
     train_size: int
-    test_size: int
     labels: int
+    test_size: int
     correct: int
     accuracy: float | None
     details: DataFrame
+    predictions: DataFrame
+
+
+@dataclass(frozen=True)
+class LoadedExamples:
+    """The number of ``unusable`` lines, and the others as ``line_id, label, feature``."""
 
-    def log(self) -> None:
-        """Write the figures to the log."""
-        figures = self.train_size, self.labels, self.correct, self.test_size, self.accuracy
-        log.info("Trained on %d rows with %d labels; %d of %d test rows are right, accuracy %s", *figures)
+    unusable: int
+    examples: DataFrame
 
 
-def load_examples(spark: SparkSession, source: str) -> DataFrame:
-    """Read ``label,value`` text as ``line_id, label, feature``, and log how many lines are unusable."""
-    examples = parse_examples(read_lines(spark, source))
-    log.info("%d lines of %s are unusable", examples.where(~F.col("usable")).count(), source)
-    return examples.where("usable").drop("usable")
+def load_examples(spark: SparkSession, source: str) -> LoadedExamples:
+    """Read ``label,value`` text as labelled examples with one feature."""
+    lines = parse_examples(read_lines(spark, source))
+    return LoadedExamples(lines.where(~F.col("usable")).count(), lines.where("usable").drop("usable"))
+
+
+def _report(model: VectorModel, details: DataFrame, predictions: DataFrame) -> ClassifierReport:
+    return ClassifierReport(*model.terms.training_size(), *evaluation.accuracy(predictions).first(), details, predictions)
+
+
+def _region_counts(entries: DataFrame, regions: str | None) -> DataFrame:
+    """``region, n``, empty regions included. The world regions need no join."""
+    if regions is None:
+        return count_by_world_region(entries).selectExpr("bigint(region) AS region", "n_shared AS n")
+    boxes = entries.sparkSession.read.schema(REGION_BOX).parquet(regions)
+    held = join_boxes(entries, boxes).selectExpr("region_id AS region", "1 AS n")
+    return count_by(held.union(boxes.selectExpr("region_id", "0")), "region", weight="n")
 
 
 def region_classifier(
@@ -69,30 +97,17 @@ def region_classifier(
     This is a floor for real models to beat: with one feature and one example per label, all scores of a
     multinomial model tie and the lowest trained region is always predicted.
     """
-    boxes = world_region_boxes(spark) if regions is None else spark.read.schema(REGION_BOX).parquet(regions)
-    held = join_boxes(read_catalog(spark, catalog), boxes).select("region_id", F.lit(1).alias("n"))
-    counts = count_by(held.unionByName(boxes.select("region_id", F.lit(0).alias("n"))), "region_id")
-    lot = draw("region_id", seed)
-    trained = (lot < train_share) | (lot == boxes.agg(F.min(lot)).scalar())
-    counts = labeled_examples(materialize(counts.withColumn("trained", trained), "regions"), "region_id", ["n"])
-    model = VectorModel.train(counts.where("trained"))
-
-    # MLlib refuses negative counts, so such an example is scored as having none.
-    examples = parse_examples(read_lines(spark, test_file)).where("usable")
-    examples = labeled_examples(examples.withColumn("feature", F.greatest("feature", F.lit(0.0))), "label", ["feature"])
-    outcomes = materialize(count_by(model.predict(examples), "label", "predicted"), "outcomes")
-    total, correct, accuracy = evaluation.accuracy(outcomes).first()
-
-    test_rows = count_by(outcomes, "label").withColumnRenamed("n", "test_rows")
-    details = (
-        model.predict(counts)
-        .join(test_rows, "label", "left")
-        .select(F.col("region_id").alias("region"), "n", "trained", F.col("predicted").cast("bigint"), "test_rows")
-        .fillna(0, ["test_rows"])
-    )
-    report = ClassifierReport(len(model.labels), total, len(model.labels), correct, accuracy, details)
-    report.log()
-    return report
+    counts = materialize(_region_counts(read_catalog(spark, catalog), regions), "regions")
+    lot = draw("region", seed)
+    trained = (lot < train_share) | (lot == counts.agg(F.min(lot)).first()[0])
+    counts = labeled_examples(counts.withColumn("trained", trained), "region", ["n"])
+    model = VectorModel.train(counts.where("trained"), dimensions=1)
+
+    examples = parse_examples(read_lines(spark, test_file)).where("usable").drop("usable")
+    predictions = materialize(model.predict(labeled_examples(examples, "label", ["feature"])), "predictions")
+    test_rows = count_by(predictions, "label").withColumnRenamed("n", "test_rows")
+    details = model.predict(counts).join(test_rows, "label", "left").fillna(0, ["test_rows"])
+    return _report(model, details.select("region", "n", "trained", "predicted", "test_rows"), predictions)
 
 
 def class_classifier(
@@ -114,17 +129,14 @@ def class_classifier(
     classes = lowest_ids(parse_dictionary(read_lines(spark, dictionary)))
     listed = with_class_ids(records, classes, "line_id").select("line_id", F.col("class_id").alias("label"), *features)
     train, test = split(with_hashed_vector(materialize(listed, "records"), features), "line_id", train_share, seed)
-    model = VectorModel.train(train)
+    model = VectorModel.train(train, HASH_BUCKETS)
 
-    tested = materialize(model.predict(test).select("line_id", "label", F.col("predicted").cast("int")), "outcomes")
-    total, correct, accuracy = evaluation.accuracy(tested).first()
+    predictions = materialize(model.predict(test.select("line_id", "label", "features")), "predictions")
     line = "line_id", F.col("label").alias("class_id")
     details = train.select(*line, F.lit("train").alias("part")).unionByName(
-        tested.select(*line, F.lit("test").alias("part"), "predicted"), allowMissingColumns=True
+        predictions.select(*line, F.lit("test").alias("part"), "predicted"), allowMissingColumns=True
     )
-    report = ClassifierReport(train.count(), total, len(model.labels), correct, accuracy, details)
-    report.log()
-    return report
+    return _report(model, details, predictions)
 
 
 def class_examples(entries: DataFrame, features: Sequence[str] = CLASS_TERMS) -> DataFrame:
@@ -137,8 +149,7 @@ def train_class_model(
 ) -> int:
     """Train a class model on all classified entries, save it to ``model`` and return its number of classes."""
     examples = class_examples(read_catalog(spark, catalog), features)
-    classes = TermModel.train(examples, model, smoothing, features).label_count()
-    log.info("Saved a model of %d classes in %s", classes, model)
+    _, classes = TermModel.train(examples, model, smoothing, features).training_size()
     return classes
 
 

@@ -47,7 +47,8 @@ def extend_dictionary(spark: SparkSession, catalog: str, target: str) -> DataFra
     No id is changed or given out twice. Returns one row per class, with its lowest id if it has several.
     """
     store = Store(spark, target)
-    unlisted = new_classes(read_catalog(spark, catalog), store.read(DICTIONARY, _SCHEMA))
-    store.write(DICTIONARY, _as_stored(unlisted, added=True), "append")
+    with store.commit("extend") as commit:
+        unlisted = new_classes(read_catalog(spark, catalog), store.read(DICTIONARY, _SCHEMA))
+        commit.write(DICTIONARY, _as_stored(unlisted, added=True), "append")
     classes = store.read(DICTIONARY, _SCHEMA).groupBy("recclass")
     return classes.agg(F.min("class_id").alias("class_id"), F.bool_and("added").alias("added"))

@@ -1,28 +1,23 @@
-"""Work on some of a source's files, given as a table of ``source_file`` names of any length."""
+"""Work through a table of ``source_file`` names of any length, a bounded group at a time."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from findspot.operators.joins import lookup_join
 from findspot.operators.ordering import number_rows
-from findspot.sources.text import read_lines
+
+FILES_PER_GROUP = 10_000
 
 
-def groups_of(files: DataFrame, size: int) -> list[DataFrame]:
-    """Cut the names, in order, into groups of at most ``size``."""
+def groups_of(files: DataFrame, size: int = FILES_PER_GROUP) -> Iterator[list[str]]:
+    """The names in order, in groups of at most ``size``. Only the current group is fetched."""
     if size < 1:
         raise ValueError("a group must hold at least one file")
     starts = range(0, files.count(), size)
-    if len(starts) <= 1:
-        return [files] if starts else []
-    numbered = number_rows(files, ["source_file"], "number")
-    return [numbered.where(F.col("number").between(start, start + size - 1)).drop("number") for start in starts]
-
-
-def lines_of(source: str, files: DataFrame) -> DataFrame:
-    """The lines of the named files. The scan passes over everything outside the range of their names."""
-    first, last = files.agg(F.min("source_file"), F.max("source_file")).first()
-    lines = read_lines(files.sparkSession, source, only=F.col("source_file").between(first, last))
-    return lookup_join(lines, files, ["source_file"], "semi", spread_by=["line_id"])
+    numbered = number_rows(files, ["source_file"], "number") if len(starts) > 1 else files.selectExpr("*", "0 AS number")
+    for start in starts:
+        group = numbered.where(F.col("number").between(start, start + size - 1))
+        yield sorted(row["source_file"] for row in group.collect())

@@ -15,20 +15,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from findspot import schemas
-from findspot.jobs.file_sets import groups_of, lines_of
-from findspot.operators.documents import conform_documents
+from findspot.jobs.file_sets import FILES_PER_GROUP, groups_of
+from findspot.jobs.maintenance import discard_unfinished
+from findspot.jobs.merging import ROWS_PER_FILE, merge_by_id
 from findspot.operators.joins import lookup_join
 from findspot.operators.lines import bad_lines, fail_on_bad_lines, good_records, parse_records
-from findspot.operators.versions import as_entries, compact_entries, next_entry_id, upsert_records
+from findspot.operators.versions import (
+    DELIVERY_ORDER,
+    as_entries,
+    compact_entries,
+    newest_entries,
+    newest_per_id,
+    next_entry_id,
+)
 from findspot.operators.views import preview
 from findspot.sources.files import glob
-from findspot.sources.store import Commit, Store
+from findspot.sources.store import Commit, OverlappingWriters, Store, commit_number
 from findspot.sources.tables import ENTRIES, QUARANTINE, read_catalog, run_sql
-from findspot.sources.text import list_files, read_lines
+from findspot.sources.text import list_files, read_files, read_lines
 
 log = logging.getLogger(__name__)
 
-FILES_PER_COMMIT = 10_000
 FINISHED_FILES = "finished_files"
 _FINISHED_FILES_SCHEMA = StructType().add("source_file", "string").add("finished_in_run", "integer")
 
@@ -43,19 +50,23 @@ class ImportReport:
     locations: list[str]
 
 
-def _first_entry_id(store: Store) -> int:
-    """The key for the next new entry. Keys rise, so only the last write that stored anything is read."""
-    folders = store.folders(ENTRIES)
-    if not folders and glob(store.spark, f"{store.path}/{{*.parquet,*=*}}"):
+def _first_entry_id(commit: Commit) -> int:
+    """The key for the next new entry. It is noted with the commit, so next time only newer parts are read."""
+    store, parts = commit.store, commit.base.parts(ENTRIES)
+    if not parts and glob(store.spark, f"{store.path}/{{*.parquet,*=*}}"):
         raise ValueError(f"{store.path} is plain Parquet, which new entries would hide; run copy_catalog first")
-    keys = (next_entry_id(store.spark.read.schema(schemas.ENTRY).parquet(folder)) for folder in reversed(folders))
-    return next((key for key in keys if key is not None), 1)
+    known = commit.notes.get("next_entry_id", {"key": 1, "as_of": 0})
+    key = known["key"]
+    if newer := [part for part in parts if commit_number(part) > known["as_of"]]:
+        key = max(key, next_entry_id(store.read_parts(newer, schemas.ENTRY)) or key)
+    commit.notes["next_entry_id"] = {"key": key, "as_of": commit.base.number}
+    return key
 
 
-def _begin_load(store: Store, commit: Commit, mode: str) -> int:
+def _begin_load(commit: Commit, mode: str) -> int:
     """The first key for a load. One that overwrites the catalogue also forgets which files it held."""
     if mode != "overwrite":
-        return _first_entry_id(store)
+        return _first_entry_id(commit)
     commit.clear(FINISHED_FILES, _FINISHED_FILES_SCHEMA)
     return 1
 
@@ -72,17 +83,15 @@ def _write_entries(commit: Commit, parsed: DataFrame, first_entry_id: int, mode:
     return write_with_quarantine(commit, as_entries(parsed, first_entry_id), ENTRIES, schemas.IMPORTED_ENTRY, mode)
 
 
-def store_lines(
-    lines: DataFrame, store: Store, mode: str = "append", on_error: str = "fail", label: str = "import"
-) -> list[DataFrame]:
+def store_lines(lines: DataFrame, store: Store, mode: str = "append", on_error: str = "fail") -> list[DataFrame]:
     """Commit lines as new entries in one pass, and return those entries and the rejected lines as read back."""
     if on_error not in ("fail", "quarantine"):
         raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
     parsed = parse_records(lines)
     if on_error == "fail":
         parsed = fail_on_bad_lines(parsed)
-    with store.commit(label) as commit:
-        return _write_entries(commit, parsed, _begin_load(store, commit, mode), mode)
+    with store.commit("import") as commit:
+        return _write_entries(commit, parsed, _begin_load(commit, mode), mode)
 
 
 def import_catalog(
@@ -111,8 +120,9 @@ def import_catalog(
 def import_strict_files(spark: SparkSession, source: str, target: str, mode: str = "append") -> DataFrame:
     """Load each file all or nothing: one bad line keeps its whole file out.
 
-    Returns per file its ``line_count``, ``bad_lines``, ``first_bad_line_id`` and ``stored_rows``. The
-    verdicts are joined back to the lines, so a large file is never gathered in one task.
+    Returns per file its ``line_count``, ``bad_lines`` and ``stored_rows``, and for the first bad line both
+    ``first_bad_line_id`` and ``first_bad_line_number``, its place in the file. The verdicts are joined back
+    to the lines, so a large file is never gathered in one task.
     """
     store = Store(spark, target)
     lines = read_lines(spark, source)
@@ -124,38 +134,45 @@ def import_strict_files(spark: SparkSession, source: str, target: str, mode: str
             F.count("*").alias("line_count"),
             F.count(bad_line_id).alias("bad_lines"),
             F.min(bad_line_id).alias("first_bad_line_id"),
+            F.min_by("line_number", bad_line_id).alias("first_bad_line_number"),
         )
     )
     with store.commit("import") as commit:
         verdicts = commit.write("file_verdicts", verdicts, mode)
         clean_files = verdicts.where("bad_lines = 0").select("source_file")
         clean_lines = lookup_join(lines, clean_files, ["source_file"], "semi", spread_by=["line_id"])
-        entries = as_entries(good_records(parse_records(clean_lines)), _begin_load(store, commit, mode))
+        entries = as_entries(good_records(parse_records(clean_lines)), _begin_load(commit, mode))
         entries = commit.write(ENTRIES, schemas.conform(entries, schemas.IMPORTED_ENTRY), mode)
     stored = entries.groupBy("source_file").agg(F.count("*").alias("stored_rows"))
     return verdicts.join(stored, "source_file", "left").fillna(0, ["stored_rows"])
 
 
 def import_unfinished_files(
-    source: str, files: DataFrame, store: Store, files_per_commit: int = FILES_PER_COMMIT
+    source: str, files: DataFrame, store: Store, files_per_commit: int = FILES_PER_GROUP
 ) -> None:
     """Start a run that loads those of a source's ``files`` that the store has not finished yet.
 
     Entries, rejected lines and the record of finished files go into one commit per group of files, so
-    a stop loses the current group and nothing else.
+    a stop loses the current group and nothing else. What it had written is part of no table.
     """
-    finished = store.read(FINISHED_FILES, _FINISHED_FILES_SCHEMA)
     with store.commit("run") as commit:
+        run = commit.notes["run"] = commit.notes.get("run", 0) + 1
+        finished = store.read(FINISHED_FILES, _FINISHED_FILES_SCHEMA)
         pending = commit.write("pending_files", files.join(finished, "source_file", "anti"))
-    run = len(store.commits("run"))
+    for folder in discard_unfinished(store):
+        log.warning("%s was left unfinished by another application and can be deleted", folder)
 
-    for group in groups_of(pending, files_per_commit):
+    for names in groups_of(pending, files_per_commit):
         with store.commit("import") as commit:
-            _write_entries(commit, parse_records(lines_of(source, group)), _first_entry_id(store), "append")
+            if commit.notes["run"] != run:
+                raise OverlappingWriters(f"a later run has taken over the import into {store.path}")
+            parsed = parse_records(read_files(store.spark, source, names))
+            _write_entries(commit, parsed, _first_entry_id(commit), "append")
+            group = pending.where(F.col("source_file").between(names[0], names[-1]))
             commit.write(FINISHED_FILES, group.withColumn("finished_in_run", F.lit(run)), "append")
 
 
-def resume_import(spark: SparkSession, source: str, target: str, files_per_commit: int = FILES_PER_COMMIT) -> DataFrame:
+def resume_import(spark: SparkSession, source: str, target: str, files_per_commit: int = FILES_PER_GROUP) -> DataFrame:
     """Load many files exactly once each; after a stop, just run it again.
 
     Returns per finished file the run that finished it, and its ``stored_rows``, ``distinct_ids`` and
@@ -171,18 +188,33 @@ def resume_import(spark: SparkSession, source: str, target: str, files_per_commi
     return finished.join(stored, "source_file", "left").join(rejected, "source_file", "left").fillna(0)
 
 
-def upsert_deliveries(spark: SparkSession, source: str, target: str) -> DataFrame:
+def upsert_deliveries(spark: SparkSession, source: str, target: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Merge deliveries into the catalogue by id, so that corrections replace entries instead of doubling them.
 
-    Bad lines are quarantined, and the good ones are kept in ``merged_records`` as a history of
-    corrections. Returns the merged table, whose ``action`` tells what happened to each entry.
+    The newest delivery of an id replaces all ten fields of its newest entry, which keeps its key. Files
+    without a delivered or repeated id stay in place. Bad lines are quarantined, and the good ones are kept
+    in ``merged_records`` as a history of corrections. Returns the merged table, whose ``action`` tells
+    whether an entry was ``inserted``, ``replaced`` or ``kept``.
     """
-    store = Store(spark, target)
     parsed = parse_records(read_lines(spark, source))
-    with store.commit("upsert") as commit:
+    with Store(spark, target).commit("upsert") as commit:
+        first_new = _first_entry_id(commit)
         records, _ = write_with_quarantine(commit, parsed, "merged_records", schemas.DELIVERED_RECORD)
-        merged = upsert_records(store.read(ENTRIES, schemas.ENTRY), records, _first_entry_id(store))
-        return commit.write(ENTRIES, merged, "overwrite")
+        # A delivery's key is above all stored keys, which makes it the later row and tells the two apart.
+        delivered = as_entries(newest_per_id(records, DELIVERY_ORDER), first_new)
+        lowest, highest = F.min("entry_id"), F.max("entry_id")
+        action = F.when(highest < first_new, "kept").when(lowest < first_new, "replaced").otherwise("inserted")
+        rewritten, untouched = merge_by_id(
+            commit,
+            ENTRIES,
+            schemas.IMPORTED_ENTRY,
+            schemas.conform(delivered, schemas.IMPORTED_ENTRY),
+            order=["entry_id"],
+            totals={"entry_id": lowest, "action": action},
+            drop_repeats=newest_entries,
+            rows_per_file=rows_per_file,
+        )
+    return untouched.withColumn("action", F.lit("kept")).unionByName(rewritten)
 
 
 def quarantine_bad_lines(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -192,20 +224,11 @@ def quarantine_bad_lines(spark: SparkSession, source: str, target: str) -> DataF
 
 def copy_catalog(spark: SparkSession, catalog: str, target: str) -> DataFrame:
     """Make a catalogue, such as a plain Parquet folder, the contents of a store that imports can add to."""
-    return Store(spark, target).write(ENTRIES, read_catalog(spark, catalog))
+    with Store(spark, target).commit("copy") as commit:
+        return commit.write(ENTRIES, read_catalog(spark, catalog, schemas.IMPORTED_ENTRY))
 
 
 def compact_catalog(spark: SparkSession, catalog: str, target: str) -> DataFrame:
     """Rewrite a catalogue with only the newest entry of each specimen. The target may be the catalogue itself."""
-    return Store(spark, target).write(ENTRIES, compact_entries(read_catalog(spark, catalog)))
-
-
-def import_documents(spark: SparkSession, source: str, target: str, mode: str = "overwrite") -> DataFrame:
-    """Cast a Parquet dump of JSON documents to the declared types, and quarantine the bodies that are no object."""
-    documents = conform_documents(spark.read.schema(schemas.DOCUMENT).parquet(source))
-    destination = F.when(F.col("unreadable_body").isNull(), "documents").otherwise("unreadable_documents")
-    tables = {"documents": schemas.CONFORMED_DOCUMENT, "unreadable_documents": schemas.REJECTED_DOCUMENT}
-    with Store(spark, target).commit("import") as commit:
-        stored, _ = commit.write_apart(documents, destination, tables, mode)
-    log.info("Stored documents with schema %s", stored.schema.simpleString())
-    return stored
+    with Store(spark, target).commit("compact") as commit:
+        return commit.write(ENTRIES, compact_entries(read_catalog(spark, catalog, schemas.IMPORTED_ENTRY)))

@@ -5,28 +5,23 @@
 
 from __future__ import annotations
 
-import hashlib
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from findspot.jobs.file_sets import lines_of
-from findspot.jobs.imports import store_lines
+from findspot.jobs.file_sets import groups_of
+from findspot.jobs.imports import import_unfinished_files
 from findspot.operators.columns import union_all
 from findspot.operators.counts import count_by, count_by_world_region, count_by_year, count_tokens
 from findspot.operators.filters import FIRST_YEAR, LAST_YEAR, in_years
 from findspot.operators.lines import good_records, parse_records
 from findspot.operators.quality import count_violations
-from findspot.schemas import KEYED_RECORD, schema_problems
+from findspot.schemas import ENTRY, KEYED_RECORD, schema_problems
 from findspot.sources.batches import BATCH_SIZE, read_batches, write_batches
-from findspot.sources.scratch import materialize
+from findspot.sources.scratch import RoundTable, materialize
 from findspot.sources.store import Store
-from findspot.sources.tables import read_catalog, stored_schema
-from findspot.sources.text import list_files, read_lines
-
-log = logging.getLogger(__name__)
+from findspot.sources.tables import ENTRIES, read_catalog, stored_schema
+from findspot.sources.text import list_files, read_files
 
 YEAR_COUNTS = "year_counts"
 _YEAR_COUNTS_SCHEMA = "year int, n_before bigint, n_added bigint, n bigint"
@@ -51,26 +46,22 @@ def year_class_report(
     counts = count_by(read_catalog(spark, catalog).where(in_years(first_year, last_year)), "year", "recclass")
     return _sections(
         "token",
-        total=(count_by(counts), F.lit("")),
-        year=(count_by(counts, "year"), F.format_string("%04d", "year")),
-        class_character=(count_tokens(counts, "recclass"), F.col("token")),
+        total=(count_by(counts, weight="n"), F.lit("")),
+        year=(count_by(counts, "year", weight="n"), F.format_string("%04d", "year")),
+        class_character=(count_tokens(counts, "recclass", weight="n"), F.col("token")),
     )
 
 
 def import_and_report(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Import deliveries, then store the catalogue's total and its counts per year and world region.
 
-    Bad lines are quarantined. A source that this job has imported before is not imported again, so a
-    restart goes straight to the reports.
+    Bad lines are quarantined. Each file is loaded once, however the source is spelt: a restart goes
+    straight to the reports, and a later run adds the files that have arrived since.
     """
     store = Store(spark, target)
-    label = f"import_{hashlib.sha256(source.encode()).hexdigest()[:16]}"
-    if store.commits(label):
-        log.info("%s is already imported", source)
-    else:
-        store_lines(read_lines(spark, source), store, on_error="quarantine", label=label)
+    import_unfinished_files(source, list_files(spark, source), store)
 
-    entries = read_catalog(spark, target)
+    entries = store.read(ENTRIES, ENTRY)
     report = _sections(
         "item",
         total=(count_by(entries), F.lit(0)),
@@ -96,17 +87,20 @@ def refresh_year_counts(spark: SparkSession, source: str, target: str) -> DataFr
     before is not read again. ``n_before`` and ``n_added`` describe the last refresh that found a new file.
     """
     store = Store(spark, target)
-    stored = store.read(YEAR_COUNTS, _YEAR_COUNTS_SCHEMA)
-    applied = store.read(_APPLIED_FILES, _APPLIED_FILES_SCHEMA)
-    new_files = materialize(list_files(spark, source).join(applied, "source_file", "anti"), "files")
-    if new_files.isEmpty():
-        return stored
-
-    added = count_by_year(good_records(parse_records(lines_of(source, new_files)))).withColumnRenamed("n", "n_added")
-    merged = stored.selectExpr("year", "n AS n_before").join(added, "year", "full").fillna(0)
     with store.commit("refresh") as commit:
+        stored = store.read(YEAR_COUNTS, _YEAR_COUNTS_SCHEMA)
+        applied = store.read(_APPLIED_FILES, _APPLIED_FILES_SCHEMA)
+        new_files = materialize(list_files(spark, source).join(applied, "source_file", "anti"), "files")
+        if new_files.isEmpty():
+            return stored
+
+        counts, so_far = stored.selectExpr("year", "n AS n_before", "0L AS n_added"), RoundTable("counts")
+        for names in groups_of(new_files):
+            added = count_by_year(good_records(parse_records(read_files(spark, source, names))))
+            years = counts.union(added.selectExpr("year", "0L", "n")).groupBy("year")
+            counts = so_far.replace(years.agg(F.sum("n_before").alias("n_before"), F.sum("n_added").alias("n_added")))
         commit.write(_APPLIED_FILES, new_files, "append")
-        return commit.write(YEAR_COUNTS, merged.selectExpr("*", "n_before + n_added AS n"))
+        return commit.write(YEAR_COUNTS, counts.selectExpr("*", "n_before + n_added AS n"))
 
 
 def validate_catalog(spark: SparkSession, catalog: str) -> DataFrame:

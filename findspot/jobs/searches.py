@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from findspot.functions.geo import Box, Place
 from findspot.operators import proximity
 from findspot.operators.boxes import faulty_boxes, join_boxes
+from findspot.operators.dictionary import parse_dictionary
 from findspot.operators.filters import search
 from findspot.operators.searches import check_searches, count_hits
 from findspot.operators.strewn_fields import strewn_fields
 from findspot.schemas import RADIUS_SEARCH, REGION_BOX, SAVED_SEARCH
 from findspot.sources.store import Store
 from findspot.sources.tables import read_catalog, run_sql
+from findspot.sources.text import read_lines
 
 log = logging.getLogger(__name__)
 
@@ -41,9 +43,17 @@ def search_catalog(
     )
 
 
-def query_catalog(spark: SparkSession, catalog: str, statement: str = "SELECT * FROM entries") -> DataFrame:
-    """Run a SQL statement in which the catalogue is the table ``entries``."""
-    return run_sql(spark, statement, entries=read_catalog(spark, catalog))
+def query_catalog(
+    spark: SparkSession, catalog: str, statement: str = "SELECT * FROM entries", dictionary: str | None = None
+) -> DataFrame:
+    """Run a SQL statement in which the catalogue is the table ``entries``.
+
+    Given a file of ``type,id`` lines, the statement may also use the table ``dictionary`` of ``type, class_id``.
+    """
+    tables = {"entries": read_catalog(spark, catalog)}
+    if dictionary is not None:
+        tables["dictionary"] = parse_dictionary(read_lines(spark, dictionary)).selectExpr("recclass AS type", "class_id")
+    return run_sql(spark, statement, **tables)
 
 
 def run_saved_searches(spark: SparkSession, catalog: str, searches: str, report: str) -> DataFrame:

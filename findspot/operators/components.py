@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from findspot.functions.kernels import local_roots
 from findspot.operators.joins import lookup_join
-from findspot.sources.scratch import materialize
+from findspot.sources.scratch import RoundTable, keep_only_result, materialize
 
 EDGES_PER_TASK = 1_000_000
 
@@ -21,8 +21,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     Each task connects the edges it holds. Where tasks give a node different roots, those roots are
     the edges of a smaller graph, which is solved in the same way. A round removes a constant share
     of the nodes on average, however long the chains are. Edges that arrive partitioned by
-    neighbourhood are nearly done after the first.
+    neighbourhood are nearly done after the first. The tables of the rounds are freed at the end.
     """
+    return keep_only_result(edges.sparkSession, "components", partial(_contract, edges, edges_per_task))
+
+
+def _contract(edges: DataFrame, edges_per_task: int) -> DataFrame:
     per_node = Window.partitionBy("node").orderBy(F.xxhash64("root"))
     choice = {"component": F.first("root").over(per_node), "is_chosen": F.row_number().over(per_node) == 1}
     agreed = F.col("root") == F.col("component")
@@ -41,10 +45,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         # Ranges keep a node's edges together, yet split a node that has too many for one task.
         edges = edges.repartitionByRange(math.ceil(2 * disputes / edges_per_task), "a", "b")
 
-    components = rounds.pop()
+    components, table = rounds.pop(), RoundTable("components")
     for earlier in reversed(rounds):
-        later = components.toDF("component", "merged")
+        later = table.replace(components.toDF("component", "merged"))
         joined = lookup_join(earlier, later, ["component"], "left", spread_by=["node"])
         components = joined.select("node", F.coalesce("merged", "component").alias("component"))
-        components = materialize(components, "components")
     return components

@@ -15,9 +15,9 @@ from findspot.operators.views import or_empty
 from findspot.sources.local import small_frame
 
 
-def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """The number ``n`` of rows per key, or of all rows. Rows that are counts themselves are added up."""
-    total = F.zeroifnull(F.sum("n")) if "n" in rows.columns else F.count("*")
+def count_by(rows: DataFrame, *keys: Column | str, weight: str | None = None) -> DataFrame:
+    """The number ``n`` of rows per key, or of all rows. A ``weight`` column says how many times each row counts."""
+    total = F.zeroifnull(F.sum(weight)) if weight else F.count("*")
     return rows.groupBy(*keys).agg(total.alias("n"))
 
 
@@ -31,14 +31,14 @@ def count_by_class(entries: DataFrame) -> DataFrame:
     return count_by(entries, or_empty("recclass").alias("recclass"))
 
 
-def count_tokens(rows: DataFrame, field: str, separator: str = "") -> DataFrame:
+def count_tokens(rows: DataFrame, field: str, separator: str = "", weight: str | None = None) -> DataFrame:
     """Occurrences of each ``token`` of a text field; without a separator, of each character.
 
     A null or empty value is one ``''`` token. Equal values are counted first and split only once.
     """
-    values = count_by(rows, or_empty(field).alias("text"))
+    values = count_by(rows, or_empty(field).alias("text"), weight=weight)
     tokens = split_fields(F.col("text"), separator) if separator else F.split("text", "")
-    return count_by(values.withColumn("token", F.explode(tokens)), "token")
+    return count_by(values.withColumn("token", F.explode(tokens)), "token", weight="n")
 
 
 def count_by_world_region(entries: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def count_by_grid_cell(entries: DataFrame, sizes: Sequence[float] = (10.0, 1.0,
 
     fine = count_by(entries.where(has_point()), index("lat", 90), index("lon", 180))
     cells = fine.select(F.inline(F.array(*(cell(float(size)) for size in sorted(set(sizes))))), "n")
-    return count_by(cells, "cell_degrees", "south", "west")
+    return count_by(cells, "cell_degrees", "south", "west", weight="n")
 
 
 def region_decade_totals(entries: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:

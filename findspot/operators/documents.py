@@ -1,7 +1,8 @@
 """Read JSON documents whose layout has drifted over the years.
 
 The input is ``doc_key, source_index, body``, where rows with one key are copies. Copies are removed
-after the wanted values are taken out, so readable bodies are never shuffled.
+after the wanted values are taken out, so readable bodies are never shuffled. A body that repeats a
+field name is readable only if the session has :data:`REPEATED_FIELDS_SETTING` turned on.
 """
 
 from __future__ import annotations
@@ -27,16 +28,14 @@ from findspot.operators.columns import compute_once
 from findspot.operators.counts import count_by
 from findspot.schemas import CONFORMED_FIELDS, RECORD, RECORD_FIELDS
 
+REPEATED_FIELDS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 # The names that older documents use for a declared field.
 _FORMER_NAMES = {"mass": ["massFF"]}
 
 
 def _with_fields(documents: DataFrame) -> DataFrame:
-    """Add ``fields``, the body's top-level fields; null unless the body is one complete JSON object.
-
-    JSON lets a field name repeat, which Spark accepts only by a session setting. This turns it on.
-    """
-    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Add ``fields``, the body's top-level fields; null unless the body is one complete JSON object."""
     return compute_once(documents, fields=parse_object(F.col("body")))
 
 
@@ -82,7 +81,7 @@ def field_census(documents: DataFrame) -> DataFrame:
     listed = F.explode(F.coalesce(kinds, F.create_map(F.lit(""), F.lit("unreadable")))).alias("field", "kind")
     fields = count_by(layouts, "source_index", "layout").select("source_index", listed, "n")
     declared = F.col("field").isin(*RECORD_FIELDS).alias("declared")
-    census = count_by(fields, "source_index", "field", "kind")
+    census = count_by(fields, "source_index", "field", "kind", weight="n")
     return census.select("source_index", "field", "kind", declared, F.col("n").alias("docs"))
 
 

@@ -1,7 +1,7 @@
 """Score classifiers. Predictions are rows of a true ``label`` and a ``predicted`` one.
 
-A row counts ``n`` times if it has that column. A label that the model never saw, or a missing
-prediction, is simply wrong.
+A ``weight`` column, where one is named, says how many times a row counts. A label that the model never
+saw, or a missing prediction, is simply wrong.
 """
 
 from __future__ import annotations
@@ -18,26 +18,26 @@ from findspot.sources.local import small_frame
 from findspot.sources.scratch import materialize, scratch_path
 
 
-def accuracy(predictions: DataFrame, *keys: str) -> DataFrame:
+def accuracy(predictions: DataFrame, *keys: str, weight: str | None = None) -> DataFrame:
     """``total, correct, accuracy`` per key, or overall. The accuracy of nothing is null."""
-    total = F.zeroifnull(F.sum(row_weight(predictions)))
-    correct = F.zeroifnull(F.sum(F.when(F.col("label") == F.col("predicted"), row_weight(predictions))))
+    total = F.zeroifnull(F.sum(row_weight(weight)))
+    correct = F.zeroifnull(F.sum(F.when(F.col("label") == F.col("predicted"), row_weight(weight))))
     share = F.try_divide(correct, total)
     return predictions.groupBy(*keys).agg(total.alias("total"), correct.alias("correct"), share.alias("accuracy"))
 
 
-def confusion_matrix(predictions: DataFrame) -> DataFrame:
+def confusion_matrix(predictions: DataFrame, weight: str | None = None) -> DataFrame:
     """``n`` per ``label`` and ``predicted`` that occur together, with the overall ``accuracy`` on each row."""
-    cells = materialize(count_by(predictions, "label", "predicted"), "confusion")
-    return cells.withColumn("accuracy", F.lit(accuracy(cells).first()["accuracy"]).cast("double"))
+    cells = materialize(count_by(predictions, "label", "predicted", weight=weight), "confusion")
+    return cells.withColumn("accuracy", F.lit(accuracy(cells, weight="n").first()["accuracy"]).cast("double"))
 
 
-def precision_and_recall(predictions: DataFrame, labels: DataFrame) -> DataFrame:
+def precision_and_recall(predictions: DataFrame, labels: DataFrame, weight: str | None = None) -> DataFrame:
     """For each ``label`` of ``labels``: how often it was ``actual``, ``predicted`` and ``correct``."""
-    weight, zero = row_weight(predictions), F.lit(0).cast("bigint")
-    hit = F.when(F.col("label") == F.col("predicted"), weight).otherwise(zero)
+    times, zero = row_weight(weight), F.lit(0).cast("bigint")
+    hit = F.when(F.col("label") == F.col("predicted"), times).otherwise(zero)
     tallies = ("actual", "predicted", "correct")
-    both_sides = F.stack(F.lit(2), "label", weight, zero, hit, "predicted", zero, weight, zero)
+    both_sides = F.stack(F.lit(2), "label", times, zero, hit, "predicted", zero, times, zero)
     counts = predictions.select(both_sides.alias("label", *tallies)).groupBy("label")
     counts = labels.join(counts.agg(*(F.sum(name).alias(name) for name in tallies)), "label", "left")
     return counts.fillna(0, list(tallies)).withColumns(
@@ -49,11 +49,12 @@ def predict_holdout(examples: DataFrame, train_tenths: int, smoothing: float = 1
     """Train on some tenths of the ``id, label, terms`` examples and predict all the others.
 
     The last digit of the id decides, so the entries of one specimen are never on both sides. Equal
-    examples are merged first and scored once.
+    examples are merged first and scored once, so each prediction has a weight ``n``.
     """
     training = (F.pmod("id", 10) < train_tenths).alias("training")
     merged = materialize(count_by(examples, training, "label", "terms"), "examples")
-    model = TermModel.train(merged.where("training"), scratch_path(examples.sparkSession, "model"), smoothing)
+    path = scratch_path(examples.sparkSession, "model")
+    model = TermModel.train(merged.where("training"), path, smoothing, weight="n")
     return model.predict(merged.where(~F.col("training")).drop("training"))
 
 
@@ -64,7 +65,7 @@ def cross_validate(examples: DataFrame, smoothings: Sequence[float], folds: int)
     smoothings = sorted(set(map(float, smoothings)))
     folded = examples.withColumn("fold", F.pmod("id", folds).cast("int"))
     merged = materialize(count_by(folded, "fold", "label", "terms"), "examples")
-    scores = accuracy(predict_out_of_fold(merged, folds, smoothings), "smoothing", "fold")
+    scores = accuracy(predict_out_of_fold(merged, folds, smoothings), "smoothing", "fold", weight="n")
     trials = [(smoothing, fold) for smoothing in smoothings for fold in range(folds)]
     every_trial = small_frame(examples.sparkSession, trials, "smoothing double, fold int")
     return every_trial.join(scores, ["smoothing", "fold"], "left").fillna(0, ["total", "correct"])

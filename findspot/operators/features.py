@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,11 +51,13 @@ def explain_hashing(
     def landing(field: str) -> Column:
         # HashingTF and Spark SQL apply the same Murmur3 hash to a bigint.
         bucket = F.when(F.col(field).isNotNull(), F.pmod(F.hash(_fingerprint(field)), buckets))
-        return F.struct(F.lit(field).alias("field"), bucket.alias("bucket"), F.get("counts", bucket).alias("frequency"))
+        return F.struct(F.lit(field).alias("field"), bucket.alias("bucket"))
 
-    vectors = with_hashed_vector(entries, fields, buckets).withColumn("counts", vector_to_array("features", "float32"))
-    landed = vectors.select("entry_id", F.inline(F.array(*map(landing, fields)))).where(F.col("bucket").isNotNull())
-    return landed.withColumn("frequency", F.col("frequency").cast("int"))
+    # The sparse vector is read as it is stored: it has one value per field at most.
+    vectors = with_hashed_vector(entries, fields, buckets).withColumn("vector", F.unwrap_udt("features"))
+    landed = vectors.select("entry_id", "vector", F.inline(F.array(*map(landing, fields)))).where("bucket IS NOT NULL")
+    frequency = "int(vector.values[int(array_position(vector.indices, bucket)) - 1]) AS frequency"
+    return landed.selectExpr("entry_id", "field", "bucket", frequency)
 
 
 def terms(names: Sequence[str]) -> Column:

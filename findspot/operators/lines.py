@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from findspot.functions.numbers import matches_whole, parse_decimal, parse_integer
 from findspot.operators.columns import compute_once
-from findspot.schemas import RECORD_FIELDS, REJECTED_LINE
+from findspot.schemas import RECORD_FIELDS, REJECTED_LINE, conform
 
 RECORD_SEPARATOR = ";"
 
@@ -71,7 +71,7 @@ def good_records(parsed: DataFrame) -> DataFrame:
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
     """The other rows of :func:`parse_records`, as they are kept in quarantine."""
-    return parsed.where(F.col("reason").isNotNull()).select(*REJECTED_LINE.names)
+    return conform(parsed.where(F.col("reason").isNotNull()), REJECTED_LINE)
 
 
 def fail_on_bad_lines(parsed: DataFrame) -> DataFrame:

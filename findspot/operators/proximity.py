@@ -16,7 +16,7 @@ from findspot.functions import geo, sphere
 from findspot.operators.circle_join import MAX_PAIRS_PER_CELL, Matches, as_members, as_probes, grid_edge, match
 from findspot.operators.columns import union_all
 from findspot.operators.counts import count_by
-from findspot.operators.joins import lookup_join
+from findspot.operators.joins import Lookup, lookup_join
 from findspot.sources.scratch import materialize
 
 # Ranking a pair costs several times as much as counting it.
@@ -34,6 +34,7 @@ class Circles:
 
     probes: DataFrame
     edges: Sequence[float]
+    probed_cells: Lookup
 
     @classmethod
     def from_requests(cls, requests: DataFrame) -> Circles:
@@ -42,11 +43,13 @@ class Circles:
         shape = {**center, "reach": sphere.km_to_chord(F.col("distance_km"))}
         circles = requests.where(_is_valid_request()).withColumns(shape).select("request_id", *shape)
         grids = circles.select(grid_edge(F.col("reach"))).distinct().collect()
-        return cls(as_probes(circles), sorted(edge for (edge,) in grids))
+        probes = as_probes(circles)
+        return cls(probes, sorted(edge for (edge,) in grids), Lookup(probes.select("cell"), ["cell"]))
 
     def members(self, points: DataFrame) -> DataFrame:
-        """Place points in the same grids."""
-        return as_members(points, [F.lit(edge) for edge in self.edges])
+        """Place points in the same grids. If the probed cells can be broadcast, no other cell's members are shuffled."""
+        members = as_members(points, [F.lit(edge) for edge in self.edges])
+        return self.probed_cells.join(members, "semi", spread_by=()) if self.probed_cells.is_small else members
 
 
 def _located(rows: DataFrame) -> DataFrame:
@@ -91,9 +94,20 @@ def _metres(squared_chord: str) -> Column:
 
 
 def _first(rows: DataFrame, count: int, per: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """The first rows of each group, with their ``position``. Spark applies the limit before the shuffle too."""
-    position = F.row_number().over(Window.partitionBy(*per).orderBy(*by))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+    """The first rows of each group, with their ``position``.
+
+    Spark applies a small limit before the shuffle too. A larger one is first applied to salted shares of
+    each group, so a large group does not meet in one task either way.
+    """
+
+    def limited(some: DataFrame, *group: Column | str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*group).orderBy(*by))
+        return some.withColumn("position", position).where(F.col("position") <= count)
+
+    settings = rows.sparkSession.conf
+    if count > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = limited(rows, *per, F.pmod(F.xxhash64(*by), int(settings.get("spark.sql.shuffle.partitions"))))
+    return limited(rows, *per)
 
 
 def nearest_within(

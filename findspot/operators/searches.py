@@ -72,7 +72,7 @@ def _count_matches(entries: DataFrame, checked: DataFrame, keys: Sequence[str])
     has_place = F.col("top_left").isNotNull() | F.col("center").isNotNull()
     by_place = _place_matches(entries, valid.where(has_place))
     by_year = _year_only_matches(entries, valid.where(~has_place))
-    return count_by(by_place.unionByName(by_year), *keys)
+    return count_by(by_place.unionByName(by_year), *keys, weight="n")
 
 
 def count_hits(entries: DataFrame, checked: DataFrame) -> DataFrame:

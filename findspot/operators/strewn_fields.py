@@ -62,7 +62,7 @@ def _neighboring_cubes(cubes: DataFrame, reach: Column) -> DataFrame:
 
 def _confirmed(doubtful: DataFrame, finds: DataFrame, reach: Column, max_pairs: int) -> DataFrame:
     """The pairs of cubes in which some point of the one is within reach of some point of the other."""
-    involved = doubtful.select(F.explode(F.array("cube", "other_cube")).alias("cube"))
+    involved = doubtful.select(F.explode(F.array("cube", "other_cube")).alias("cube")).distinct()
     finds = finds.withColumn("cube", F.xxhash64(*_CUBE))
     finds = lookup_join(finds, involved, ["cube"], "semi", spread_by=["entry_id"])
     points = materialize(count_by(finds, "cube", *sphere.AXES), "points")
@@ -103,6 +103,7 @@ def strewn_fields(entries: DataFrame, link_km: float = 5.0, max_pairs: int = MAX
         .withColumns(sphere.unit_vector(F.col("lat"), F.col("lon")))
         .withColumns(dict(zip(_INDEXES, cube_of(sphere.vector(), reach * _EDGE_PER_LINK), strict=True)))
     )
+    finds = materialize(finds.select("entry_id", *_CUBE, *sphere.AXES), "finds")
     first_place = [F.min_by(axis, "entry_id").alias(axis) for axis in sphere.AXES]
     cubes = finds.groupBy(*_CUBE).agg(
         F.min("entry_id").alias("node"), F.count("*").alias("n"), *first_place, *sphere.bounding_cuboid()

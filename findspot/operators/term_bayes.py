@@ -12,30 +12,30 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from findspot.functions.kernels import EVERY_EXAMPLE, TIE_TOLERANCE, predict_labels
+from findspot.functions.kernels import EVERY_EXAMPLE, TIE_TOLERANCE, Scoring, predict_labels, score_block
 from findspot.operators.columns import union_all
 from findspot.operators.counts import count_by
 from findspot.operators.joins import fits_broadcast, lookup_join, salted_join
-from findspot.sources import files
 from findspot.sources.scratch import materialize
 from findspot.sources.store import Store
 
 _COUNTS = "term_counts"
-_SETTINGS = "model.json"
 
 _TERMS_PER_BLOCK = 64
 _PARAMETERS_PER_TASK = 200_000
 
-# Rows with the same case get the same prediction.
-_CASE = ["smoothing", "terms"]
+# Where a model is too large to send to every task, a task scores a chunk of rows against a block of labels.
+_ROWS_PER_CHUNK = 8192
+_LABELS_PER_BLOCK = 256
 
-# A common term has a count for nearly every label, so few cases are enough to fill a task.
-_CASES_PER_SALT = 100
+
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
 def _each_term(rows: DataFrame) -> DataFrame:
@@ -54,31 +54,41 @@ class TermModel:
     """``counts`` holds ``label, term, n``: how often each term met each label in training.
 
     ``features`` names what the terms were made from, so that whoever loads the model can make the same.
+    If ``dimensions`` is set, the terms are the positions of vectors of that length: they all count, met
+    or not, and rows to predict have ``amounts`` beside their ``terms``.
     """
 
     counts: DataFrame
     smoothing: float = 1.0
     features: Sequence[str] = ()
+    dimensions: int | None = None
 
     @classmethod
-    def train(cls, examples: DataFrame, path: str, smoothing: float = 1.0, features: Sequence[str] = ()) -> TermModel:
-        """Count ``label, terms`` examples, each ``n`` times if they have that column, and save the model."""
-        spark = examples.sparkSession
+    def train(
+        cls,
+        examples: DataFrame,
+        path: str,
+        smoothing: float = 1.0,
+        features: Sequence[str] = (),
+        weight: str | None = None,
+    ) -> TermModel:
+        """Count ``label, terms`` examples, each as often as its ``weight`` column says, and save the model."""
         settings = {"smoothing": _checked_smoothing(smoothing), "features": list(features)}
-        with Store(spark, path).commit("train") as commit:
-            files.write_json(spark, f"{commit.folder}/{_SETTINGS}", settings)
-            return cls(commit.write(_COUNTS, count_by(_each_term(examples), "label", "term")), **settings)
+        counts = count_by(_each_term(examples), "label", "term", weight=weight)
+        with Store(examples.sparkSession, path).commit("train") as commit:
+            commit.notes["model"] = settings
+            return cls(commit.write(_COUNTS, counts), **settings)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TermModel:
         """The model that was last trained into ``path``."""
         store = Store(spark, path)
-        counts = store.read(_COUNTS)
-        return cls(counts, **files.read_json(spark, f"{store.commits('train')[-1]}/{_SETTINGS}"))
+        return cls(store.read(_COUNTS), **store.version().notes["model"])
 
-    def label_count(self) -> int:
-        """The number of labels seen in training."""
-        return self.counts.where(F.col("term") == EVERY_EXAMPLE).count()
+    def training_size(self) -> tuple[int, int]:
+        """The number of training examples, and that of their labels."""
+        per_label = self.counts.where(F.col("term") == EVERY_EXAMPLE)
+        return tuple(per_label.agg(F.zeroifnull(F.sum("n")).cast("bigint"), F.count("*")).first())
 
     def parameters(self) -> DataFrame:
         """``label, term, log_prior, log_theta`` for all labels and terms, also where the two never met.
@@ -86,7 +96,7 @@ class TermModel:
         This is for inspection: it is far larger than the counts, and predicting does not need it. The
         vocabulary is cut into blocks so that no task lists all of it.
         """
-        examples, label_count = self._labels().agg(F.zeroifnull(F.sum("examples")), F.count("*")).first()
+        examples, label_count = self.training_size()
         term_count = self._vocabulary().count()
         prior = (F.col("examples") + self.smoothing) / (examples + self.smoothing * label_count)
         theta = (F.zeroifnull("n") + self.smoothing) / (F.col("occurrences") + self.smoothing * term_count)
@@ -110,18 +120,20 @@ class TermModel:
     def predict_for_smoothings(self, rows: DataFrame, smoothings: Sequence[float]) -> DataFrame:
         """Like :meth:`predict`, once for each ``smoothing``."""
         smoothings = [_checked_smoothing(value) for value in smoothings]
-        if self._shipped_counts is None:
-            return self._predict_by_join(rows.withColumn("smoothing", F.explode(F.lit(smoothings))))
-        schema = StructType([field for field in rows.schema if field.name != "terms"]).add("smoothing", "double")
+        if self._small_counts is None:
+            return self._predict_by_blocks(rows, smoothings)
+        schema = StructType(list(self._without_terms(rows).schema)).add("smoothing", "double")
         schema.add("predicted", self.counts.schema["label"].dataType).add("probability", "double")
-        return rows.mapInArrow(partial(predict_labels, counts=self._shipped_counts, smoothings=smoothings), schema)
+        scoring = Scoring(smoothings, self.dimensions, by_amount=bool(self.dimensions))
+        return rows.mapInArrow(partial(predict_labels, counts=self._small_counts, scoring=scoring), schema)
 
     @cached_property
-    def _shipped_counts(self) -> Broadcast | None:
-        """The counts as a broadcast, with which rows are scored where they lie; None if too large."""
-        if not fits_broadcast(self.counts):
-            return None
-        return self.counts.sparkSession.sparkContext.broadcast(self.counts.toArrow())
+    def _small_counts(self) -> pa.Table | None:
+        """The counts, if they are measured to be small enough to travel with the tasks and be freed with them."""
+        return self.counts.toArrow() if fits_broadcast(self.counts) or self.counts.isEmpty() else None
+
+    def _without_terms(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("terms", "amounts") if self.dimensions else rows.drop("terms")
 
     def _labels(self) -> DataFrame:
         examples = F.sum(F.when(F.col("term") == EVERY_EXAMPLE, F.col("n")))
@@ -131,43 +143,50 @@ class TermModel:
     def _vocabulary(self) -> DataFrame:
         return self.counts.where(F.col("term") != EVERY_EXAMPLE).select("term").distinct()
 
-    def _scores(self, cases: DataFrame) -> DataFrame:
-        """The log ``score`` of each label for each case, up to a constant per case.
-
-        With smoothing ``a`` and ``V`` terms, a known term adds ``log(1 + n / a) - log(occurrences / a + V)``.
-        The first part is zero where term and label never met, so the join needs only the stored counts.
-        """
-        asked = materialize(_each_term(cases), "cases")
-        asked = salted_join(asked, self.counts.select("term").distinct(), ["term"], "semi", spread_by=_CASE)
-        known = asked.groupBy(*_CASE).agg(F.collect_list("term").alias("known"))
-        known = known.select(*_CASE, (F.size("known") - 1).alias("length"), F.explode("known").alias("term"))
-        known = materialize(known, "cases")
-
-        met = salted_join(known, self.counts, ["term"], spread_by=_CASE, rows_per_salt=_CASES_PER_SALT)
-        evidence = F.sum(F.log1p(F.col("n") / F.col("smoothing"))).alias("evidence")
-        weighed = materialize(met.groupBy(*_CASE, "length", "label").agg(evidence), "evidence")
-
-        per_term = F.zeroifnull(F.log(F.col("occurrences") / F.col("smoothing") + self._vocabulary().count()))
-        labelled = salted_join(weighed, self._labels(), ["label"], spread_by=_CASE)
-        return labelled.withColumn("score", F.col("evidence") - F.col("length") * per_term)
-
-    def _predict_by_join(self, rows: DataFrame) -> DataFrame:
-        scores = self._scores(rows.select(*_CASE).distinct())
-        lead = F.col("score") - F.col("best")
-        winner = F.min(F.when(lead >= -TIE_TOLERANCE, F.struct("label", F.exp(lead).alias("odds"))))
-        answers = (
-            scores.join(scores.groupBy(*_CASE).agg(F.max("score").alias("best")), _CASE)
-            .groupBy(*_CASE)
-            .agg(winner["label"].alias("predicted"), (winner["odds"] / F.sum(F.exp(lead))).alias("probability"))
+    def _counts_by_block(self, rows: DataFrame, blocks: int) -> DataFrame:
+        """For each ``_chunk`` of rows and ``_block`` of labels: those labels, and their counts of the chunk's terms."""
+        asked = materialize(_each_term(rows).select("_chunk", "term").distinct(), "asked")
+        examples = self._labels().selectExpr("label", f"'{EVERY_EXAMPLE}' AS term", "examples AS n", "occurrences")
+        counts = examples.unionByName(self.counts.where(F.col("term") != EVERY_EXAMPLE), allowMissingColumns=True)
+        counts = counts.withColumn("_block", F.pmod(F.hash("label"), blocks))
+        # A common term has a count for nearly every label, so few chunks are enough to fill a task.
+        met = materialize(salted_join(asked, counts, ["term"], spread_by=["_chunk"], rows_per_salt=100), "met")
+        known = met.where(F.col("term") != EVERY_EXAMPLE).select("_chunk", "term").distinct()
+        return met.unionByName(known.withColumn("_block", _each_of(blocks)), allowMissingColumns=True)
+
+    def _predict_by_blocks(self, rows: DataFrame, smoothings: Sequence[float]) -> DataFrame:
+        """Score without any broadcast. A block returns only each row's leading labels and its total odds."""
+        rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "cases")
+        chunked = rows.withColumn("_chunk", F.pmod(F.hash("_row"), rows.count() // _ROWS_PER_CHUNK + 1))
+        labels, terms = self.counts.agg(F.count_if(F.col("term") == EVERY_EXAMPLE), F.count_distinct("term")).first()
+        blocks = max(1, labels // _LABELS_PER_BLOCK)
+        scoring = Scoring(smoothings, self.dimensions or terms - 1, by_amount=bool(self.dimensions))
+
+        cases = chunked.select("_row", "_chunk", "terms", *(["amounts"] if scoring.by_amount else []))
+        sides = cases.withColumn("_block", _each_of(blocks)), self._counts_by_block(chunked, blocks)
+        asking, answering = (side.groupBy("_chunk", "_block") for side in sides)
+        leader = f"struct<label {self.counts.schema['label'].dataType.simpleString()}, score double>"
+        schema = f"_row bigint, smoothing double, leaders array<{leader}>, log_total double"
+        scored = asking.cogroup(answering).applyInArrow(lambda one, other: score_block(one, other, scoring), schema)
+
+        gathered = scored.groupBy("_row", "smoothing").agg(
+            F.flatten(F.collect_list("leaders")).alias("leaders"),
+            F.max(F.array_max("leaders.score")).alias("best"),
+            F.collect_list("log_total").alias("totals"),
         )
-        return salted_join(rows, answers, _CASE, "left", spread_by=rows.columns).drop("terms")
+        winner = F.array_min(F.filter("leaders", lambda one: one["score"] >= F.col("best") - TIE_TOLERANCE))
+        odds = F.aggregate("totals", F.lit(0.0), lambda total, one: total + F.exp(one - F.col("winner.score")))
+        answers = gathered.withColumn("winner", winner)
+        answers = answers.select("_row", "smoothing", F.col("winner.label").alias("predicted"), (1 / odds).alias("probability"))
+        return self._without_terms(rows).join(answers, "_row").drop("_row")
 
 
 def predict_out_of_fold(examples: DataFrame, folds: int, smoothings: Sequence[float]) -> DataFrame:
-    """Predict each ``fold, label, terms`` example, once per smoothing, by a model of the other folds."""
+    """Predict each ``fold, label, terms, n`` example, once per smoothing, by a model of the other folds."""
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
-    counts = count_by(_each_term(examples), "fold", "label", "term").withColumn("tested", F.explode(other_folds))
-    counts = materialize(count_by(counts, "tested", "label", "term"), "counts")
+    counts = count_by(_each_term(examples), "fold", "label", "term", weight="n")
+    counts = counts.withColumn("tested", F.explode(other_folds))
+    counts = materialize(count_by(counts, "tested", "label", "term", weight="n"), "counts")
 
     def predictions(fold: int) -> DataFrame:
         model = TermModel(counts.where(F.col("tested") == fold).drop("tested"))

@@ -1,42 +1,43 @@
-"""MLlib's multinomial Naive Bayes over feature vectors, for labels that are any numbers."""
+"""Multinomial Naive Bayes over MLlib feature vectors, for any number of labels.
+
+It has the parameters of MLlib's estimator, but keeps them as a table of sums per label and feature in
+place of one dense matrix, and leaves the labels as they are.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from findspot.functions.literals import constant
+from findspot.functions.kernels import EVERY_EXAMPLE
+from findspot.operators.counts import count_by
+from findspot.operators.term_bayes import TermModel
+from findspot.sources.scratch import materialize
+
 
-# MLlib sends a dense matrix of labels by features to every task.
-MAX_LABELS = 10_000
+def _as_terms(rows: DataFrame) -> DataFrame:
+    """Replace ``features`` with the positions of its stored values, as ``terms``, and the values as ``amounts``."""
+    vector = F.unwrap_udt("features")
+    positions = F.coalesce(vector["indices"], F.transform(vector["values"], lambda _, position: position))
+    return rows.withColumns({"terms": positions.cast("array<string>"), "amounts": vector["values"]}).drop("features")
 
 
 @dataclass(frozen=True)
 class VectorModel:
-    """A fitted model. MLlib knows the ``labels`` only by their position in this ascending list."""
+    """A term model whose terms are the positions of a vector."""
 
-    labels: list[float]
-    fitted: NaiveBayesModel | None
+    terms: TermModel
 
     @classmethod
-    def train(cls, examples: DataFrame, smoothing: float = 1.0) -> VectorModel:
-        """Fit on ``label`` and non-negative ``features``."""
-        distinct = examples.select(F.col("label").cast("double")).distinct()
-        labels = [label for (label,) in distinct.orderBy("label").take(MAX_LABELS + 1)]
-        if len(labels) > MAX_LABELS:
-            raise ValueError(f"more than {MAX_LABELS} labels: use a TermModel, which has no such limit")
-        if not labels:
-            return cls([], None)
-        position = F.array_position(constant(labels, "array<double>"), F.col("label").cast("double")) - 1
-        learner = NaiveBayes(smoothing=smoothing, predictionCol="_position", rawPredictionCol="", probabilityCol="")
-        return cls(labels, learner.fit(examples.select(position.alias("label"), "features")))
+    def train(cls, examples: DataFrame, dimensions: int, smoothing: float = 1.0) -> VectorModel:
+        """Fit on ``label`` and non-negative ``features`` of length ``dimensions``, in one aggregation."""
+        listed = F.arrays_zip(F.array_append("terms", EVERY_EXAMPLE), F.array_append("amounts", 1.0))
+        amounts = _as_terms(examples).select("label", F.inline(listed).alias("term", "amount"))
+        counts = materialize(count_by(amounts, "label", "term", weight="amount"), "counts")
+        return cls(TermModel(counts, smoothing, dimensions=dimensions))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the ``predicted`` label for ``features``: the lowest of a tie, null without training."""
-        if self.fitted is None:
-            return rows.withColumn("predicted", F.lit(None).cast("double"))
-        label = constant(self.labels, "array<double>")[F.col("_position").cast("int")]
-        return self.fitted.transform(rows).withColumn("predicted", label).drop("_position")
+        """Replace ``features`` with the ``predicted`` label: the lowest of a tie, null without training."""
+        return self.terms.predict(_as_terms(rows)).drop("probability")

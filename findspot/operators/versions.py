@@ -11,11 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from findspot.operators.columns import union_all
-from findspot.operators.counts import count_by
-from findspot.operators.joins import fits_broadcast
-from findspot.schemas import ENTRY, RECORD_FIELDS, conform
-from findspot.sources.scratch import materialize
+from findspot.schemas import RECORD_FIELDS
 
 # Later is newer, a null time is the oldest, and the key breaks ties.
 ENTRY_ORDER = ("reported_at", "entry_id")
@@ -28,39 +24,23 @@ def newest_per_id(rows: DataFrame, order: Sequence[str], **totals: Column) -> Da
     values = [*order, *(name for name in kept if name not in (*order, "id"))]
     newest = F.max(F.struct(*values)).alias("newest")
     grouped = rows.groupBy("id").agg(newest, *(total.alias(name) for name, total in totals.items()))
-    return grouped.select("id", "newest.*", *totals).select(*kept, *totals)
-
-
-def _set_aside_unique(*tables: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
-    """Split each table into some rows whose id occurs only once in all the tables, and the rest.
-
-    The first part needs no decision and can skip the shuffle, for the price of counting one column. It
-    is empty if the repeated ids are too many to broadcast, as splitting would then be a shuffle itself.
-    """
-    ids = count_by(union_all(rows.select("id") for rows in tables), "id")
-    repeated = materialize(ids.where("n > 1").select("id"), "repeated-ids")
-    if not fits_broadcast(repeated):
-        return [(rows.where(F.lit(False)), rows) for rows in tables]
-    repeated = F.broadcast(repeated)
-    return [(rows.join(repeated, "id", "anti"), rows.join(repeated, "id", "semi")) for rows in tables]
+    return grouped.select(*(name if name == "id" else f"newest.{name}" for name in kept), *totals)
 
 
 def newest_entries(entries: DataFrame) -> DataFrame:
     """The newest entry of each id."""
-    [(unique, others)] = _set_aside_unique(entries)
-    return newest_per_id(others, ENTRY_ORDER).unionByName(unique).select(*entries.columns)
+    return newest_per_id(entries, ENTRY_ORDER)
 
 
 def compact_entries(entries: DataFrame) -> DataFrame:
-    """The newest entry of each id, with the number of its ``copies`` and of distinct ``versions``."""
-    [(unique, others)] = _set_aside_unique(entries)
+    """The newest entry of each id, with all its columns, the number of its ``copies`` and of distinct ``versions``."""
     # Grouping turns -0.0 into 0.0, so the doubles are taken from the entry itself.
     doubles = ("mass", "lat", "lon")
-    last = F.max(F.struct(*ENTRY_ORDER, *doubles)).alias("last")
-    versions = others.groupBy(*RECORD_FIELDS).agg(last, F.count("*").alias("copies"))
-    versions = versions.drop(*doubles).select("*", "last.*").select(*ENTRY.names, "copies")
-    newest = newest_per_id(versions, ENTRY_ORDER, copies=F.sum("copies"), versions=F.count("*"))
-    return newest.unionByName(unique.selectExpr(*ENTRY.names, "1 AS copies", "1 AS versions"))
+    others = [name for name in entries.columns if name not in (*RECORD_FIELDS, *ENTRY_ORDER)]
+    last = F.max(F.struct(*ENTRY_ORDER, *doubles, *others)).alias("last")
+    versions = entries.groupBy(*RECORD_FIELDS).agg(last, F.count("*").alias("copies"))
+    versions = versions.drop(*doubles).select("*", "last.*").select(*entries.columns, "copies")
+    return newest_per_id(versions, ENTRY_ORDER, copies=F.sum("copies"), versions=F.count("*"))
 
 
 def next_entry_id(entries: DataFrame) -> int | None:
@@ -68,37 +48,7 @@ def next_entry_id(entries: DataFrame) -> int | None:
     return entries.agg(F.max("entry_id") + 1).first()[0]
 
 
-def _new_entry_ids(first: int) -> Column:
-    return F.monotonically_increasing_id() + first
-
-
 def as_entries(records: DataFrame, first_entry_id: int) -> DataFrame:
     """Add what delivered records lack to be entries: unique, not consecutive, new keys and a report time."""
-    return records.withColumns({"entry_id": _new_entry_ids(first_entry_id), "reported_at": F.col("sent_at")})
-
-
-def _merge_contested(entries: DataFrame, records: DataFrame) -> DataFrame:
-    """Both sides are shuffled once, as the join reuses the partitioning of the aggregations."""
-    values = F.struct(*RECORD_FIELDS, "reported_at")
-    old = newest_per_id(entries, ENTRY_ORDER).select("id", "entry_id", values.alias("old"))
-    new = newest_per_id(records, DELIVERY_ORDER).select("id", values.alias("new"))
-    action = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "kept").otherwise("replaced")
-    merged = old.join(new, "id", "full").withColumn("current", F.coalesce("new", "old"))
-    return merged.select("entry_id", "current.*", action.alias("action"))
-
-
-def upsert_records(entries: DataFrame, records: DataFrame, first_entry_id: int) -> DataFrame:
-    """Merge delivered records into entries, leaving one entry per id.
-
-    The newest delivery of an id replaces all ten fields of its newest entry, which keeps its key.
-    ``action`` is ``inserted``, ``replaced`` or ``kept``. Unless there are very many corrections, only
-    the rows that compete for an id are shuffled.
-    """
-    records = records.select(*RECORD_FIELDS, *DELIVERY_ORDER, F.col("sent_at").alias("reported_at"))
-    (kept, old), (inserted, new) = _set_aside_unique(entries, records)
-    parts = [
-        _merge_contested(old, new),
-        conform(kept, ENTRY).withColumn("action", F.lit("kept")),
-        conform(inserted, ENTRY).withColumn("action", F.lit("inserted")),
-    ]
-    return union_all(parts).withColumn("entry_id", F.coalesce("entry_id", _new_entry_ids(first_entry_id)))
+    entry_id = F.monotonically_increasing_id() + first_entry_id
+    return records.withColumns({"entry_id": entry_id, "reported_at": F.col("sent_at")})

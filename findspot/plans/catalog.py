@@ -41,6 +41,32 @@ def sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
 SQL_VIEW_SQL = f"SELECT entry_id, {sql.FIELDS} FROM specimens"
 
 
+_CLASS_SUMMARY = """
+    WITH classes AS (
+        SELECT recclass, count(*) AS n, count_if(fall = 'Fell') AS fell, min(year) AS first_year, max(year) AS last_year
+        FROM entries GROUP BY recclass
+    )
+    SELECT class_id, count(*) AS types, coalesce(sum(n), 0) AS n, coalesce(sum(fell), 0) AS fell,
+           min(first_year) AS first_year, max(last_year) AS last_year
+    FROM (SELECT DISTINCT type, class_id FROM dictionary) LEFT JOIN classes ON recclass = type
+    GROUP BY class_id
+"""
+
+
+def run_catalog_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask by SQL over catalogue and dictionary for each class id's types, entries, observed falls and years."""
+    catalog, dictionary = table_path(data_dir, "specimens"), table_path(data_dir, "class_lines")
+    return searches.query_catalog(spark, catalog, _CLASS_SUMMARY, dictionary)
+
+
+RUN_CATALOG_SQL_SQL = f"""
+    SELECT class_id, count(DISTINCT d.recclass) AS types, count(entry_id) AS n, count(*) FILTER (fall = 'Fell') AS fell,
+           min(year) AS first_year, max(year) AS last_year
+    FROM (SELECT DISTINCT recclass, class_id FROM {sql.DICTIONARY}) AS d LEFT JOIN specimens USING (recclass)
+    GROUP BY class_id
+"""
+
+
 def scan_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the years 1800 to 2000, filtered in the scan."""
     return search(read_table(spark, data_dir, "specimens"), years=(1800, 2000)).select("entry_id", *RECORD_FIELDS)

@@ -45,7 +45,7 @@ def _class_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_labeled_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable ``label,value`` lines as labelled examples with one feature."""
-    return classifiers.load_examples(spark, table_path(data_dir, "labeled_lines"))
+    return classifiers.load_examples(spark, table_path(data_dir, "labeled_lines")).examples
 
 
 LOAD_LABELED_POINTS_SQL = f"""
@@ -99,6 +99,14 @@ def region_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.details.withColumns({**numbers, "accuracy": F.lit(report.accuracy).cast("double")})
 
 
+def region_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region model's prediction beside the true label of every labelled line."""
+    catalog, test_file = table_path(data_dir, "specimens"), table_path(data_dir, "labeled_lines")
+    predictions = classifiers.region_classifier(spark, catalog, test_file).predictions
+    predicted = F.col("predicted")
+    return predictions.withColumns({"predicted": predicted.cast("int"), "correct": F.col("label") == predicted})
+
+
 def class_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the hashed fields of 70% of the delivered lines, and predict the class id of the rest."""
     source, dictionary = table_path(data_dir, "specimen_lines"), table_path(data_dir, "class_lines")
@@ -128,7 +136,7 @@ NB_CLASSIFY_UNCLASSIFIED_SQL = f"""
 
 def classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many entries of a 30% holdout the class model gets right."""
-    return evaluation.accuracy(_class_holdout(spark, data_dir))
+    return evaluation.accuracy(_class_holdout(spark, data_dir), weight="n")
 
 
 _ACCURACY = "count(*) AS total, count(*) FILTER (label = predicted) AS correct, correct / nullif(total, 0) AS accuracy"
@@ -138,7 +146,7 @@ CLASSIFIER_ACCURACY_SQL = f"SELECT {_ACCURACY} FROM {_CLASS_HOLDOUT}"
 def nb_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which classes the class model confuses on a 30% holdout."""
     predictions = _class_holdout(spark, data_dir).where(F.col("predicted").isNotNull())
-    return evaluation.confusion_matrix(predictions).withColumnRenamed("label", "recclass")
+    return evaluation.confusion_matrix(predictions, weight="n").withColumnRenamed("label", "recclass")
 
 
 NB_CONFUSION_MATRIX_SQL = f"""
@@ -167,7 +175,7 @@ def nb_region_from_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = read_table(spark, data_dir, "specimens").where(has_point())
     examples = placed.select("id", region, features.terms(["recclass", "fall", "year"]))
     regions = small_frame(spark, [(number,) for number in WORLD_REGIONS], "label int")
-    scores = evaluation.precision_and_recall(evaluation.predict_holdout(examples, train_tenths=6), regions)
+    scores = evaluation.precision_and_recall(evaluation.predict_holdout(examples, train_tenths=6), regions, weight="n")
     return scores.withColumnRenamed("label", "region")
 
 

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from findspot.jobs.imports import import_documents
-from findspot.operators.documents import document_points, field_census
+from findspot.jobs.documents import count_document_fields, import_documents, locate_documents
 from findspot.plans import sql_parts as sql
 from findspot.sources.scratch import scratch_path
-from findspot.sources.tables import read_table, table_path
+from findspot.sources.tables import table_path
 
 _DOCUMENTS = """(
     SELECT DISTINCT doc_key, source_index,
@@ -23,7 +22,7 @@ def _string(name: str) -> str:
 
 def conform_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cast the documents to the declared column types, store them and read them back."""
-    return import_documents(spark, table_path(data_dir, "specimen_docs"), scratch_path(spark, "documents"))
+    return import_documents(spark, table_path(data_dir, "specimen_docs"), scratch_path(spark, "documents")).documents
 
 
 CONFORM_DOCUMENTS_SQL = f"""
@@ -45,7 +44,7 @@ CONFORM_DOCUMENTS_SQL = f"""
 
 def document_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the documents of each source index have, with which JSON kinds and how often."""
-    return field_census(read_table(spark, data_dir, "specimen_docs"))
+    return count_document_fields(spark, table_path(data_dir, "specimen_docs"))
 
 
 DOCUMENT_FIELD_CENSUS_SQL = f"""
@@ -61,7 +60,7 @@ DOCUMENT_FIELD_CENSUS_SQL = f"""
 
 def normalize_document_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coordinates of each document, whether its point is text, an object or a nested object."""
-    return document_points(read_table(spark, data_dir, "specimen_docs"))
+    return locate_documents(spark, table_path(data_dir, "specimen_docs"))
 
 
 NORMALIZE_DOCUMENT_POINTS_SQL = f"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findspot.jobs import imports, reports
+from findspot.jobs.maintenance import maintain_store
 from findspot.operators.lines import name_fields, parse_records, split_fields
 from findspot.operators.versions import newest_entries, next_entry_id
 from findspot.plans import sql_parts as sql
@@ -15,6 +16,8 @@ from findspot.sources.store import Store
 from findspot.sources.tables import ENTRIES, read_catalog, read_table, table_path
 from findspot.sources.text import write_lines
 
+_APPENDS = 8
+
 
 def import_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the delivered lines from text files, quarantining bad ones, and read the records back."""
@@ -43,7 +46,8 @@ IMPORT_AND_REPORT_SQL = f"""
 
 def import_strict_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import only the files without a bad line, and give each file's verdict."""
-    return imports.import_strict_files(spark, table_path(data_dir, "specimen_lines"), scratch_path(spark, "catalog"))
+    source, target = table_path(data_dir, "specimen_lines"), scratch_path(spark, "catalog")
+    return imports.import_strict_files(spark, source, target).drop("first_bad_line_number")
 
 
 IMPORT_STRICT_FILES_SQL = f"""
@@ -56,7 +60,8 @@ IMPORT_STRICT_FILES_SQL = f"""
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the delivered lines that cannot be loaded, each with its reason."""
-    return imports.quarantine_bad_lines(spark, table_path(data_dir, "specimen_lines"), scratch_path(spark, "catalog"))
+    source, target = table_path(data_dir, "specimen_lines"), scratch_path(spark, "catalog")
+    return imports.quarantine_bad_lines(spark, source, target).drop("line_number")
 
 
 QUARANTINE_BAD_LINES_SQL = f"SELECT line_id, source_file, reason, line FROM {sql.PARSED_LINES} WHERE reason IS NOT NULL"
@@ -98,7 +103,7 @@ UPSERT_DELIVERIES_SQL = f"""
 def compact_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the catalogue with the newest entry of each specimen, and tell how many it stands for."""
     compacted = imports.compact_catalog(spark, table_path(data_dir, "specimens"), scratch_path(spark, "catalog"))
-    return compacted.drop("reported_at")
+    return compacted.drop("reported_at", "source_file")
 
 
 COMPACT_REPEATED_IDS_SQL = f"""
@@ -139,6 +144,16 @@ def sink_table(spark: SparkSession, data_dir: str) -> DataFrame:
 SINK_TABLE_SQL = f"SELECT entry_id, {sql.FIELDS} FROM specimens"
 
 
+def maintain_catalog_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the catalogue by eight appends, merge and expire its small files, and read it back with the file counts."""
+    store, entries = Store(spark, scratch_path(spark, "catalog")), read_table(spark, data_dir, "specimens")
+    for number in range(_APPENDS):
+        store.write(ENTRIES, entries.where(F.pmod(F.xxhash64("entry_id"), _APPENDS) == number), "append")
+    report = maintain_store(spark, store.path, retention_hours=0)
+    counts = {name: F.lit(getattr(report, name)).cast("bigint") for name in ("files_before", "files_after", "files_left")}
+    return read_catalog(spark, store.path).withColumns(counts)
+
+
 def ingest_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of an import: whatever can be typed of each delivered line, and why it would be rejected."""
     return parse_records(read_table(spark, data_dir, "specimen_lines")).select("line_id", *RECORD_FIELDS, "reason")

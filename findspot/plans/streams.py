@@ -47,7 +47,7 @@ STREAM_IMPORT_SQL = f"SELECT line_id, {sql.FIELDS} FROM {sql.GOOD_LINES}"
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each specimen's newest record from deliveries that arrive out of order."""
     store = _backfilled(deliveries.upsert_lines, read_table(spark, data_dir, "specimen_lines"))
-    return deliveries.read_latest(spark, store.path).select("line_id", *RECORD_FIELDS, "lines_seen")
+    return store.read(deliveries.LATEST, deliveries.LATEST_SCHEMA).select("line_id", *RECORD_FIELDS, "lines_seen")
 
 
 STREAM_UPSERT_SQL = f"""

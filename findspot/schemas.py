@@ -37,8 +37,9 @@ KEYED_RECORD = _schema(entry_id=_LONG, **_RECORD_TYPES)
 
 LINE = _schema(line_id=_LONG, line=_TEXT)
 DELIVERY_LINE = _schema(line_id=_LONG, source_file=_TEXT, sent_at=_TIME, line=_TEXT)
+NUMBERED_LINE = _schema(line_id=_LONG, source_file=_TEXT, sent_at=_TIME, line=_TEXT, line_number=_LONG)
 DELIVERED_RECORD = _schema(line_id=_LONG, source_file=_TEXT, sent_at=_TIME, **_RECORD_TYPES)
-REJECTED_LINE = _schema(line_id=_LONG, source_file=_TEXT, reason=_TEXT, line=_TEXT)
+REJECTED_LINE = _schema(line_id=_LONG, source_file=_TEXT, reason=_TEXT, line=_TEXT, line_number=_LONG)
 
 DOCUMENT = _schema(doc_key=_TEXT, source_index=_TEXT, body=_TEXT)
 REJECTED_DOCUMENT = _schema(doc_key=_TEXT, unreadable_body=_TEXT)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -15,15 +15,25 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def glob_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The paths that match a glob pattern, last name first. Only those taken are fetched from the JVM."""
+def _matches(spark: SparkSession, pattern: str):
     system, location = _resolve(spark, pattern)
-    return (status.getPath().toString() for status in reversed(system.globStatus(location) or []))
+    return system.globStatus(location) or []
+
+
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
-    return sorted(glob_backwards(spark, pattern))
+    return sorted(status.getPath().toString() for status in _matches(spark, pattern))
+
+
+def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The size in bytes of each file that matches a glob pattern within a folder."""
+    matches = _matches(spark, f"{as_pattern(folder)}/{pattern}")
+    return {status.getPath().toString(): status.getLen() for status in matches}
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -38,12 +48,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The total size of the files under ``path``."""
-    system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     system, location = _resolve(spark, path)
@@ -55,7 +59,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system, origin = _resolve(spark, source)
     _, destination = _resolve(spark, target)
     if system.exists(destination) or not system.rename(origin, destination):
-        raise OSError(f"cannot move {source} to {target}")
+        raise (FileExistsError if system.exists(destination) else OSError)(f"cannot move {source} to {target}")
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
@@ -85,6 +89,7 @@ class NewFolder:
 
     def __init__(self, spark: SparkSession, prefix: str):
         self.path = f"{prefix}-{uuid.uuid4().hex[:12]}"
+        self._spark = spark
         self._system, self._location = _resolve(spark, self.path)
         self._system.mkdirs(self._location)
 
@@ -92,6 +97,12 @@ class NewFolder:
         """Delete the folder now."""
         self._system.delete(self._location, True)
 
+    def discard_file(self, name: str) -> None:
+        """Delete one file that was written into the folder."""
+        if ".." in name.split("/"):
+            raise ValueError(f"{name} lies outside {self.path}")
+        self._system.delete(_resolve(self._spark, f"{self.path}/{name}")[1], False)
+
     def discard_at_exit(self) -> None:
         """Delete the folder when the application ends."""
         self._system.deleteOnExit(self._location)

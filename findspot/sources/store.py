@@ -1,25 +1,29 @@
 """A folder of Parquet tables that change together or not at all.
 
 A job often has several outputs that must agree: the rows it loaded, the lines it rejected and the
-files it has finished. It writes them all into one new folder and then marks that folder finished::
-
-    catalog/commit-00000001-import-5f0c.../table=entries.overwrite/part-*.parquet
-                                           table=quarantine.overwrite/part-*.parquet
-                                           _COMMITTED
-    catalog/commit-00000002-import-9b1e.../table=entries.append/part-*.parquet
-
-A table is its newest ``overwrite`` and every later ``append`` in finished folders. Stored files are
-never changed, so a job can replace the table it is reading, and a stop at any moment leaves the old
-state. A store takes one writer at a time.
+files it has finished. It writes them all into one new folder, and then publishes the next version, a
+small file that lists the paths of every table::
+
+    catalog/commit-00000001-import-5f0c.../table=entries/part-*.parquet
+                                           table=quarantine/part-*.parquet
+    catalog/commit-00000002-import-9b1e.../table=entries/part-*.parquet
+    catalog/_versions/00000001.json
+                      00000002.json
+
+Only the newest version is ever read. Stored files are never changed, so a job can replace the table it
+is reading, and a stop at any moment leaves the old state. Of two writers that overlap, the second to
+finish finds its version number taken and fails.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+import time
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from posixpath import basename, dirname
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +34,14 @@ from findspot.sources import files
 from findspot.sources.local import small_frame
 
 WRITE_MODES = ("append", "overwrite")
-_MARKER = "_COMMITTED"
+
+# Per store: the version that this application saw last, and the commit folders that it has made itself.
+_last_seen: dict[str, int] = {}
+_own_folders: dict[str, list[files.NewFolder]] = {}
+
+
+class OverlappingWriters(RuntimeError):
+    """Another writer changed a store while a commit was open. Nothing of that commit was stored."""
 
 
 def _checked_name(name: str) -> str:
@@ -39,48 +50,33 @@ def _checked_name(name: str) -> str:
     return name
 
 
-@dataclass(frozen=True)
-class Commit:
-    """An unfinished change to a store."""
+def commit_number(part: str) -> int:
+    """The version that a path within a store was written for."""
+    return int(part.split("-")[1])
 
-    spark: SparkSession
-    folder: str
-    schemas: dict[str, StructType] = field(default_factory=dict)
 
-    def _declare(self, table: str, schema: StructType, mode: str) -> str:
-        if mode not in WRITE_MODES:
-            raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
-        self.schemas[_checked_name(table)] = schema.toNullable()
-        return f"{self.folder}/table={table}.{mode}"
+@dataclass(frozen=True)
+class Table:
+    """A table's schema as JSON, its ``parts`` as folders or files within the store, and a column known to be unique."""
 
-    def write(self, table: str, rows: DataFrame, mode: str = "overwrite") -> DataFrame:
-        """Add ``rows`` to a table or replace its contents, and return them as read back."""
-        path = self._declare(table, rows.schema, mode)
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+    schema: dict
+    parts: list[str]
+    key: str | None = None
 
-    def clear(self, table: str, schema: StructType) -> None:
-        """Make a table empty."""
-        files.make_folder(self.spark, self._declare(table, schema, "overwrite"))
 
-    def write_apart(
-        self, rows: DataFrame, destination: Column, tables: Mapping[str, StructType], mode: str
-    ) -> list[DataFrame]:
-        """Fill several tables in one pass over ``rows``, and return each as read back.
+@dataclass(frozen=True)
+class Version:
+    """A store's state after a commit. ``notes`` are small values that jobs hand on, such as the last batch."""
 
-        ``destination`` names the table of each row, which is conformed to that table's schema. In the
-        files, the columns of the other tables are present but null.
-        """
-        paths = {table: self._declare(table, schema, mode) for table, schema in tables.items()}
-        columns = {column.name: column for schema in tables.values() for column in schema}
-        owners = {name: [table for table, schema in tables.items() if name in schema.names] for name in columns}
-        routed = conform(rows.withColumn("table", destination), StructType([*columns.values()]).add("table", "string"))
-        values = [F.when(F.col("table").isin(owners[name]), F.col(name)).alias(name) for name in columns]
-        routed = routed.select(*values, F.concat("table", F.lit(f".{mode}")).alias("table"))
-        routed.write.partitionBy("table").parquet(self.folder, mode="append")
-        for path in paths.values():
-            files.make_folder(self.spark, path)
-        return [self.spark.read.schema(tables[table]).parquet(path) for table, path in paths.items()]
+    number: int = 0
+    folder: str = ""
+    finished_at: float = 0.0
+    tables: dict[str, Table] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    def parts(self, table: str) -> list[str]:
+        """The parts of a table; none if it was never written."""
+        return self.tables[table].parts if table in self.tables else []
 
 
 @dataclass(frozen=True)
@@ -90,57 +86,156 @@ class Store:
     spark: SparkSession
     path: str
 
-    def commits(self, label: str = "*") -> list[str]:
-        """The folders of the finished commits, oldest first; optionally only those with a label."""
-        markers = files.glob(self.spark, f"{self.path}/commit-*-{label}-*/{_MARKER}")
-        return [dirname(marker) for marker in markers]
-
-    def folders(self, table: str) -> list[str]:
-        """The plain Parquet folders that make up a table now; none if it was never written."""
-        current = []
-        for folder in files.glob_backwards(self.spark, f"{self.path}/commit-*/table={_checked_name(table)}.*"):
-            if files.exists(self.spark, f"{dirname(folder)}/{_MARKER}"):
-                current.append(folder)
-                if folder.endswith(".overwrite"):
-                    break
-        return current[::-1]
-
-    def superseded_folders(self, table: str) -> list[str]:
-        """The earlier versions of a table. Their owner may delete them once no reader is using them."""
-        current = self.folders(table)
-        written = files.glob(self.spark, f"{self.path}/commit-*/table={table}.*")
-        return [folder for folder in written if current and folder < current[0]]
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:08d}.json"
+
+    def _newest_number(self) -> int:
+        """Numbers have no gaps, so the newest is found without a listing, by doubling steps from the last one seen."""
+
+        def is_there(number: int) -> bool:
+            return number == 0 or files.exists(self.spark, self._version_file(number))
+
+        newest = seen if is_there(seen := _last_seen.get(self.path, 0)) else 0
+        step = 1
+        while is_there(newest + step):
+            newest, step = newest + step, 2 * step
+        while step := step // 2:
+            if is_there(newest + step):
+                newest += step
+        _last_seen[self.path] = newest
+        return newest
+
+    def version(self, number: int | None = None) -> Version:
+        """A finished version, by default the newest. Version 0 is the empty store."""
+        number = self._newest_number() if number is None else number
+        if number == 0:
+            return Version()
+        saved = files.read_json(self.spark, self._version_file(number))
+        return Version(**saved | {"tables": {name: Table(**table) for name, table in saved["tables"].items()}})
+
+    def paths(self, table: str) -> list[str]:
+        """The plain Parquet folders and files that make up a table now, for other tools to read."""
+        return [f"{self.path}/{part}" for part in self.version().parts(table)]
+
+    def data_files(self, parts: Iterable[str]) -> dict[str, int]:
+        """The Parquet files of some parts, as parts themselves, with their sizes."""
+        patterns = (part if part.endswith(".parquet") else f"{part}/part-*.parquet" for part in parts)
+        listed = (item for pattern in patterns for item in files.sizes(self.spark, self.path, pattern).items())
+        return {"/".join(path.split("/")[-3:]): size for path, size in listed}
+
+    def read_parts(self, parts: Collection[str], schema: StructType | str | None = None) -> DataFrame:
+        """Read some parts. Without a schema there must be one at least, and every column of any of them is read."""
+        if not parts:
+            return small_frame(self.spark, [], schema)
+        reader = self.spark.read.options(recursiveFileLookup=True, mergeSchema=True)
+        reader = reader if schema is None else reader.schema(schema)
+        return reader.parquet(*(files.as_pattern(f"{self.path}/{part}") for part in parts))
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a table, by default with the schema of its last write.
 
         Given a schema, a table that was never written reads as empty.
         """
-        folders = self.folders(table)
-        if not folders:
-            if schema is None:
-                raise FileNotFoundError(f"{self.path} holds no table {table!r}")
-            return small_frame(self.spark, [], schema)
+        version = self.version()
         if schema is None:
-            schema = StructType.fromJson(files.read_json(self.spark, f"{dirname(folders[-1])}/{_MARKER}")[table])
-        return self.spark.read.schema(schema).parquet(*folders)
+            if table not in version.tables:
+                raise FileNotFoundError(f"{self.path} holds no table {table!r}")
+            schema = StructType.fromJson(version.tables[table].schema)
+        return self.read_parts(version.parts(table), schema)
+
+    def own_folders(self) -> list[files.NewFolder]:
+        """The commit folders that this application has made. The library deletes from no others."""
+        return _own_folders.setdefault(files.qualified(self.spark, self.path), [])
 
     @contextmanager
     def commit(self, label: str = "write") -> Iterator[Commit]:
-        """Open a change that readers see once the block has ended without an error."""
-        last = next(files.glob_backwards(self.spark, f"{self.path}/commit-*"), None)
-        number = int(basename(last).split("-")[1]) + 1 if last else 1
-        folder = files.NewFolder(self.spark, f"{self.path}/commit-{number:08d}-{_checked_name(label)}")
-        commit = Commit(self.spark, folder.path)
+        """Open a change that readers see once the block has ended without an error.
+
+        Raises :class:`OverlappingWriters` at the end if another commit has finished in the meantime.
+        """
+        base = self.version()
+        folder = files.NewFolder(self.spark, f"{self.path}/commit-{base.number + 1:08d}-{_checked_name(label)}")
+        self.own_folders().append(folder)
+        commit = Commit(self, base, basename(folder.path), dict(base.tables), dict(base.notes))
         try:
             yield commit
         except Exception:
             folder.discard()
             raise
-        schemas = {table: schema.jsonValue() for table, schema in commit.schemas.items()}
-        files.write_json(self.spark, f"{folder.path}/{_MARKER}", schemas)
+        if (commit.tables, commit.notes) == (base.tables, base.notes):
+            folder.discard()
+            return
+        version = Version(base.number + 1, commit.folder, time.time(), commit.tables, commit.notes)
+        try:
+            files.write_json(self.spark, self._version_file(version.number), asdict(version))
+        except FileExistsError as error:
+            folder.discard()
+            raise OverlappingWriters(f"{self.path} was changed by another writer; run the job again") from error
 
     def write(self, table: str, rows: DataFrame, mode: str = "overwrite") -> DataFrame:
         """Change one table, and return the written rows as read back."""
         with self.commit() as commit:
             return commit.write(table, rows, mode)
+
+
+@dataclass(frozen=True)
+class Commit:
+    """An unfinished change to version ``base`` of a store. It may write each table once, and edit ``notes``."""
+
+    store: Store
+    base: Version
+    folder: str
+    tables: dict[str, Table]
+    notes: dict[str, Any]
+
+    def _part(self, table: str) -> str:
+        return f"{self.folder}/table={_checked_name(table)}"
+
+    def _kept_parts(self, table: str, mode: str) -> list[str]:
+        if mode not in WRITE_MODES:
+            raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
+        return self.base.parts(table) if mode == "append" else []
+
+    def _declare(self, table: str, schema: StructType, kept: list[str], key: str | None = None) -> str:
+        self.tables[table] = Table(schema.toNullable().jsonValue(), [*kept, self._part(table)], key)
+        return f"{self.store.path}/{self._part(table)}"
+
+    def write(self, table: str, rows: DataFrame, mode: str = "overwrite") -> DataFrame:
+        """Add ``rows`` to a table or replace its contents, and return them as read back."""
+        rows.write.parquet(self._declare(table, rows.schema, self._kept_parts(table, mode)))
+        return self.store.read_parts([self._part(table)], rows.schema)
+
+    def clear(self, table: str, schema: StructType) -> None:
+        """Make a table empty."""
+        self.tables[_checked_name(table)] = Table(schema.jsonValue(), [])
+
+    def replace_files(
+        self, table: str, old: Collection[str], rows: DataFrame, schema: StructType, key: str | None, file_rows: int = 0
+    ) -> list[DataFrame]:
+        """Write ``rows`` in place of some of a table's data files. Returns them as read back, and the other rows.
+
+        ``schema`` and ``key`` describe the table afterwards. No new file gets more than ``file_rows``, if given.
+        """
+        opened, gone = {dirname(file) for file in old}, set(old)
+        listed = (self.store.data_files([part]) if part in opened else [part] for part in self.base.parts(table))
+        kept = [part for parts in listed for part in parts if part not in gone]
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(self._declare(table, schema, kept, key))
+        return [self.store.read_parts([self._part(table)], rows.schema), self.store.read_parts(kept, schema)]
+
+    def write_apart(
+        self, rows: DataFrame, destination: Column, tables: Mapping[str, StructType], mode: str
+    ) -> list[DataFrame]:
+        """Fill several tables in one pass over ``rows``, and return each as read back.
+
+        ``destination`` names the table of each row, which is conformed to that table's schema. In the
+        files, the columns of the other tables are present but null.
+        """
+        paths = [self._declare(table, schema, self._kept_parts(table, mode)) for table, schema in tables.items()]
+        columns = {column.name: column for schema in tables.values() for column in schema}
+        owners = {name: [table for table, schema in tables.items() if name in schema.names] for name in columns}
+        routed = conform(rows.withColumn("table", destination), StructType([*columns.values()]).add("table", "string"))
+        values = [F.when(F.col("table").isin(owners[name]), F.col(name)).alias(name) for name in columns]
+        routed.select(*values, "table").write.partitionBy("table").parquet(f"{self.store.path}/{self.folder}", "append")
+        for path in paths:
+            files.make_folder(self.store.spark, path)
+        return [self.store.read_parts([self._part(table)], schema) for table, schema in tables.items()]

@@ -35,21 +35,19 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(DATA_FOLDER_TABLES[table]).parquet(table_path(data_dir, table))
 
 
-def _catalog_folders(spark: SparkSession, path: str) -> list[str]:
-    return Store(spark, path).folders(ENTRIES) or [path]
-
-
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+def read_catalog(spark: SparkSession, path: str, schema: StructType = schemas.ENTRY) -> DataFrame:
     """Read catalogue entries from a store written by the import jobs, or from plain Parquet.
 
     Filters and column choices applied to the result reach the Parquet scan.
     """
-    return spark.read.schema(schemas.ENTRY).parquet(*_catalog_folders(spark, path))
+    store = Store(spark, path)
+    parts = store.version().parts(ENTRIES)
+    return store.read_parts(parts, schema) if parts else spark.read.schema(schema).parquet(path)
 
 
 def stored_schema(spark: SparkSession, path: str) -> StructType:
     """The schema that a catalogue's files really have."""
-    return spark.read.parquet(*_catalog_folders(spark, path)).schema
+    return spark.read.parquet(*Store(spark, path).paths(ENTRIES) or [path]).schema
 
 
 def name_tables(**tables: DataFrame) -> None:

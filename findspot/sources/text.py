@@ -6,49 +6,80 @@ that already has the columns of :func:`read_lines`; those it lacks are null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+from itertools import takewhile
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from findspot.schemas import DELIVERY_LINE
+from findspot.schemas import NUMBERED_LINE
+from findspot.sources import files
+from findspot.sources.local import small_frame
 
 
 def _is_table(source: str) -> bool:
     return source.rstrip("/").endswith(".parquet")
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """What Spark's text reader gives, as ``source_file, sent_at, line``."""
+def with_origin(text: DataFrame, source: str) -> DataFrame:
+    """What Spark's text reader gives for ``source``, as ``source_file, sent_at, line`` and what numbering needs."""
+    steps = re.split("/+", files.qualified(text.sparkSession, source))
     return text.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("sent_at"),
         F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.lit(len(list(takewhile(lambda step: step == files.as_pattern(step), steps)))).alias("source_depth"),
     )
 
 
 def with_line_ids(lines: DataFrame) -> DataFrame:
-    """Number lines that come straight from text files. Lines that have a ``line_id`` keep it."""
+    """Number the lines of :func:`with_origin`. Lines that have a ``line_id`` are left as they are.
+
+    ``line_number`` counts from 1 in each file, and ``line_id`` adds that to a 63-bit hash of the file's
+    name within its source. Neither depends on splits, batches, other files or where the source lies.
+    No line is shuffled: a first pass counts the lines of each split, and the result is broadcast. It has
+    three numbers for each split, which is less than the application holds already to plan the scan.
+    """
     if "line_id" in lines.columns:
         return lines
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
-
+    split = {"split": F.xxhash64("source_file", "split_start"), "row": F.monotonically_increasing_id()}
+    placed = lines.withColumns(split)
+    splits = placed.groupBy("source_file", "source_depth", "split_start", "split")
+    splits = splits.agg(F.count("*").alias("size"), F.max("row").alias("last_row"))
+    through = F.sum("size").over(Window.partitionBy("source_file").orderBy("split_start"))
+    steps = F.split("source_file", "/+")
+    name = F.slice(steps, F.least(F.col("source_depth") + 1, F.size(steps)), F.size(steps))
+    file_id = F.pmod(F.xxhash64(name), F.lit((1 << 63) - (1 << 48))).alias("file_id")
+    shifts = splits.select("split", (through - F.col("last_row")).alias("shift"), file_id)
+    numbered = placed.join(F.broadcast(shifts), "split").withColumn("line_number", F.col("row") + F.col("shift"))
+    return numbered.withColumn("line_id", F.col("file_id") + F.col("line_number")).select(*NUMBERED_LINE.names)
+
+
+def read_lines(spark: SparkSession, source: str, line_ending: str | None = None) -> DataFrame:
+    """Read ``line_id, source_file, sent_at, line, line_number``; see :func:`with_line_ids`.
+
+    ``sent_at`` is the file's modification time. Lines end with LF, CRLF or CR unless ``line_ending``
+    says otherwise.
+    """
+    if _is_table(source):
+        return spark.read.schema(NUMBERED_LINE).parquet(source)
+    return with_line_ids(with_origin(spark.read.text(source, lineSep=line_ending), source))
 
-def read_lines(
-    spark: SparkSession, source: str, line_ending: str | None = None, only: Column | None = None
-) -> DataFrame:
-    """Read ``line_id, source_file, sent_at, line``.
 
-    ``sent_at`` is the file's modification time, and ``line_id`` is unique and rises within a file.
-    Lines end with LF, CRLF or CR unless ``line_ending`` says otherwise. ``only`` is a condition on
-    ``source_file``; text files that fail it are not opened.
-    """
-    only = F.lit(True) if only is None else only
+def read_files(spark: SparkSession, source: str, names: Sequence[str]) -> DataFrame:
+    """The lines of one or more of the files that :func:`list_files` names. No other text file is listed or opened."""
     if _is_table(source):
-        return spark.read.schema(DELIVERY_LINE).parquet(source).where(only)
-    return with_line_ids(with_origin(spark.read.text(source, lineSep=line_ending)).where(only))
+        wanted = small_frame(spark, [(name,) for name in names], "source_file string")
+        in_range = read_lines(spark, source).where(F.col("source_file").between(min(names), max(names)))
+        return in_range.join(F.broadcast(wanted), "source_file", "semi")
+    return with_line_ids(with_origin(spark.read.text([files.as_pattern(unquote(name)) for name in names]), source))
 
 
 def list_files(spark: SparkSession, source: str) -> DataFrame:
-    """Each ``source_file`` of a source, without opening any text file."""
+    """Each ``source_file`` of a source, however its path is spelt, without opening any text file."""
     if _is_table(source):
         return read_lines(spark, source).select("source_file").distinct()
     return spark.read.format("binaryFile").load(source).select(F.col("_metadata.file_path").alias("source_file"))

@@ -1,4 +1,4 @@
-"""Streams over delivered lines: ``source_file, sent_at, line`` and, unless they are text files, ``line_id``.
+"""Streams over delivered lines: text files from ``read_arriving_lines``, or tables of lines with their ids.
 
 Each function starts a query that writes to the store ``target``. No watermark is set, because a late
 file counts like any other.
@@ -8,18 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from findspot.jobs.imports import write_with_quarantine
+from findspot.jobs.merging import ROWS_PER_FILE, merge_by_id
 from findspot.operators.features import terms
 from findspot.operators.lines import bad_lines, good_records, parse_records
 from findspot.operators.term_bayes import TermModel
 from findspot.operators.versions import DELIVERY_ORDER, newest_per_id
-from findspot.schemas import DELIVERED_RECORD
-from findspot.sources import files
+from findspot.schemas import DELIVERED_RECORD, conform
 from findspot.sources.scratch import cached
 from findspot.sources.store import Commit, Store
 from findspot.sources.tables import QUARANTINE
@@ -29,10 +29,8 @@ from findspot.streaming.runner import start_stream
 RECORDS = "records"
 PREDICTIONS = "predictions"
 PREDICTIONS_SCHEMA = "line_id bigint, source_file string, id bigint, predicted string, probability double"
-_LATEST = "latest"
-_LATEST_SCHEMA = StructType(list(DELIVERED_RECORD)).add("lines_seen", "long")
-
-REWRITE_BELOW_BYTES = 256 << 20
+LATEST = "latest"
+LATEST_SCHEMA = StructType(list(DELIVERED_RECORD)).add("lines_seen", "long")
 
 
 def _start_parsing(
@@ -53,41 +51,33 @@ def import_lines(lines: DataFrame, target: str, interval: str | None = None) ->
     return _start_parsing(lines, Store(lines.sparkSession, target), write, interval)
 
 
-def _merge_by_id(records: DataFrame) -> DataFrame:
-    return newest_per_id(records, DELIVERY_ORDER, lines_seen=F.sum("lines_seen"))
-
-
-def _is_due_for_rewrite(store: Store, rewrite_below_bytes: int) -> bool:
-    base, *changes = [files.size_in_bytes(store.spark, folder) for folder in store.folders(_LATEST)] or [0]
-    return base <= max(rewrite_below_bytes, 4 * sum(changes))
-
-
 def upsert_lines(
-    lines: DataFrame, target: str, interval: str | None = None, rewrite_below_bytes: int = REWRITE_BELOW_BYTES
+    lines: DataFrame, target: str, interval: str | None = None, rows_per_file: int = ROWS_PER_FILE
 ) -> StreamingQuery:
-    """Keep the newest record of each id, whatever order the lines come in. See :func:`read_latest`.
+    """Keep the table ``latest``: each id's newest record and its ``lines_seen``, whatever order lines come in.
 
-    A small table is merged with each batch and rewritten. For a large one that would make every batch
-    cost as much as the table, so batches are stored beside it until they amount to a quarter of it.
+    After every batch the table has one row per id. A batch rewrites only the files that hold its ids.
     """
-    store = Store(lines.sparkSession, target)
+    totals = {"lines_seen": F.sum("lines_seen")}
+
+    def newest(records: DataFrame) -> DataFrame:
+        return newest_per_id(records, DELIVERY_ORDER, **totals)
 
     def write(parsed: DataFrame, commit: Commit) -> None:
         with cached(parsed):
-            records, mode = good_records(parsed).withColumn("lines_seen", F.lit(1)), "append"
-            if _is_due_for_rewrite(store, rewrite_below_bytes):
-                records, mode = records.unionByName(store.read(_LATEST, _LATEST_SCHEMA)), "overwrite"
-            commit.write(_LATEST, _merge_by_id(records), mode)
             commit.write(QUARANTINE, bad_lines(parsed), "append")
+            merge_by_id(
+                commit,
+                LATEST,
+                LATEST_SCHEMA,
+                newest(conform(good_records(parsed).withColumn("lines_seen", F.lit(1)), LATEST_SCHEMA)),
+                order=DELIVERY_ORDER,
+                totals=totals,
+                drop_repeats=newest,
+                rows_per_file=rows_per_file,
+            )
 
-    return _start_parsing(lines, store, write, interval)
-
-
-def read_latest(spark: SparkSession, target: str) -> DataFrame:
-    """The table that :func:`upsert_lines` keeps: one record per id, and the ``lines_seen`` for it."""
-    folders = Store(spark, target).folders(_LATEST)
-    stored = spark.read.schema(_LATEST_SCHEMA).parquet(*folders)
-    return _merge_by_id(stored) if len(folders) > 1 else stored
+    return _start_parsing(lines, Store(lines.sparkSession, target), write, interval)
 
 
 def classify_lines(lines: DataFrame, target: str, model: str, interval: str | None = None) -> StreamingQuery:

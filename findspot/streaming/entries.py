@@ -57,7 +57,7 @@ def count_days_by_region(entries: DataFrame, target: str, interval: str | None =
 
     def write(batch: DataFrame, commit: Commit) -> None:
         together = batch.unionByName(store.read(DAILY_COUNTS, DAILY_COUNTS_SCHEMA))
-        commit.write(DAILY_COUNTS, count_by(together, "report_day", "region"))
+        commit.write(DAILY_COUNTS, count_by(together, "report_day", "region", weight="n"))
 
     return start_stream(reports, store, write, interval)
 

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from findspot.schemas import ENTRY, RADIUS_SEARCH
 from findspot.sources.store import Store
 from findspot.streaming import centers, deliveries, entries
-from findspot.streaming.runner import read_arrivals, read_arriving_lines
+from findspot.streaming.runner import read_arrivals, read_arriving_lines, stored_batches
 
 _OVER_LINES = {
     "import": deliveries.import_lines,
@@ -52,4 +52,4 @@ def run_stream(
     else:
         raise ValueError(f"there is no stream {name!r}; choose from {', '.join([*_OVER_LINES, *_OVER_ENTRIES])}")
     query.awaitTermination()
-    return len(Store(spark, target).commits())
+    return stored_batches(Store(spark, target))

@@ -34,7 +34,7 @@ def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_pe
 
 def read_arriving_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The text files that arrive in a folder or its subfolders, as a stream of lines."""
-    return with_origin(_file_reader(spark, files_per_batch).text(folder))
+    return with_origin(_file_reader(spark, files_per_batch).text(folder), folder)
 
 
 @contextmanager
@@ -50,10 +50,15 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def stored_batches(store: Store) -> int:
+    """How many micro-batches a store has taken."""
+    return store.version().notes.get("batches", 0)
+
+
 def start_stream(
     stream: DataFrame, store: Store, write: Callable[[DataFrame, Commit], object], interval: str | None = None
 ) -> StreamingQuery:
-    """Call ``write`` for each micro-batch, within a commit that is labelled with the batch's number.
+    """Call ``write`` for each micro-batch, within a commit that notes the batch's number.
 
     After a failure Spark may deliver a batch again; if its commit had finished, nothing is written
     twice. The checkpoint lies in the store, so the two cannot get out of step, and a store takes one
@@ -62,12 +67,12 @@ def start_stream(
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        label = f"batch{number}"
-        if store.commits(label):
+        if number < stored_batches(store):
             # The stream's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_block(store.spark), store.commit(label) as commit:
+        with scratch_block(store.spark), store.commit("batch") as commit:
+            commit.notes["batches"] = number + 1
             write(batch, commit)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)

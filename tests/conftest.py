@@ -30,14 +30,20 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _given_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the data folder {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_folder("sf0.01")
 
 
 def _data_folder(folder, tables: dict[str, list[dict]]) -> str:
@@ -64,3 +70,11 @@ def nothing_fits_broadcast(spark) -> Iterator[None]:
     yield
     for key in BROADCAST_SETTINGS:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def tiny_splits(spark) -> Iterator[None]:
+    """Read even small files in many splits."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")

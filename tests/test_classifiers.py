@@ -6,13 +6,14 @@ import logging
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.sql import functions as F
 
 from findspot.jobs import classifiers, dictionaries
-from findspot.operators import features
+from findspot.operators import features, term_bayes
 from findspot.operators.term_bayes import TermModel
 from findspot.operators.vector_bayes import VectorModel
 from findspot.plans import classifiers as queries
@@ -63,10 +64,60 @@ def test_both_catalogue_splits_keep_a_specimen_together(spark, medium_dir):
 def test_vector_predictions_are_labels_and_not_positions(spark):
     rows = small_frame(spark, [(2, 9, 0, 0), (-5, 0, 9, 0), (80, 0, 0, 9)], "kind int, a int, b int, c int")
     examples = features.labeled_examples(rows, "kind", ["a", "b", "c"])
-    predictions = VectorModel.train(examples).predict(examples)
+    predictions = VectorModel.train(examples, 3).predict(examples)
     assert_rows(predictions.select("kind", "predicted"), [(2, 2.0), (-5, -5.0), (80, 80.0)])
 
 
+@pytest.mark.parametrize("by_blocks", [False, True])
+def test_the_vector_model_predicts_what_mllib_predicts(spark, request, by_blocks):
+    if by_blocks:
+        request.getfixturevalue("nothing_fits_broadcast")
+    amounts = np.random.default_rng(0).integers(0, 4, (300, 4)) * [0.5, 1, 3, 1]
+    rows = [(key, key % 7 // 2, *values[:3], values[3] * (key >= 100)) for key, values in enumerate(amounts.tolist())]
+    schema = "key int, kind int, a double, b double, c double, d double"
+    examples = features.labeled_examples(small_frame(spark, rows, schema), "kind", ["a", "b", "c", "d"])
+    mllib = NaiveBayes(smoothing=0.5).fit(examples.where("key < 100")).transform(examples)
+    ours = VectorModel.train(examples.where("key < 100"), 4, smoothing=0.5).predict(examples)
+    assert_rows(ours.select("key", "predicted"), rows_of(mllib.select("key", "prediction")))
+
+
+def test_blocks_of_labels_and_chunks_of_rows_give_the_same_predictions(spark, small_dir, tmp_path, request, monkeypatch):
+    examples = classifiers.class_examples(read_table(spark, small_dir, "specimens"))
+    expected = rows_of(TermModel.train(examples.where("id % 3 = 0"), str(tmp_path)).predict(examples))
+    request.getfixturevalue("nothing_fits_broadcast")
+    monkeypatch.setattr(term_bayes, "_LABELS_PER_BLOCK", 3)
+    monkeypatch.setattr(term_bayes, "_ROWS_PER_CHUNK", 200)
+    assert_rows(TermModel.load(spark, str(tmp_path)).predict(examples), expected)
+
+
+def test_the_class_classifier_takes_twelve_thousand_labels(spark, tmp_path):
+    lines = [record_line(recclass=f"c{key}", name=key, fall=f"f{key}", nametype=f"t{key}") for key in range(12_000)]
+    (tmp_path / "records.txt").write_text("\n".join(lines * 4))
+    (tmp_path / "classes.txt").write_text("\n".join(f"c{key},{key}" for key in range(12_000)))
+    paths = f"{tmp_path}/records.txt", f"{tmp_path}/classes.txt"
+    report = classifiers.class_classifier(spark, *paths, features=["name", "fall", "nametype"], train_share=0.98)
+    assert report.labels == 12_000 and report.test_size > 500 and report.accuracy > 0.95
+
+
+def test_the_split_of_text_lines_does_not_depend_on_how_the_file_is_cut(spark, tmp_path, request):
+    (tmp_path / "records.txt").write_text("\n".join(record_line(id=key) for key in range(80)))
+    (tmp_path / "classes.txt").write_text("K5,1")
+    paths = f"{tmp_path}/records.txt", f"{tmp_path}/classes.txt"
+    whole = rows_of(classifiers.class_classifier(spark, *paths).details)
+    request.getfixturevalue("tiny_splits")
+    assert_rows(classifiers.class_classifier(spark, *paths).details, whole)
+
+
+def test_each_test_example_gets_its_prediction_and_unusable_lines_are_counted(spark, tmp_path):
+    catalog = write_parquet(tmp_path / "c.parquet", [{"lat": 1, "lon": 1}] * 3)
+    (tmp_path / "test.txt").write_text("label,value\n1,5\n3,1e300\n1,-2\n9,0\n\n")
+    report = classifiers.region_classifier(spark, catalog, f"{tmp_path}/test.txt", train_share=1)
+    expected = [(1.0, 5.0, 1.0), (3.0, 1e300, 1.0), (1.0, -2.0, 1.0), (9.0, 0.0, 1.0)]
+    assert_rows(report.predictions.select("label", "feature", "predicted"), expected)
+    assert (report.train_size, report.labels, report.test_size, report.correct, report.accuracy) == (8, 8, 4, 2, 0.5)
+    assert classifiers.load_examples(spark, f"{tmp_path}/test.txt").unusable == 2
+
+
 def test_the_term_model_has_the_parameters_that_mllib_finds(spark, odd_dir, tmp_path):
     examples = classifiers.class_examples(read_table(spark, odd_dir, "specimens"))
     TermModel.train(examples, str(tmp_path), smoothing=0.5)
@@ -82,9 +133,9 @@ def test_the_term_model_has_the_parameters_that_mllib_finds(spark, odd_dir, tmp_
     assert_rows(TermModel.load(spark, str(tmp_path)).parameters(), expected)
 
 
-@pytest.mark.parametrize("by_join", [False, True])
-def test_ties_unseen_terms_and_missing_terms(spark, request, tmp_path, by_join):
-    if by_join:
+@pytest.mark.parametrize("by_blocks", [False, True])
+def test_ties_unseen_terms_and_missing_terms(spark, request, tmp_path, by_blocks):
+    if by_blocks:
         request.getfixturevalue("nothing_fits_broadcast")
     examples = small_frame(spark, [("😀", ["a=1"]), ("￮", ["a=2"])], "label string, terms array<string>")
     asked = [["a=1", "a=9"], ["a=1", "a=1"], ["a=9"], [None], []]

@@ -11,8 +11,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from findspot.jobs import imports, reports
+from findspot.jobs.documents import import_documents
+from findspot.jobs.maintenance import maintain_store
 from findspot.operators.lines import name_fields, parse_records
 from findspot.schemas import DOCUMENT, KEYED_RECORD, LINE, RECORD_FIELDS
+from findspot.sources import text
 from findspot.sources.store import Commit, Store
 from findspot.sources.tables import QUARANTINE, read_catalog, table_path
 from tests.support import assert_rows, frame, record_line, rows_of, write_parquet
@@ -38,16 +41,18 @@ def deliver(tmp_path):
     return write
 
 
-def fail_on_write(monkeypatch, table: str) -> None:
-    write = Commit.write
+def fail_on_write(monkeypatch, table: str, error: type[BaseException] = ConnectionError) -> None:
+    def failing(write):
+        def write_and_fail(self, name, *arguments):
+            written = write(self, name, *arguments)
+            if name == table:
+                raise error
+            return written
 
-    def failing(self, name, rows, mode="overwrite"):
-        written = write(self, name, rows, mode)
-        if name == table:
-            raise ConnectionError
-        return written
+        return write_and_fail
 
-    monkeypatch.setattr(Commit, "write", failing)
+    for method in ("write", "replace_files"):
+        monkeypatch.setattr(Commit, method, failing(getattr(Commit, method)))
 
 
 def test_lines_are_typed_and_text_is_kept_as_delivered(spark, deliver, catalog):
@@ -63,7 +68,7 @@ def test_lines_are_typed_and_text_is_kept_as_delivered(spark, deliver, catalog):
 def test_by_default_a_bad_line_fails_the_import_and_stores_nothing(spark, deliver, catalog):
     with pytest.raises(PySparkException, match="Bad year in"):
         imports.import_catalog(spark, deliver(a=[record_line(), record_line(date="1/1/1880")]), catalog)
-    assert not Store(spark, catalog).commits()
+    assert not Store(spark, catalog).version().tables
 
 
 def test_the_reason_is_the_first_failure(spark, deliver, catalog):
@@ -114,6 +119,43 @@ def test_a_strict_import_leaves_no_row_of_a_failed_file(spark, deliver, catalog)
     assert_rows(read_catalog(spark, catalog).select("id"), [(1,), (1,)])
 
 
+@pytest.mark.usefixtures("tiny_splits")
+def test_bad_lines_are_reported_with_their_number_in_their_file(spark, deliver, catalog):
+    source = deliver(a=[record_line(), "cut a"], b=[*[record_line()] * 57, "", record_line(), "cut b"], c=[record_line()])
+    verdicts = imports.import_strict_files(spark, source, catalog)
+    assert_rows(verdicts.select("line_count", "first_bad_line_number"), [(2, 2), (60, 58), (1, None)])
+    rejected = imports.quarantine_bad_lines(spark, source, catalog)
+    assert_rows(rejected.select("line", "line_number"), [("cut a", 2), ("", 58), ("cut b", 60)])
+
+
+def test_a_restart_clears_the_partial_output_of_a_killed_import(spark, deliver, catalog, monkeypatch):
+    source = deliver(a=[record_line(id=1)], b=[record_line(id=2)])
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        fail_on_write(patch, imports.FINISHED_FILES, SystemExit)
+        imports.resume_import(spark, source, catalog)
+    [partial] = (name for name in os.listdir(catalog) if "-import-" in name)
+    assert spark.read.parquet(f"{catalog}/{partial}/table=entries").count() == 2
+
+    assert_rows(imports.resume_import(spark, source, catalog).drop("source_file"), [(2, 1, 1, 0)] * 2)
+    assert partial not in os.listdir(catalog)
+
+
+def test_a_group_reads_its_own_files_without_listing_the_source(spark, deliver):
+    source = deliver(**{"a [1]*": ["one"], "a 1": ["other"]})
+    [name] = (name for (name,) in text.list_files(spark, source).collect() if name.endswith("*"))
+    assert_rows(text.read_files(spark, f"{source}/no such folder", [name]).select("line"), [("one",)])
+
+
+def test_entries_keep_their_file_through_an_upsert_a_compaction_and_maintenance(spark, deliver, catalog):
+    source = deliver(a=[record_line(id=1), record_line(id=2)], b=[record_line(id=3)])
+    imports.resume_import(spark, f"{source}/a", catalog)
+    imports.upsert_deliveries(spark, f"{source}/b", catalog)
+    imports.compact_catalog(spark, catalog, catalog)
+    imports.copy_catalog(spark, catalog, catalog)
+    maintain_store(spark, catalog, retention_hours=0)
+    assert_rows(imports.resume_import(spark, f"{source}/a", catalog).drop("source_file"), [(1, 2, 2, 0)])
+
+
 def test_a_stopped_import_resumes_and_stores_each_file_once(spark, deliver, catalog, monkeypatch):
     source = deliver(a=[record_line(id=1)] * 2, b=["cut"], c=[record_line(id=2), record_line(id=3, name="last")])
     lost = F.when(F.col("line").startswith("last"), F.raise_error("connection lost")).otherwise(F.col("line"))
@@ -155,6 +197,26 @@ def test_an_upsert_is_atomic_repeatable_and_keeps_entry_keys(spark, deliver, cat
     assert_rows(imports.upsert_deliveries(spark, source, catalog).drop("action"), rows_of(merged.drop("action")))
 
 
+def test_a_one_line_delivery_leaves_the_other_files_in_place(spark, deliver, catalog):
+    source = deliver(a=[record_line(id=key) for key in range(100)], b=[record_line(id=42, mass=1)], c=[record_line(id=100)])
+    imports.upsert_deliveries(spark, f"{source}/a", catalog, rows_per_file=10)
+    before = set(read_catalog(spark, catalog).inputFiles())
+    merged = imports.upsert_deliveries(spark, f"{source}/b", catalog)
+    assert_rows(merged.groupBy("action", "mass").count(), [("kept", 21.5, 99), ("replaced", 1.0, 1)])
+    assert len(before) >= 10 and len(before - set(read_catalog(spark, catalog).inputFiles())) == 1
+    imports.import_catalog(spark, f"{source}/c", catalog)
+    assert read_catalog(spark, catalog).select("entry_id").distinct().count() == 101
+
+
+def test_reports_take_in_later_files_once_however_the_folder_is_spelt(spark, deliver, catalog):
+    def total(source: str) -> int:
+        return reports.import_and_report(spark, source, catalog).where("section = 'total'").first().n
+
+    assert total(deliver(a=[record_line()])) == 1
+    assert total(deliver(b=[record_line()])) == 2
+    assert total(f"file://{deliver()}/../deliveries/") == 2
+
+
 def test_inserted_entries_get_different_keys(spark, deliver, catalog):
     merged = imports.upsert_deliveries(spark, deliver(a=[record_line(id=key) for key in (1, 2, 2)]), catalog)
     assert len(set(rows_of(merged.select("entry_id")))) == 2
@@ -193,8 +255,10 @@ def test_an_export_reads_back_exactly_in_full_batches(spark, odd_dir, tmp_path):
 def test_documents_may_repeat_a_field_but_must_be_strict_json(spark, catalog, tmp_path):
     bodies = ['{"id": 4, "id": 4, "pin": {"a": 1, "a": 2}}', '{"id": 1,}', '{"mass": NaN}', '{"id": 01}', "{} {}"]
     rows = [{"doc_key": body, "source_index": "old", "body": body} for body in bodies * 2]
-    stored = imports.import_documents(spark, write_parquet(tmp_path / "dump.parquet", rows, DOCUMENT), catalog)
-    assert_rows(stored.select("id", "bad_values"), [(4, 0)])
+    settings = spark.conf.getAll
+    report = import_documents(spark, write_parquet(tmp_path / "dump.parquet", rows, DOCUMENT), catalog)
+    assert_rows(report.documents.select("id", "bad_values"), [(4, 0)])
+    assert "mass:double,fall:string,year:int" in report.schema and spark.conf.getAll == settings
     assert_rows(Store(spark, catalog).read("unreadable_documents"), [(body, body) for body in bodies[1:]])
 
 

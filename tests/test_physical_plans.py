@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from findspot.operators.proximity import nearest_within
 from findspot.plans import catalog, classes, counts, spatial
-from tests.support import physical_plan
+from findspot.sources.tables import read_table
+from tests.support import assert_rows, physical_plan, rows_of
 
 
 @pytest.mark.parametrize(
@@ -55,6 +57,13 @@ def test_the_nearest_entries_are_limited_before_the_shuffle(spark, small_dir):
     assert "row_number(), 10, Partial" in physical_plan(spatial.nearest_specimens(spark, small_dir))
 
 
+def test_a_limit_too_large_for_that_is_applied_to_salted_shares_first(spark, small_dir):
+    entries, requests = (read_table(spark, small_dir, table) for table in ("specimens", "radius_searches"))
+    nearest = nearest_within(entries, requests, 1001)
+    assert "pmod(xxhash64(metres" in physical_plan(nearest)
+    assert_rows(nearest.where("position <= 10"), rows_of(spatial.nearest_specimens(spark, small_dir)))
+
+
 def test_the_year_report_scans_the_catalogue_once(spark, small_dir):
     report = counts.year_class_report(spark, small_dir)
     report.collect()

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 from types import SimpleNamespace
 
 import pytest
 
+from findspot.jobs.maintenance import discard_unfinished, maintain_store
 from findspot.sources import files
-from findspot.sources.scratch import materialize, scratch_block, shared_folder
-from findspot.sources.store import Store
+from findspot.sources.scratch import RoundTable, keep_only_result, materialize, scratch_block, shared_folder
+from findspot.sources.store import OverlappingWriters, Store
 from tests.support import assert_rows
 
 
@@ -36,7 +39,7 @@ def test_a_reader_keeps_its_version_during_an_overwrite(spark, store):
     earlier = store.read("numbers")
     store.write("numbers", spark.range(1))
     assert (earlier.count(), store.read("numbers").count()) == (3, 1)
-    assert spark.read.parquet(*store.superseded_folders("numbers")).count() == 3
+    assert spark.read.parquet(*store.paths("numbers")).count() == 1
 
 
 def test_a_failed_commit_changes_no_table_and_leaves_nothing(spark, store):
@@ -46,8 +49,8 @@ def test_a_failed_commit_changes_no_table_and_leaves_nothing(spark, store):
         commit.write("others", spark.range(5))
         raise ConnectionError
     assert_rows(store.read("numbers"), [(0,)])
-    assert not store.folders("others")
-    assert files.glob(spark, f"{store.path}/*") == store.commits()
+    assert not store.paths("others")
+    assert sorted(os.listdir(store.path)) == ["_versions", store.version().folder]
 
 
 def test_the_remains_of_a_killed_writer_are_ignored(spark, store):
@@ -55,9 +58,56 @@ def test_the_remains_of_a_killed_writer_are_ignored(spark, store):
         commit.write("numbers", spark.range(5), "append")
         raise SystemExit
     store.write("numbers", spark.range(1), "append")
-    assert len(files.glob(spark, f"{store.path}/*")) == 2
+    assert len(files.glob(spark, f"{store.path}/commit-*")) == 2
     assert_rows(store.read("numbers"), [(0,)])
 
+    os.mkdir(f"{store.path}/commit-00000001-write-elsewhere")
+    assert [os.path.basename(path) for path in discard_unfinished(store)] == ["commit-00000001-write-elsewhere"]
+    assert set(os.listdir(store.path)) == {"_versions", store.version().folder, "commit-00000001-write-elsewhere"}
+
+
+def test_a_writer_that_was_overtaken_fails_instead_of_losing_its_rows(spark, store):
+    with pytest.raises(OverlappingWriters), store.commit() as commit:
+        commit.write("numbers", spark.range(5), "append")
+        store.write("numbers", spark.range(1), "overwrite")
+    assert_rows(store.read("numbers"), [(0,)])
+
+
+def test_old_commits_add_no_file_system_calls(spark, store, monkeypatch):
+    calls, resolve = [], files._resolve
+    monkeypatch.setattr(files, "_resolve", lambda *arguments: calls.append(1) or resolve(*arguments))
+    store.write("numbers", spark.range(1))
+
+    def calls_of_a_batch(number: int) -> int:
+        calls.clear()
+        with store.commit() as commit:
+            commit.notes["batches"] = number
+        assert len(store.paths("numbers")) == 1
+        return len(calls)
+
+    assert len(set([calls_of_a_batch(number) for number in range(70)][1:])) == 1
+    calls.clear()
+    assert Store(spark, f"{store.path}/").version().number == 71 and len(calls) < 16
+
+
+def test_maintenance_merges_small_files_and_deletes_only_what_has_expired(spark, store):
+    for number in range(3):
+        store.write("numbers", spark.range(0, 2, 1, 2).selectExpr("id", f"'x' AS extra_{number % 2}"), "append")
+    earlier = store.read("numbers")
+    waiting = maintain_store(spark, store.path, retention_hours=1)
+    assert (waiting.files_before, waiting.files_after, waiting.files_left, earlier.count()) == (6, 1, 7, 6)
+
+    foreign = shutil.copytree(store.path, f"{store.path} copied")
+    listed = maintain_store(spark, foreign, retention_hours=0)
+    assert listed.files_left == 7 and len(listed.removable) == 6 and all(map(os.path.exists, listed.removable))
+
+    version = store.version()
+    expired = maintain_store(spark, store.path, retention_hours=0)
+    assert (expired.files_before, expired.files_after, expired.files_left, expired.removable) == (1, 1, 1, [])
+    assert store.version() == version
+    everything = store.read("numbers", "id bigint, extra_0 string, extra_1 string")
+    assert_rows(everything, [(key, *extras) for key in (0, 1) for extras in [("x", None), (None, "x"), ("x", None)]])
+
 
 def test_a_missing_table_is_empty_only_with_a_schema(store):
     assert store.read("numbers", "id bigint").count() == 0
@@ -92,6 +142,21 @@ def test_a_block_frees_its_own_scratch_tables_and_no_others(spark):
     assert materialize(outside, "numbers").count() == 3
 
 
+def test_a_loop_keeps_only_its_last_table_and_a_computation_only_its_result(spark):
+    table, written = RoundTable("numbers"), []
+
+    def count_up():
+        rows = spark.range(1)
+        for _ in range(2):
+            rows = table.replace(rows.selectExpr("id + 1 AS id"))
+            written.append(rows.inputFiles()[0])
+        assert [files.exists(spark, path) for path in written] == [False, True]
+        return rows
+
+    assert_rows(keep_only_result(spark, "numbers", count_up), [(2,)])
+    assert not files.exists(spark, written[1])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

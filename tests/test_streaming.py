@@ -9,16 +9,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from findspot.functions.geo import has_point
+from findspot.jobs.classifiers import train_class_model
+from findspot.jobs.maintenance import maintain_store
 from findspot.plans.streams import stream_update_centers
-from findspot.schemas import DELIVERY_LINE, ENTRY
+from findspot.schemas import DELIVERY_LINE, ENTRY, RADIUS_SEARCH
 from findspot.sources import files
 from findspot.sources.store import Store
 from findspot.sources.tables import QUARANTINE, read_table
 from findspot.streaming import deliveries, entries
 from findspot.streaming.backfill import backfill
 from findspot.streaming.centers import CENTERS, update_centers
-from findspot.streaming.runner import read_arrivals, read_arriving_lines
-from tests.support import assert_rows, record_line, write_parquet
+from findspot.streaming.runner import read_arrivals, read_arriving_lines, stored_batches
+from tests.support import assert_rows, frame, record_line, rows_of, write_parquet
 
 
 class Feed:
@@ -47,18 +49,18 @@ def line(text: str, day: int = 1) -> dict:
 @pytest.fixture(params=["before_commit", "after_commit"])
 def run_until_crash(request, monkeypatch):
     """Run a job that dies in its second batch, just before or just after the store takes that batch."""
-    write_marker = files.write_json
+    publish = files.write_json
 
     def dying(spark, path: str, value: dict) -> None:
-        if "-batch1-" not in path or request.param == "after_commit":
-            write_marker(spark, path, value)
-        if "-batch1-" in path:
+        if value["notes"]["batches"] != 2 or request.param == "after_commit":
+            publish(spark, path, value)
+        if value["notes"]["batches"] == 2:
             raise ConnectionError("lost")
 
-    def run(feed: Feed, job) -> None:
+    def run(feed: Feed, job, **settings) -> None:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
             patch.setattr(files, "write_json", dying)
-            feed.run(job)
+            feed.run(job, **settings)
 
     return run
 
@@ -83,6 +85,79 @@ def test_ids_are_remembered_across_a_crash(spark, tmp_path, run_until_crash):
     assert_rows(feed.store.read(entries.YEAR_COUNTS), [(1990, 5, 2), (1991, 1, 1)])
 
 
+def test_a_crashed_upsert_counts_each_line_once(spark, tmp_path, run_until_crash):
+    feed = Feed(spark, tmp_path, DELIVERY_LINE)
+    feed.add(line(record_line(id=1, name="old"), day=1))
+    feed.add(line(record_line(id=1, name="new"), day=2), line(record_line(id=2)), line("cut"))
+    run_until_crash(feed, deliveries.upsert_lines)
+    feed.run(deliveries.upsert_lines)
+    assert_rows(feed.store.read(deliveries.LATEST).select("id", "name", "lines_seen"), [(1, "new", 2), (2, "Alpha", 1)])
+    assert feed.store.read(QUARANTINE).count() == 1
+
+
+def test_a_crashed_classifier_predicts_each_line_once(spark, tmp_path, run_until_crash):
+    known = write_parquet(tmp_path / "c.parquet", [{"recclass": "A", "fall": "Fell"}, {"recclass": "B", "fall": "Found"}])
+    feed, model = Feed(spark, tmp_path, DELIVERY_LINE), str(tmp_path / "model")
+    train_class_model(spark, known, model, ["fall"])
+    for key, fall in enumerate(["Fell", "Found"]):
+        feed.add(line(record_line(id=key, fall=fall)))
+    run_until_crash(feed, deliveries.classify_lines, model=model)
+    feed.run(deliveries.classify_lines, model=model)
+    assert_rows(feed.store.read(deliveries.PREDICTIONS).select("id", "predicted"), [(0, "A"), (1, "B")])
+
+
+def test_crashed_daily_counts_are_added_once(spark, tmp_path, run_until_crash):
+    feed, noon = Feed(spark, tmp_path, ENTRY), datetime(2024, 1, 5, 12, tzinfo=UTC)
+    feed.add({"reported_at": noon, "lat": 1, "lon": 1})
+    feed.add({"reported_at": noon, "lat": 0, "lon": 0}, {"reported_at": noon})
+    run_until_crash(feed, entries.count_days_by_region)
+    feed.run(entries.count_days_by_region)
+    assert_rows(feed.store.read(entries.DAILY_COUNTS), [(noon.date(), 3, 2), (noon.date(), 0, 1)])
+
+
+def test_crashed_alerts_are_raised_once(spark, tmp_path, run_until_crash):
+    feed = Feed(spark, tmp_path, ENTRY)
+    requests = frame(spark, [{"center": {"lat": 0, "lon": 0}, "distance_km": km} for km in (1, 20)], RADIUS_SEARCH)
+    feed.add({"entry_id": 1, "lat": 0, "lon": 0})
+    feed.add({"entry_id": 2, "lat": 0, "lon": 0.1}, {"entry_id": 3, "lat": 0, "lon": 1})
+    run_until_crash(feed, entries.raise_alerts, requests=requests)
+    feed.run(entries.raise_alerts, requests=requests)
+    assert_rows(feed.store.read(entries.ALERTS), [(1, 2, 1), (2, 1, 2)])
+
+
+def test_crashed_centres_move_once_per_batch(spark, tmp_path, run_until_crash):
+    feed = Feed(spark, tmp_path, ENTRY)
+    feed.add({"lat": 0, "lon": 0}, {"lat": 0, "lon": 0})
+    feed.add({"lat": 6, "lon": 0})
+    run_until_crash(feed, update_centers, k=1)
+    feed.run(update_centers, k=1)
+    assert_rows(feed.store.read(CENTERS), [(0, 3.0, 0.0, 2.0, 3)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "size"),
+    [
+        (deliveries.import_lines, deliveries.RECORDS, 6),
+        (deliveries.upsert_lines, deliveries.LATEST, 2),
+        (deliveries.classify_lines, deliveries.PREDICTIONS, 6),
+    ],
+)
+def test_text_lines_have_unique_ids_whatever_the_batches_and_wherever_the_inbox(spark, tmp_path, job, table, size):
+    settings, results = {}, []
+    if job is deliveries.classify_lines:
+        settings["model"] = str(tmp_path / "model")
+        train_class_model(spark, write_parquet(tmp_path / "c.parquet", [{"recclass": "A"}]), settings["model"])
+    for files_per_batch in (1, 3):
+        inbox, store = tmp_path / f"inbox{files_per_batch}", Store(spark, f"{tmp_path}/store{files_per_batch}")
+        (inbox / "later").mkdir(parents=True)
+        for name in ("a", "b", "later/a"):
+            (inbox / name).write_text("\n".join(record_line(id=key, name=name) for key in (1, 2)))
+            os.utime(inbox / name, (1e9, 1e9))
+        job(read_arriving_lines(spark, str(inbox), files_per_batch), store.path, **settings).awaitTermination()
+        results.append(sorted(rows_of(store.read(table).drop("source_file"))))
+    assert results[0] == results[1] and len(results[0]) == len({row[0] for row in results[0]}) == size
+
+
 def test_text_files_are_streamed_and_the_last_line_of_the_newest_wins(spark, tmp_path):
     inbox, target = tmp_path / "inbox", str(tmp_path / "store")
     inbox.mkdir()
@@ -90,22 +165,24 @@ def test_text_files_are_streamed_and_the_last_line_of_the_newest_wins(spark, tmp
         (inbox / names[0]).write_text("\n".join(record_line(name=name) for name in names))
         os.utime(inbox / names[0], (1.7e9 - age * 1e7,) * 2)
         deliveries.upsert_lines(read_arriving_lines(spark, str(inbox)), target).awaitTermination()
-    assert_rows(deliveries.read_latest(spark, target).select("name", "lines_seen"), [("last", 3)])
+    assert_rows(Store(spark, target).read(deliveries.LATEST).select("name", "lines_seen"), [("last", 3)])
 
 
-def test_a_large_table_is_rewritten_only_now_and_then_and_late_lines_lose(spark, tmp_path):
+def test_a_batch_rewrites_only_the_files_of_its_ids_and_late_lines_lose(spark, tmp_path):
     feed = Feed(spark, tmp_path, DELIVERY_LINE)
-    many = [line(record_line(id=key, name=key), day=2) for key in range(5000)]
-    feed.add(*many)
+    feed.add(*(line(record_line(id=key, name=key), day=2) for key in range(5000)))
+    feed.run(deliveries.upsert_lines, rows_per_file=500)
+    before = set(feed.store.read(deliveries.LATEST).inputFiles())
     feed.add(line(record_line(id=1, name="late"), day=1), line(record_line(id=2, name="new"), day=3))
-    expected = [(1, "1", 2), (2, "new", 2)]
-    for folders in (2, 1):
-        feed.run(deliveries.upsert_lines, rewrite_below_bytes=0)
-        latest = deliveries.read_latest(spark, feed.store.path)
-        assert_rows(latest.where("id IN (1, 2)").select("id", "name", "lines_seen"), expected)
-        assert (latest.count(), len(feed.store.folders("latest"))) == (5000, folders)
-        feed.add(*many[3:])
-        feed.add(many[0])
+    feed.run(deliveries.upsert_lines, rows_per_file=500)
+    latest = feed.store.read(deliveries.LATEST)
+    assert_rows(latest.where("id IN (1, 2)").select("id", "name", "lines_seen"), [(1, "1", 2), (2, "new", 2)])
+    assert latest.count() == 5000 and len(before) >= 10 and len(before - set(latest.inputFiles())) == 1
+
+    maintain_store(spark, feed.store.path, retention_hours=0)
+    feed.add(line(record_line(id=4999)))
+    feed.run(deliveries.upsert_lines)
+    assert_rows(feed.store.read(deliveries.LATEST).selectExpr("count(*)", "sum(lines_seen)"), [(5000, 5003)])
 
 
 @pytest.mark.parametrize(("decay", "lat", "weight"), [(1.0, 2.0, 3.0), (0.5, 3.0, 2.0), (0.0, 6.0, 1.0)])
@@ -136,11 +213,11 @@ def test_a_backfill_takes_several_batches_and_runs(spark, small_dir, tmp_path):
     store, batches_at_start = Store(spark, str(tmp_path / "store")), []
 
     def start(stream):
-        batches_at_start.append(len(store.commits()))
+        batches_at_start.append(stored_batches(store))
         return entries.count_days_by_region(stream, store.path)
 
     backfill(read_table(spark, small_dir, "specimens"), start, str(tmp_path / "inbox"), key="entry_id")
-    assert [*batches_at_start, len(store.commits())] == [0, 2, 3]
+    assert [*batches_at_start, stored_batches(store)] == [0, 2, 3]
 
 
 def test_with_an_interval_a_job_keeps_running(spark, tmp_path):
