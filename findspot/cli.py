@@ -80,7 +80,7 @@ def _add_parameters(parser: argparse.ArgumentParser, job: Callable) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="findspot", description=__doc__)
-    parser.add_argument("--output", help="a new folder for the whole result as Parquet; a report's tables get subfolders")
+    parser.add_argument("--output", help="a new folder for the result as Parquet; a report's tables get subfolders")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         description = inspect.getdoc(job).replace("``", "")

@@ -69,7 +69,8 @@ def load_examples(spark: SparkSession, source: str) -> LoadedExamples:
 
 
 def _report(model: VectorModel, details: DataFrame, predictions: DataFrame) -> ClassifierReport:
-    return ClassifierReport(*model.terms.training_size(), *evaluation.accuracy(predictions).first(), details, predictions)
+    tested = evaluation.accuracy(predictions).first()
+    return ClassifierReport(*model.terms.training_size(), *tested, details, predictions)
 
 
 def _region_counts(entries: DataFrame, regions: str | None) -> DataFrame:

@@ -16,8 +16,8 @@ def groups_of(files: DataFrame, size: int = FILES_PER_GROUP) -> Iterator[list[st
     """The names in order, in groups of at most ``size``. Only the current group is fetched."""
     if size < 1:
         raise ValueError("a group must hold at least one file")
-    starts = range(0, files.count(), size)
-    numbered = number_rows(files, ["source_file"], "number") if len(starts) > 1 else files.selectExpr("*", "0 AS number")
-    for start in starts:
+    count = files.count()
+    numbered = number_rows(files, ["source_file"], "number") if count > size else files.selectExpr("*", "0 AS number")
+    for start in range(0, count, size):
         group = numbered.where(F.col("number").between(start, start + size - 1))
         yield sorted(row["source_file"] for row in group.collect())

@@ -52,7 +52,8 @@ def query_catalog(
     """
     tables = {"entries": read_catalog(spark, catalog)}
     if dictionary is not None:
-        tables["dictionary"] = parse_dictionary(read_lines(spark, dictionary)).selectExpr("recclass AS type", "class_id")
+        classes = parse_dictionary(read_lines(spark, dictionary))
+        tables["dictionary"] = classes.selectExpr("recclass AS type", "class_id")
     return run_sql(spark, statement, **tables)
 
 

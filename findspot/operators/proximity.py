@@ -47,7 +47,7 @@ class Circles:
         return cls(probes, sorted(edge for (edge,) in grids), Lookup(probes.select("cell"), ["cell"]))
 
     def members(self, points: DataFrame) -> DataFrame:
-        """Place points in the same grids. If the probed cells can be broadcast, no other cell's members are shuffled."""
+        """Place points in the same grids. If the probed cells can be broadcast, only their members go on."""
         members = as_members(points, [F.lit(edge) for edge in self.edges])
         return self.probed_cells.join(members, "semi", spread_by=()) if self.probed_cells.is_small else members
 

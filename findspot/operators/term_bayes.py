@@ -176,8 +176,8 @@ class TermModel:
         )
         winner = F.array_min(F.filter("leaders", lambda one: one["score"] >= F.col("best") - TIE_TOLERANCE))
         odds = F.aggregate("totals", F.lit(0.0), lambda total, one: total + F.exp(one - F.col("winner.score")))
-        answers = gathered.withColumn("winner", winner)
-        answers = answers.select("_row", "smoothing", F.col("winner.label").alias("predicted"), (1 / odds).alias("probability"))
+        answer = F.col("winner.label").alias("predicted"), (1 / odds).alias("probability")
+        answers = gathered.withColumn("winner", winner).select("_row", "smoothing", *answer)
         return self._without_terms(rows).join(answers, "_row").drop("_row")
 
 

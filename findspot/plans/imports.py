@@ -150,8 +150,8 @@ def maintain_catalog_store(spark: SparkSession, data_dir: str) -> DataFrame:
     for number in range(_APPENDS):
         store.write(ENTRIES, entries.where(F.pmod(F.xxhash64("entry_id"), _APPENDS) == number), "append")
     report = maintain_store(spark, store.path, retention_hours=0)
-    counts = {name: F.lit(getattr(report, name)).cast("bigint") for name in ("files_before", "files_after", "files_left")}
-    return read_catalog(spark, store.path).withColumns(counts)
+    counts = {"files_before": report.files_before, "files_after": report.files_after, "files_left": report.files_left}
+    return read_catalog(spark, store.path).withColumns({name: F.lit(n).cast("bigint") for name, n in counts.items()})
 
 
 def ingest_typed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def test_the_vector_model_predicts_what_mllib_predicts(spark, request, by_blocks
     assert_rows(ours.select("key", "predicted"), rows_of(mllib.select("key", "prediction")))
 
 
-def test_blocks_of_labels_and_chunks_of_rows_give_the_same_predictions(spark, small_dir, tmp_path, request, monkeypatch):
+def test_blocks_of_labels_and_chunks_of_rows_change_no_prediction(spark, small_dir, tmp_path, request, monkeypatch):
     examples = classifiers.class_examples(read_table(spark, small_dir, "specimens"))
     expected = rows_of(TermModel.train(examples.where("id % 3 = 0"), str(tmp_path)).predict(examples))
     request.getfixturevalue("nothing_fits_broadcast")

@@ -101,7 +101,8 @@ def test_a_constant_feature_is_ignored(spark, tmp_path):
 def test_rare_remote_points_get_their_own_centres(spark, tmp_path):
     crowd = np.random.default_rng(1).normal(0, 0.01, (20_000, 2)).tolist()
     catalog = write_parquet(tmp_path / "c.parquet", at(*crowd, (-80, 170), (80, -170)))
-    assert_rows(clustering.choose_k(spark, catalog, 3, 3).clusters.select("cluster", "n"), [(0, 1), (1, 20_000), (2, 1)])
+    fitted = clustering.choose_k(spark, catalog, 3, 3).clusters
+    assert_rows(fitted.select("cluster", "n"), [(0, 1), (1, 20_000), (2, 1)])
 
 
 @pytest.mark.parametrize("query", [queries.cluster_locations, queries.kmeans_choose_k, queries.kmeans_mass_year])

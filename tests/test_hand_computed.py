@@ -65,7 +65,8 @@ def test_count_by_world_region(run):
 
 
 def test_count_by_region_box(run):
-    specimens = rows("id lat lon", (1, 0, 0), (1, 10, 10), (2, 5, 5), (3, 0, 180), (4, 0, -170), (5, 0, 100), (6, None, 5))
+    specimens = rows("id lat lon", (1, 0, 0), (1, 10, 10), (2, 5, 5), (3, 0, 180), (4, 0, -170))
+    specimens += rows("id lat lon", (5, 0, 100), (6, None, 5))
     assert_rows(run("count_by_region_box", specimens, region_boxes=BOXES), [(1, 3, 2), (2, 2, 2), (3, 0, 0), (4, 0, 0)])
 
 
@@ -94,10 +95,9 @@ def test_search_year_facets(run):
         {"center": {"lat": 0, "lon": 0}, "distance_km": 111, "year_lte": 1900},
         {"top_left": "1,170"},
     ]
-    assert_rows(
-        run("search_year_facets", specimens, saved_searches=searches),
-        [(1, 1900, 2), (1, 1950, 1), (1, 2000, 1), (2, 1950, 1), (2, 2000, 1), (3, 1900, 1), (3, 1950, 1), (4, 1900, 1)],
-    )
+    by_year = [(1, 1900, 2), (1, 1950, 1), (1, 2000, 1), (2, 1950, 1), (2, 2000, 1)]
+    by_place = [(3, 1900, 1), (3, 1950, 1), (4, 1900, 1)]
+    assert_rows(run("search_year_facets", specimens, saved_searches=searches), by_year + by_place)
 
 
 def test_unlisted_classes(run):
@@ -115,7 +115,8 @@ def test_class_mass_profile(run):
 
 
 def test_run_catalog_sql(run):
-    specimens = rows("recclass fall year", ("A", "Fell", 900), ("A", "Found", None), ("B", "Fell", 2100), ("a", "Fell", 5))
+    specimens = rows("recclass fall year", ("A", "Fell", 900), ("A", "Found", None), ("B", "Fell", 2100))
+    specimens += rows("recclass fall year", ("a", "Fell", 5))
     answer = run("run_catalog_sql", specimens, class_lines=lines("A,1", "A,1", "B,1", "B, 2,x", "C,3", "type,id"))
     assert_rows(answer, [(1, 2, 3, 2, 900, 2100), (2, 1, 1, 1, 2100, 2100), (3, 1, 0, 0, None, None)])
 
@@ -126,8 +127,9 @@ def test_index_class_labels(run):
 
 
 def test_cluster_class_mix(run):
-    specimens = rows("recclass lat lon", ("A", 40, -100), ("A", 30, -35), (None, 41, -99), ("A", -70, 130), ("A", 99, 0))
-    assert_rows(run("cluster_class_mix", specimens), [(0, "A", 2, 2 / 3, 8 / 9), (0, "", 1, 1 / 3, 4 / 3), (2, "A", 1, 1.0, 4 / 3)])
+    points = ("A", 40, -100), ("A", 30, -35), (None, 41, -99), ("A", -70, 130), ("A", 99, 0)
+    expected = [(0, "A", 2, 2 / 3, 8 / 9), (0, "", 1, 1 / 3, 4 / 3), (2, "A", 1, 1.0, 4 / 3)]
+    assert_rows(run("cluster_class_mix", rows("recclass lat lon", *points)), expected)
 
 
 def test_audit_location_mismatch(run):
@@ -135,10 +137,8 @@ def test_audit_location_mismatch(run):
         "lat lon location",
         *[(0, 0, "0.001, 0"), (None, 0, "1,1"), (1, 1, "here"), (0, 90, "90,0"), (0, 0, "0,2"), (95, 0, "95,0")],
     )
-    assert_rows(
-        run("audit_location_mismatch", specimens),
-        [(2, "text_only", None), (3, "columns_only", None), (4, "swapped", 90 * KM_PER_DEGREE), (5, "apart", 2 * KM_PER_DEGREE)],
-    )
+    apart = [(4, "swapped", 90 * KM_PER_DEGREE), (5, "apart", 2 * KM_PER_DEGREE)]
+    assert_rows(run("audit_location_mismatch", specimens), [(2, "text_only", None), (3, "columns_only", None), *apart])
 
 
 def test_validate_catalog(run):
@@ -155,9 +155,9 @@ def test_validate_catalog(run):
 
 
 def test_document_field_census(run):
-    bodies = '{"year": "1900", "massFF": 1.5, "pin": {}}', '{"year": 1, "year": 2, "Year": null}', '{"year": 3}', "[]", "{"
+    bodies = '{"year": "1900", "massFF": 1.5, "pin": {}}', '{"year": 1, "year": 2, "Year": null}', '{"year": 3}'
     assert_rows(
-        run("document_field_census", specimen_docs=dumped(*bodies)).drop("source_index"),
+        run("document_field_census", specimen_docs=dumped(*bodies, "[]", "{")).drop("source_index"),
         [
             *[("year", "string", True, 1), ("year", "number", True, 2), ("Year", "null", False, 1)],
             *[("massFF", "number", False, 1), ("pin", "object", False, 1), ("", "unreadable", False, 2)],
@@ -192,9 +192,9 @@ def test_maintain_catalog_store(run):
 
 
 def test_kmeans_per_class(run):
-    specimens = rows("recclass lat lon", ("A", 60, 150), ("A", 60, 150), ("A", 66, 153), ("A", -80, 0), ("a", 0, 0), ("", 0, 0))
+    points = ("A", 60, 150), ("A", 60, 150), ("A", 66, 153), ("A", -80, 0), ("a", 0, 0), ("", 0, 0)
     assert_rows(
-        run("kmeans_per_class", specimens),
+        run("kmeans_per_class", rows("recclass lat lon", *points)),
         [
             *[("A", 0, 62.0, 151.0, 3), ("A", 1, -25.0, 135.0, 0), ("A", 2, -80.0, 0.0, 1)],
             *[("a", 0, 70.0, 160.0, 0), ("a", 1, 0.0, 0.0, 1), ("a", 2, -75.0, 140.0, 0)],

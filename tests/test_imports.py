@@ -121,7 +121,8 @@ def test_a_strict_import_leaves_no_row_of_a_failed_file(spark, deliver, catalog)
 
 @pytest.mark.usefixtures("tiny_splits")
 def test_bad_lines_are_reported_with_their_number_in_their_file(spark, deliver, catalog):
-    source = deliver(a=[record_line(), "cut a"], b=[*[record_line()] * 57, "", record_line(), "cut b"], c=[record_line()])
+    good = record_line()
+    source = deliver(a=[good, "cut a"], b=[*[good] * 57, "", good, "cut b"], c=[good])
     verdicts = imports.import_strict_files(spark, source, catalog)
     assert_rows(verdicts.select("line_count", "first_bad_line_number"), [(2, 2), (60, 58), (1, None)])
     rejected = imports.quarantine_bad_lines(spark, source, catalog)
@@ -198,7 +199,8 @@ def test_an_upsert_is_atomic_repeatable_and_keeps_entry_keys(spark, deliver, cat
 
 
 def test_a_one_line_delivery_leaves_the_other_files_in_place(spark, deliver, catalog):
-    source = deliver(a=[record_line(id=key) for key in range(100)], b=[record_line(id=42, mass=1)], c=[record_line(id=100)])
+    deliver(a=[record_line(id=key) for key in range(100)])
+    source = deliver(b=[record_line(id=42, mass=1)], c=[record_line(id=100)])
     imports.upsert_deliveries(spark, f"{source}/a", catalog, rows_per_file=10)
     before = set(read_catalog(spark, catalog).inputFiles())
     merged = imports.upsert_deliveries(spark, f"{source}/b", catalog)

@@ -96,9 +96,9 @@ def test_a_crashed_upsert_counts_each_line_once(spark, tmp_path, run_until_crash
 
 
 def test_a_crashed_classifier_predicts_each_line_once(spark, tmp_path, run_until_crash):
-    known = write_parquet(tmp_path / "c.parquet", [{"recclass": "A", "fall": "Fell"}, {"recclass": "B", "fall": "Found"}])
+    known = [{"recclass": "A", "fall": "Fell"}, {"recclass": "B", "fall": "Found"}]
     feed, model = Feed(spark, tmp_path, DELIVERY_LINE), str(tmp_path / "model")
-    train_class_model(spark, known, model, ["fall"])
+    train_class_model(spark, write_parquet(tmp_path / "c.parquet", known), model, ["fall"])
     for key, fall in enumerate(["Fell", "Found"]):
         feed.add(line(record_line(id=key, fall=fall)))
     run_until_crash(feed, deliveries.classify_lines, model=model)
