@@ -43,7 +43,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack related documents into sequences of 2048 tokens: one row per piece, with its token ids and their checksum."""
+    """Pack related documents into sequences of 2048 tokens: one row per piece, with its ids and their checksum."""
     return packing.pack_documents(docs, read_tokenizer(TOKENIZER_FILE)).withColumn("ids_crc32", F.crc32("ids"))
 
 
