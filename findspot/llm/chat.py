@@ -185,4 +185,4 @@ def parse_turns(window_text: Column) -> Column:
 
 def loss_texts(window_text: Column, loss_spans: Column) -> Column:
     """The original texts under a window's loss mask."""
-    return F.transform(loss_spans, lambda span: unescape(window_text.substr(span["start"] + 1, span["end"] - span["start"])))
+    return F.transform(loss_spans, lambda span: unescape(window_text.substr(span.start + 1, span.end - span.start)))

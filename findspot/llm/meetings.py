@@ -39,7 +39,8 @@ def nodes_with_company(members: DataFrame) -> DataFrame:
     seats = lookup_join(members, shared, ["bucket"], spread_by=["node"])
     ranked = F.sort_array(F.collect_list(F.struct("crowd", "bucket")), asc=False).alias("ranked")
     nodes = seats.groupBy("node", "load").agg(ranked)
-    return materialize(nodes.selectExpr("node", "load", "ranked.bucket AS buckets", "ranked[0].crowd AS crowd"), "nodes")
+    nodes = nodes.selectExpr("node", "load", "ranked.bucket AS buckets", "ranked[0].crowd AS crowd")
+    return materialize(nodes, "nodes")
 
 
 def _dealt(seats: DataFrame) -> DataFrame:

@@ -176,8 +176,9 @@ def find_near_duplicates(
     sketch = partial(_sketch, words=shingle_words, band_slots=slots_per_band(similarity, miss_chance))
     schema = "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"
     sketches = materialize(texts.mapInArrow(sketch, schema), "sketches")
-    sets = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
-    copied = materialize(sets.where("n > 1").drop("n"), "copied-sets")
+    sets = sketches.where("n_shingles > 0").groupBy("digest")
+    sets = sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    copied = materialize(sets.where("copies > 1").drop("copies"), "copied-sets")
     sketches = lookup_join(sketches, copied, ["digest"], "left", spread_by=["doc_id"])
     sketches = sketches.withColumn("node", F.coalesce("node", "doc_id"))
 

@@ -44,8 +44,11 @@ class SpanModel:
 
 def _threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> float:
     """The lowest threshold from one half up at which the taken examples are right often enough."""
-    steps = np.arange(50, 100) / 100
-    return next((float(at) for at in steps if labels[chances >= at].sum() >= precision * max((chances >= at).sum(), 1)), 1.0)
+    for percent in range(50, 100):
+        taken = labels[chances >= percent / 100]
+        if len(taken) and taken.mean() >= precision:
+            return percent / 100
+    return 1.0
 
 
 def fit_span_model(
@@ -94,7 +97,8 @@ def select_spans(texts: DataFrame, model: SpanModel) -> DataFrame:
     taken = scored.where(F.col("strict") | (F.col("probability") >= model.threshold()))
     taken = taken.select("doc_id", "kind", "strict", "start", "end", "byte_start", "byte_end", "probability")
 
-    widest_first = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), F.desc("strict"), F.desc("probability"), "kind")
+    order = "start", *map(F.desc, ("end", "strict", "probability")), "kind"
+    widest_first = Window.partitionBy("doc_id").orderBy(*order)
     reached = F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
     return taken.withColumn("reached", reached).where("strict OR reached IS NULL OR `end` > reached").drop("reached")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,66 +27,73 @@ _CHECKSUM = ["commit ", "sha256: ", "md5 = ", "checksum ", "revision ", "the fil
 _PHONE = ["call ", "phone: ", "Tel. ", "mobile ", "fax number ", "call me at ", "tél : "]
 _SECRET = ['token = "', "api_key=", "secret: ", "password: ", "Bearer ", "auth key '"]
 
-# Kind, formats, what may precede and what may follow. Kind None marks look-alikes that are no personal data.
+# Formats, separated by bars, that make a card number or a hash, depending on what precedes them.
+_SIXTEEN_DIGITS = "################|#### #### #### ####|####-####-####-####"
+_HEXADECIMAL = "|".join("&" * length for length in (32, 40, 64))
+
+
+class _Case(NamedTuple):
+    """Values of a ``kind`` in formats separated by bars. Kind None marks look-alikes that are no personal data."""
+
+    kind: str | None
+    formats: str
+    before: list[str]
+    after: list[str] = _PROSE_AFTER
+
+
 _CASES = [
-    (
+    _Case(
         "email",
-        ["~~~~ [at] ~~~~~ [dot] com", "~~~.~~~~(at)~~~~~~.org", "~~~~## @ ~~~~.net", "~~~~~(at)~~~~ dot de",
-         "~~é~~.##@~~~~#.~~~~~~~.com", "ñ~~ü~@~~~~~~.es", "~~~~~~~.~~~~~~~~@~~~~~.org", "~~@~~~.io"],
+        "~~~~ [at] ~~~~~ [dot] com|~~~.~~~~(at)~~~~~~.org|~~~~## @ ~~~~.net|~~~~~(at)~~~~ dot de|"
+        "~~é~~.##@~~~~#.~~~~~~~.com|ñ~~ü~@~~~~~~.es|~~~~~~~.~~~~~~~~@~~~~~.org|~~@~~~.io",
         [*_PROSE, "email: ", "contact ", "write to "],
-        _PROSE_AFTER,
     ),
-    (None, ["~~~~ @ ~~~~", "## @ #.##", "~~~~~@#.##.#", "~~~~~~@~~~~", "~~~~ (at) ~~~~~"], _PROSE, _PROSE_AFTER),
-    (
+    _Case(None, "~~~~ @ ~~~~|## @ #.##|~~~~~@#.##.#|~~~~~~@~~~~|~~~~ (at) ~~~~~", _PROSE),
+    _Case(
         "ip",
-        ["2###:&&&&:&&&&:&&&&:&&&&:&&&&:&&&&:&&&&", "2###:&&&::&&&&:&&&", "fe80::&&&&:&&&&:&&&&:&&&&", "2###:d&&:&&::#"],
+        "2###:&&&&:&&&&:&&&&:&&&&:&&&&:&&&&:&&&&|2###:&&&::&&&&:&&&|fe80::&&&&:&&&&:&&&&:&&&&|2###:d&&:&&::#",
         [*_PROSE, "client ", "IP address "],
-        _PROSE_AFTER,
     ),
-    (None, ["##:##:##", "#:##:##", "#:#:#", "##:##:##:##", "a:b:c"], [*_PROSE, "time "], _PROSE_AFTER),
-    (
+    _Case(None, "##:##:##|#:##:##|#:#:#|##:##:##:##|a:b:c", [*_PROSE, "time "]),
+    _Case(
         "card",
-        ["################", "#### #### #### ####", "####-####-####-####", "3### ###### #####", "####.####.####.####"],
+        f"{_SIXTEEN_DIGITS}|3### ###### #####|####.####.####.####",
         [*_PROSE, "card number: ", "Visa ", "paid with "],
-        _PROSE_AFTER,
     ),
-    (None, ["################", "#### #### #### ####", "####-####-####-####"], _REFERENCE + _QUANTITY, _PROSE_AFTER),
-    (None, ["0.################", "~~~_################", "############", "#############", "##############"], _PROSE, _PROSE_AFTER),
-    (
+    _Case(None, _SIXTEEN_DIGITS, _REFERENCE + _QUANTITY),
+    _Case(None, "0.################|~~~_################|############|#############|##############", _PROSE),
+    _Case(
         "phone",
-        ["(!##) ###-####", "!##-###-####", "!##.###.####", "0# ## ## ## ##", "0### #######", "0##/#######",
-         "+## ### ### ###", "+# (!##) ###-####", "+###########", "00## ## #### ####", "0#### ######"],
+        "(!##) ###-####|!##-###-####|!##.###.####|0# ## ## ## ##|0### #######|0##/#######|"
+        "+## ### ### ###|+# (!##) ###-####|+###########|00## ## #### ####|0#### ######",
         _PROSE + _PHONE,
-        _PROSE_AFTER,
     ),
-    ("phone", ["!##-####", "!#########", "!## ### ###"], _PHONE, _PROSE_AFTER),
-    (
+    _Case("phone", "!##-####|!#########|!## ### ###", _PHONE),
+    _Case(
         None,
-        ["#", "##", "###", "####", "#####", "#######", "!########", "!#########", "#.#", "##.##", "#.#####", "#.##.#",
-         "19##-20##", "20##-0#-1#", "1#.0#.20##", "0#/1#/19##", "20##-0#-2# 1#", "! ### ###", "!# ### ### ###",
-         "!.###.###", "##-##", "###-###", "(19##)", "(##)", "+##", "+#.#", "# # # # #", "!# ## ## ##", "#/#",
-         "978-#-###-#####-#", "!##.###.##.###", "!#.##.#.##", "!#.###.###.##", "!##.#.##.###"],
+        "#|##|###|####|#####|#######|!########|!#########|#.#|##.##|#.#####|#.##.#|"
+        "19##-20##|20##-0#-1#|1#.0#.20##|0#/1#/19##|20##-0#-2# 1#|! ### ###|!# ### ### ###|"
+        "!.###.###|##-##|###-###|(19##)|(##)|+##|+#.#|# # # # #|!# ## ## ##|#/#|"
+        "978-#-###-#####-#|!##.###.##.###|!#.##.#.##|!#.###.###.##|!##.#.##.###",
         [*_PROSE, *_PROSE, "version ", "pages ", *_QUANTITY],
         [*_PROSE_AFTER, " km", " people", " USD", "%"],
     ),
-    (None, ["!##-###-####", "0### #######", "###-##-####"], _REFERENCE, _PROSE_AFTER),
-    ("national_id", ["###-##-####"], [*_PROSE, "SSN: ", "social security "], _PROSE_AFTER),
-    ("national_id", ["#########", "### ## ####"], ["SSN ", "tax id: ", "passport no. "], _PROSE_AFTER),
-    (
+    _Case(None, "!##-###-####|0### #######|###-##-####", _REFERENCE),
+    _Case("national_id", "###-##-####", [*_PROSE, "SSN: ", "social security "]),
+    _Case("national_id", "#########|### ## ####", ["SSN ", "tax id: ", "passport no. "]),
+    _Case(
         "iban",
-        ["^^## #### #### #### #### ##", "^^##^^^^##############", "^^## #### #### #### #### #### ###", "^^######################"],
+        "^^## #### #### #### #### ##|^^##^^^^##############|^^## #### #### #### #### #### ###|^^######################",
         [*_PROSE, "IBAN: ", "account "],
-        _PROSE_AFTER,
     ),
-    (None, ["^^##^^^^####", "^^## ^^^^ ^^^^", "^^##########"], _PROSE + _REFERENCE, _PROSE_AFTER),
-    ("secret", ["&" * 32, "&" * 40, "&" * 64, "*" * 24, "*" * 40], _SECRET, [*_PROSE_AFTER, '" ~~~~', "'"]),
-    ("secret", ["~~_~~~~_" + "*" * 24, "~~~_" + "*" * 36, "^^^^^#^^^#^^^^##^^^^"], _PROSE + _SECRET, _PROSE_AFTER),
-    (None, ["&" * 32, "&" * 40, "&" * 64], _CHECKSUM + _PROSE, _PROSE_AFTER),
-    (
+    _Case(None, "^^##^^^^####|^^## ^^^^ ^^^^|^^##########", _PROSE + _REFERENCE),
+    _Case("secret", f"{_HEXADECIMAL}|{'*' * 24}|{'*' * 40}", _SECRET, [*_PROSE_AFTER, '" ~~~~', "'"]),
+    _Case("secret", f"~~_~~~~_{'*' * 24}|~~~_{'*' * 36}|^^^^^#^^^#^^^^##^^^^", _PROSE + _SECRET),
+    _Case(None, _HEXADECIMAL, _CHECKSUM + _PROSE),
+    _Case(
         None,
-        ["~~~~~-~~~~~~-~~~~-20##", "~~~/~~~~~~/20##/##/~~~~~~", "~~~~~~~_~~~~~~~~_~~~_v#", "~" * 20 + "#", "#" * 24],
+        f"~~~~~-~~~~~~-~~~~-20##|~~~/~~~~~~/20##/##/~~~~~~|~~~~~~~_~~~~~~~~_~~~_v#|{'~' * 20}#|{'#' * 24}",
         _PROSE,
-        _PROSE_AFTER,
     ),
 ]
 
@@ -110,13 +119,12 @@ def _filled(part: str, seed: int) -> Column:
 
 def made_up_examples(spark: SparkSession, count: int = 8000, seed: int = 0) -> DataFrame:
     """``doc_id, text, spans``: short texts with one random value each, which is listed if it is personal data."""
-    cases = [
-        {"kind": kind, "value": [value], "before": before, "after": after}
-        for kind, formats, before, after in _CASES
-        for value in formats
-    ]
-    listed = constant(cases, "array<struct<kind string, value array<string>, before array<string>, after array<string>>>")
+    cases = [case._asdict() | {"formats": [value]} for case in _CASES for value in case.formats.split("|")]
+    parts = ("before", "formats", "after")
+    listed = constant(cases, f"array<struct<kind string, {', '.join(f'{part} array<string>' for part in parts)}>>")
     rows = spark.range(count).toDF("doc_id").withColumn("case", listed[(F.col("doc_id") % len(cases)).cast("int")])
-    rows = rows.select("doc_id", "case.kind", *(_filled(part, seed) for part in ("before", "value", "after")))
+    rows = rows.select("doc_id", "case.kind", *(_filled(part, seed) for part in parts))
     span = "struct(kind, length(before) AS start, length(before || value) AS `end`)"
-    return rows.selectExpr("doc_id", "before || value || after AS text", f"IF(kind IS NULL, array(), array({span})) AS spans")
+    return rows.withColumnRenamed("formats", "value").selectExpr(
+        "doc_id", "before || value || after AS text", f"IF(kind IS NULL, array(), array({span})) AS spans"
+    )

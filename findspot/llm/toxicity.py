@@ -186,7 +186,8 @@ def _add_weights(batches: Iterable[pa.RecordBatch], model: pa.Table) -> Iterator
         for wanted in (sequence[places], bigrams[places]):
             rows = np.minimum(np.searchsorted(grams, wanted), len(grams) - 1)
             excess += np.bincount(owners, weights[rows] * (grams[rows] == wanted), len(batch))
-        yield batch.drop_columns("text").append_column("length", pa.array(lengths)).append_column("excess", pa.array(excess))
+        measured = batch.drop_columns("text").append_column("length", pa.array(lengths))
+        yield measured.append_column("excess", pa.array(excess))
 
 
 def _with_excess_ratio(texts: DataFrame, model: ToxicityModel, bytes_per_pass: int) -> DataFrame:

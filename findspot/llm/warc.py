@@ -21,6 +21,7 @@ from datetime import UTC, datetime
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from posixpath import basename, dirname
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -90,7 +91,7 @@ def _save_package(path: str, records: bytes, index: list[str]) -> pa.RecordBatch
     """Write under a name of this attempt's own and rename, so that a retried task leaves one whole file."""
     members = {f"archive/{_WARC_NAME}": records, "indexes/index.cdxj": "".join(sorted(index)).encode()}
     resources = [
-        {"name": name.rpartition("/")[2], "path": name, "bytes": len(data), "hash": f"sha256:{hashlib.sha256(data).hexdigest()}"}
+        {"name": basename(name), "path": name, "bytes": len(data), "hash": f"sha256:{hashlib.sha256(data).hexdigest()}"}
         for name, data in members.items()
     ]
     description = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
@@ -99,7 +100,7 @@ def _save_package(path: str, records: bytes, index: list[str]) -> pa.RecordBatch
         for name, data in {**members, "datapackage.json": json.dumps(description)}.items():
             writer.writestr(zipfile.ZipInfo(name), data)
     system, target = _resolve(path)
-    system.create_dir(target.rpartition("/")[0])
+    system.create_dir(dirname(target))
     draft = f"{target}.{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft) as stream:
         stream.write(package.getvalue())

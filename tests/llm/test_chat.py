@@ -15,11 +15,12 @@ from tests.llm.corpus import ODD_TEXTS
 from tests.support import physical_plan, rows_of
 
 TURN = "conv_id bigint, turn bigint, role string, text string"
-TRICKY = ["<s>", "</s>", "[INST] ", " [/INST]", "[REPLY] ", "[ROLE] ", " [TEXT] ", "[\\SYS]", "\\", "<", "[", "\n", "😀", " "]
+TRICKY = ["<s>", "</s>", "[INST] ", " [/INST]", "[REPLY] ", "[ROLE] ", " [TEXT] ", "[\\SYS]", *"\\<[\n😀 "]
 
 
 def test_a_long_conversation_keeps_its_system_turn_and_repeats_history_without_loss(spark):
-    turns = [("system", "S"), ("user", "aa"), ("assistant", "bb"), ("user", "cc"), ("assistant", "d"), ("user", "e" * 30)]
+    turns = [("system", "S"), ("user", "aa"), ("assistant", "bb"), ("user", "cc"), ("assistant", "d")]
+    turns.append(("user", "e" * 30))
     rows = small_frame(spark, [(1, number, *turn) for number, turn in enumerate(turns)], TURN)
     windows = format_conversations(rows, budget=17, history=4, count_tokens=F.length)
     assert [row[2:] for row in sorted(rows_of(windows))] == [
@@ -36,10 +37,10 @@ def test_every_turn_reads_back_once_and_windows_keep_their_budget(spark, request
         request.getfixturevalue("nothing_fits_broadcast")
     dice = random.Random(budget)
     roles = ["user", "assistant", "assistant", "system", "tool", None, " [TEXT] </s>"]
-    rows = [
-        (max(0, dice.randrange(-30, 90)), dice.choice([None, 0, 1, dice.randrange(-9000, 20_000)]), dice.choice(roles), text)
-        for text in [*("".join(dice.choices(TRICKY, k=dice.randrange(9))) for _ in range(700)), *ODD_TEXTS]
-    ]
+    rows = []
+    for text in [*("".join(dice.choices(TRICKY, k=dice.randrange(9))) for _ in range(700)), *ODD_TEXTS]:
+        key, number = max(0, dice.randrange(-30, 90)), dice.choice([None, 0, 1, dice.randrange(-9000, 20_000)])
+        rows.append((key, number, dice.choice(roles), text))
     rows += [*rows[:20], (100, 0, "system", "alone"), (101, 0, "system", "twice"), (101, 0, "system", "twice")]
     given = small_frame(spark, [*rows, (None, 0, "user", "lost")], TURN).selectExpr("*", "1 AS start", "2 AS window")
     windows = format_conversations(given, budget, history).withColumns(
@@ -47,7 +48,8 @@ def test_every_turn_reads_back_once_and_windows_keep_their_budget(spark, request
     )
 
     expected, turns, learnt = defaultdict(list), defaultdict(list), defaultdict(list)
-    for key, _, _, role, text in sorted((key, at is None, at or 0, role or "", text or "") for key, at, role, text in rows):
+    in_order = sorted((key, at is None, at or 0, role or "", text or "") for key, at, role, text in rows)
+    for key, _, _, role, text in in_order:
         expected[key].append((role, text))
     for row in sorted(windows.collect()):
         pinned = int(expected[row.conv_id][0][0] == "system")

@@ -35,9 +35,9 @@ def with_phrases(seed: int, *phrases: str, length: int = 60) -> str:
 
 
 def test_statistics_describe_the_whole_text(spark):
-    rows = {row.doc_id: row for row in text_statistics(texts_of(documents(spark, ["Go go, GO on 1234$\n.", None]))).collect()}
-    assert rows[0][1:] == pytest.approx((3 / 20, 4 / 20, 4 / 20, *[1 / 20] * 4, 5, 12 / 5, 4 / 5, 3 / 5, 3 / 5, 1))
-    assert set(rows[1][1:]) == {0}
+    rows = by_id(text_statistics(texts_of(documents(spark, ["Go go, GO on 1234$\n.", None]))))
+    assert rows[0] == pytest.approx((3 / 20, 4 / 20, 4 / 20, *[1 / 20] * 4, 5, 12 / 5, 4 / 5, 3 / 5, 3 / 5, 1))
+    assert set(rows[1]) == {0}
 
 
 def test_a_few_rules_tell_unseen_junk_from_prose_without_a_shuffle(spark):
@@ -63,7 +63,8 @@ def test_without_both_labels_every_text_gets_the_prior(spark, fit, score, labels
 
 def test_toxic_words_and_phrases_tell_in_long_texts_and_copies_teach_nothing(spark):
     insults = [["grubnose"], ["blatherer", "grubnose"], ["go soak"]]
-    toxic = [with_phrases(seed, *insults[seed % 3]) for seed in range(120)] + [with_phrases(0, "grubnose", "lone tree")] * 40
+    toxic = [with_phrases(seed, *insults[seed % 3]) for seed in range(120)]
+    toxic += [with_phrases(0, "grubnose", "lone tree")] * 40
     ordinary = [with_phrases(seed, "soak", "go") for seed in range(1000, 1400)]
     model = fit_toxicity_model(documents(spark, toxic + ordinary), labelled(spark, [1] * 160 + [0] * 400), "label")
 
@@ -94,7 +95,8 @@ def test_the_ratio_is_that_of_two_kneser_ney_models_with_a_shared_backoff(spark)
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "least_accuracy"), [(queries.quality_scores, "quality", 0.98), (queries.toxicity_scores, "toxic", 0.95)]
+    ("query", "label", "least_accuracy"),
+    [(queries.quality_scores, "quality", 0.98), (queries.toxicity_scores, "toxic", 0.95)],
 )
 def test_held_out_documents_are_classified_well(spark, medium_dir, query, label, least_accuracy):
     results = by_id(query(spark, medium_dir))

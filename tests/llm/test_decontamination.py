@@ -38,6 +38,10 @@ def brute_force(texts: dict, items: list[tuple], window: int) -> dict:
     return results
 
 
+def digest(item_ids: list[int]) -> str:
+    return hashlib.sha256(",".join(sorted(map(str, item_ids))).encode()).hexdigest()
+
+
 def search(spark, texts, items, *arguments, **settings) -> dict:
     benchmark = small_frame(spark, items, "item_id bigint, text string")
     return by_id(find_benchmark_passages(documents(spark, texts), benchmark, *arguments, **settings))
@@ -72,6 +76,5 @@ def test_the_report_matches_brute_force(spark, medium_dir):
     found = brute_force(texts, rows_of(queries.read_corpus_table(spark, medium_dir, "benchmark")), 10)
     assert any(hits for _, hits, _ in found.values())
     assert by_id(queries.benchmark_contamination(spark, medium_dir)) == {
-        key: (size, len(hits), len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), bool(hits))
-        for key, (size, hits, ids) in found.items()
+        key: (size, len(hits), len(ids), digest(ids), bool(hits)) for key, (size, hits, ids) in found.items()
     }

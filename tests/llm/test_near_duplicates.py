@@ -24,7 +24,7 @@ def brute_force_texts(texts: dict, percent: int) -> dict:
         listed = tuple((text or "").encode().lower().split())
         sets[key] = {listed[at : at + 5] for at in range(max(len(listed) - 4, bool(listed)))}
     pairs = combinations((key for key in sets if sets[key]), 2)
-    links = [(a, b) for a, b in pairs if 100 * (n := len(sets[a] & sets[b])) >= percent * (len(sets[a]) + len(sets[b]) - n)]
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     return {key: (len(sets[key]), root, key == root) for key, root in smallest_reachable(sets, links).items()}
 
 
@@ -37,7 +37,8 @@ def brute_force_vectors(rows: list[tuple], cosine: float) -> dict:
     pairs = combinations(usable, 2)
     links = [(a, b) for a, b in pairs if usable[a][1] == usable[b][1] and usable[a][0] @ usable[b][0] >= cosine]
     counts = Counter(key for link in links for key in link)
-    return {key: (counts[key], root, key == root) for key, root in smallest_reachable((row[0] for row in rows), links).items()}
+    roots = smallest_reachable((row[0] for row in rows), links)
+    return {key: (counts[key], root, key == root) for key, root in roots.items()}
 
 
 def test_signatures_estimate_similarity_with_less_variance_than_independent_hashes():
@@ -62,7 +63,8 @@ def test_crowds_and_chains_of_texts_lose_no_link(spark):
     base, chain = prose(150, "crowd"), [prose(200, "chain")]
     for step in range(25):
         chain.append(edited(chain[-1], 3, step))
-    texts = [*(edited(base, seed % 6, seed) for seed in range(200)), *chain, *(base[:400] + prose(40, n) for n in range(60))]
+    texts = [*(edited(base, seed % 6, seed) for seed in range(200)), *chain]
+    texts += [base[:400] + prose(40, seed) for seed in range(60)]
     random.Random(0).shuffle(texts)
     found = by_id(find_near_duplicates(documents(spark, texts), block_documents=70))
     assert found == brute_force_texts(dict(enumerate(texts)), 80)
@@ -94,7 +96,7 @@ def test_list_decoding_gives_exactly_the_filters_above_the_cap():
     vectors = np.random.default_rng(0).standard_normal((10, 64))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     for vector, listed in zip(vectors @ filters.rotation, filters.passed_by(vectors).to_pylist()):
-        scores = np.einsum("bcwd,bd->cbw", filters.codebooks, vector.reshape(4, -1))
+        scores = np.einsum("bcwd,bd->cbw", filters.codebooks, vector.reshape(len(filters.codebooks), -1))
         every = np.concatenate([sum(np.ix_(*code)).ravel() for code in scores])
         assert listed == np.flatnonzero(every >= filters.height).tolist()
 
@@ -115,7 +117,8 @@ def test_vectors_in_crowds_with_copies_and_faults_match_brute_force(spark):
     odd = [None, [], [0.0] * 24, [1.0, None], [1.0, math.nan], [1.0, -math.inf], [1.0, 0.0], [2.0, -0.0], [5.0]]
     pairs = [*((vector, n % 7 // 5) for n, vector in enumerate(vectors)), *product(odd * 2, [1, None])]
     rows = [(key, *pair) for key, pair in enumerate(pairs)]
-    embeddings = small_frame(spark, rows, "vec_id bigint, embedding array<double>, label int").selectExpr("*", "1 AS node")
+    embeddings = small_frame(spark, rows, "vec_id bigint, embedding array<double>, label int")
+    embeddings = embeddings.selectExpr("*", "1 AS node")
     found = find_similar_embeddings(embeddings.union(embeddings.where("vec_id < 5")), recall=0.999999, block_vectors=32)
     assert by_id(found) == brute_force_vectors(rows, 0.93)
 

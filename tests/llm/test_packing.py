@@ -20,7 +20,7 @@ from findspot.llm.tokens import Encoder, read_tokenizer
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words
 from tests.support import rows_of
 
-AWKWARD = ["a", "Z", "9", " ", " ", "\n", "\t", ".", ",", "!", "'s", "'", "é", "×", "\xa0", "\x85", " ", "\x1c", "語", "😀"]
+AWKWARD = [*"aZ9  \n\t.,!'é×\xa0\x85\N{EM SPACE}\x1c語😀", "'s"]
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +29,8 @@ def definition() -> str:
 
 
 def token_ids(definition: str, texts: dict) -> dict:
-    encodings = Tokenizer.from_str(definition).encode_batch([text or "" for text in texts.values()], add_special_tokens=False)
+    filled = [text or "" for text in texts.values()]
+    encodings = Tokenizer.from_str(definition).encode_batch(filled, add_special_tokens=False)
     return {key: np.array([*encoding.ids, 1], "<u4") for key, encoding in zip(texts, encodings)}
 
 
@@ -37,7 +38,8 @@ def sequence_lengths(pieces: list[tuple], expected: dict) -> list[int]:
     """Check that the pieces tile both the documents and the sequences."""
     covered, filled = Counter(), Counter()
     for key, start, length, checksum, tokens, _, _ in sorted(pieces):
-        assert (start, checksum, tokens) == (covered[key], zlib.crc32(expected[key][start : start + length]), len(expected[key]))
+        ids = expected[key]
+        assert (start, checksum, tokens) == (covered[key], zlib.crc32(ids[start : start + length]), len(ids))
         covered[key] += length
     assert covered == {key: len(ids) for key, ids in expected.items()}
     for sequence, offset, length in sorted((*piece[5:], piece[2]) for piece in pieces):

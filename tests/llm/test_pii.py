@@ -25,7 +25,8 @@ PATTERNS = {
 def is_valid(kind: str, value: str) -> bool:
     digits = [int(digit) for digit in re.findall("[0-9]", value)]
     if kind == "card":
-        return 13 <= len(digits) <= 19 and (sum(digits[::-2]) + sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2])) % 10 == 0
+        luhn = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+        return 13 <= len(digits) <= 19 and luhn % 10 == 0
     if kind == "ip":
         return all(int(part) <= 255 for part in value.split("."))
     return kind == "email" or 9 <= len(digits) <= 15
@@ -68,7 +69,8 @@ def test_the_model_finds_held_out_examples_and_leaves_look_alikes(spark, model):
         {(key, *span) for key, spans in by_id(rows).items() for span in places(s for s in spans if not s.get("strict"))}
         for rows in (find_personal_data(examples, model), examples.select("doc_id", "spans"))
     )
-    strict = {(key, *span) for key, text in by_id(examples.select("doc_id", "text")).items() for span in strict_spans(text)}
+    texts = by_id(examples.select("doc_id", "text"))
+    strict = {(key, *span) for key, text in texts.items() for span in strict_spans(text)}
     assert len(found & wanted) >= 0.95 * len(found) and len((found | strict) & wanted) >= 0.95 * len(wanted)
 
 

@@ -38,7 +38,8 @@ def test_each_stage_takes_out_its_own_cases_and_leaves_the_rest(spark, tmp_path)
     question = prose(14, "question")
     clean = {key: prose(120 + key, key) for key in range(60)}
     junk = {key: "$$$ ".join(prose(3 * key - 60, key).upper().split()) for key in range(60, 80)}
-    special = {80: clean[3], 81: edited(clean[4], 1, 0), 82: f"{prose(120, 82)} {question}", 83: f"{prose(150, 83)} jo@example.org"}
+    special = {80: clean[3], 81: edited(clean[4], 1, 0), 82: f"{prose(120, 82)} {question}"}
+    special[83] = f"{prose(150, 83)} jo@example.org"
     labels = {key: int(key in clean) for key in range(80) if key % 10}
     folder = write_folder(spark, tmp_path, clean | junk | special, labels | {83: 1}, [(1, question)])
 
@@ -53,7 +54,8 @@ def test_each_stage_takes_out_its_own_cases_and_leaves_the_rest(spark, tmp_path)
         result = materialize(stage(spark, docs.union(with_extras(documents(spark, odd | {5: clean[5]}))), folder), name)
         found = by_id(result)
         assert result.dtypes == docs.dtypes
-        assert {key: row for key, row in found.items() if key not in odd} == by_id(with_extras(documents(spark, expected)))
+        usual = {key: row for key, row in found.items() if key not in odd}
+        assert usual == by_id(with_extras(documents(spark, expected)))
         assert name == "quality" or {key: found[key][0] for key in odd} == odd
         docs = result.where("doc_id < 100")
 

@@ -66,7 +66,8 @@ def test_the_report_reads_back_every_page_and_resolves_revisits(spark, tmp_path)
 
 
 def test_packages_are_ordinary_zip_files_and_single_records_can_be_fetched(spark, tmp_path):
-    pages, folder = small_frame(spark, [(n, f"http://x/{n}", f"<p>{n}</p>") for n in range(40)], PAGE), tmp_path / "a b%20"
+    pages = small_frame(spark, [(n, f"http://x/{n}", f"<p>{n}</p>") for n in range(40)], PAGE)
+    folder = tmp_path / "a b%20"
     written = warc.write_archives(pages, str(folder), package_bytes=1000)
     assert sum(by_id(written).values()) == 40 and written.count() == len(list(folder.iterdir())) > 4
     records = b"".join(gzip.decompress(zipfile.ZipFile(path).read("archive/data.warc.gz")) for path in folder.iterdir())
