@@ -15,6 +15,8 @@ BYTES_AT_ONCE = 1 << 19
 # The 64-bit golden ratio, an odd multiplier that spreads consecutive integers evenly.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, with the SplitMix64 finaliser."""
@@ -51,6 +53,20 @@ def eight_byte_view(data: bytes) -> np.ndarray:
     return np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
 
 
+def span_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """An unsigned 64-bit hash of all bytes of each non-empty span of ``data``."""
+    octets = eight_byte_view(data)
+    hashes = octets[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
+    hashes += lengths.view(np.uint64) * GOLDEN
+    long_spans = np.flatnonzero(lengths > 8)
+    if len(long_spans):
+        further = (lengths[long_spans] - 1) >> 3
+        span, offset = np.repeat(long_spans, further), 8 * ranges(1, further)
+        parts = octets[starts[span] + offset] & _FIRST_BYTES[np.minimum(lengths[span] - offset, 8)]
+        hashes[long_spans] += np.add.reduceat(mix(parts + offset.view(np.uint64) * GOLDEN), bounds_of(further)[:-1])
+    return mix(hashes)
+
+
 def joined_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of non-null texts end to end, and the bounds of each text in them."""
     if not len(texts):

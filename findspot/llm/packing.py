@@ -167,7 +167,7 @@ def pack_documents(
     sequence_tokens: int = SEQUENCE_TOKENS,
     end_id: int = END_OF_DOCUMENT,
     *,
-    shard_bytes: int = 4 << 20,
+    shard_bytes: int = 2 << 20,
 ) -> DataFrame:
     """One row per piece: ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``.
 
@@ -187,7 +187,8 @@ def pack_documents(
     topics = texts.mapInArrow(partial(_choose_topics, shared=shared), "doc_id bigint, topic bigint, size bigint")
     placed = total_before(materialize(topics, "topics"), ["topic", "doc_id"], "size", "before")
     shards = materialize(placed.selectExpr("doc_id", f"before DIV {shard_bytes} AS shard"), "shards")
-    in_shards = by_document(texts, shards).repartition("shard").sortWithinPartitions("shard", "doc_id")
+    valid = texts.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+    in_shards = by_document(valid, shards).repartition("shard").sortWithinPartitions("shard", "doc_id")
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     return in_shards.mapInArrow(partial(_pack_shards, shared=shared, window=sequence_tokens, end_id=end_id), schema)
 

@@ -6,10 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from findspot.llm.arrays import GOLDEN, binary_array, bounds_of, eight_byte_view, joined_bytes, mix, ranges, run_bounds
+from findspot.llm.arrays import GOLDEN, binary_array, joined_bytes, mix, ranges, run_bounds, span_hashes
 
 _SPACE = ord(" ")
-_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 # A value that is counted per text keeps this many bits of its hash; the text's number takes the others.
 TERM_BITS = 42
@@ -51,16 +50,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """An unsigned 64-bit hash of all bytes of each word."""
-        octets = eight_byte_view(self._data)
-        hashes = octets[self._starts] & _FIRST_BYTES[np.minimum(self.lengths, 8)]
-        hashes += self.lengths.view(np.uint64) * GOLDEN
-        long_words = np.flatnonzero(self.lengths > 8)
-        if len(long_words):
-            further = (self.lengths[long_words] - 1) >> 3
-            word, offset = np.repeat(long_words, further), 8 * ranges(1, further)
-            parts = octets[self._starts[word] + offset] & _FIRST_BYTES[np.minimum(self.lengths[word] - offset, 8)]
-            hashes[long_words] += np.add.reduceat(mix(parts + offset.view(np.uint64) * GOLDEN), bounds_of(further)[:-1])
-        return mix(hashes)
+        return span_hashes(self._data, self._starts, self.lengths)
 
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The text number and hash of every run of ``size`` words. A shorter text with words is one run."""
