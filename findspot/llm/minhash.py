@@ -182,7 +182,7 @@ def find_near_duplicates(
     sketches = lookup_join(sketches, copied, ["digest"], "left", spread_by=["doc_id"])
     sketches = sketches.withColumn("node", F.coalesce("node", "doc_id"))
 
-    load = F.ceil(F.col("n_shingles") / _SHINGLES_PER_SEAT) / block_documents
+    load = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_SEAT) / block_documents, F.lit(0.5))
     distinct = sketches.where("node = doc_id AND n_shingles > 0")
     nodes = nodes_with_company(distinct.select(F.explode("bands").alias("bucket"), "node", load.alias("load")))
     candidates = lookup_join(texts.toDF("node", "text"), nodes.select("node"), ["node"], "semi", spread_by=["node"])
