@@ -25,8 +25,9 @@ _CALIBRATION_SHARE = 0.3
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Boosted trees, the Platt scaling of their sum, and for each kind the least probability that is redacted."""
+    """Boosted trees over named features, the Platt scaling of their sum, and each kind's least probability."""
 
+    feature_names: list[str]
     trees: list[Tree]
     intercept: float
     slope: float
@@ -34,8 +35,8 @@ class SpanModel:
 
     def probability(self) -> Column:
         """The probability that a candidate is personal data, for rows that have its features as columns."""
-        names = list(features())
-        return probability(self.intercept + self.slope * F.expr(" + ".join(tree.sql(names) for tree in self.trees)))
+        margin = F.expr(" + ".join(tree.sql(self.feature_names) for tree in self.trees))
+        return probability(self.intercept + self.slope * margin)
 
     def threshold(self) -> Column:
         """The threshold of a row's ``kind``."""
@@ -71,9 +72,9 @@ def fit_span_model(
     annotated = materialize(annotated, "annotated")
     candidates = propose(annotated).where("NOT strict").join(annotated.drop("text"), "doc_id")
     is_listed = F.expr("exists(spans, span -> span.kind = kind AND span.start = start AND span.end = `end`) IS TRUE")
-    lots = F.xxhash64("doc_id", F.lit(seed)), "kind", "start"
-    rows = candidates.orderBy(*lots).limit(max_examples).select(is_listed, *features().values()).collect()
-    table = np.array(rows, float).reshape(len(rows), 1 + len(features()))
+    lots, columns = (F.xxhash64("doc_id", F.lit(seed)), "kind", "start"), features()
+    rows = candidates.orderBy(*lots).limit(max_examples).select(is_listed, *columns.values()).collect()
+    table = np.array(rows, float).reshape(len(rows), 1 + len(columns))
     held_out, training = np.split(table, [int(_CALIBRATION_SHARE * len(table))])
 
     forest = boost(training[:, 1:], training[:, 0], trees=trees, depth=depth, rate=0.4, feature_share=0.7, seed=seed)
@@ -81,9 +82,9 @@ def fit_span_model(
     margins = sum((tree.predict(described) for tree in forest), np.zeros(len(labels)))
     intercept, slope = calibrate(margins, labels, np.ones(len(labels)))
     chances = sigmoid(intercept + slope * margins)
-    of_kind = {kind: described[:, list(features()).index(f"is_{kind}")] > 0 for kind in KINDS}
+    of_kind = {kind: described[:, list(columns).index(f"is_{kind}")] > 0 for kind in KINDS}
     thresholds = {kind: _threshold(chances[rows], labels[rows], precision) for kind, rows in of_kind.items()}
-    return SpanModel(forest, intercept, slope, thresholds)
+    return SpanModel(list(columns), forest, intercept, slope, thresholds)
 
 
 def select_spans(texts: DataFrame, model: SpanModel) -> DataFrame:
@@ -117,10 +118,11 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     return texts.select("doc_id").join(found, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def redact_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
+def redact_personal_data(documents: DataFrame, model: SpanModel, length_column: str | None = None) -> DataFrame:
     """The documents, with all their columns, and each span replaced by its kind, such as ``[EMAIL]``.
 
-    Spans that overlap are replaced together, under the kind of the first. A null text stays null.
+    Spans that overlap are replaced together, under the kind of the first. A null text stays null. If a
+    ``length_column`` is named, it gets the new length of each changed text. Other rows are not touched.
     """
     documents = one_row_per_id(documents, "doc_id", "text")
     spans = select_spans(documents.select("doc_id", "text"), model)
@@ -133,6 +135,9 @@ def redact_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     # Bytes are sliced, as finding a code point would scan the text from its start for every span.
     rows = by_document(packed(documents, "doc_id", "text"), materialize(edits, "redactions"), "left")
     piece = "string(substring(bytes, gap.resume + 1, gap.byte_start - gap.resume)) || '[' || upper(gap.kind) || ']'"
-    edited = f"array_join(transform(gaps, gap -> {piece}), '') || string(substring(bytes, tail + 1))"
-    text = F.expr(f"IF(gaps IS NULL, text, transform(array(binary(text)), bytes -> {edited})[0])")
-    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    edit = f"bytes -> array_join(transform(gaps, gap -> {piece}), '') || string(substring(bytes, tail + 1))"
+    rows = rows.withColumn("edited", F.expr(f"IF(gaps IS NULL, NULL, transform(array(binary(text)), {edit})[0])"))
+    changed = F.col("row").withField("text", F.col("edited"))
+    if length_column:
+        changed = changed.withField(length_column, F.length("edited").cast(documents.schema[length_column].dataType))
+    return rows.select(F.inline(F.array(F.when(F.col("edited").isNull(), F.col("row")).otherwise(changed))))
