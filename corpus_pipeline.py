@@ -36,10 +36,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data with placeholders, and bring ``n_chars`` up to date. No document goes."""
-    redacted = pii.redact_personal_data(docs, pii.fit_span_model(made_up_examples(spark)))
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    model = pii.fit_span_model(made_up_examples(spark))
+    return pii.redact_personal_data(docs, model, "n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
