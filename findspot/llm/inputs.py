@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -55,6 +55,23 @@ def by_document(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFr
     return lookup_join(rows, table, ["doc_id"], how, spread_by=["doc_id"])
 
 
+def join_wanted(texts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join texts to a stored table with wide rows for some of their unique ``keys``.
+
+    If the keys alone can be broadcast, only the wanted texts are shuffled.
+    """
+    named = Lookup(wanted.select(*keys), keys)
+    return (named.join(texts, "semi", spread_by=keys) if named.is_small else texts).join(wanted, list(keys))
+
+
+def each_place(places: str, entry: str) -> Column:
+    """One row for each ``place`` of an array, with the fields of the SQL struct ``entry``, which may slice ``bytes``.
+
+    Those are the row's ``text``. Spark copies a binary column whenever it is read, so it is read just once.
+    """
+    return F.expr(f"inline(transform(array(text), bytes -> transform({places}, place -> {entry}))[0])")
+
+
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """One row, with all its columns, for each document whose ``doc_id`` is not in ``unwanted``."""
     rows = packed(one_row_per_id(documents, "doc_id", "text"), "doc_id")

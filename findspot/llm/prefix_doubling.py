@@ -19,7 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from findspot.sources.scratch import materialize
+from findspot.llm.inputs import each_place
+from findspot.sources.scratch import RoundTable, materialize
 
 # The first round sorts the bytes themselves, up to this many of them.
 _FIRST_BYTES = 32
@@ -47,9 +48,9 @@ def _first_prefixes(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
         rows = rows.selectExpr("*", f"array_except(transform(starts, at -> at + {longer - shorter}), starts) AS more")
         places = f"places || {tagged('more', last_round)} AS places"
         rows = rows.selectExpr("doc_id", "text", "starts || more AS starts", places)
-    prefix = f"substring(text, place.position + 1, {lengths[0]})"
+    prefix = f"substring(bytes, place.position + 1, {lengths[0]})"
     entry = f"struct(place.position AS position, place.last_round AS last_round, {prefix} AS prefix)"
-    return rows.selectExpr("doc_id", f"inline(transform(places, place -> {entry}))")
+    return rows.select("doc_id", each_place("places", entry))
 
 
 def _rank_sorted_slice(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -81,11 +82,11 @@ def _rank_sorted_slice(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -
         yield ranked(held[0], ranks[-1:], tied[-1:], True)
 
 
-def _rerank(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _rerank(rows: DataFrame, keys: Sequence[str], table: RoundTable) -> DataFrame:
     """The rows whose ``keys`` also occur in another row, with one ``rank`` for equal keys."""
     schema = "doc_id bigint, position int, last_round int, rank bigint, tied boolean, edge string"
     in_order = rows.select(*keys, *_PLACE).repartitionByRange(*keys, "doc_id", "position").sortWithinPartitions(*keys)
-    ranked = materialize(in_order.mapInArrow(partial(_rank_sorted_slice, keys=keys), schema), "ranks")
+    ranked = table.replace(in_order.mapInArrow(partial(_rank_sorted_slice, keys=keys), schema))
 
     # There are two edges per task, whatever the data.
     edges = ranked.where("edge IS NOT NULL").groupBy("edge").agg(F.collect_set("rank").alias("ranks"))
@@ -100,11 +101,11 @@ def tied_suffixes(texts: DataFrame, length: int) -> DataFrame:
     ``texts`` has ``doc_id``, the bytes ``text``, and ``starts``: the distinct positions, from 0, of
     the suffixes to rank. At least ``length`` bytes must follow each. Equal prefixes get equal ranks.
     """
-    lengths = _prefix_lengths(length)
-    ranks = _rerank(_first_prefixes(texts, lengths), ["prefix"])
+    lengths, table = _prefix_lengths(length), RoundTable("ranks")
+    ranks = _rerank(_first_prefixes(texts, lengths), ["prefix"], table)
     for number, (shorter, longer) in enumerate(pairwise(lengths), start=1):
         behind = Window.partitionBy("doc_id").orderBy("position").rangeBetween(longer - shorter, longer - shorter)
         pairs = ranks.withColumn("next_rank", F.first("rank").over(behind))
         pairs = pairs.where((F.col("last_round") >= number) & F.col("next_rank").isNotNull())
-        ranks = _rerank(pairs, ["rank", "next_rank"])
+        ranks = _rerank(pairs, ["rank", "next_rank"], table)
     return ranks.drop("last_round")

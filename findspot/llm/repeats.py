@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from findspot.llm.inputs import by_document, texts_of
 from findspot.llm.prefix_doubling import tied_suffixes
 from findspot.llm.suffix_selection import PART_BYTES, select_suffixes
 from findspot.operators.joins import Lookup, lookup_join
-from findspot.sources.scratch import materialize
+from findspot.sources.scratch import keep_only_result, materialize
 
 REPEAT_BYTES = 200
 
@@ -36,7 +37,8 @@ def _repeated_starts(texts: DataFrame, length: int, part_bytes: int) -> DataFram
     and may have stood in for a real repeat. The choice is then made again with other fingerprints.
     """
     for seed in range(_ATTEMPTS):
-        chosen = select_suffixes(texts, length, seed, part_bytes)
+        choose = partial(select_suffixes, texts, length, seed, part_bytes)
+        chosen = keep_only_result(texts.sparkSession, "starts", choose)
         tied = tied_suffixes(materialize(by_document(texts, chosen), "chosen-texts"), length)
         if tied.count() == (chosen.agg(F.sum(F.size("starts"))).first()[0] or 0):
             starts = F.sort_array(F.collect_list("position")).alias("starts")
@@ -93,4 +95,5 @@ def remove_repeats(documents: DataFrame, length: int = REPEAT_BYTES, *, part_byt
         "IF(is_first IS NULL, coalesce(starts, array()), array(0)) AS starts",
         f"IF(is_first IS NULL, {length}, length(text)) AS width",
     )
-    return cuts.mapInArrow(_cut_out, "doc_id bigint, n_bytes bigint, spans array<struct<start int, end int>>, kept binary")
+    schema = "doc_id bigint, n_bytes bigint, spans array<struct<start int, end int>>, kept binary"
+    return cuts.mapInArrow(_cut_out, schema)

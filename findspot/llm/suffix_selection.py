@@ -32,9 +32,10 @@ from findspot.llm.arrays import (
     text_slices,
     whole_groups,
 )
+from findspot.llm.inputs import each_place, join_wanted
 from findspot.operators.columns import union_all
 from findspot.operators.joins import lookup_join
-from findspot.sources.scratch import materialize
+from findspot.sources.scratch import keep_only_result, materialize
 
 PART_BYTES = 2 << 20
 
@@ -94,8 +95,8 @@ def _cut(batches: Iterable[pa.RecordBatch], length: int, choices: int, seed: int
         )
 
 
-def _shared_pieces(texts: DataFrame, length: int, choices: int, seed: int, part_bytes: int) -> tuple[DataFrame, bool]:
-    """The pieces that share their minimiser, dealt into parts of bounded size, and whether any minimiser was split."""
+def _shared_cuts(texts: DataFrame, length: int, choices: int, seed: int, part_bytes: int) -> DataFrame:
+    """For each text, the ``cuts`` of the pieces that share their minimiser, dealt into parts of bounded size."""
     schema = "doc_id bigint, start int, skip int, size int, minimiser bigint, recurs boolean"
     cuts = materialize(texts.mapInArrow(partial(_cut, length=length, choices=choices, seed=seed), schema), "cuts")
     parts = F.ceil(F.least(F.sum("size") / part_bytes, F.count("*") / _LEAST_PART_PIECES))
@@ -106,11 +107,7 @@ def _shared_pieces(texts: DataFrame, length: int, choices: int, seed: int, part_
     part = F.col("minimiser").bitwiseXOR(F.pmod(F.xxhash64("doc_id", "start", "skip", "parts"), "parts"))
     cut = F.struct("skip", "size", part.alias("part"), (F.col("parts") > 1).alias("is_split"))
     cuts = lookup_join(cuts, shared, ["minimiser"], spread_by=["doc_id", "start", "skip"])
-    cuts = materialize(cuts.groupBy("doc_id", "start").agg(F.collect_list(cut).alias("cuts")), "shared-cuts")
-    piece = "struct(cut.part, cut.is_split, start + cut.skip AS start, substring(text, cut.skip + 1, cut.size) AS text)"
-    pieces = lookup_join(texts, cuts, ["doc_id", "start"], spread_by=["start"])
-    pieces = pieces.selectExpr("doc_id", f"inline(transform(cuts, cut -> {piece}))")
-    return pieces, not shared.where("parts > 1").isEmpty()
+    return cuts.groupBy("doc_id", "start").agg(F.collect_list(cut).alias("cuts"))
 
 
 def _pair_windows(pieces: pa.RecordBatch, length: int, seed: int) -> pa.RecordBatch:
@@ -165,23 +162,28 @@ def select_suffixes(texts: DataFrame, length: int, seed: int, part_bytes: int =
     The pieces of a minimiser that exceed ``part_bytes`` are split. What is distinct within each part is
     then cut again by longer minimisers, which tell the pieces apart, until every part is whole.
     """
-    starts = F.sequence(F.lit(0), F.length("text") - length, F.lit(_SEGMENT_WINDOWS))
-    segment = f"struct(start, substring(text, start + 1, {_SEGMENT_WINDOWS + length - 1}) AS text)"
-    texts = texts.where(F.length("text") >= length).withColumn("starts", starts)
-    texts = texts.selectExpr("doc_id", f"inline(transform(starts, start -> {segment}))")
+    segment = f"struct(place AS start, substring(bytes, place + 1, {_SEGMENT_WINDOWS + length - 1}) AS text)"
+    segments = each_place(f"sequence(0, length(bytes) - {length}, {_SEGMENT_WINDOWS})", segment)
+    texts = texts.where(F.length("text") >= length).select("doc_id", segments)
 
+    piece = "struct(place.part, start + place.skip AS start, substring(bytes, place.skip + 1, place.size) AS text)"
     schema = "doc_id bigint, position int, twin_doc_id bigint, twin_position int"
-    found, choices, any_split = [], max(1, 2 * length // 3), True
-    while any_split:
-        pieces, any_split = _shared_pieces(texts, length, choices, seed, part_bytes)
-        parts = pieces.drop("is_split").repartition("part").sortWithinPartitions("part", "doc_id", "start")
+    found, choices = [], max(1, 2 * length // 3)
+    while True:
+        cut_up = partial(_shared_cuts, texts, length, choices, seed, part_bytes)
+        cuts = keep_only_result(texts.sparkSession, "shared-cuts", cut_up)
+        pieces = join_wanted(texts, cuts, ["doc_id", "start"]).select("doc_id", each_place("cuts", piece))
+        parts = pieces.repartition("part").sortWithinPartitions("part", "doc_id", "start")
         found.append(materialize(parts.mapInArrow(partial(_pair_parts, length=length, seed=seed), schema), "windows"))
-        if any_split:
-            first = F.min(F.struct("doc_id", "start")).alias("first")
-            distinct = pieces.where("is_split").groupBy("part", "text").agg(first)
-            texts, choices = materialize(distinct.select("first.*", "text"), "split-pieces"), max(1, choices // 5)
 
-    windows = union_all(found).repartition("doc_id").sortWithinPartitions("doc_id", "position")
+        split = cuts.withColumn("cuts", F.filter("cuts", lambda cut: cut["is_split"])).where(F.size("cuts") > 0)
+        if split.isEmpty():
+            break
+        pieces = join_wanted(texts, split, ["doc_id", "start"]).select("doc_id", each_place("cuts", piece))
+        distinct = pieces.groupBy("part", "text").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+        texts, choices = materialize(distinct.select("first.*", "text"), "split-pieces"), max(1, choices // 5)
+
+    windows = union_all(found).repartition("doc_id").sortWithinPartitions(*found[0].columns)
     chosen = windows.mapInArrow(partial(_thin_out, length=length), schema)
     both = chosen.selectExpr("stack(2, doc_id, position, twin_doc_id, twin_position) AS (doc_id, position)")
-    return materialize(both.groupBy("doc_id").agg(F.collect_set("position").alias("starts")), "starts")
+    return both.groupBy("doc_id").agg(F.collect_set("position").alias("starts"))
