@@ -14,7 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from findspot.operators.joins import lookup_join
+from findspot.operators.columns import union_all
+from findspot.operators.joins import Lookup, lookup_join
+from findspot.operators.ordering import total_before
 from findspot.sources.scratch import materialize
 
 BUDGET_TOKENS = 1024
@@ -30,7 +32,7 @@ _CONTROL = r"(?:/?s>|/?(?:SYS|INST|REPLY|ROLE|TEXT)\])"
 _TURN_START = r"(?=\[(?:SYS|INST|REPLY|ROLE)\] )"
 
 _MARKER_TOKENS = 2
-_TURNS_PER_BLOCK = 4096
+_TURN_ORDER = ("is_unnumbered", "turn", "role", "text")
 
 
 def escape(text: Column) -> Column:
@@ -57,25 +59,33 @@ def _rendered(role: Column, text: Column) -> Column:
     return F.concat(opening, escape(text), _by_role(role, 1, F.lit(_ROLE_FRAME[2])))
 
 
-def _with_prefix_sums(turns: DataFrame) -> DataFrame:
-    """Add ``start``, the tokens of the conversation's earlier turns, and ``pinned``, those of its system turn.
+def _as_opening() -> Column:
+    """What a turn pins to every window if it is the first: its ``tokens`` and ``text`` if it is a system turn."""
+    return F.when(F.col("role") == "system", F.struct("tokens", "text"))
 
-    Turns are added up within blocks of turn numbers, and only the blocks' totals across a conversation,
-    so that a very long conversation is spread over tasks.
-    """
-    block = F.coalesce(F.floor(F.col("turn") / _TURNS_PER_BLOCK), F.lit((1 << 63) - 1))
-    turns = turns.withColumn("block", block)
-    in_block = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
-    start = F.sum("tokens").over(in_block.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens")
-    turns = materialize(turns.withColumn("start", start), "turns")
 
-    opening = F.max(F.when((F.col("start") == 0) & (F.col("role") == "system"), F.col("tokens")).otherwise(0))
-    blocks = turns.groupBy("conv_id", "block").agg(F.sum("tokens").alias("total"), opening.alias("opening"))
-    so_far = Window.partitionBy("conv_id").orderBy("block")
-    before, pinned = F.sum("total").over(so_far) - F.col("total"), F.first("opening").over(so_far)
-    blocks = materialize(blocks.select("conv_id", "block", before.alias("before"), pinned.alias("pinned")), "blocks")
-    turns = lookup_join(turns, blocks, ["conv_id", "block"], spread_by=["start"])
-    return turns.withColumn("start", F.col("start") + F.col("before"))
+def _summed_in_one_task(turns: DataFrame) -> DataFrame:
+    """Add ``start``, the tokens of the conversation's earlier turns, its ``total`` tokens and its ``opening``.
+
+    The turns stay partitioned by conversation, so no later step shuffles them again.
+    """
+    whole = Window.partitionBy("conv_id")
+    so_far = whole.orderBy(*_TURN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    start, total = F.sum("tokens").over(so_far) - F.col("tokens"), F.sum("tokens").over(whole)
+    return turns.withColumns({"start": start, "total": total, "opening": F.first(_as_opening()).over(so_far)})
+
+
+def _summed_across_tasks(turns: DataFrame) -> DataFrame:
+    """The same for very long conversations, from a range sort that cuts each into many slices, even between copies."""
+    turns = turns.withColumn("origin", F.spark_partition_id())
+    turns = total_before(turns, ["conv_id", *_TURN_ORDER, "origin"], "tokens", "before")
+    conversations = turns.groupBy("conv_id").agg(
+        F.min("before").alias("base"),
+        F.sum("tokens").alias("total"),
+        F.min_by(_as_opening(), "before").alias("opening"),
+    )
+    turns = lookup_join(turns, materialize(conversations, "conversations"), ["conv_id"], spread_by=["before"])
+    return turns.withColumn("start", F.col("before") - F.col("base"))
 
 
 def _seats(turns: DataFrame, budget: int, history: int) -> DataFrame:
@@ -101,11 +111,53 @@ def _seats(turns: DataFrame, budget: int, history: int) -> DataFrame:
     return seats.where("is_new OR start >= earliest")
 
 
+def _windows(turns: DataFrame, budget: int, history: int) -> DataFrame:
+    """Render turns that have their prefix sums."""
+    role, pinned = F.col("role"), F.zeroifnull("opening.tokens")
+    # The system turn takes no seat. If nothing follows it, an empty one stands in, so that there is a window.
+    is_system = F.col("start") < pinned
+    turns = turns.where(~is_system | (F.col("total") == pinned)).select(
+        "conv_id",
+        role,
+        F.when(is_system, "").otherwise(_rendered(role, F.col("text"))).alias("text"),
+        F.when(is_system, 0).otherwise(F.col("tokens")).alias("tokens"),
+        F.greatest("start", pinned).alias("start"),
+        pinned.alias("pinned"),
+        F.col("opening.text").alias("system"),
+    )
+
+    so_far = Window.partitionBy("conv_id", "window").orderBy("start")
+    seats = _seats(turns, budget, history).withColumn("chars", F.sum(F.length("text")).over(so_far))
+    opening, closing = map(len, _FRAMES["assistant"])
+    target = F.expr(f"struct(chars - length(text) + {opening} AS start, chars - {closing} AS `end`)")
+    windows = seats.groupBy("conv_id", "window").agg(
+        F.first("system").alias("system"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("start", "text")))["text"], "").alias("body"),
+        F.sort_array(F.collect_list(F.when(F.col("is_new") & (role == "assistant"), target))).alias("targets"),
+        F.count_if(~F.col("is_new")).alias("recalled"),
+        F.bool_or(F.col("is_new") & (F.col("start") == 0)).alias("is_first"),
+        (F.sum("tokens") + F.max("pinned") + _MARKER_TOKENS).alias("n_tokens"),
+    )
+    head = F.concat_ws("", F.lit(_START), _rendered(F.lit("system"), F.col("system")))
+    windows = windows.withColumn("head", head).withColumn("shift", F.length("head"))
+    return windows.selectExpr(
+        "conv_id",
+        "window",
+        "head || body AS text",
+        "transform(targets, span -> struct(span.start + shift AS start, span.end + shift AS `end`)) AS loss_spans",
+        "recalled + int(system IS NOT NULL AND NOT is_first) AS repeated_turns",
+        "n_tokens",
+        f"n_tokens > {budget} AS over_budget",
+    )
+
+
 def format_conversations(
     conversations: DataFrame,
     budget: int = BUDGET_TOKENS,
     history: int = HISTORY_TOKENS,
     count_tokens: Callable[[Column], Column] = estimate_tokens,
+    *,
+    turns_per_task: int = 10_000,
 ) -> DataFrame:
     """``conv_id, window, text, loss_spans, repeated_turns, n_tokens, over_budget`` from ``conv_id, turn, role, text``.
 
@@ -116,7 +168,8 @@ def format_conversations(
 
     No turn is cut or dropped: one that cannot fit has a window of its own, marked ``over_budget``.
     A null text or role is empty, null turn numbers come last, rows with equal turn numbers are all
-    kept in order of role and text, and rows without ``conv_id`` are ignored.
+    kept in order of role and text, and rows without ``conv_id`` are ignored. A conversation with more than
+    ``turns_per_task`` turns is spread over tasks, with the same result.
     """
     if budget < 1 or history < 0:
         raise ValueError("the budget must be positive and the history must not be negative")
@@ -125,40 +178,16 @@ def format_conversations(
     turns = turns.withColumns({name: F.coalesce(name, F.lit("")) for name in ("role", "text")})
     role_tokens = F.when(role.isin(*_FRAMES), 0).otherwise(count_tokens(escape(role)) + 1)
     tokens = (count_tokens(escape(text)) + role_tokens + _MARKER_TOKENS).cast("bigint")
-    turns = _with_prefix_sums(turns.withColumn("tokens", tokens)).withColumn("text", _rendered(role, text))
-
-    is_system = F.col("start") < F.col("pinned")
-    systems = materialize(turns.where(is_system).selectExpr("conv_id", "text AS system"), "system-turns")
-    seats = _seats(turns.where(~is_system), budget, history)
-
-    so_far = Window.partitionBy("conv_id", "window").orderBy("start")
-    seats = seats.withColumn("chars", F.sum(F.length("text")).over(so_far))
-    opening, closing = map(len, _FRAMES["assistant"])
-    target = F.struct(
-        (F.col("chars") - F.length("text") + opening).alias("start"), (F.col("chars") - closing).alias("end")
-    )
-    windows = seats.groupBy("conv_id", "window").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("start", "text")))["text"], "").alias("body"),
-        F.sort_array(F.collect_list(F.when(F.col("is_new") & (role == "assistant"), target))).alias("targets"),
-        F.count_if(~F.col("is_new")).alias("recalled"),
-        F.bool_or(F.col("is_new") & (F.col("start") == 0)).alias("is_first"),
-        (F.sum("tokens") + F.max("pinned")).alias("tokens"),
-    )
-    # A system turn that nothing follows still makes a window.
-    alone = turns.where("start <= pinned AND pinned > 0").groupBy("conv_id", "pinned").count().where("count = 1")
-    windows = windows.union(alone.selectExpr("conv_id", "0", "''", "array()", "0", "true", "pinned"))
-
-    windows = lookup_join(windows, systems, ["conv_id"], "left", spread_by=["window"])
-    windows = windows.withColumn("head", F.concat_ws("", F.lit(_START), "system")).withColumn("shift", F.length("head"))
-    return windows.selectExpr(
-        "conv_id",
-        "window",
-        "head || body AS text",
-        "transform(targets, span -> struct(span.start + shift AS start, span.end + shift AS `end`)) AS loss_spans",
-        "recalled + int(system IS NOT NULL AND NOT is_first) AS repeated_turns",
-        f"tokens + {_MARKER_TOKENS} AS n_tokens",
-        f"tokens + {_MARKER_TOKENS} > {budget} AS over_budget",
-    )
+    turns = turns.withColumns({"tokens": tokens, "is_unnumbered": F.col("turn").isNull()})
+
+    very_long = turns.groupBy("conv_id").count().where(F.col("count") > turns_per_task)
+    very_long = materialize(very_long.select("conv_id"), "long-conversations")
+    if very_long.isEmpty():
+        return _windows(_summed_in_one_task(turns), budget, history)
+    lookup = Lookup(very_long, ["conv_id"])
+    usual, spread = (lookup.join(turns, how, spread_by=_TURN_ORDER) for how in ("anti", "semi"))
+    parts = _summed_in_one_task(usual), _summed_across_tasks(spread)
+    return union_all(_windows(part, budget, history) for part in parts)
 
 
 def _inside(turn: Column, opening: str, closing: str) -> Column:

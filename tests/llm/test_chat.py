@@ -29,6 +29,7 @@ def test_a_long_conversation_keeps_its_system_turn_and_repeats_history_without_l
         (f"<s>[SYS] S [/SYS][INST] {'e' * 30} [/INST]", [], 1, 37, True),
     ]
     assert not re.search("Python|Arrow|Pandas|RDD", physical_plan(windows))
+    assert physical_plan(windows.select("*")).count(") Exchange") == 1
 
 
 @pytest.mark.parametrize(("budget", "history", "broadcasts"), [(60, 20, True), (25, 0, True), (3, 9, False)])
@@ -43,7 +44,9 @@ def test_every_turn_reads_back_once_and_windows_keep_their_budget(spark, request
         rows.append((key, number, dice.choice(roles), text))
     rows += [*rows[:20], (100, 0, "system", "alone"), (101, 0, "system", "twice"), (101, 0, "system", "twice")]
     given = small_frame(spark, [*rows, (None, 0, "user", "lost")], TURN).selectExpr("*", "1 AS start", "2 AS window")
-    windows = format_conversations(given, budget, history).withColumns(
+    whole = format_conversations(given, budget, history)
+    assert sorted(rows_of(format_conversations(given, budget, history, turns_per_task=5))) == sorted(rows_of(whole))
+    windows = whole.withColumns(
         {"turns": parse_turns(F.col("text")), "learnt": loss_texts(F.col("text"), F.col("loss_spans"))}
     )
 
