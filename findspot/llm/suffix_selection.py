@@ -180,6 +180,9 @@ def select_suffixes(texts: DataFrame, length: int, seed: int, part_bytes: int =
         if split.isEmpty():
             break
         pieces = join_wanted(texts, split, ["doc_id", "start"]).select("doc_id", each_place("cuts", piece))
+        if choices == 1:
+            # The windows of a piece are all alike by now, as in a row of dashes, so its length tells nothing more.
+            pieces = pieces.withColumn("text", F.substring("text", 1, length))
         distinct = pieces.groupBy("part", "text").agg(F.min(F.struct("doc_id", "start")).alias("first"))
         texts, choices = materialize(distinct.select("first.*", "text"), "split-pieces"), max(1, choices // 5)
 

@@ -75,7 +75,7 @@ def test_passages_at_the_threshold_overlaps_copies_and_odd_texts(spark):
 def test_a_passage_in_most_documents_is_split_and_loses_nothing(spark):
     passage = prose(6, "passage")
     texts = [f"{prose(4, seed % 70)} {passage} {prose(4, -(seed % 90))}" for seed in range(150)]
-    texts += [edited(prose(40, "base"), 3, seed) for seed in range(30)]
+    texts += [edited(prose(40, "base"), 3, seed) for seed in range(30)] + ["-" * size for size in range(44, 100)]
     found = by_id(remove_repeats(documents(spark, texts), 45, part_bytes=1500))
     assert found == brute_force(dict(enumerate(texts)), 45)
 
