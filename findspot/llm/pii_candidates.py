@@ -24,7 +24,8 @@ class Generator:
 
 
 # Look-behinds and possessive repeats change no match of the strict patterns. They keep the search linear
-# and the stack flat on texts with very long runs of letters or digits.
+# and the stack flat on texts with very long runs of letters or digits. Numbers that are too short for a
+# card or a phone are not proposed at all, since tables of figures are full of them.
 GENERATORS = (
     Generator(
         "email",
@@ -33,7 +34,7 @@ GENERATORS = (
         strict=True,
     ),
     Generator("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "[0-9]", strict=True),
-    Generator("card", r"[0-9](?:[ -]?[0-9])++", "[0-9]", strict=True),
+    Generator("card", r"[0-9](?:[ -]?[0-9]){12,}+", "[0-9]", strict=True),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", "[0-9]", strict=True),
     Generator(
         "email",
@@ -43,7 +44,11 @@ GENERATORS = (
     ),
     Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}+::?){2,7}+[0-9A-Fa-f]{1,4}+(?!\w)", ":"),
     Generator("card", r"(?<!\d)\d{4}[ .-]?\d{4,6}[ .-]?\d{4,5}(?:[ .-]?\d{4})?(?!\d)", "[0-9]"),
-    Generator("phone", r"[+(\d](?<![\w+].)\d{0,15}+(?:(?:\)?[ ./-]\(?|[()])\d{1,10}+){0,6}+(?<=\d)", "[0-9]"),
+    Generator(
+        "phone",
+        r"[+(\d](?<![\w+].)(?=[\d() ./-]{6})\d{0,15}+(?:(?:\)?[ ./-]\(?|[()])\d{1,10}+){0,6}+(?<=\d)",
+        "[0-9]",
+    ),
     Generator("national_id", r"\d(?<!\w.)\d{2}[ -]?\d{2}[ -]?\d{4}(?!\w)", "[0-9]"),
     Generator("iban", r"[A-Z](?<!\w.)[A-Z]\d{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?\d{1,3})?(?!\w)", "[0-9]"),
     Generator("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+\d)[\w+/-]{20,}+=*+", "[0-9]"),
