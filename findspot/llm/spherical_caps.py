@@ -34,11 +34,16 @@ from findspot.sources.scratch import materialize
 
 COSINE = 0.93
 
-_BLOCKS = 4
-_LEAST_BLOCK_WIDTH = 16
-_FILTERS_PER_CODE = 2
+# With fewer blocks a vector needs fewer filters, but each block needs more words to score it against.
+_LEAST_BLOCKS = 3
+_MOST_WORDS = 1024
+
+# For filtering, shorter vectors are turned into a space of the first size and longer ones projected to the second.
+_LEAST_DIMENSIONS, _MOST_DIMENSIONS = 64, 192
+
+_FILTERS_PER_CODE = 1
 _TRIAL_PAIRS = 500
-_TRIAL_CODES = 8
+_TRIAL_CODES = 16
 _SCORES_AT_ONCE = 1 << 20
 
 
@@ -69,13 +74,19 @@ class CapFilters:
 
     def __init__(self, dimensions: int, vectors: int, cosine: float, recall: float, seed: int):
         random = np.random.default_rng([seed, dimensions])
-        width = max(_LEAST_BLOCK_WIDTH, math.ceil(dimensions / _BLOCKS))
-        words = max(16, math.ceil((256 * vectors) ** (1 / _BLOCKS)))
-        self.rotation = np.linalg.qr(random.standard_normal((_BLOCKS * width, dimensions)))[0].T
-        self.height = _cap_height(_BLOCKS * width, _FILTERS_PER_CODE / words**_BLOCKS)
+        filters = 256 * max(vectors, 16)
+        blocks = max(_LEAST_BLOCKS, math.ceil(math.log(filters, _MOST_WORDS)))
+        words = math.ceil(filters ** (1 / blocks))
+        width = math.ceil(min(max(dimensions, _LEAST_DIMENSIONS), _MOST_DIMENSIONS) / blocks)
+        basis = np.linalg.qr(random.standard_normal(sorted((blocks * width, dimensions), reverse=True)))[0]
+        self.rotation = basis if len(basis) == dimensions else basis.T
+        if dimensions > blocks * width:
+            # A projection blurs a cosine by about this much.
+            cosine -= (1 - cosine**2) / math.sqrt(blocks * width)
+        self.height = _cap_height(blocks * width, _FILTERS_PER_CODE / words**blocks)
 
         def draw(codes: int) -> np.ndarray:
-            books = _unit_rows(random.standard_normal((_BLOCKS, codes, words, width))) / math.sqrt(_BLOCKS)
+            books = _unit_rows(random.standard_normal((blocks, codes, words, width))) / math.sqrt(blocks)
             return books.astype(np.float32)
 
         self.codebooks = draw(_TRIAL_CODES)
@@ -83,23 +94,23 @@ class CapFilters:
 
     def _catch_rate(self, cosine: float, random: np.random.Generator) -> float:
         """The chance that one code has a filter that passes both vectors of a pair at this cosine."""
-        _, codes, words, width = self.codebooks.shape
-        one, aside = _unit_rows(random.standard_normal((2, _TRIAL_PAIRS, _BLOCKS * width)))
+        blocks, codes, words, width = self.codebooks.shape
+        one, aside = _unit_rows(random.standard_normal((2, _TRIAL_PAIRS, blocks * width)))
         aside = _unit_rows(aside - one * (one * aside).sum(axis=1, keepdims=True))
         other = cosine * one + math.sqrt(1 - cosine**2) * aside
         passed = [set(zip(*(part.tolist() for part in self._decode(side)))) for side in (one, other)]
-        caught = {(pair, number // words**_BLOCKS) for pair, number in passed[0] & passed[1]}
+        caught = {(pair, number // words**blocks) for pair, number in passed[0] & passed[1]}
         return (len(caught) + 1) / (_TRIAL_PAIRS * codes + 2)
 
     def _decode(self, rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Choose a word block by block, going on only where the best words of the later blocks would reach the cap."""
-        _, codes, words, width = self.codebooks.shape
-        blocks = rotated.astype(np.float32).reshape(-1, _BLOCKS, width).transpose(1, 0, 2)
-        scores = (blocks @ self.codebooks.reshape(_BLOCKS, -1, width).transpose(0, 2, 1)).reshape(_BLOCKS, -1, words)
+        blocks, codes, words, width = self.codebooks.shape
+        parts = rotated.astype(np.float32).reshape(-1, blocks, width).transpose(1, 0, 2)
+        scores = (parts @ self.codebooks.reshape(blocks, -1, width).transpose(0, 2, 1)).reshape(blocks, -1, words)
         best = scores.max(axis=2)
         cases = np.flatnonzero(best.sum(axis=0) >= self.height)
         reached, numbers = np.zeros(len(cases), np.float32), cases % codes
-        for block in range(_BLOCKS):
+        for block in range(blocks):
             needed = self.height - reached - best[block + 1 :, cases].sum(axis=0)
             branch, word = np.nonzero(scores[block, cases] >= needed[:, None])
             cases, numbers = cases[branch], numbers[branch] * words + word
@@ -112,7 +123,7 @@ class CapFilters:
         lists = []
         for start in range(0, len(directions), step):
             some = directions[start : start + step]
-            rows, numbers = self._decode(some @ self.rotation)
+            rows, numbers = self._decode(_unit_rows(some @ self.rotation))
             lists.append(list_array(numbers, rows, len(some)))
         return pa.concat_arrays(lists)
 

@@ -101,7 +101,7 @@ def test_list_decoding_gives_exactly_the_filters_above_the_cap():
         assert listed == np.flatnonzero(every >= filters.height).tolist()
 
 
-@pytest.mark.parametrize(("dimensions", "vectors"), [(3, 100), (64, 10**4), (200, 10**6)])
+@pytest.mark.parametrize(("dimensions", "vectors"), [(3, 100), (64, 10**4), (200, 10**6), (3072, 10**8)])
 def test_pairs_right_at_the_threshold_share_a_filter(dimensions, vectors):
     filters = CapFilters(dimensions, vectors, cosine=0.93, recall=0.999, seed=0)
     planes = np.linalg.qr(np.random.default_rng(1).standard_normal((400, dimensions, 2)))[0]
