@@ -48,16 +48,18 @@ def explain_hashing(
 ) -> DataFrame:
     """For each non-null field of each entry: its ``bucket``, and the ``frequency`` of the entry's vector there."""
 
-    def landing(field: str) -> Column:
+    def bucket(field: str) -> Column:
         # HashingTF and Spark SQL apply the same Murmur3 hash to a bigint.
-        bucket = F.when(F.col(field).isNotNull(), F.pmod(F.hash(_fingerprint(field)), buckets))
-        return F.struct(F.lit(field).alias("field"), bucket.alias("bucket"))
-
-    # The sparse vector is read as it is stored: it has one value per field at most.
-    vectors = with_hashed_vector(entries, fields, buckets).withColumn("vector", F.unwrap_udt("features"))
-    landed = vectors.select("entry_id", "vector", F.inline(F.array(*map(landing, fields)))).where("bucket IS NOT NULL")
-    frequency = "int(vector.values[int(array_position(vector.indices, bucket)) - 1]) AS frequency"
-    return landed.selectExpr("entry_id", "field", "bucket", frequency)
+        return F.when(F.col(field).isNotNull(), F.pmod(F.hash(_fingerprint(field)), buckets)).alias(field)
+
+    def landing(field: str) -> str:
+        """The vector's value at a field's bucket is the number of fields that share it, so no vector is built."""
+        sharing = " + ".join(f"int(`{field}` <=> `{other}`)" for other in fields)
+        return f"struct('{field}' AS field, `{field}` AS bucket, {sharing} AS frequency)"
+
+    hashed = entries.select("entry_id", *map(bucket, fields))
+    landed = hashed.selectExpr("entry_id", f"inline(array({', '.join(map(landing, fields))}))")
+    return landed.where(F.col("bucket").isNotNull())
 
 
 def terms(names: Sequence[str]) -> Column:

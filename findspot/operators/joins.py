@@ -52,11 +52,12 @@ class Lookup:
     """A ``table`` with few rows per key, to which rows with very uneven keys can be joined.
 
     The table is measured once, so it should be cheap to read. It is broadcast if it is small and
-    joined by :func:`salted_join` if not.
+    joined by :func:`salted_join` if not. One that is ``no_larger_than`` a small lookup needs no measuring.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str]):
-        self.table, self.on, self.is_small = table, list(on), fits_broadcast(table)
+    def __init__(self, table: DataFrame, on: Sequence[str], no_larger_than: Lookup | None = None):
+        self.table, self.on = table, list(on)
+        self.is_small = (no_larger_than is not None and no_larger_than.is_small) or fits_broadcast(table)
 
     def join(self, rows: DataFrame, how: str = "inner", *, spread_by: Sequence[str]) -> DataFrame:
         """Join ``rows`` to the table. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``."""

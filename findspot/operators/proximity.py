@@ -16,12 +16,15 @@ from findspot.functions import geo, sphere
 from findspot.operators.circle_join import MAX_PAIRS_PER_CELL, Matches, as_members, as_probes, grid_edge, match
 from findspot.operators.columns import union_all
 from findspot.operators.counts import count_by
-from findspot.operators.joins import Lookup, lookup_join
+from findspot.operators.joins import broadcast_limit, lookup_join
 from findspot.sources.scratch import materialize
 
 # Ranking a pair costs several times as much as counting it.
 _MAX_RANKED_PAIRS = MAX_PAIRS_PER_CELL // 8
 
+# A circle probes eight cells at most, each named by one number.
+_CELL_BYTES_PER_CIRCLE = 8 * 16
+
 
 def _is_valid_request() -> Column:
     center = geo.on_globe(F.col("center.lat"), F.col("center.lon"))
@@ -34,7 +37,7 @@ class Circles:
 
     probes: DataFrame
     edges: Sequence[float]
-    probed_cells: Lookup
+    cells_fit_broadcast: bool
 
     @classmethod
     def from_requests(cls, requests: DataFrame) -> Circles:
@@ -42,14 +45,15 @@ class Circles:
         center = sphere.unit_vector(F.col("center.lat"), F.col("center.lon"), "center_")
         shape = {**center, "reach": sphere.km_to_chord(F.col("distance_km"))}
         circles = requests.where(_is_valid_request()).withColumns(shape).select("request_id", *shape)
-        grids = circles.select(grid_edge(F.col("reach"))).distinct().collect()
-        probes = as_probes(circles)
-        return cls(probes, sorted(edge for (edge,) in grids), Lookup(probes.select("cell"), ["cell"]))
+        grids = dict(circles.groupBy(grid_edge(F.col("reach"))).count().collect())
+        few = sum(grids.values()) * _CELL_BYTES_PER_CIRCLE <= broadcast_limit(requests.sparkSession)
+        return cls(as_probes(circles), sorted(grids), few)
 
     def members(self, points: DataFrame) -> DataFrame:
         """Place points in the same grids. If the probed cells can be broadcast, only their members go on."""
         members = as_members(points, [F.lit(edge) for edge in self.edges])
-        return self.probed_cells.join(members, "semi", spread_by=()) if self.probed_cells.is_small else members
+        probed = F.broadcast(self.probes.select("cell"))
+        return members.join(probed, "cell", "semi") if self.cells_fit_broadcast else members
 
 
 def _located(rows: DataFrame) -> DataFrame:

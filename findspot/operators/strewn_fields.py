@@ -22,7 +22,7 @@ from findspot.operators.columns import union_all
 from findspot.operators.components import connected_components
 from findspot.operators.counts import count_by
 from findspot.operators.filters import has_class
-from findspot.operators.joins import lookup_join
+from findspot.operators.joins import Lookup
 from findspot.sources.scratch import materialize
 
 _INDEXES = ("cube_x", "cube_y", "cube_z")
@@ -62,14 +62,15 @@ def _neighboring_cubes(cubes: DataFrame, reach: Column) -> DataFrame:
 
 def _confirmed(doubtful: DataFrame, finds: DataFrame, reach: Column, max_pairs: int) -> DataFrame:
     """The pairs of cubes in which some point of the one is within reach of some point of the other."""
+    pairs = Lookup(doubtful, ["cube"])
     involved = doubtful.select(F.explode(F.array("cube", "other_cube")).alias("cube")).distinct()
     finds = finds.withColumn("cube", F.xxhash64(*_CUBE))
-    finds = lookup_join(finds, involved, ["cube"], "semi", spread_by=["entry_id"])
+    finds = Lookup(involved, ["cube"], no_larger_than=pairs).join(finds, "semi", spread_by=["entry_id"])
     points = materialize(count_by(finds, "cube", *sphere.AXES), "points")
 
     place = sphere.vector()
     gap = sphere.squared_gap(place, place, sphere.vector("other_low_"), sphere.vector("other_high_"))
-    facing = lookup_join(points, doubtful, ["cube"], spread_by=sphere.AXES).where(gap <= reach**2)
+    facing = pairs.join(points, spread_by=sphere.AXES).where(gap <= reach**2)
     center = [F.col(axis).alias(f"center_{axis}") for axis in sphere.AXES]
     probes = facing.select("a", "b", "tile", *center, reach.alias("reach"), F.col("other_cube").alias("cell"))
     members = points.select(*place, "n", F.col("cube").alias("cell"), (reach * _EDGE_PER_LINK).alias("edge"))
@@ -78,15 +79,16 @@ def _confirmed(doubtful: DataFrame, finds: DataFrame, reach: Column, max_pairs:
     return union_all(rows.select("a", "b", "tile") for rows in found).distinct()
 
 
-def _fields_of_cubes(cubes: DataFrame, components: DataFrame) -> DataFrame:
+def _fields_of_cubes(cubes: DataFrame, components: DataFrame) -> Lookup:
     """The ``field_id`` and ``field_size`` of each cube, except those whose one entry is a field by itself."""
     totals = F.min("node").alias("field_id"), F.sum("n").alias("field_size")
     grouped = cubes.select(*_CUBE, "node", "n").join(components, "node", "left")
     grouped = materialize(grouped.where("component IS NOT NULL OR n > 1"), "components")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
+    measured = Lookup(grouped, _CUBE)
     fields = materialize(grouped.groupBy("component").agg(*totals), "fields")
-    named = lookup_join(grouped, fields, ["component"], spread_by=["node"])
-    return named.select(*_CUBE, "field_id", "field_size")
+    named = Lookup(fields, ["component"], no_larger_than=measured).join(grouped, spread_by=["node"])
+    return Lookup(named.select(*_CUBE, "field_id", "field_size"), _CUBE, no_larger_than=measured)
 
 
 def strewn_fields(entries: DataFrame, link_km: float = 5.0, max_pairs: int = MAX_PAIRS_PER_CELL) -> DataFrame:
@@ -114,5 +116,5 @@ def strewn_fields(entries: DataFrame, link_km: float = 5.0, max_pairs: int = MAX
     confirmed = _confirmed(neighbors.where(~F.col("surely")), finds, reach, max_pairs)
     links = neighbors.where("surely").select("a", "b", "tile").unionByName(confirmed)
     fields = _fields_of_cubes(cubes, connected_components(links.repartition("tile")))
-    named = lookup_join(finds, fields, _CUBE, "left", spread_by=["entry_id"])
+    named = fields.join(finds, "left", spread_by=["entry_id"])
     return named.select("entry_id", F.coalesce("field_id", "entry_id").alias("field_id"), "field_size").fillna(1)

@@ -33,6 +33,8 @@ def test_equal_values_share_a_bucket_and_the_class_is_left_out(spark):
     assert one == other and (one.size, sorted(one.values), nothing.numNonzeros()) == (500, [1, 2, 2], 0)
     landed = features.explain_hashing(entries).where("entry_id = 1").select("field", "frequency")
     assert_rows(landed, [("name", 2), ("fall", 2), ("mass", 2), ("lat", 2), ("id", 1)])
+    explained = features.explain_hashing(entries).where("entry_id = 1").select("bucket", "frequency")
+    assert dict(rows_of(explained)) == dict(zip(one.indices, one.values, strict=True))
 
 
 def test_hashing_covers_every_value_and_spreads_evenly(spark, medium_dir):
