@@ -18,7 +18,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from findspot.llm.arrays import binary_array, bounds_of, each_group, mix, ranges, run_bounds, text_slices
+from findspot.llm.arrays import (
+    BYTES_AT_ONCE,
+    binary_array,
+    bounds_of,
+    each_group,
+    mix,
+    ranges,
+    run_bounds,
+    slices_by_size,
+    text_slices,
+)
 from findspot.llm.inputs import by_document, texts_of
 from findspot.llm.tokens import Encoder
 from findspot.llm.words import LETTERS_AND_DIGITS, Words, count_per_text
@@ -89,11 +99,20 @@ def _choose_topics(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iter
         yield pa.record_batch({"doc_id": batch["doc_id"], "topic": topics, "size": sizes})
 
 
+def _portions(texts: pa.Array) -> Iterator[slice]:
+    """Slices of a shard, so that the arrays with an entry per byte or word never cover all of it."""
+    return slices_by_size(pc.binary_length(texts).to_numpy(), 4 * BYTES_AT_ONCE)
+
+
 class InvertedIndex:
     """The BM25 postings of one shard, and for each of its documents a query made of its weightiest terms."""
 
     def __init__(self, texts: pa.Array, statistics: dict):
-        owners, terms, weights = _weighted_terms(texts, statistics)
+        postings = []
+        for rows in _portions(texts):
+            owners, terms, weights = _weighted_terms(texts[rows], statistics)
+            postings.append((owners + rows.start, terms, weights))
+        owners, terms, weights = map(np.concatenate, zip(*postings))
         by_term = np.argsort(terms)
         self._documents, self._weights, self._size = owners[by_term], weights[by_term], len(texts)
         bounds = run_bounds(terms[by_term])
@@ -130,6 +149,13 @@ def retrieval_order(index: InvertedIndex, lengths: np.ndarray, window: int) -> n
     return np.array(order)
 
 
+def _token_ids(encoder: Encoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, each followed by ``end_id``, and how many that makes for each."""
+    encoded = (encoder.encode(texts[rows]) for rows in _portions(texts))
+    ids, lengths = zip(*((np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1) for ids, bounds in encoded))
+    return np.concatenate(ids, dtype="<u4"), np.concatenate(lengths)
+
+
 def _pack_shards(
     batches: Iterable[pa.RecordBatch], shared: Broadcast, window: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
@@ -137,8 +163,9 @@ def _pack_shards(
         # A worker keeps its copy of a broadcast between tasks, and with it the words that the encoder has learnt.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["tokenizer"])
-        ids, bounds = shared.value["encoder"].encode(shard["text"])
-        ids, lengths = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
+        ids, lengths = _token_ids(shared.value["encoder"], shard["text"], end_id)
+        # Arrow would hold on to the encoder's hash tables while NumPy builds the index beside them.
+        pa.default_memory_pool().release_unused()
         order = retrieval_order(InvertedIndex(shard["text"], shared.value), lengths, window)
 
         # The documents form one stream in that order, and a piece is a document's share of one window of it.
@@ -167,7 +194,7 @@ def pack_documents(
     sequence_tokens: int = SEQUENCE_TOKENS,
     end_id: int = END_OF_DOCUMENT,
     *,
-    shard_bytes: int = 2 << 20,
+    shard_bytes: int = 4 << 20,
 ) -> DataFrame:
     """One row per piece: ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``.
 
