@@ -44,7 +44,7 @@ STATISTICS = (
     "n_words",
     "mean_word_bytes",
     "short_word_share",
-    "distinct_word_share",
+    "vocabulary_richness",
     "top_word_share",
     "distinct_trigram_share",
 )
@@ -68,7 +68,8 @@ def _statistics(texts: pa.Array) -> list[np.ndarray]:
         words.counts.astype(float),
         np.bincount(owners, words.lengths, len(texts)) / divisor,
         np.bincount(owners, words.lengths <= 3, len(texts)) / divisor,
-        np.bincount(term_owners, minlength=len(texts)) / divisor,
+        # A ratio of logarithms, as the plain share of distinct words falls with length in any good text.
+        np.log1p(np.bincount(term_owners, minlength=len(texts))) / np.log1p(divisor),
         top_frequency / divisor,
         np.bincount(trigram_owners, minlength=len(texts)) / np.maximum(words.counts - 2, 1),
     ]

@@ -36,7 +36,8 @@ def with_phrases(seed: int, *phrases: str, length: int = 60) -> str:
 
 def test_statistics_describe_the_whole_text(spark):
     rows = by_id(text_statistics(texts_of(documents(spark, ["Go go, GO on 1234$\n.", None]))))
-    assert rows[0] == pytest.approx((3 / 20, 4 / 20, 4 / 20, *[1 / 20] * 4, 5, 12 / 5, 4 / 5, 3 / 5, 3 / 5, 1))
+    richness = math.log(1 + 3) / math.log(1 + 5)
+    assert rows[0] == pytest.approx((3 / 20, 4 / 20, 4 / 20, *[1 / 20] * 4, 5, 12 / 5, 4 / 5, richness, 3 / 5, 1))
     assert set(rows[1]) == {0}
 
 
@@ -52,6 +53,13 @@ def test_a_few_rules_tell_unseen_junk_from_prose_without_a_shuffle(spark):
     assert 0 < len(model.rules) <= 12 and "Exchange" not in physical_plan(scored)
 
 
+def test_good_prose_far_longer_than_any_example_is_kept(spark, medium_dir):
+    corpus, labels = (queries.read_corpus_table(spark, medium_dir, table) for table in ("documents", "labels"))
+    good = by_id(corpus.join(labels, "doc_id").where("quality = 1 AND lang = 'en'").select("doc_id", "text"))
+    book = documents(spark, ["\n".join(sorted(set(good.values())))])
+    assert score_quality(book, fit_quality_rules(corpus, labels)).first().score >= 0.3
+
+
 @pytest.mark.parametrize(("fit", "score"), [(fit_quality_rules, score_quality), (fit_toxicity_model, score_toxicity)])
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([1, None, 1], 0.75)])
 def test_without_both_labels_every_text_gets_the_prior(spark, fit, score, labels, expected):
