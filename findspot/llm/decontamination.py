@@ -3,125 +3,59 @@
 The patterns are the items' windows of consecutive words. A shift table, indexed by the block of
 words under a cursor, says how far the cursor can jump without passing the end of any pattern. Where
 it cannot jump, the hash of that suffix block selects a bucket of patterns, the hash of the prefix
-narrows it, and the words themselves are compared. Documents are never shuffled.
+narrows it, and the words themselves are compared.
+
+Documents are searched once and never shuffled. The buckets of a benchmark that is measured to be small
+travel with the tasks. Those of a larger one stay in a table, to which the stops are joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from findspot.llm.arrays import GOLDEN, list_array, ranges, run_bounds, slices_by_size, text_slices
-from findspot.llm.inputs import in_passes, texts_of, utf8, without_documents
+from findspot.llm.arrays import list_array, text_slices
+from findspot.llm.inputs import texts_of, utf8, without_documents
+from findspot.llm.sieve import Sieve
 from findspot.llm.words import LETTERS_AND_DIGITS, Words
-from findspot.operators.columns import union_all
+from findspot.llm.wu_manber import FARTHEST_SHIFT, ShiftTable, SuffixBuckets, bucket_keys, spell, windows_by_length
+from findspot.operators.joins import broadcast_limit, measured_bytes, salted_join
+from findspot.sources.scratch import materialize
 
 WINDOW_WORDS = 10
 
-# The words of a batch are cut into lanes of this length, whose cursors all advance in one array operation.
-_LANE_WORDS = 64
-_COMPARISONS_AT_ONCE = 1 << 18
-
-
-class _PatternTables:
-    """The shift table and the suffix buckets for the windows that have one ``length``."""
-
-    def __init__(self, items: Words, starts: np.ndarray, length: int):
-        self.items, self.length, self.block = items, length, min(3, (length + 1) // 2)
-        hashes = items.hashes()
-
-        # Equal windows are one pattern, which lists the rows of all their items.
-        columns = [items.spellings(starts + offset) for offset in range(length)]
-        pattern = pc.binary_join_element_wise(*columns, b" ").dictionary_encode().indices.to_numpy()
-        order = np.argsort(pattern, kind="stable")
-        self.item_rows, self.item_bounds = items.owners()[starts[order]], run_bounds(pattern[order])
-        self.starts = starts[order[self.item_bounds[:-1]]]
-
-        self.table_bits = max(12, (16 * len(hashes)).bit_length())
-        self.shifts = np.full(1 << self.table_bits, min(length - self.block + 1, 255), np.uint8)
-        for last in range(self.block - 1, length):
-            self.shifts[self._cells(hashes, self.starts + last)] = min(length - 1 - last, 255)
-
-        keys = self._bucket_keys(hashes, self.starts)
-        self.by_key = np.argsort(keys)
-        self.keys = keys[self.by_key]
-
-    def _block_hashes(self, hashes: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-        block = hashes[lasts]
-        for back in range(1, self.block):
-            block = block * GOLDEN + hashes[lasts - back]
-        return block
-
-    def _cells(self, hashes: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-        return (self._block_hashes(hashes, lasts) >> np.uint64(64 - self.table_bits)).view(np.int64)
-
-    def _bucket_keys(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The suffix hash in the upper half, which names the bucket, and the prefix hash in the lower."""
-        suffix, prefix = (self._block_hashes(hashes, starts + words - 1) for words in (self.length, self.block))
-        return (suffix << np.uint64(32)) | (prefix >> np.uint64(32))
-
-    def _stops(self, hashes: np.ndarray) -> np.ndarray:
-        """The starts of the windows that the shift table cannot rule out."""
-        cursors = np.arange(self.length - 1, len(hashes), _LANE_WORDS)
-        lane_ends = np.minimum(cursors + _LANE_WORDS, len(hashes))
-        stops = [cursors[:0]]
-        while len(cursors):
-            shifts = self.shifts[self._cells(hashes, cursors)]
-            stops.append(cursors[shifts == 0])
-            cursors = cursors + np.maximum(shifts, 1)
-            in_lane = cursors < lane_ends
-            cursors, lane_ends = cursors[in_lane], lane_ends[in_lane]
-        return np.concatenate(stops) - self.length + 1
-
-    def search(self, words: Words, hashes: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The first word and the pattern of every occurrence that lies within one text."""
-        stops = self._stops(hashes)
-        stops = stops[owners[stops] == owners[stops + self.length - 1]]
-        keys = self._bucket_keys(hashes, stops)
-        firsts = np.searchsorted(self.keys, keys)
-        sizes = np.searchsorted(self.keys, keys, "right") - firsts
-        for part in slices_by_size(sizes, _COMPARISONS_AT_ONCE):
-            starts, patterns = np.repeat(stops[part], sizes[part]), self.by_key[ranges(firsts[part], sizes[part])]
-            for offset in range(self.length):
-                wanted = self.items.spellings(self.starts[patterns] + offset)
-                same = pc.equal(words.spellings(starts + offset), wanted).to_numpy(zero_copy_only=False)
-                starts, patterns = starts[same], patterns[same]
-            yield starts, patterns
-
-    def items_of(self, texts: np.ndarray, patterns: np.ndarray) -> np.ndarray:
-        """Each text with the item rows of its pattern, as the upper and lower half of one integer."""
-        texts, patterns = np.divmod(np.unique((texts << 32) | patterns), 1 << 32)
-        sizes = self.item_bounds[patterns + 1] - self.item_bounds[patterns]
-        return (np.repeat(texts, sizes) << 32) | self.item_rows[ranges(self.item_bounds[patterns], sizes)]
+# The search tables of a benchmark take about this many times the bytes of its texts.
+_TABLE_GROWTH = 16
+
+_PATTERN = ["bucket", "words"]
 
 
 class _Matcher:
-    """Searches for the windows of some items. Each length has its own tables, so short items shorten no jump."""
+    """Searches for the windows of items that fit into a task."""
 
     def __init__(self, items: pa.Table, window: int):
         self.item_ids = items["item_id"].combine_chunks()
         words = Words(items["text"].combine_chunks(), LETTERS_AND_DIGITS)
-        lengths = np.minimum(words.counts, window)
-        self.tables = []
-        for length in np.unique(lengths[lengths > 0]).tolist():
-            chosen = np.flatnonzero(lengths == length)
-            starts = ranges(words.bounds[chosen], words.counts[chosen] - length + 1)
-            self.tables.append(_PatternTables(words, starts, length))
+        hashes, windows = words.hashes(), windows_by_length(words, window)
+        self.table = ShiftTable(len(hashes))
+        self.table.add(hashes, windows)
+        self.buckets = [SuffixBuckets(words, hashes, starts, length) for length, starts in windows.items()]
 
     def scan(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = Words(batch["text"], LETTERS_AND_DIGITS)
             hashes, owners = words.hashes(), words.owners()
             is_hit, found = np.zeros(len(hashes), bool), [owners[:0]]
-            for tables in self.tables:
-                for starts, patterns in tables.search(words, hashes, owners):
-                    is_hit[starts[:, None] + np.arange(tables.length)] = True
-                    found.append(tables.items_of(owners[starts], patterns))
+            for buckets in self.buckets:
+                stops = self.table.stops(hashes, owners, buckets.length)
+                for starts, patterns in buckets.confirm(words, hashes, stops):
+                    is_hit[starts[:, None] + np.arange(buckets.length)] = True
+                    found.append(buckets.items_of(owners[starts], patterns))
             hits = np.flatnonzero(is_hit)
             texts, item_rows = np.divmod(np.unique(np.concatenate(found)), 1 << 32)
             yield pa.record_batch(
@@ -134,13 +68,80 @@ class _Matcher:
             )
 
 
-def _united(lists: str) -> Column:
-    return F.flatten(F.collect_list(lists)).alias(lists)
+def _list_patterns(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        items = Words(batch["text"], LETTERS_AND_DIGITS)
+        hashes, owners = items.hashes(), items.owners()
+        for length, starts in windows_by_length(items, window).items():
+            yield pa.record_batch(
+                {
+                    "item_id": batch["item_id"].take(owners[starts]),
+                    "length": np.full(len(starts), length),
+                    "bucket": bucket_keys(hashes, starts, length),
+                    "words": spell(items, starts, length),
+                }
+            )
 
 
-def find_benchmark_passages(
-    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, *, bytes_per_pass: int = 4 << 20
-) -> DataFrame:
+def _list_shifts(batches: Iterable[pa.RecordBatch], window: int, words: int) -> Iterator[pa.RecordBatch]:
+    table = ShiftTable(words)
+    for batch in text_slices(batches):
+        items = Words(batch["text"], LETTERS_AND_DIGITS)
+        table.add(items.hashes(), windows_by_length(items, window))
+    cells = np.flatnonzero(table.shifts < FARTHEST_SHIFT)
+    yield pa.record_batch({"cell": cells.astype(np.int32), "shift": table.shifts[cells]})
+
+
+def _merged_shift_table(items: DataFrame, window: int, words: int) -> ShiftTable:
+    """The least shift that any task's items allow in each cell. At most one row per cell is collected."""
+    shifts = items.select("text").mapInArrow(partial(_list_shifts, window=window, words=words), "cell int, shift byte")
+    least = shifts.groupBy("cell").agg(F.min("shift").alias("shift")).toArrow()
+    table = ShiftTable(words)
+    table.shifts[least["cell"].to_numpy()] = least["shift"].to_numpy()
+    return table
+
+
+def _list_stops(
+    batches: Iterable[pa.RecordBatch], table: ShiftTable, lengths: Sequence[int], buckets: Sieve
+) -> Iterator[pa.RecordBatch]:
+    """Each text's windows at which the cursor stops and whose bucket may hold a pattern."""
+    for batch in text_slices(batches):
+        words = Words(batch["text"], LETTERS_AND_DIGITS)
+        hashes, owners = words.hashes(), words.owners()
+        texts, stops = [], []
+        for length in lengths:
+            starts = table.stops(hashes, owners, length)
+            starts = starts[buckets.passes(bucket_keys(hashes, starts, length))]
+            firsts = starts - words.bounds[owners[starts]]
+            fields = firsts, firsts + length - 1, bucket_keys(hashes, starts, length), spell(words, starts, length)
+            stops.append(pa.StructArray.from_arrays(fields, ["first", "last", *_PATTERN]))
+            texts.append(owners[starts])
+        texts = np.concatenate(texts)
+        listed = list_array(pa.concat_arrays(stops).take(np.argsort(texts)), np.sort(texts), len(batch))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": words.counts, "stops": listed})
+
+
+def _search_by_join(texts: DataFrame, items: DataFrame, window: int, id_type: str) -> DataFrame:
+    """Search for any number of items. Tasks get only a shift table and a sieve, both of bounded size."""
+    schema = f"item_id {id_type}, length bigint, bucket bigint, words binary"
+    patterns = materialize(items.mapInArrow(partial(_list_patterns, window=window), schema).distinct(), "patterns")
+    sizes = {window: 0} | dict(patterns.groupBy("length").count().collect())
+    table = _merged_shift_table(items, window, sum(sizes.values()))
+    scan = partial(_list_stops, table=table, lengths=sorted(sizes), buckets=Sieve(patterns, "bucket"))
+    stop = "struct<first bigint, last bigint, bucket bigint, words binary>"
+    scanned = materialize(texts.mapInArrow(scan, f"doc_id bigint, n_words bigint, stops array<{stop}>"), "stops")
+
+    # Words and items are gathered apart, so that a text's occurrences are never multiplied by a pattern's items.
+    stops, distinct = scanned.select("doc_id", F.inline("stops")), patterns.select(_PATTERN).distinct()
+    confirmed = materialize(salted_join(stops, distinct, _PATTERN, "semi", spread_by=["doc_id", "first"]), "confirmed")
+    hits = confirmed.select("doc_id", F.explode(F.sequence("first", "last")).alias("word"))
+    sources = salted_join(confirmed.select("doc_id", *_PATTERN).distinct(), patterns, _PATTERN, spread_by=["doc_id"])
+    hit_words = hits.groupBy("doc_id").agg(F.collect_set("word").alias("hit_words"))
+    item_ids = sources.groupBy("doc_id").agg(F.collect_set("item_id").alias("item_ids"))
+    return scanned.drop("stops").join(hit_words.join(item_ids, "doc_id"), "doc_id", "left")
+
+
+def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id, n_words, hit_words, item_ids`` for each document.
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased. Every
@@ -149,24 +150,20 @@ def find_benchmark_passages(
     ``item_ids`` lists each item with an occurring pattern once. Both are sorted.
 
     Null and empty texts have no words, and neither hit nor are hit. An item without an id marks words
-    but is not listed. A benchmark larger than ``bytes_per_pass`` is searched for in several passes.
+    but is not listed. The result is exact for a benchmark of any size.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     texts = texts_of(documents)
     items = benchmark.select("item_id", utf8("text").alias("text")).distinct()
     id_type = items.schema["item_id"].dataType.simpleString()
-    schema = f"doc_id bigint, n_words bigint, hit_words array<bigint>, item_ids array<{id_type}>"
-
-    def scan(share: pa.Table) -> DataFrame:
-        return texts.mapInArrow(_Matcher(share, window).scan, schema)
-
-    passes = in_passes(items.withColumn("key", F.xxhash64("item_id", "text")), "key", bytes_per_pass, scan)
-    found = union_all(passes)
-    if len(passes) > 1:
-        found = found.groupBy("doc_id", "n_words").agg(_united("hit_words"), _united("item_ids"))
-    tidy = {name: F.sort_array(F.array_distinct(F.array_compact(name))) for name in ("hit_words", "item_ids")}
-    return found.withColumns(tidy)
+    if _TABLE_GROWTH * measured_bytes(items) <= broadcast_limit(items.sparkSession):
+        schema = f"doc_id bigint, n_words bigint, hit_words array<bigint>, item_ids array<{id_type}>"
+        found = texts.mapInArrow(_Matcher(items.toArrow(), window).scan, schema)
+    else:
+        found = _search_by_join(texts, items, window, id_type)
+    lists = {name: F.array_compact(F.coalesce(name, F.array())) for name in ("hit_words", "item_ids")}
+    return found.withColumns({name: F.sort_array(F.array_distinct(values)) for name, values in lists.items()})
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

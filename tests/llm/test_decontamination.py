@@ -42,14 +42,21 @@ def digest(item_ids: list[int]) -> str:
     return hashlib.sha256(",".join(sorted(map(str, item_ids))).encode()).hexdigest()
 
 
-def search(spark, texts, items, *arguments, **settings) -> dict:
+def search(spark, texts, items, *arguments) -> dict:
     benchmark = small_frame(spark, items, "item_id bigint, text string")
-    return by_id(find_benchmark_passages(documents(spark, texts), benchmark, *arguments, **settings))
+    return by_id(find_benchmark_passages(documents(spark, texts), benchmark, *arguments))
 
 
-@pytest.mark.usefixtures("many_batches")
-@pytest.mark.parametrize(("window", "bytes_per_pass"), [(10, 1 << 20), (6, 900), (1, 1 << 20)])
-def test_all_overlapping_occurrences_are_found(spark, window, bytes_per_pass):
+@pytest.fixture(params=["in_tasks", "joined"])
+def either_plan(request) -> None:
+    """Run once as for a small benchmark and once as for a large one."""
+    if request.param == "joined":
+        request.getfixturevalue("nothing_fits_broadcast")
+
+
+@pytest.mark.usefixtures("many_batches", "either_plan")
+@pytest.mark.parametrize("window", [10, 6, 1])
+def test_all_overlapping_occurrences_are_found(spark, window):
     dice = random.Random(window)
 
     def text(length: int) -> str:
@@ -58,7 +65,7 @@ def test_all_overlapping_occurrences_are_found(spark, window, bytes_per_pass):
     texts = dict(enumerate([*(text(dice.randrange(200)) for _ in range(150)), *ODD_TEXTS]))
     items = [*enumerate(text(dice.randrange(4, 16)) for _ in range(30)), (40, "X"), (41, "😀 İß"), (42, None), (43, "?")]
     items += [items[0], (99, items[1][1]), (None, "side"), (2, "nul")]
-    assert search(spark, texts, items, window, bytes_per_pass=bytes_per_pass) == brute_force(texts, items, window)
+    assert search(spark, texts, items, window) == brute_force(texts, items, window)
 
 
 def test_no_window_reaches_from_one_document_into_the_next(spark):
@@ -66,6 +73,7 @@ def test_no_window_reaches_from_one_document_into_the_next(spark):
     assert [found[key] for key in range(12)] == [(2, [], []), (1, [], []), (3, [0, 1, 2], [7])] * 4
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_either_table_may_be_empty(spark):
     assert search(spark, ["a b"], []) == {0: (2, [], [])}
     assert search(spark, [], [(1, "a")]) == {}
