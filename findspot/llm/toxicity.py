@@ -21,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from findspot.llm.arrays import run_bounds, text_slices
-from findspot.llm.inputs import by_document, in_passes, labels_of, texts_of
+from findspot.llm.arrays import list_array, run_bounds, text_slices
+from findspot.llm.inputs import by_document, labels_of, texts_of
 from findspot.llm.learning import calibrate, probability
+from findspot.llm.sieve import Sieve
 from findspot.llm.words import LETTERS_AND_DIGITS, Words
-from findspot.operators.columns import union_all
-from findspot.operators.joins import lookup_join
+from findspot.operators.joins import fits_broadcast, lookup_join, salted_join
 from findspot.sources.scratch import materialize
 
 THRESHOLD = 0.5
@@ -190,19 +190,32 @@ def _add_weights(batches: Iterable[pa.RecordBatch], model: pa.Table) -> Iterator
         yield measured.append_column("excess", pa.array(excess))
 
 
-def _with_excess_ratio(texts: DataFrame, model: ToxicityModel, bytes_per_pass: int) -> DataFrame:
-    """Replace ``text`` with ``excess``: the log-likelihood ratio per word beyond that of neutral text."""
-    others = texts.drop("text")
-    schema = others.selectExpr("*", "bigint(null) AS length", "double(null) AS excess").schema
+def _list_grams(batches: Iterable[pa.RecordBatch], weighted: Sieve) -> Iterator[pa.RecordBatch]:
+    """Replace each text with its ``length`` and the counts of those of its ``grams`` that may have a weight."""
+    for batch in text_slices(batches):
+        sequence, bigrams, lengths = _word_sequence(batch["text"])
+        grams = np.column_stack([sequence, bigrams]).ravel()
+        places = np.flatnonzero(weighted.passes(grams))
+        owners = np.searchsorted(2 * np.cumsum(lengths), places, "right")
+        grams = grams[places[np.lexsort((grams[places], owners))]]
+        bounds = np.union1d(run_bounds(owners), run_bounds(grams))
+        counts = pa.StructArray.from_arrays([grams[bounds[:-1]], np.diff(bounds)], ["gram", "n"])
+        measured = batch.drop_columns("text").append_column("length", pa.array(lengths))
+        yield measured.append_column("grams", list_array(counts, owners[bounds[:-1]], len(batch)))
 
-    def scan(share: pa.Table) -> DataFrame:
-        return texts.mapInArrow(partial(_add_weights, model=share), schema)
 
-    passes = in_passes(model.weights, "gram", bytes_per_pass, scan)
-    sums = union_all(passes)
-    if len(passes) > 1:
-        sums = sums.groupBy(*others.columns, "length").agg(F.sum("excess").alias("excess"))
-    return sums.withColumn("excess", F.col("excess") / F.col("length"))
+def _with_excess_ratio(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Replace ``text`` with ``excess``: the log-likelihood ratio per word beyond that of neutral text."""
+    columns = f"{texts.drop('text').schema.toDDL()}, length bigint"
+    if fits_broadcast(model.weights):
+        sums = texts.mapInArrow(partial(_add_weights, model=model.weights.toArrow()), f"{columns}, excess double")
+    else:
+        scan = partial(_list_grams, weighted=Sieve(model.weights, "gram"))
+        listed = materialize(texts.mapInArrow(scan, f"{columns}, grams array<struct<gram bigint, n bigint>>"), "asked")
+        met = salted_join(listed.select("doc_id", F.inline("grams")), model.weights, ["gram"], spread_by=["doc_id"])
+        totals = met.groupBy("doc_id").agg(F.sum(F.col("n") * F.col("weight")).alias("excess"))
+        sums = listed.drop("grams").join(totals, "doc_id", "left")
+    return sums.withColumn("excess", F.zeroifnull("excess") / F.col("length"))
 
 
 def _strength() -> Column:
@@ -217,7 +230,6 @@ def fit_toxicity_model(
     *,
     margin: float = 3.0,
     evidence: float = 5.0,
-    bytes_per_pass: int = 32 << 20,
 ) -> ToxicityModel:
     """Count all documents that ``labels`` marks with 0 or 1, and calibrate the ratio on all of them.
 
@@ -236,18 +248,18 @@ def fit_toxicity_model(
     else:
         model = ToxicityModel(grams.selectExpr("gram", "0D AS weight").limit(0), 0.0)
 
-    strengths = _with_excess_ratio(examples, model, bytes_per_pass).groupBy(F.round(_strength(), 2))
+    strengths = _with_excess_ratio(examples, model).groupBy(F.round(_strength(), 2))
     histogram = np.array(sorted(strengths.agg(F.sum("label"), F.count("*")).collect()), float).reshape(-1, 3)
     intercept, slope = calibrate(*histogram.T)
     return replace(model, intercept=intercept, slope=slope)
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, *, bytes_per_pass: int = 32 << 20) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, a ``score`` from 0 to 1, and ``log_ratio``: toxic minus ordinary log-likelihood, per word.
 
-    Texts of any length are read whole. Null and empty texts, and words never seen, are neutral. A
-    model larger than ``bytes_per_pass`` is applied in several passes, with the same result.
+    Texts of any length are read whole, once. Null and empty texts, and words never seen, are neutral.
+    A model that is too large to broadcast is joined to each text's counts instead, with the same result.
     """
     score = probability(model.intercept + model.slope * _strength()).alias("score")
-    ratios = _with_excess_ratio(texts_of(documents), model, bytes_per_pass)
+    ratios = _with_excess_ratio(texts_of(documents), model)
     return ratios.select("doc_id", score, (F.col("excess") + model.neutral_ratio).alias("log_ratio"))

@@ -69,7 +69,7 @@ def test_without_both_labels_every_text_gets_the_prior(spark, fit, score, labels
     assert score(corpus.where("false"), model).count() == 0
 
 
-def test_toxic_words_and_phrases_tell_in_long_texts_and_copies_teach_nothing(spark):
+def test_toxic_words_and_phrases_tell_in_long_texts_and_copies_teach_nothing(spark, request):
     insults = [["grubnose"], ["blatherer", "grubnose"], ["go soak"]]
     toxic = [with_phrases(seed, *insults[seed % 3]) for seed in range(120)]
     toxic += [with_phrases(0, "grubnose", "lone tree")] * 40
@@ -81,7 +81,8 @@ def test_toxic_words_and_phrases_tell_in_long_texts_and_copies_teach_nothing(spa
     asked = documents(spark, harmless + harmful)
     scores = by_id(score_toxicity(asked, model).select("doc_id", "score"))
     assert [scores[key] >= 0.5 for key in sorted(scores)] == [False] * len(harmless) + [True] * len(harmful)
-    assert by_id(score_toxicity(asked, model, bytes_per_pass=64).select("doc_id", "score")) == pytest.approx(scores)
+    request.getfixturevalue("nothing_fits_broadcast")
+    assert by_id(score_toxicity(asked, model).select("doc_id", "score")) == pytest.approx(scores)
 
 
 def test_the_ratio_is_that_of_two_kneser_ney_models_with_a_shared_backoff(spark):
