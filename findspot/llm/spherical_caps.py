@@ -54,7 +54,11 @@ def _unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 
 def _directions(embeddings: pa.Array) -> np.ndarray:
-    return _unit_rows(embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1))
+    """Unit rows. Shorter vectors end in zeros, as colliding bucket numbers can bring two lengths into one tile."""
+    lengths = pc.list_value_length(embeddings).to_numpy()
+    vectors = np.zeros((len(lengths), lengths.max()))
+    vectors[np.arange(lengths.max()) < lengths[:, None]] = embeddings.flatten().to_numpy()
+    return _unit_rows(vectors)
 
 
 def _cap_height(dimensions: int, share: float) -> float:
@@ -137,7 +141,7 @@ def _list_filters(batches: Iterable[pa.RecordBatch], filters: Mapping[int, CapFi
             yield rows.select(["node", "scope"]).append_column("filters", passed)
 
 
-def _link_tile(tile: pa.RecordBatch, cosine: float) -> pa.RecordBatch:
+def link_tile(tile: pa.RecordBatch, cosine: float) -> pa.RecordBatch:
     """For each vector with links across the tile: how many vectors it links with, and its root in the tile."""
     directions, sides = _directions(tile["embedding"]), tile["side"].to_numpy()
     scopes, nodes = tile["scope"].to_numpy(), tile["node"].to_numpy()
@@ -190,7 +194,7 @@ def find_similar_embeddings(
     members = materialize(passed, "filters").select("node", "scope", F.explode("filters").alias("filter"))
     bucket, load = F.xxhash64("scope", "filter").alias("bucket"), F.lit(1 / block_vectors).alias("load")
     tiles = covering_tiles(nodes_with_company(members.select(bucket, "node", load)))
-    compare = partial(_link_tile, cosine=cosine)
+    compare = partial(link_tile, cosine=cosine)
     links = compare_tiles(tiles, distinct.drop("label"), compare, "node bigint, root bigint, partners bigint")
 
     rows = lookup_join(rows, distinct.where("copies > 1"), ["label", "embedding"], "left", spread_by=["vec_id"])

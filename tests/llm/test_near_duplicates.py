@@ -8,11 +8,12 @@ from collections import Counter, defaultdict
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from findspot.llm import meetings, queries
 from findspot.llm.minhash import SIGNATURE_SLOTS, find_near_duplicates, super_minhash
-from findspot.llm.spherical_caps import CapFilters, find_similar_embeddings
+from findspot.llm.spherical_caps import CapFilters, find_similar_embeddings, link_tile
 from findspot.sources.local import small_frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, smallest_reachable
 from tests.support import rows_of
@@ -123,6 +124,13 @@ def test_vectors_in_crowds_with_copies_and_faults_match_brute_force(spark):
     assert by_id(found) == brute_force_vectors(rows, 0.93)
 
 
+def test_vectors_of_different_lengths_may_share_a_tile_without_being_linked():
+    vectors = [[1.0, 2.0], [1.0, 2.0, 0.0], [2.0, 4.0]]
+    seats = {"node": [1, 2, 3], "scope": [7, 8, 7], "copies": [1, 1, 5], "side": [meetings.BOTH_SIDES] * 3}
+    links = link_tile(pa.record_batch({**seats, "embedding": vectors}), 0.93)
+    assert links.to_pydict() == {"node": [1, 3], "root": [1, 1], "partners": [5, 1]}
+
+
 def test_no_embeddings_give_no_rows(spark):
     nothing = small_frame(spark, [], "vec_id bigint, embedding array<float>")
     assert find_similar_embeddings(nothing, label=None).count() == 0
