@@ -192,7 +192,8 @@ def find_similar_embeddings(
         partial(_list_filters, filters=filters), "node bigint, scope bigint, filters array<bigint>"
     )
     members = materialize(passed, "filters").select("node", "scope", F.explode("filters").alias("filter"))
-    bucket, load = F.xxhash64("scope", "filter").alias("bucket"), F.lit(1 / block_vectors).alias("load")
+    # Filter numbers are small, so the buckets of a scope share their upper bytes, which a shuffle compresses away.
+    bucket, load = F.expr("scope ^ filter AS bucket"), F.lit(1 / block_vectors).alias("load")
     tiles = covering_tiles(nodes_with_company(members.select(bucket, "node", load)))
     compare = partial(link_tile, cosine=cosine)
     links = compare_tiles(tiles, distinct.drop("label"), compare, "node bigint, root bigint, partners bigint")
