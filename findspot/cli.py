@@ -77,12 +77,12 @@ def _add_parameters(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument(option, default=parameter.default, help="default: %(default)s", **settings)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="findspot", description=__doc__)
     parser.add_argument("--output", help="a new folder for the result as Parquet; a report's tables get subfolders")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
@@ -114,9 +114,9 @@ def _session() -> SparkSession:
     return local_session()
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and print or save its result."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
+    """Run the one of ``jobs`` that the arguments name, and print or save its result."""
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, output = arguments.pop("job"), arguments.pop("output")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("findspot").setLevel(logging.INFO)
