@@ -97,9 +97,14 @@ def as_members(points: DataFrame, edges: Sequence[Column]) -> DataFrame:
     return gridded.withColumn("cell", F.xxhash64(edge, *cube_of(sphere.vector(), edge)))
 
 
+def _join_by_cell(probes: DataFrame, members: DataFrame) -> DataFrame:
+    """A shuffle join. The optimiser overlooks that rows were repeated per cell, and would broadcast a large side."""
+    return probes.join(members.hint("merge"), "cell")
+
+
 def _crowded_cells(probes: DataFrame, cells: DataFrame, max_pairs: int) -> DataFrame:
     """The rows of ``cell, points, edge`` whose probes and points would make too many pairs."""
-    load = probes.groupBy("cell").count().join(cells, "cell")
+    load = _join_by_cell(probes.groupBy("cell").count(), cells)
     return materialize(load.where(F.col("count") > max_pairs / F.col("points")).drop("count"), "crowded")
 
 
@@ -169,6 +174,6 @@ def match(
         probes = materialize(on_rim.select(*probes.columns), "probes")
         cells = parts.select("cell", "points", "edge")
 
-    candidates = union_all([probes, *ordinary_probes]).join(union_all([members, *ordinary_members]), "cell")
+    candidates = _join_by_cell(union_all([probes, *ordinary_probes]), union_all([members, *ordinary_members]))
     measured = candidates.withColumn("squared", sphere.squared_distance(sphere.vector("center_"), sphere.vector()))
     return Matches(measured.where(_within_reach("squared")), covers)

@@ -16,14 +16,14 @@ from findspot.functions import geo, sphere
 from findspot.operators.circle_join import MAX_PAIRS_PER_CELL, Matches, as_members, as_probes, grid_edge, match
 from findspot.operators.columns import union_all
 from findspot.operators.counts import count_by
-from findspot.operators.joins import broadcast_limit, lookup_join
+from findspot.operators.joins import broadcast_limit, lookup_join, salted_join
 from findspot.sources.scratch import materialize
 
 # Ranking a pair costs several times as much as counting it.
 _MAX_RANKED_PAIRS = MAX_PAIRS_PER_CELL // 8
 
-# A circle probes eight cells at most, each named by one number.
-_CELL_BYTES_PER_CIRCLE = 8 * 16
+# The most that one 64-bit word of a bitmap takes as a row of a broadcast hash table.
+_BYTES_PER_WORD = 128
 
 
 def _is_valid_request() -> Column:
@@ -31,29 +31,44 @@ def _is_valid_request() -> Column:
     return F.coalesce(center & geo.is_radius(F.col("distance_km")), F.lit(False))
 
 
+def _word_and_bit(words: int) -> tuple[Column, Column]:
+    """Where a ``cell`` lies in a bitmap of so many words: the number of its word, and the mask of its bit."""
+    return F.pmod(F.shiftright("cell", 6), F.lit(words)), F.expr("shiftleft(1L, int(cell & 63))")
+
+
 @dataclass(frozen=True)
 class Circles:
-    """The valid rows of a ``request_id, center, distance_km`` table, ready to be matched many times."""
+    """The valid rows of a ``request_id, center, distance_km`` table, ready to be matched many times.
+
+    ``probed`` marks their cells in a bitmap, as rows of ``word, bits``. It has at most ``words`` rows, so
+    it fits the broadcast limit however many circles there are. A cell that shares a probed cell's bit
+    only has its members shuffled in vain.
+    """
 
     probes: DataFrame
     edges: Sequence[float]
-    cells_fit_broadcast: bool
+    probed: DataFrame
+    words: int
 
     @classmethod
     def from_requests(cls, requests: DataFrame) -> Circles:
-        """Place the requests in their grids, and note which of the few grids are in use."""
+        """Place the requests in their grids, and note which grids and cells are in use."""
         center = sphere.unit_vector(F.col("center.lat"), F.col("center.lon"), "center_")
         shape = {**center, "reach": sphere.km_to_chord(F.col("distance_km"))}
         circles = requests.where(_is_valid_request()).withColumns(shape).select("request_id", *shape)
-        grids = dict(circles.groupBy(grid_edge(F.col("reach"))).count().collect())
-        few = sum(grids.values()) * _CELL_BYTES_PER_CIRCLE <= broadcast_limit(requests.sparkSession)
-        return cls(as_probes(circles), sorted(grids), few)
+        edges = sorted(edge for (edge,) in circles.select(grid_edge(F.col("reach"))).distinct().collect())
+        probes = as_probes(circles)
+        words = max(1, broadcast_limit(requests.sparkSession) // _BYTES_PER_WORD)
+        word, bit = _word_and_bit(words)
+        probed = probes.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+        return cls(probes, edges, materialize(probed, "probed"), words)
 
     def members(self, points: DataFrame) -> DataFrame:
-        """Place points in the same grids. If the probed cells can be broadcast, only their members go on."""
+        """Place points in the same grids. Only the members of cells that are marked as probed go on."""
         members = as_members(points, [F.lit(edge) for edge in self.edges])
-        probed = F.broadcast(self.probes.select("cell"))
-        return members.join(probed, "cell", "semi") if self.cells_fit_broadcast else members
+        word, bit = _word_and_bit(self.words)
+        is_marked = (F.col("word") == word) & (F.col("bits").bitwiseAND(bit) != 0)
+        return members.join(F.broadcast(self.probed), is_marked, "semi")
 
 
 def _located(rows: DataFrame) -> DataFrame:
@@ -152,6 +167,7 @@ def covering_requests(entries: DataFrame, circles: Circles, max_pairs: int = MAX
     for cover in matches.covers:
         per_cell = materialize(cover.parts.select("cell", *one_request).groupBy("cell").agg(*totals), "covered")
         found.append(lookup_join(cover.members, per_cell, ["cell"], spread_by=["lat", "lon"]).select(found[0].columns))
-    per_point = materialize(union_all(found).groupBy("lat", "lon").agg(*totals), "covered")
-    alerted = lookup_join(entries.where(geo.has_point()), per_point, ["lat", "lon"], spread_by=["entry_id"])
+    # There can be as many covered points as entries, so they are not broadcast.
+    per_point = union_all(found).groupBy("lat", "lon").agg(*totals)
+    alerted = salted_join(entries.where(geo.has_point()), per_point, ["lat", "lon"], spread_by=["entry_id"])
     return alerted.select("entry_id", "requests", "first_request_id")

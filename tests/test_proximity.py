@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
 
+from findspot.functions import sphere
 from findspot.operators import circle_join, proximity
 from findspot.operators.circle_join import MAX_PAIRS_PER_CELL
+from findspot.operators.joins import BROADCAST_LIMIT_SETTING
 from findspot.operators.strewn_fields import strewn_fields
 from findspot.schemas import RADIUS_SEARCH
-from tests.support import assert_rows, frame, haversine_km
+from tests.support import assert_rows, frame, haversine_km, physical_plan
 
 CHANCE = random.Random(3)
 
@@ -115,3 +118,41 @@ def test_one_field_can_circle_the_globe(spark):
     count = math.ceil(40_030 / 4.9)
     ring = frame(spark, [{"recclass": "A", "lat": 0.0, "lon": -180 + 360 * step / count} for step in range(count)])
     assert_rows(strewn_fields(ring).groupBy("field_id", "field_size").count(), [(1, count, count)])
+
+
+SITES = dict(enumerate(((lat, lon) for lat in range(-20, 20) for lon in range(25)), start=1))
+FINDS = {3 * site + step: (lat + step / 1000, lon) for site, (lat, lon) in SITES.items() for step in range(3)}
+
+
+@pytest.fixture
+def sites(spark):
+    """Three finds and a circle at each site, under a broadcast limit that has room for one row per site."""
+    finds = [{"entry_id": key, "lat": lat, "lon": lon} for key, (lat, lon) in FINDS.items()]
+    circles = [{"center": {"lat": lat, "lon": lon}, "distance_km": 1.9} for lat, lon in SITES.values()]
+    spark.conf.set(BROADCAST_LIMIT_SETTING, str(128 * len(SITES)))
+    yield frame(spark, finds), frame(spark, circles, RADIUS_SEARCH)
+    spark.conf.unset(BROADCAST_LIMIT_SETTING)
+
+
+def broadcast_rows(computed) -> list[float]:
+    return [float(rows) for rows in re.findall(r"BroadcastQueryStage.*rowCount=([\d.E+]+)", physical_plan(computed))]
+
+
+def test_alerts_broadcast_neither_the_circles_nor_the_covered_points(sites):
+    finds, circles = sites
+    alerts = proximity.covering_requests(finds, proximity.Circles.from_requests(circles))
+    assert_rows(alerts, [(key, 1, key // 3) for key in FINDS])
+    assert max(broadcast_rows(alerts)) <= len(SITES)
+
+
+def test_counts_broadcast_neither_the_circles_nor_their_cells(sites):
+    counts = proximity.count_within(*sites)
+    assert_rows(counts, [(site, True, 3) for site in SITES])
+    assert max(broadcast_rows(counts)) <= len(SITES)
+
+
+def test_far_points_are_dropped_early_even_with_too_many_cells_to_list(spark, sites):
+    finds, circles = sites
+    spark.conf.set(BROADCAST_LIMIT_SETTING, str(64 * len(SITES)))
+    far = finds.withColumns(sphere.unit_vector(finds.lat, finds.lon + 90))
+    assert proximity.Circles.from_requests(circles).members(far).count() < len(FINDS) / 4
